@@ -19,4 +19,5 @@ def save_daily_sketches(activity: DataFrame, path: str) -> None:
 def read_rolling_users(spark: SparkSession, path: str) -> DataFrame:
     """Users active in the 1, 7 and 28 days up to each day, without reading any activity again."""
     stored = spark.read.schema(_SKETCH_SCHEMA).parquet(path)
-    return rolling_users(stored.groupBy("active_day").agg(F.hll_union_agg("sketch").alias("sketch")))
+    days = stored.groupBy("active_day").agg(F.hll_union_agg("sketch").alias("sketch"))
+    return rolling_users(days)

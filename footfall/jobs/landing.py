@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.events import decode_events, landing_rows
-from footfall.scratch import materialize, materialize_measured, scratch_scope
+from footfall.scratch import materialize, scratch_scope
 from footfall.sources.lake import EventLake
 from footfall.sources.schemas import RECORD_KEY
 from footfall.sources.topics import EARLIEST, StartOffsets, Topic
@@ -42,13 +42,12 @@ def merge_events(
     Records that are already landed are skipped, so a run can be repeated or resumed. Only the
     folders of days that get events are read, and no existing file is rewritten.
     """
-    day = F.coalesce("p_date", F.lit(UNDATED))
-    events, measured = materialize_measured(
-        landing_rows(decode_events(topic.read(spark, start))), "landing", days=F.collect_set(day)
-    )
+    events = materialize(landing_rows(decode_events(topic.read(spark, start))), "landing")
     lake = EventLake(output_path)
     if lake.exists(spark):
-        landed = lake.read(spark).where(day.isin(measured["days"])).select(*RECORD_KEY)
+        day = F.coalesce("p_date", F.lit(UNDATED))
+        days = events.agg(F.collect_set(day)).first()[0]
+        landed = lake.read(spark).where(day.isin(days)).select(*RECORD_KEY)
         events = materialize(events.join(landed, list(RECORD_KEY), "left_anti"), "new-events")
     lake.append(events)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators import matrix
 from footfall.operators.events import item_events
-from footfall.scratch import materialize_measured, scratch_scope
+from footfall.scratch import materialize, scratch_scope
 from footfall.sources.lake import EventLake
 from footfall.sources.schemas import EVENT_FIELDS, RECORD_KEY, VIEW
 from footfall.sources.snapshots import Snapshot, SnapshotStore
@@ -72,12 +72,10 @@ def read_delivery(spark: SparkSession, input_path: str) -> Delivery:
             F.sum(record_hash).alias("checksum"),
         )
     )
+    groups = materialize(groups, "delivery")
     last_view_day = F.max(F.when(F.col("event_type") == VIEW, F.col("day")))
-    groups, whole = materialize_measured(
-        groups,
-        "delivery",
-        date=F.lpad(F.coalesce(last_view_day, F.max("day")).cast("string"), 8, "0"),
-        fingerprint=F.concat_ws(":", F.sum("n"), F.sum("checksum")),
-    )
-    cells = item_events(groups).select("uid", matrix.cell_name(), "n")
-    return Delivery(cells, whole["date"], whole["fingerprint"])
+    date, fingerprint = groups.agg(
+        F.lpad(F.coalesce(last_view_day, F.max("day")).cast("string"), 8, "0"),
+        F.concat_ws(":", F.sum("n"), F.sum("checksum")),
+    ).first()
+    return Delivery(item_events(groups).select("uid", matrix.cell_name(), "n"), date, fingerprint)

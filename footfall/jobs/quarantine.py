@@ -11,9 +11,9 @@ from footfall.sources.topics import EARLIEST, StartOffsets, Topic
 
 def quarantine_logs(raw_logs: DataFrame, output_path: str) -> DataFrame:
     """Save the log lines that cleaning drops, with the reason, and account for all lines."""
-    judged = logs.with_cleaning_outcome(raw_logs)
-    write_parquet(judged.where(F.col("outcome") != logs.KEPT), output_path)
-    return logs.outcome_summary(judged)
+    checked = logs.with_cleaning_outcome(raw_logs)
+    write_parquet(checked.where(F.col("outcome") != logs.KEPT), output_path)
+    return logs.outcome_summary(checked)
 
 
 def quarantine_events(

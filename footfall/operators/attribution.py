@@ -15,7 +15,7 @@ from footfall.operators.filters import having, of_type
 from footfall.operators.joins import lookup_join
 from footfall.operators.ordering import over_earlier_rows, with_previous
 from footfall.operators.shop import NONE, category_buyers, shop_category
-from footfall.scratch import materialize, materialize_measured
+from footfall.scratch import materialize
 from footfall.sources.schemas import BUY
 
 MAX_CHAIN_CATEGORIES = 500
@@ -68,7 +68,8 @@ def browsing_before_purchase(
         .agg(F.count("*").alias("n"))
     )
     rise = F.struct("ts_ms", F.col("n").alias("change"))
-    fall = F.struct((F.col("ts_ms") + lookback_ms + 1).alias("ts_ms"), (-F.col("n")).alias("change"))
+    too_old_ms = F.col("ts_ms") + lookback_ms + 1
+    fall = F.struct(too_old_ms.alias("ts_ms"), F.negative("n").alias("change"))
     changes = materialize(touches, "touches").select(
         "uid", "web_category", F.inline(F.array(rise, fall)), F.lit(0).alias("purchases")
     )
@@ -121,9 +122,8 @@ def category_affinity(
         )
         .where((F.size("web") > 0) & (F.size("shop") > 0))
     )
-    habits, everyone = materialize_measured(
-        users.groupBy("web", "shop").agg(F.count("*").alias("n")), "habits", users=F.sum("n")
-    )
+    habits = materialize(users.groupBy("web", "shop").agg(F.count("*").alias("n")), "habits")
+    everyone = habits.agg(F.sum("n")).first()[0] or 0
 
     def users_per(name: str, *sides: str) -> DataFrame:
         rows = habits
@@ -132,7 +132,7 @@ def category_affinity(
         return rows.groupBy(*[f"{side}_category" for side in sides]).agg(F.sum("n").alias(name))
 
     expected = F.col("web_users").cast("double") * F.col("shop_users")
-    lift = F.col("both_users").cast("double") * (everyone["users"] or 0) / expected
+    lift = F.col("both_users").cast("double") * everyone / expected
     return (
         users_per("both_users", "web", "shop")
         .join(users_per("web_users", "web"), "web_category")
@@ -153,9 +153,8 @@ def removal_effects(shop_visits: DataFrame, visits: DataFrame, domain_cats: Data
     names = [row["category"] for row in categories.take(MAX_CHAIN_CATEGORIES + 1)]
     if len(names) > MAX_CHAIN_CATEGORIES:
         raise ValueError(f"Paths run through more than {MAX_CHAIN_CATEGORIES} site categories.")
-    effects = F.map_from_arrays(
-        literal_array(names, "string"), literal_array(_solve_chain(names, steps.collect()), "double")
-    )
+    solved = _solve_chain(names, steps.collect())
+    effects = F.map_from_arrays(literal_array(names, "string"), literal_array(solved, "double"))
     return categories.withColumn("removal_effect", effects[F.col("category")])
 
 

@@ -62,7 +62,7 @@ def timed(events: DataFrame) -> DataFrame:
 
 
 def item_events(events: DataFrame) -> DataFrame:
-    """Buys and views of a known item by a known user, with the item's spellings merged as `item`."""
+    """Buys and views of a known item by a known user; `item` merges the item's spellings."""
     known = having(of_type(events, *LANDED_TYPES), "uid", "item_id")
     return known.withColumn("item", slug(F.col("item_id")))
 
@@ -87,5 +87,5 @@ def faulty_records(records: DataFrame) -> DataFrame:
         .when(payload["item_id"].isNull(), "no_item")
         .when((event_type == BUY) & number(payload["item_price"]).isNull(), "no_price")
     )
-    judged = with_payload(records).select(*records.columns, reason.alias("reason"))
-    return having(judged, "reason")
+    checked = with_payload(records).select(*records.columns, reason.alias("reason"))
+    return having(checked, "reason")

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.operators.joins import lookup_join, repeated_lookup_join
 from footfall.operators.relevance import with_membership
-from footfall.scratch import IterationState, materialize, materialize_measured
+from footfall.scratch import IterationState, materialize
 
 
 def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float) -> DataFrame:
@@ -15,9 +15,9 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
     edges spreads its score evenly. Every score is thus a base that all nodes get plus an inflow
     along edges; only the inflows are stored, and the base is whatever they leave of 1.
     """
-    nodes, measured = materialize_measured(nodes, "nodes", count=F.count("*"))
+    nodes = materialize(nodes, "nodes")
     edges = materialize(edges.select(F.col("source").alias("node"), "target", "share"), "edges")
-    node_count = max(measured["count"], 1)
+    node_count = max(nodes.count(), 1)
 
     base, inflows = 1 / node_count, nodes.withColumn("inflow", F.lit(0.0))
     state = IterationState("pagerank")
@@ -25,8 +25,8 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
         for _ in range(iterations):
             passed = damping * F.sum(F.col("share") * (base + F.zeroifnull("inflow")))
             received = edges_with(inflows).groupBy("target").agg(passed).toDF("node", "inflow")
-            inflows, measured = state.save_measured(received, total=F.sum("inflow"))
-            base = (1 - (measured["total"] or 0.0)) / node_count
+            inflows = state.save(received)
+            base = (1 - (inflows.agg(F.sum("inflow")).first()[0] or 0.0)) / node_count
     score = (base + F.zeroifnull("inflow")).alias("score")
     return nodes.join(inflows, "node", "left").select("node", score)
 
@@ -40,11 +40,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     """
     state, signature = IterationState("components"), None
     while True:
-        links, new_signature = state.save_measured(
-            _small_star(state.save(_large_star(links))),
-            count=F.count("*"),
-            checksum=F.bit_xor(F.xxhash64("low", "high")),
-        )
+        links = state.save(_small_star(state.save(_large_star(links))))
+        new_signature = links.agg(F.count("*"), F.bit_xor(F.xxhash64("low", "high"))).first()
         if new_signature == signature:
             break
         signature = new_signature

@@ -32,7 +32,7 @@ def source_overlap(sources: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def automation_signals(activity: DataFrame, min_signals: int = 2) -> DataFrame:
-    """Judge each uid of `activity` (uid, ts_ms, domain), with the measures behind the verdict.
+    """Assess each uid of `activity` (uid, ts_ms, domain), with the measures behind the verdict.
 
     `signals` names what is suspicious, and `min_signals` of them make a uid `is_automated`:
 
@@ -58,7 +58,7 @@ def automation_signals(activity: DataFrame, min_signals: int = 2) -> DataFrame:
 
 
 def without_automated(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Drop the rows of the uids that `automation_signals` judged to be automated."""
+    """Drop the rows of the uids that `automation_signals` found to be automated."""
     return lookup_join(rows, verdicts.where("is_automated").select("uid"), "uid", "left_anti")
 
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from footfall.functions.text import quote_name
-from footfall.scratch import materialize, materialize_measured
+from footfall.scratch import materialize
 
 _SALT = "_salt"
 _SPLITS = "_splits"
@@ -87,8 +87,8 @@ def _salt_hot_keys(facts: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFr
     There are at most 1 / _HOT_SHARE hot keys per shuffle partition, whatever the data.
     """
     numbered = facts.withColumn(_SALT, F.pmod(F.hash(F.monotonically_increasing_id()), 1 << 20))
-    facts, measured = materialize_measured(numbered, "join-facts", rows=F.count("*"))
-    rows_per_salt = max(1, _HOT_SHARE * measured["rows"] / shuffle_partitions(facts.sparkSession))
+    facts = materialize(numbered, "join-facts")
+    rows_per_salt = max(1, _HOT_SHARE * facts.count() / shuffle_partitions(facts.sparkSession))
     splits = facts.groupBy(_key_hash(keys).alias(_KEY_HASH)).agg(
         F.ceil(F.count("*") / rows_per_salt).cast("int").alias(_SPLITS)
     )

@@ -32,10 +32,10 @@ def with_cleaning_outcome(raw_logs: DataFrame) -> DataFrame:
     return raw_logs.withColumn("outcome", evaluated_once(outcome))
 
 
-def outcome_summary(judged_logs: DataFrame) -> DataFrame:
+def outcome_summary(checked_logs: DataFrame) -> DataFrame:
     """Lines and distinct users for each outcome, with zeros for those that never occur."""
-    per_user = judged_logs.groupBy("outcome", "uid").agg(F.count("*").alias("n"))
-    every_outcome = judged_logs.sparkSession.range(1, numPartitions=1).select(
+    per_user = checked_logs.groupBy("outcome", "uid").agg(F.count("*").alias("n"))
+    every_outcome = checked_logs.sparkSession.range(1, numPartitions=1).select(
         F.explode(literal_array(OUTCOMES, "string")).alias("outcome"), F.lit(0).alias("n")
     )
     return (

@@ -39,12 +39,12 @@ def to_wide(cells: DataFrame, names: Sequence[str]) -> DataFrame:
 
 
 def packed(wide: DataFrame, names: Sequence[str], into: str) -> DataFrame:
-    """Replace the count columns `names` by one array column that holds them in that order."""
-    slot_of = dict(zip(names, _slots(len(names))))
-    others = [name for name in wide.columns if name not in slot_of]
-    counts = F.expr(f"array({', '.join(slot_of.values())})").cast("array<bigint>")
-    renamed = wide.toDF(*[slot_of.get(name, name) for name in wide.columns])
-    return renamed.select(*others, counts.alias(into))
+    """Replace the count columns `names` by one array that holds them in order, 0 for any absent."""
+    slot_of = dict(zip(wide.columns, _slots(len(wide.columns))))
+    elements = ", ".join(slot_of.pop(name, "0") for name in names)
+    renamed = wide.toDF(*_slots(len(wide.columns)))
+    rows = renamed.selectExpr(*slot_of.values(), f"cast(array({elements}) AS array<bigint>)")
+    return rows.toDF(*slot_of, into)
 
 
 def unpacked(rows: DataFrame, names: Sequence[str], counts: str) -> DataFrame:

@@ -8,7 +8,7 @@ from footfall.functions.text import is_filled, number
 from footfall.operators.cooccurrence import column_products
 from footfall.operators.filters import having
 from footfall.operators.ordering import numbered
-from footfall.scratch import materialize_measured
+from footfall.scratch import materialize
 
 # The valid scores. Ratings are compared as text, so '4.5' or '10' are something else.
 SCORES = ("1", "2", "3", "4", "5")
@@ -57,15 +57,24 @@ def current_scores(ratings: DataFrame) -> DataFrame:
     return latest.select("user_id", "film_id", "latest.*")
 
 
+def latest_scores(scores: DataFrame, min_ratings: int) -> DataFrame:
+    """The latest of `current_scores` for each user with enough; ties go to the smaller film_id."""
+    age = F.coalesce(-F.col("rated_at"), F.lit(float("inf"))).alias("age")
+    users = scores.groupBy("user_id").agg(
+        F.count("*").alias("ratings"), F.min(F.struct(age, "film_id", "rating")).alias("latest")
+    )
+    active = users.where(F.col("ratings") >= min_ratings)
+    return active.select("user_id", "latest.film_id", "latest.rating")
+
+
 def damped_ranking(scores: DataFrame, prior_weight: int = 10) -> DataFrame:
     """Rank films by mean score, as if each had `prior_weight` more ratings at the overall mean."""
     per_film = scores.groupBy("film_id").agg(
         F.count("*").alias("ratings"), F.sum("rating").alias("points")
     )
-    films, overall = materialize_measured(
-        per_film, "films", mean=F.try_divide(F.sum("points"), F.sum("ratings"))
-    )
-    prior_points = prior_weight * (overall["mean"] or 0.0)
+    films = materialize(per_film, "films")
+    overall_mean = films.agg(F.try_divide(F.sum("points"), F.sum("ratings"))).first()[0]
+    prior_points = prior_weight * (overall_mean or 0.0)
     scored = films.select(
         "film_id",
         "ratings",

@@ -14,7 +14,7 @@ from footfall.operators.categories import site_categories
 from footfall.operators.filters import having
 from footfall.operators.joins import lookup_join
 from footfall.operators.ordering import top_per_group
-from footfall.scratch import materialize, materialize_measured
+from footfall.scratch import materialize
 
 REPORT_LIMIT = 100
 REPORT_DECIMALS = 15
@@ -50,10 +50,9 @@ def weighted_traffic(counts: DataFrame, members: DataFrame, *also_by: str) -> Da
 
 def domain_relevance(counts: DataFrame, members: DataFrame) -> DataFrame:
     """Score every visited domain: domain, segment_visits, visits, rel. The logs are read once."""
-    traffic, totals = materialize_measured(
-        weighted_traffic(counts, members), "domain-traffic", segment=F.sum("segment_visits")
-    )
-    score = relevance(F.col("segment_visits"), F.col("visits"), F.lit(totals["segment"] or 0))
+    traffic = materialize(weighted_traffic(counts, members), "domain-traffic")
+    segment_total = traffic.agg(F.sum("segment_visits")).first()[0]
+    score = relevance(F.col("segment_visits"), F.col("visits"), F.lit(segment_total or 0))
     return traffic.withColumn("rel", score)
 
 
@@ -103,12 +102,11 @@ def category_relevance(counts: DataFrame, members: DataFrame, domain_cats: DataF
         .groupBy("category")
         .agg(F.sum("visits").alias("visits"), F.sum("segment_visits").alias("segment_visits"))
     )
-    categories, totals = materialize_measured(
-        per_category, "category-traffic", segment=F.sum("segment_visits"), everyone=F.sum("visits")
-    )
-    segment_total = F.lit(totals["segment"] or 0)
+    categories = materialize(per_category, "category-traffic")
+    totals = categories.agg(F.sum("segment_visits"), F.sum("visits")).first()
+    segment_total, overall_total = (F.lit(total or 0) for total in totals)
     segment_share = F.try_divide("segment_visits", segment_total)
-    overall_share = F.try_divide("visits", F.lit(totals["everyone"] or 0))
+    overall_share = F.try_divide("visits", overall_total)
     return categories.select(
         "*",
         relevance(F.col("segment_visits"), F.col("visits"), segment_total).alias("rel"),

@@ -8,7 +8,7 @@ from footfall.functions.text import slug
 from footfall.operators.filters import having, of_type
 from footfall.operators.metrics import is_buy
 from footfall.operators.ordering import running_totals
-from footfall.scratch import materialize_measured
+from footfall.scratch import materialize
 from footfall.sources.schemas import BUY, VIEW
 
 NONE = "(none)"
@@ -113,9 +113,9 @@ def grade_buyers(shop_visits: DataFrame) -> DataFrame:
             revenue().alias("spent"),
         )
     )
-    buyers, measured = materialize_measured(per_user, "buyers", count=F.count("*"))
+    buyers = materialize(per_user, "buyers")
     grades = {name: F.lit(1) for name in _GRADED}
-    for name, grade, lowest_value in _grade_starts(buyers, measured["count"]):
+    for name, grade, lowest_value in _grade_starts(buyers, buyers.count()):
         grades[name] = F.when(F.col(_GRADED[name]) >= lowest_value, grade).otherwise(grades[name])
     return buyers.withColumns(grades)
 

@@ -10,7 +10,7 @@ from footfall.operators.filters import having, of_type
 from footfall.operators.joins import lookup_join
 from footfall.operators.relevance import with_membership
 from footfall.operators.shop import shop_category
-from footfall.scratch import materialize, materialize_measured
+from footfall.scratch import materialize
 from footfall.sources.schemas import BUY
 
 # 2^14 HyperLogLog registers: a standard error of 0.8%, in at most 16 kB. Small sets are near exact.
@@ -93,8 +93,9 @@ def heavy_domains(visits: DataFrame, min_share: float = 0.001) -> DataFrame:
     the second pass counts only the domains of those, a small part of the long tail (Fang et al.,
     1998). No heavy domain is missed, and the counts that are returned are exact.
     """
-    domains, measured = materialize_measured(visits.select("domain"), "domains", n=F.count("*"))
-    is_heavy = F.col("visits") / max(measured["n"], 1) >= min_share
+    domains = materialize(visits.select("domain"), "domains")
+    all_visits = domains.count()
+    is_heavy = F.col("visits") / max(all_visits, 1) >= min_share
     bucket = F.pmod(F.xxhash64("domain"), int(_BUCKETS_PER_HEAVY_DOMAIN / min_share))
 
     def heavy(rows: DataFrame, key: str) -> DataFrame:
@@ -103,4 +104,4 @@ def heavy_domains(visits: DataFrame, min_share: float = 0.001) -> DataFrame:
     bucketed = domains.withColumn("bucket", bucket)
     heavy_buckets = materialize(heavy(bucketed, "bucket").select("bucket"), "heavy-buckets")
     suspects = lookup_join(bucketed, heavy_buckets, "bucket", "left_semi")
-    return heavy(suspects, "domain").withColumn("all_visits", F.lit(measured["n"]).cast("long"))
+    return heavy(suspects, "domain").withColumn("all_visits", F.lit(all_visits).cast("long"))

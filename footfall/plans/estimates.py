@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.jobs.active_users import read_rolling_users, save_daily_sketches
 from footfall.operators import sketches
-from footfall.operators.logs import flatten_visits
 from footfall.operators.lookalikes import similar_users
 from footfall.plans import inputs, sql
 from footfall.scratch import new_workspace
@@ -20,7 +19,7 @@ def approx_domain_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_rolling_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of daily, weekly and four-weekly active users, from stored daily sketches."""
     shopping = read_table(spark, data_dir, "shop_visits").select("uid", "ts_ms")
-    browsing = flatten_visits(read_table(spark, data_dir, "web_logs")).select("uid", "ts_ms")
+    browsing = inputs.web_visits(spark, data_dir).select("uid", "ts_ms")
     path = new_workspace(spark, "daily-users")
     save_daily_sketches(shopping.unionByName(browsing), path)
     return read_rolling_users(spark, path)

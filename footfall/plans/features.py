@@ -14,10 +14,10 @@ from footfall.scratch import materialize, new_workspace
 
 _CUT = sql.ms(inputs.DEFAULT_CUT)
 
+_COUNT_WHERE = "count(*) FILTER ({}(epoch_ms(ts_ms)) = {}) AS {}"
 _TIME_COUNTS = ", ".join(
-    f"count(*) FILTER ({part}(epoch_ms(ts_ms)) = {value}) AS {name}"
-    for part, names, first in (("hour", features.HOUR_COLUMNS, 0), ("isodow", features.DAY_COLUMNS, 1))
-    for value, name in enumerate(names, first)
+    [_COUNT_WHERE.format("hour", *hour) for hour in enumerate(features.HOUR_COLUMNS)]
+    + [_COUNT_WHERE.format("isodow", *day) for day in enumerate(features.DAY_COLUMNS, 1)]
 )
 
 _TIME_FEATURES = f"""
@@ -60,7 +60,7 @@ def _chain_paths(spark: SparkSession, data_dir: str) -> ChainPaths:
 
 def user_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each web user browses: visits by hour and weekday, and shares of the day's parts."""
-    return features.time_features(inputs.feature_visits(spark, data_dir))
+    return features.time_features(inputs.web_visits(spark, data_dir))
 
 
 USER_TIME_FEATURES_SQL = f"WITH {sql.WEB_VISITS}, {_TIME_FEATURES} SELECT * FROM time_features"
@@ -142,7 +142,7 @@ def _feature_totals(table: DataFrame, cycle: int) -> DataFrame:
         "uid",
         item_total("buy_").alias("buys"),
         item_total("view_").alias("views"),
-        total(F.array(*features.HOUR_COLUMNS)).alias("timed_visits"),
+        features.timed_visits().alias("timed_visits"),
         total(F.col("domain_features")).alias("vocabulary_visits"),
     )
 

@@ -25,6 +25,11 @@ def log_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.visit_counts(log_visits(spark, data_dir))
 
 
+def web_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The visits of web_logs, with their URLs unparsed."""
+    return logs.flatten_visits(read_table(spark, data_dir, "web_logs"))
+
+
 def mart_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits of web_logs, with the domain that the category lookup is matched with."""
     return logs.mart_visits(read_table(spark, data_dir, "web_logs"))

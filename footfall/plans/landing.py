@@ -55,7 +55,8 @@ starts AS (
 )
 SELECT event_type, coalesce(event_day, 'none') AS p_date, count(*) AS events,
     count(DISTINCT uid) AS users
-FROM landed_events JOIN starts USING (msg_partition) WHERE msg_offset >= first_offset GROUP BY ALL"""
+FROM landed_events JOIN starts USING (msg_partition) WHERE msg_offset >= first_offset
+GROUP BY ALL"""
 
 
 def event_landing_late_merge(

@@ -18,7 +18,7 @@ LOG_CLEANING_SQL = f"WITH {sql.LOG_VISITS} SELECT * FROM log_visits"
 
 
 def web_visit_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each visit of the nested web logs, with its domain under the mart's and the features' rule."""
+    """Each visit of the web logs, with its domain under the mart's and the features' rule."""
     url = F.col("url")
     return flatten_visits(read_table(spark, data_dir, "web_logs")).withColumns(
         {"mart_domain": urls.mart_domain(url), "feature_domain": urls.feature_domain(url)}

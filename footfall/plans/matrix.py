@@ -65,7 +65,7 @@ WITH {snapshot_cells_sql()} SELECT snapshot, uid, column_name, n FROM cells"""
 def user_item_matrix_update(
     spark: SparkSession, data_dir: str, cuts: Sequence[str] = ("2024-02-19", inputs.DEFAULT_CUT)
 ) -> DataFrame:
-    """The non-zero cells of all snapshots after the topic is added in deliveries split at `cuts`."""
+    """The non-zero cells of all snapshots after the topic comes in deliveries split at `cuts`."""
     snapshots = new_workspace(spark, "matrix")
     first, *later = inputs.topic_spans(data_dir, *cuts)
     save_matrix(spark, FULL, land_delivery(spark, first), snapshots)

@@ -125,7 +125,7 @@ def segment_affinity_spread(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SEGMENT_AFFINITY_SPREAD_SQL = f"""
 WITH RECURSIVE {sql.LOG_VISITS}, {sql.LISTED},
-links AS (SELECT DISTINCT uid, domain, uid IN (SELECT uid FROM listed) AS is_member FROM log_visits),
+links AS (SELECT DISTINCT uid, domain, uid IN (FROM listed) AS is_member FROM log_visits),
 spread AS (
     (SELECT DISTINCT 0 AS step, uid, is_member, is_member::INT::DOUBLE AS score FROM links)
     UNION ALL

@@ -97,7 +97,7 @@ def hourly_revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 HOURLY_REVENUE_ANOMALIES_SQL = f"""
 WITH {sql.PURCHASES},
-days AS (SELECT DISTINCT floor(ts_ms / 86400000)::BIGINT AS d FROM shop_visits WHERE ts_ms NOT NULL),
+days AS (SELECT DISTINCT floor(ts_ms / 86400000)::BIGINT AS d FROM shop_visits WHERE d NOT NULL),
 hours AS (
     SELECT h, coalesce(sum(price), 0)::BIGINT AS revenue
     FROM (SELECT d * 24 + unnest(range(24)) AS h FROM days)

@@ -52,7 +52,7 @@ log_lines AS (
 log_visits AS (SELECT uid, ts, site AS domain FROM log_lines WHERE outcome = 'kept')"""
 
 LISTED = """
-listed AS (SELECT uid FROM (SELECT unnest(autousers) AS uid FROM segment_docs) WHERE uid NOT NULL)"""
+listed AS (SELECT * FROM (SELECT unnest(autousers) AS uid FROM segment_docs) WHERE uid NOT NULL)"""
 
 WEB_VISITS = rf"""
 web_visits AS (
