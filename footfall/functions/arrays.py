@@ -12,16 +12,6 @@ def literal_array(values: Sequence, element_type: str) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), f"array<{element_type}>")
 
 
-def evaluated_once(value: Column) -> Column:
-    """Select `value` so that later filters use its result instead of computing it again.
-
-    Spark pushes a filter below a projection by copying the projected expression into it, which
-    would parse each URL or payload two or three times. A one-row generator prevents the copy,
-    while filters on other columns still reach the scan.
-    """
-    return F.explode_outer(F.array(value))
-
-
 def dense_counts(entries: Column, length: int) -> Column:
     """Expand (position, n) entries, sorted by position, to `length` integers with zeros between.
 

@@ -21,19 +21,22 @@ from pyspark.sql import functions as F
 
 _BAD_ESCAPE = r"%(?![0-9A-Fa-f]{2})"
 
-# What follows 'scheme://': optional user, the captured host, optional numeric port, then the end
-# of the authority.
-_AUTHORITY = r"(?:[^/?#]*@)?+(\[[^\]/?#]*+\]|[^:/?#]*+)(?::[0-9]*+)?(?:[/?#]|\z)"
+# What follows 'scheme://', up to the path. The group captures the host without a leading 'www.'.
+_USER = r"(?:[^/?#@]*+@)*+"
+_HOST = r"(?:www\.(?!\[))?+(\[[^\]/?#]*+\]|[^:/?#]*+)"
+_PORT = r"(?::[0-9]*+)?"
+_AUTHORITY = rf"{_USER}{_HOST}{_PORT}(?:[/?#]|\z)"
 
 
 def has_bad_escape(url: Column) -> Column:
     """True if some '%' is not followed by two hex digits."""
-    return url.contains("%") & url.rlike(_BAD_ESCAPE)
+    return url.rlike(_BAD_ESCAPE)
 
 
 def percent_decode(url: Column) -> Column:
     """Decode once as UTF-8, with '+' as a space; null if the URL has a bad escape."""
-    return F.when(~has_bad_escape(url), F.try_url_decode(url))
+    is_encoded = url.contains("%") | url.contains("+")
+    return F.when(~is_encoded, url).when(~has_bad_escape(url), F.try_url_decode(url))
 
 
 def is_web_request(url: Column) -> Column:
@@ -67,5 +70,4 @@ def _site(url: Column, schemes: str) -> Column:
     Spark's URL parser would refuse underscores, non-ASCII hosts and spaces in the path, all of
     which occur in real requests, so this uses a pattern.
     """
-    host = F.get(F.regexp_extract_all(url, F.lit(f"^{schemes}://{_AUTHORITY}"), 1), 0)
-    return F.regexp_replace(host, r"^www\.", "")
+    return F.get(F.regexp_extract_all(url, F.lit(f"^{schemes}://{_AUTHORITY}"), 1), 0)

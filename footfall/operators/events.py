@@ -1,12 +1,14 @@
 """Decoding and checking the shop events in topic records, in batch or on a stream."""
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import times
-from footfall.functions.arrays import evaluated_once
 from footfall.functions.text import number, slug
-from footfall.operators.filters import having, of_type
+from footfall.operators.filters import having, of_type, with_column_once
 from footfall.sources.schemas import BUY, EVENT, EVENT_FIELDS, LANDED_TYPES, RECORD_KEY
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -30,13 +32,13 @@ def with_payload(records: DataFrame) -> DataFrame:
     payload = F.get(parsed, 0)
     is_whole = (F.size(parsed) == 2) & F.get(parsed, 1).isNull()
 
-    fields = F.array(*[payload[name] for name in EVENT_FIELDS])
-    maybe_respelled = F.concat_ws("", fields).contains(".") | F.array_contains(fields, "0")
+    fields = [payload[name] for name in EVENT_FIELDS]
+    maybe_respelled = reduce(or_, [field.contains(".") | (field == "0") for field in fields])
     as_written = F.get(_parse_with_end_mark(F.regexp_replace(text, _NUMBER_VALUE, '$1"$2"')), 0)
 
     exact = F.when(is_whole, F.when(maybe_respelled, as_written).otherwise(payload))
     rows = records.withColumn("_parsed", _parse_with_end_mark(text))
-    return rows.withColumn("payload", evaluated_once(exact)).drop("_parsed")
+    return with_column_once(rows, "payload", exact).drop("_parsed")
 
 
 def _parse_with_end_mark(text: Column) -> Column:
@@ -58,7 +60,7 @@ def decode_events(records: DataFrame) -> DataFrame:
 
 def timed(events: DataFrame) -> DataFrame:
     """The events that have a usable time."""
-    return having(events.withColumn("event_ms", evaluated_once(F.col("event_ms"))), "event_ms")
+    return having(with_column_once(events, "event_ms", F.col("event_ms")), "event_ms")
 
 
 def item_events(events: DataFrame) -> DataFrame:

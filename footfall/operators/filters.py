@@ -3,7 +3,7 @@
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -15,3 +15,13 @@ def having(rows: DataFrame, *columns: str) -> DataFrame:
 def of_type(events: DataFrame, *event_types: str) -> DataFrame:
     """The events whose type is exactly one of these; case and blanks matter."""
     return events.where(F.col("event_type").isin(*event_types))
+
+
+def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like `withColumn`, but later filters use the column instead of computing it again.
+
+    Spark pushes a filter below a projection by copying the projected expression into it, which
+    would parse each URL or payload two or three times. A one-row generator prevents the copy,
+    while filters on other columns still reach the scan.
+    """
+    return rows.withColumn(name, value).withColumn(name, F.explode_outer(F.array(name)))

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import urls
-from footfall.functions.arrays import evaluated_once, literal_array
+from footfall.functions.arrays import literal_array
 from footfall.functions.text import is_filled
+from footfall.operators.filters import having, with_column_once
 
 KEPT = "kept"
 OUTCOMES = ("no_uid", "no_url", "bad_escape", "not_http", "bad_port", KEPT)
@@ -13,9 +14,9 @@ OUTCOMES = ("no_uid", "no_url", "bad_escape", "not_http", "bad_port", KEPT)
 
 def clean_logs(raw_logs: DataFrame) -> DataFrame:
     """Reduce log lines to uid, ts and domain, dropping those that aren't usable web requests."""
-    domain = evaluated_once(urls.log_domain(F.col("url")))
     requests = raw_logs.where(is_filled(F.col("uid")) & is_filled(F.col("url")))
-    return requests.select("uid", "ts", domain.alias("domain")).where(F.col("domain").isNotNull())
+    parsed = with_column_once(requests, "domain", urls.log_domain(F.col("url")))
+    return having(parsed, "domain").select("uid", "ts", "domain")
 
 
 def with_cleaning_outcome(raw_logs: DataFrame) -> DataFrame:
@@ -29,7 +30,7 @@ def with_cleaning_outcome(raw_logs: DataFrame) -> DataFrame:
         .when(~urls.is_web_request(urls.percent_decode(url)), "not_http")
         .otherwise("bad_port")
     )
-    return raw_logs.withColumn("outcome", evaluated_once(outcome))
+    return with_column_once(raw_logs, "outcome", outcome)
 
 
 def outcome_summary(checked_logs: DataFrame) -> DataFrame:
@@ -53,14 +54,14 @@ def flatten_visits(web_logs: DataFrame) -> DataFrame:
 
 def mart_visits(web_logs: DataFrame) -> DataFrame:
     """Visits (uid, ts_ms, domain) with the domain that the category lookup is matched with."""
-    domain = evaluated_once(urls.mart_domain(F.col("url")))
-    return flatten_visits(web_logs).select("uid", "ts_ms", domain.alias("domain"))
+    domain = urls.mart_domain(F.col("url"))
+    return with_column_once(flatten_visits(web_logs), "domain", domain).drop("url")
 
 
 def feature_visits(web_logs: DataFrame, leading_www_only: bool = False) -> DataFrame:
     """Visits (uid, ts_ms, domain) with the domain that features are built on."""
-    domain = evaluated_once(urls.feature_domain(F.col("url"), leading_www_only))
-    return flatten_visits(web_logs).select("uid", "ts_ms", domain.alias("domain"))
+    domain = urls.feature_domain(F.col("url"), leading_www_only)
+    return with_column_once(flatten_visits(web_logs), "domain", domain).drop("url")
 
 
 def visit_counts(visits: DataFrame, *also_by: str) -> DataFrame:

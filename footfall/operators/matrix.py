@@ -48,7 +48,7 @@ def add_cells(matrix: DataFrame, cells: DataFrame) -> DataFrame:
 def with_item_counts(table: DataFrame) -> DataFrame:
     """Replace the matrix columns by `item_counts`, the non-zero (name, n) pairs sorted by name."""
     names = sorted(count_columns(table))
-    pairs = F.arrays_zip(literal_array(names, "string"), "item_counts")
-    named = pairs.cast("array<struct<name: string, n: bigint>>")
-    nonzero = F.filter(named, lambda cell: cell["n"] != 0)
-    return pivots.packed(table, names, "item_counts").withColumn("item_counts", nonzero)
+    counts, labels = F.col("item_counts"), literal_array(names, "string")
+    filled = F.filter(literal_array(range(len(names)), "int"), lambda i: counts[i] != 0)
+    cells = F.transform(filled, lambda i: F.struct(labels[i].alias("name"), counts[i].alias("n")))
+    return pivots.packed(table, names, "item_counts").withColumn("item_counts", cells)

@@ -8,7 +8,7 @@ from footfall.operators.events import decode_events
 from footfall.operators.relevance import segment_members
 from footfall.scratch import new_workspace
 from footfall.sources.files import write_json, write_tsv
-from footfall.sources.tables import read_table, table_path
+from footfall.sources.tables import read_table, read_table_for_parsing, table_path
 from footfall.sources.topics import ArchivedTopic
 
 # Reports that compare a past with what came after split the history here unless told otherwise.
@@ -17,7 +17,7 @@ DEFAULT_CUT = "2024-03-04"
 
 def log_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable requests of raw_logs."""
-    return logs.clean_logs(read_table(spark, data_dir, "raw_logs"))
+    return logs.clean_logs(read_table_for_parsing(spark, data_dir, "raw_logs"))
 
 
 def log_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,12 +32,12 @@ def web_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits of web_logs, with the domain that the category lookup is matched with."""
-    return logs.mart_visits(read_table(spark, data_dir, "web_logs"))
+    return logs.mart_visits(read_table_for_parsing(spark, data_dir, "web_logs"))
 
 
 def feature_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits of web_logs, with the domain that features are built on."""
-    return logs.feature_visits(read_table(spark, data_dir, "web_logs"))
+    return logs.feature_visits(read_table_for_parsing(spark, data_dir, "web_logs"))
 
 
 def members(spark: SparkSession, data_dir: str) -> DataFrame:

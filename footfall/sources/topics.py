@@ -9,12 +9,13 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from footfall.sources import schemas
 from footfall.sources.folders import Folder
+from footfall.sources.tables import leaves_cores_idle
 
 EARLIEST = "earliest"
 
@@ -125,7 +126,7 @@ class ArchivedTopic:
 
     def read(self, spark: SparkSession, start: StartOffsets = EARLIEST) -> DataFrame:
         """The archived records from `start` on."""
-        records = self._load(spark.read)
+        records = self._load(spark, spark.read)
         offsets = offsets_by_partition(start)
         if offsets is None:
             return records
@@ -138,7 +139,7 @@ class ArchivedTopic:
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The archived records, followed by those of files that are added later."""
-        return self._load(spark.readStream)
+        return self._load(spark, spark.readStream)
 
     def split(self, *cuts_ms: int) -> list["ArchivedTopic"]:
         """Consecutive spans of this archive; a record exactly at a cut goes to the later one."""
@@ -150,9 +151,14 @@ class ArchivedTopic:
         later = self.split(moment_ms)[1].read(spark)
         return dict(later.groupBy("msg_partition").agg(F.min("msg_offset")).collect())
 
-    def _load(self, reader) -> DataFrame:
+    def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         reader = reader.schema(schemas.TOPIC_RECORDS).option("recursiveFileLookup", True)
-        records = reader.parquet(self.path)
+        return reader.parquet(self.path)
+
+    def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        records = self._scan(reader)
+        if leaves_cores_idle(self._scan(spark.read) if records.isStreaming else records):
+            records = records.repartition(spark.sparkContext.defaultParallelism, "msg_offset")
         if self.since_ms is not None:
             records = records.where(F.col("broker_ts") >= F.timestamp_millis(F.lit(self.since_ms)))
         if self.until_ms is not None:

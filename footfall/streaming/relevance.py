@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions import times
-from footfall.functions.arrays import evaluated_once
 from footfall.operators import relevance
-from footfall.operators.filters import having
+from footfall.operators.filters import having, with_column_once
 from footfall.operators.logs import clean_logs, visit_counts
 from footfall.scratch import materialize
 from footfall.sources.files import stream_raw_logs
@@ -38,8 +37,8 @@ def track_daily_relevance(
 ) -> StreamingQuery:
     """Add each batch of log files to the daily counts, and rank again the days that it touched."""
     traffic, ranking = traffic_table(path), ranking_table(path)
-    day = evaluated_once(times.utc_day(times.epoch_ms(F.col("ts"))))
-    visits = clean_logs(stream_raw_logs(spark, logs_path)).withColumn("visit_day", day)
+    day = times.utc_day(times.epoch_ms(F.col("ts")))
+    visits = with_column_once(clean_logs(stream_raw_logs(spark, logs_path)), "visit_day", day)
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
