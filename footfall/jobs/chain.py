@@ -31,12 +31,12 @@ def run_cycle(
     """Land the topic from `start` on, build or update the matrix, and rebuild the features.
 
     Each stage reads what the one before wrote, and a cycle that failed can simply be run again.
-    Returns the date of the snapshot behind the features. If there has never been a dated event,
-    there is no snapshot, no features are written and the result is None.
+    Returns the date of the snapshot behind the features, or None if there has never been a dated
+    event to make one from.
     """
     land_events(spark, topic, paths.events, start)
     date = save_matrix(spark, mode, paths.events, paths.matrix)
     date = date or max(SnapshotStore(paths.matrix).dates(spark), default=None)
-    if date is not None:
-        save_features(spark, paths.web_logs, f"{paths.matrix}/{date}", paths.features)
+    snapshot_path = f"{paths.matrix}/{date}" if date else None
+    save_features(spark, paths.web_logs, snapshot_path, paths.features)
     return date

@@ -6,13 +6,14 @@ from footfall.operators import features
 from footfall.operators.logs import feature_visits
 from footfall.scratch import materialize, scratch_scope
 from footfall.sources.files import read_web_logs, write_parquet
+from footfall.sources.snapshots import read_snapshot
 
 
 @scratch_scope()
 def save_features(
     spark: SparkSession,
     web_logs_path: str,
-    snapshot_path: str,
+    snapshot_path: str | None,
     output_path: str,
     vocabulary_size: int = features.VOCABULARY_SIZE,
     vocabulary_path: str | None = None,
@@ -20,11 +21,14 @@ def save_features(
     """Join one matrix snapshot with features from the web logs and replace the feature table.
 
     The logs are parsed once. With `vocabulary_path`, the domain behind each vector position is
-    saved as well.
+    saved as well. Without a snapshot nobody has shopped yet, and the table is empty.
     """
     visits = materialize(feature_visits(read_web_logs(spark, web_logs_path)), "visits")
     vocabulary = materialize(features.build_vocabulary(visits, vocabulary_size), "vocabulary")
-    matrix = spark.read.parquet(snapshot_path).withMetadata("uid", {})
+    if snapshot_path is None:
+        matrix = visits.select("uid").limit(0)
+    else:
+        matrix = read_snapshot(spark, snapshot_path).rows
     write_parquet(features.feature_table(matrix, visits, vocabulary), output_path)
     if vocabulary_path is not None:
         write_parquet(vocabulary, vocabulary_path)

@@ -89,10 +89,11 @@ def _vectors(table: DataFrame, domains: int, item_columns: list[str]) -> tuple[D
     hours = F.transform(hour_shares(), lambda share: _HOUR_SCALE * F.sqrt(share)).alias("hours")
     rows = pivots.packed(table, item_columns, "items")
     rows = rows.select("uid", "domain_features", "items", hours)
-    rows = as_presence_vector(rows, "domain_features", domains)
-    rows = as_presence_vector(rows, "items", len(item_columns))
     rows = as_vector(rows, "hours", len(HOUR_COLUMNS))
-    widths = {"domain_features": domains, "items": len(item_columns), "hours": len(HOUR_COLUMNS)}
-    parts = [name for name, width in widths.items() if width]
+    parts = ["hours"]
+    for name, width in (("domain_features", domains), ("items", len(item_columns))):
+        if width:
+            rows = as_presence_vector(rows, name, width)
+            parts.append(name)
     assembled = VectorAssembler(inputCols=parts, outputCol="features").transform(rows)
-    return assembled.select("uid", "features"), sum(widths.values())
+    return assembled.select("uid", "features"), len(HOUR_COLUMNS) + domains + len(item_columns)

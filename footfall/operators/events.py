@@ -11,7 +11,12 @@ from footfall.functions.text import number, slug
 from footfall.operators.filters import having, of_type, with_column_once
 from footfall.sources.schemas import BUY, EVENT, EVENT_FIELDS, LANDED_TYPES, RECORD_KEY
 
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_ENVELOPE = f"items array<struct<{EVENT}>>, damage string"
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "damage",
+}
 
 # The next number that is a field's value, with everything before it. Strings are skipped whole.
 _NUMBER_VALUE = (
@@ -28,24 +33,23 @@ def with_payload(records: DataFrame) -> DataFrame:
     in quotes.
     """
     text = F.col("value").cast("string")
-    parsed = F.col("_parsed")
-    payload = F.get(parsed, 0)
-    is_whole = (F.size(parsed) == 2) & F.get(parsed, 1).isNull()
+    items = F.col("_envelope.items")
+    payload = F.get(items, 0)
+    is_whole = F.col("_envelope.damage").isNull() & (F.size(items) == 2) & F.get(items, 1).isNull()
 
     fields = [payload[name] for name in EVENT_FIELDS]
     maybe_respelled = reduce(or_, [field.contains(".") | (field == "0") for field in fields])
-    as_written = F.get(_parse_with_end_mark(F.regexp_replace(text, _NUMBER_VALUE, '$1"$2"')), 0)
+    requoted = _parse_in_envelope(F.regexp_replace(text, _NUMBER_VALUE, '$1"$2"'))
+    exact = F.when(maybe_respelled, F.get(requoted["items"], 0)).otherwise(payload)
 
-    exact = F.when(is_whole, F.when(maybe_respelled, as_written).otherwise(payload))
-    rows = records.withColumn("_parsed", _parse_with_end_mark(text))
-    return with_column_once(rows, "payload", exact).drop("_parsed")
+    rows = records.withColumn("_envelope", _parse_in_envelope(text))
+    return with_column_once(rows, "payload", F.when(is_whole, exact)).drop("_envelope")
 
 
-def _parse_with_end_mark(text: Column) -> Column:
-    """Parse `[text, null]`. On its own, an object would be accepted whatever follows it."""
-    return F.from_json(
-        F.concat(F.lit("["), text, F.lit(",null]")), f"array<struct<{EVENT}>>", _STRICT_JSON
-    )
+def _parse_in_envelope(text: Column) -> Column:
+    """Parse `{"items": [text, null]}`. On its own, an object is accepted whatever follows it."""
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
+    return F.from_json(wrapped, _ENVELOPE, _STRICT_JSON)
 
 
 def decode_events(records: DataFrame) -> DataFrame:

@@ -23,6 +23,14 @@ class Snapshot:
     deliveries: Sequence[str]
 
 
+def read_snapshot(spark: SparkSession, path: str) -> Snapshot:
+    """The snapshot in one folder, whose name ends in its date."""
+    rows = spark.read.parquet(path)
+    deliveries = rows.schema["uid"].metadata.get(_DELIVERIES, [])
+    date = Folder(spark, path).name.rpartition("-")[2]
+    return Snapshot(date, rows.withMetadata("uid", {}), deliveries)
+
+
 @dataclass(frozen=True)
 class SnapshotStore:
     """Snapshots under `<path>/<yyyyMMdd>`.
@@ -42,9 +50,7 @@ class SnapshotStore:
         folder = self._current_folders(spark).get(date)
         if folder is None:
             raise FileNotFoundError(f"No complete snapshot {date} under {self.path}.")
-        rows = spark.read.parquet(folder.path)
-        deliveries = rows.schema["uid"].metadata.get(_DELIVERIES, [])
-        return Snapshot(date, rows.withMetadata("uid", {}), deliveries)
+        return read_snapshot(spark, folder.path)
 
     def latest(self, spark: SparkSession) -> Snapshot | None:
         """The complete snapshot with the greatest date, if there is any."""

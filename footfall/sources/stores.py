@@ -87,13 +87,16 @@ class ParquetTable:
         return self.read(spark).schema if Folder(spark, self.path).is_complete() else StructType()
 
     def replace_rows(self, rows: DataFrame) -> None:
-        """Replace all rows. Existing columns keep their place and type; new ones follow them."""
-        write_parquet(_conform(rows, self.definition(rows.sparkSession)), self.path)
+        """Rewrite the folder. A failure in computing the rows leaves the table as it was."""
+        existing = self.definition(rows.sparkSession)
+        if existing.fields:
+            rows = materialize(_conform(rows, existing), "table-load")
+        write_parquet(rows, self.path)
 
 
 @dataclass(frozen=True)
 class JdbcTable:
-    """A table in a relational database, named `table` or `schema.table`.
+    """A table in a relational database, named `table` or `schema.table` in its stored case.
 
     Give `partitionColumn` and its bounds in `options` to read a large table in parallel.
     `max_connections` keeps a large cluster from opening one connection per task when it writes.
@@ -106,7 +109,7 @@ class JdbcTable:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Scan the table."""
-        return spark.read.jdbc(self.url, self.table, properties=dict(self.options))
+        return spark.read.jdbc(self.url, self._quoted_table(spark), properties=dict(self.options))
 
     def definition(self, spark: SparkSession) -> StructType:
         """The table's columns; none if it doesn't exist yet."""
@@ -125,7 +128,12 @@ class JdbcTable:
         if existing.fields and added:
             self._add_columns(spark, added)
         options = {"truncate": "true", "numPartitions": str(self.max_connections), **self.options}
-        rows.write.jdbc(self.url, self.table, mode="overwrite", properties=options)
+        rows.write.jdbc(self.url, self._quoted_table(spark), mode="overwrite", properties=options)
+
+    def _quoted_table(self, spark: SparkSession) -> str:
+        """The name as the catalog spells it; unquoted, the database might fold its case."""
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        return ".".join(map(dialect.quoteIdentifier, self.table.split(".")))
 
     def _add_columns(self, spark: SparkSession, columns: Sequence[StructField]) -> None:
         session, name = self._in_catalog(spark)

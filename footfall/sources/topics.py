@@ -182,5 +182,7 @@ class MessageFolder:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """Every published message: value and batch_id."""
-        paths = [self.path] if Folder(spark, self.path).exists() else []
-        return spark.read.schema("value string, batch_id bigint").text(paths)
+        schema = "value string, batch_id bigint"
+        if not Folder(spark, self.path).subfolders():
+            return spark.createDataFrame([], schema)
+        return spark.read.schema(schema).text(self.path)
