@@ -1,6 +1,7 @@
 """The command line: one command per job, and `report` for any of the ready-made reports."""
 
 import argparse
+import inspect
 import json
 from collections.abc import Callable, Sequence
 from pathlib import Path
@@ -108,10 +109,12 @@ def build_parser() -> argparse.ArgumentParser:
     )
 
     target = "kafka://servers/topic, or a folder for the messages"
-    _with_schedule(command("metrics", _metrics, topic=topic, target=target, state=state))
+    sub = _with_schedule(command("metrics", _metrics, topic=topic, target=target, state=state))
+    sub.add_argument("--lateness", default=hourly.LATENESS, help="how long an hour stays open")
 
     sub = command("stream", _stream, topic=topic, output="folder of the result", state=state)
     _with_schedule(sub).add_argument("job", choices=TOPIC_STREAMS)
+    sub.add_argument("--lateness", help="bound the job's state, ignoring events later than this")
 
     sub = command("report", _report, data="folder of <name>.parquet tables")
     sub.add_argument("name", choices=all_reports(), metavar="NAME", help="one of: %(choices)s")
@@ -213,13 +216,17 @@ def _quarantine_events(spark: SparkSession, args: Arguments) -> None:
 def _metrics(spark: SparkSession, args: Arguments) -> None:
     """Publish live hourly revenue, visitors, purchases and average order value."""
     topic, target = topic_at(args.topic, args.options), sink_at(args.target, args.options)
-    hourly.publish_hourly_metrics(spark, topic, target, _schedule(args)).awaitTermination()
+    query = hourly.publish_hourly_metrics(spark, topic, target, _schedule(args), args.lateness)
+    query.awaitTermination()
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:
     """Keep a table current from the topic."""
-    topic = topic_at(args.topic, args.options)
-    TOPIC_STREAMS[args.job](spark, topic, args.output, _schedule(args)).awaitTermination()
+    job, topic = TOPIC_STREAMS[args.job], topic_at(args.topic, args.options)
+    if args.lateness and "lateness" not in inspect.signature(job).parameters:
+        raise SystemExit(f"{args.job} never drops an event, so it takes no --lateness.")
+    extras = {"lateness": args.lateness} if args.lateness else {}
+    job(spark, topic, args.output, _schedule(args), **extras).awaitTermination()
 
 
 def _report(spark: SparkSession, args: Arguments) -> None:

@@ -1,5 +1,6 @@
 """Building and updating dated snapshots of the user by item matrix."""
 
+import logging
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ FULL = "full"
 UPDATE = "update"
 MODES = (FULL, UPDATE)
 
+_log = logging.getLogger(__name__)
+
 
 class Delivery(NamedTuple):
     """What one set of landed events adds to the matrix."""
@@ -51,6 +54,8 @@ def save_matrix(spark: SparkSession, mode: str, input_path: str, output_path: st
         return base.date
     else:
         rows, added_before = matrix.add_cells(base.rows, delivery.cells), base.deliveries
+        if delivery.date < base.date:
+            _log.warning("Later updates will build on %s, not on %s.", base.date, delivery.date)
     store.save(Snapshot(delivery.date, rows, [*added_before, delivery.fingerprint]))
     return delivery.date
 

@@ -5,14 +5,21 @@ from pyspark.sql import functions as F
 
 from footfall.operators import logs
 from footfall.operators.events import faulty_records
+from footfall.scratch import materialize
 from footfall.sources.files import write_parquet
 from footfall.sources.topics import EARLIEST, StartOffsets, Topic
 
 
 def quarantine_logs(raw_logs: DataFrame, output_path: str) -> DataFrame:
-    """Save the log lines that cleaning drops, with the reason, and account for all lines."""
-    checked = logs.with_cleaning_outcome(raw_logs)
-    write_parquet(checked.where(F.col("outcome") != logs.KEPT), output_path)
+    """Save the log lines that cleaning drops, with the reason, and account for all lines.
+
+    The logs are parsed once. Of a kept line only the uid is held on to.
+    """
+    is_dropped = F.col("outcome") != logs.KEPT
+    line = F.when(is_dropped, F.struct(*raw_logs.columns)).alias("line")
+    checked = logs.with_cleaning_outcome(raw_logs).select("uid", "outcome", line)
+    checked = materialize(checked, "outcomes")
+    write_parquet(checked.where(is_dropped).select("line.*", "outcome"), output_path)
     return logs.outcome_summary(checked)
 
 

@@ -41,3 +41,32 @@ def missing_from_lookup(visits: DataFrame, domain_cats: DataFrame) -> DataFrame:
     )
     share = F.try_divide("so_far", F.lit(totals["so_far"]))
     return ranked.select("domain", "visits", "users", "place", share.alias("running_share"))
+
+
+def lookup_faults(domain_cats: DataFrame, visits: DataFrame) -> DataFrame:
+    """Entries of the lookup that distort the mart: domain, fault, and the visits that it affects.
+
+    'repeated' counts visits twice, 'conflicting' counts them in several categories, and
+    'no_category' not at all. 'misspelled' marks an entry with capitals, blanks or 'www.' whose
+    plain form has no category; its visits are those to the plain form.
+    """
+    plain = F.regexp_replace(F.lower(F.trim("domain")), r"^www\.", "")
+    entries = (
+        having(domain_cats, "domain")
+        .groupBy("domain", plain.alias("plain"))
+        .agg(F.count("category").alias("listings"), F.count_distinct("category").alias("kinds"))
+        .join(main_categories(domain_cats).toDF("plain", "plain_category"), "plain", "left")
+    )
+    checks = {
+        "repeated": F.col("listings") > F.col("kinds"),
+        "conflicting": F.col("kinds") > 1,
+        "no_category": F.col("kinds") == 0,
+        "misspelled": (F.col("plain") != F.col("domain")) & F.col("plain_category").isNull(),
+    }
+    failed = F.array_compact(F.array(*[F.when(check, name) for name, check in checks.items()]))
+    affected = F.when(F.col("fault") == "misspelled", F.col("plain")).otherwise(F.col("domain"))
+    faults = entries.withColumn("fault", F.explode(failed)).withColumn("affected", affected)
+    traffic = visits.groupBy(F.col("domain").alias("affected")).count()
+    return faults.join(traffic, "affected", "left").select(
+        "domain", "fault", F.zeroifnull("count").alias("visits")
+    )

@@ -123,8 +123,9 @@ def _tiles(strips: DataFrame, tile_rows: int) -> DataFrame:
 def _multiply_tile(tile: pa.Table, powers: dict[str, tuple[int, int]], min_rows: int) -> pa.Table:
     """The sums for all columns of one block with all columns of another, over one shard of rows.
 
-    A tile that holds all rows of its two blocks keeps only the pairs that reach `min_rows`.
+    A tile that holds all rows of its two blocks keeps only what can reach `min_rows`.
     """
+    needed = min_rows if tile["is_whole"][0].as_py() else 1
     rows = tile["row"].combine_chunks().dictionary_encode()
 
     def dense(block: pa.Scalar) -> tuple[pa.Array, list[np.ndarray]]:
@@ -132,20 +133,26 @@ def _multiply_tile(tile: pa.Table, powers: dict[str, tuple[int, int]], min_rows:
         in_block = pc.equal(tile["block"], block).combine_chunks()
         lists = tile["entries"].combine_chunks().filter(in_block)
         columns = lists.flatten().field("column").dictionary_encode()
-        values = lists.flatten().field("value").to_numpy()
-        at_row = np.repeat(rows.indices.filter(in_block), lists.value_lengths())
-        shape = (len(rows.dictionary), len(columns.dictionary))
-        matrices = [np.zeros(shape) for _ in range(max(map(max, powers.values())) + 1)]
+        is_common = np.bincount(columns.indices) >= needed
+        kept = is_common[columns.indices]
+        at_row = np.repeat(rows.indices.filter(in_block), lists.value_lengths())[kept]
+        at_column = (np.cumsum(is_common) - 1)[columns.indices][kept]
+        values = lists.flatten().field("value").to_numpy().astype(np.float64)[kept]
+
+        # Single precision is twice as fast, and exact while no sum passes 2^24.
+        is_small = len(rows.dictionary) * np.max(values**2, initial=1) < 2**24
+        shape = (max(map(max, powers.values())) + 1, len(rows.dictionary), is_common.sum())
+        matrices = np.zeros(shape, np.float32 if is_small else np.float64)
         for power, matrix in enumerate(matrices):
-            matrix[at_row, columns.indices.to_numpy()] = values**power
-        return columns.dictionary, matrices
+            matrix[at_row, at_column] = values**power
+        return columns.dictionary.filter(is_common), list(matrices)
 
     block_a, block_b = tile["block_a"][0], tile["block_b"][0]
     names_a, left = dense(block_a)
     names_b, right = (names_a, left) if block_a == block_b else dense(block_b)
     sums = {(p, q): left[p].T @ right[q] for p, q in powers.values()}
 
-    wanted = sums[0, 0] >= (min_rows if tile["is_whole"][0].as_py() else 1)
+    wanted = sums[0, 0] >= needed
     a, b = np.nonzero(np.triu(wanted, 1) if block_a == block_b else wanted)
     first, second = names_a.take(a), names_b.take(b)
     in_order = pc.less(first, second)

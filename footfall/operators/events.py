@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from footfall.functions import times
 from footfall.functions.text import number, slug
 from footfall.operators.filters import having, of_type, with_column_once
+from footfall.operators.ordering import with_previous
 from footfall.sources.schemas import BUY, EVENT, EVENT_FIELDS, LANDED_TYPES, RECORD_KEY
 
+_OFFSETS_PER_SLICE = 1 << 16
+
 _ENVELOPE = f"items array<struct<{EVENT}>>, damage string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -95,3 +98,19 @@ def faulty_records(records: DataFrame) -> DataFrame:
     )
     checked = with_payload(records).select(*records.columns, reason.alias("reason"))
     return having(checked, "reason")
+
+
+def offset_gaps(records: DataFrame) -> DataFrame:
+    """Each run of offsets that a partition skips: msg_partition, first_missing, missing."""
+    offset = F.col("msg_offset")
+    neighbours = with_previous(
+        records.select(*RECORD_KEY), ["msg_partition"], ["msg_offset"], slice_by=offset_slice()
+    )
+    first_missing = (F.col("previous.msg_offset") + 1).alias("first_missing")
+    gaps = neighbours.where(first_missing < offset)
+    return gaps.select("msg_partition", first_missing, (offset - first_missing).alias("missing"))
+
+
+def offset_slice() -> Column:
+    """Cuts a partition into stretches of offsets, so that no one task has to order all of it."""
+    return F.floor(F.col("msg_offset") / _OFFSETS_PER_SLICE)

@@ -63,30 +63,30 @@ def without_automated(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
 
 
 def _activity_measures(activity: DataFrame) -> DataFrame:
-    """Fold events to minutes, minutes to days and days to users, so that no step sees a hot key."""
-    activity = materialize(activity, "activity")
+    """Fold events to minutes and to domains in one pass, those to days, and days to users."""
     minute = times.period_index(F.col("ts_ms"), times.MINUTE_MS) * times.MINUTE_MS
     time = F.col("minute_ms")
     hour_bit = F.pow(2, times.hour_of_day(time)).cast("int")
-    rhythm = (
-        activity.groupBy("uid", minute.alias("minute_ms"))
-        .agg(F.count("*").alias("events"))
+    return (
+        activity.withColumn("minute_ms", minute)
+        .groupingSets([["uid", "minute_ms"], ["uid", "domain"]], "uid", "minute_ms", "domain")
+        .agg((F.count("*") * F.grouping("domain")).alias("events"))
         .groupBy("uid", times.utc_day(time).alias("day"))
         .agg(
             F.sum("events").alias("events"),
+            F.count("domain").alias("domains"),
             F.max(F.when(time.isNotNull(), F.col("events"))).alias("peak"),
             F.bit_count(F.bit_or(hour_bit)).alias("hours"),
         )
         .groupBy("uid")
         .agg(
             F.sum("events").alias("events"),
+            F.sum("domains").alias("domains"),
             F.count("day").alias("active_days"),
             F.zeroifnull(F.max("hours")).alias("peak_hours_per_day"),
             F.zeroifnull(F.max("peak")).alias("peak_events_per_minute"),
         )
     )
-    breadth = activity.groupBy("uid").agg(F.count_distinct("domain").alias("domains"))
-    return rhythm.join(breadth, "uid")
 
 
 def _is_far_out(measure: str, log_quartiles: list[float] | None) -> Column:

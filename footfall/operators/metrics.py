@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions import times
-from footfall.operators.events import timed
+from footfall.operators.events import offset_slice, timed
 from footfall.operators.ordering import over_earlier_rows
 from footfall.sources.schemas import BUY
 
@@ -15,8 +15,6 @@ METRICS_SCHEMA = (
 )
 ALLOWANCES_MINUTES = (0, 10, 60, 360, 1440)
 
-_OFFSETS_PER_SLICE = 1 << 16
-
 
 def is_buy() -> Column:
     """Whether the event is a purchase."""
@@ -67,7 +65,7 @@ def lateness_profile(
         timed(events).select("msg_partition", "msg_offset", "event_ms", takings().alias("takings")),
         group_by=["msg_partition"],
         order_by=["msg_offset"],
-        slice_by=F.floor(F.col("msg_offset") / _OFFSETS_PER_SLICE),
+        slice_by=offset_slice(),
         maxima={"newest_ms": F.col("event_ms")},
     )
     hour_end_ms = (times.period_index(F.col("event_ms"), times.HOUR_MS) + 1) * times.HOUR_MS

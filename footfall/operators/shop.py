@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions import times
 from footfall.functions.text import slug
 from footfall.operators.filters import having, of_type
+from footfall.operators.joins import lookup_join
 from footfall.operators.metrics import is_buy
 from footfall.operators.ordering import running_totals
 from footfall.scratch import materialize
@@ -134,6 +135,32 @@ def _grade_starts(buyers: DataFrame, buyer_count: int) -> list[tuple[str, int, i
     return [(list(_GRADED)[measure], grade, value) for measure, grade, value in sorted(starts)]
 
 
+def mispriced_purchases(shop_visits: DataFrame, factor: int = 10) -> DataFrame:
+    """Per item, the purchases priced `factor` times off, and the revenue that they add or hide.
+
+    An item's usual price is the positive price that most of its events show, the lower on a tie.
+    Zero and negative prices are always off.
+    """
+    prices = (
+        having(shop_visits, "item_id", "item_price")
+        .groupBy(slug(F.col("item_id")).alias("item"), F.col("item_price").alias("price"))
+        .agg(F.count("*").alias("events"), F.count_if(is_buy()).alias("buys"))
+    )
+    prices, price, usual = materialize(prices, "prices"), F.col("price"), F.col("usual_price")
+    commonest = F.min(F.struct(F.negative("events"), "price"))["price"].alias("usual_price")
+    usual_prices = prices.where(price > 0).groupBy("item").agg(commonest)
+    is_off = (price / factor >= usual) | (price <= usual / factor)
+    return (
+        lookup_join(prices.where(F.col("buys") > 0), usual_prices, "item")
+        .where(is_off)
+        .groupBy("item", "usual_price")
+        .agg(
+            F.sum("buys").alias("purchases"),
+            F.sum(F.col("buys") * (price - usual)).alias("revenue_error"),
+        )
+    )
+
+
 def revenue_anomalies(
     shop_visits: DataFrame, history_days: int = 14, min_history: int = 7, tolerance: float = 3.0
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions import urls
 from footfall.operators.logs import flatten_visits
 from footfall.plans import inputs, sql
-from footfall.sources.tables import read_table
+from footfall.sources.tables import read_table_for_parsing
 
 
 def log_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +20,7 @@ LOG_CLEANING_SQL = f"WITH {sql.LOG_VISITS} SELECT * FROM log_visits"
 def web_visit_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visit of the web logs, with its domain under the mart's and the features' rule."""
     url = F.col("url")
-    return flatten_visits(read_table(spark, data_dir, "web_logs")).withColumns(
+    return flatten_visits(read_table_for_parsing(spark, data_dir, "web_logs")).withColumns(
         {"mart_domain": urls.mart_domain(url), "feature_domain": urls.feature_domain(url)}
     )
 

@@ -5,17 +5,19 @@ from pyspark.sql import functions as F
 
 from footfall.jobs.quarantine import quarantine_events, quarantine_logs
 from footfall.operators import features
-from footfall.operators.categories import missing_from_lookup
+from footfall.operators.categories import lookup_faults, missing_from_lookup
+from footfall.operators.events import offset_gaps
 from footfall.operators.identities import source_overlap
 from footfall.operators.metrics import lateness_profile
+from footfall.operators.shop import mispriced_purchases
 from footfall.plans import inputs, sql
 from footfall.scratch import new_workspace
-from footfall.sources.tables import read_table
+from footfall.sources.tables import read_table, read_table_for_parsing
 
 
 def log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw log lines and users by what cleaning does with them; dropped lines go to a quarantine."""
-    raw_logs = read_table(spark, data_dir, "raw_logs")
+    raw_logs = read_table_for_parsing(spark, data_dir, "raw_logs")
     return quarantine_logs(raw_logs, new_workspace(spark, "quarantine"))
 
 
@@ -135,3 +137,57 @@ SELECT week_start, count(*) FILTER (is_in) AS domains,
     count(*) FILTER (was_in AND is_in IS NOT true) AS dropped,
     coalesce(sum(n) FILTER (was_in), 0) / sum(n) AS old_coverage
 FROM counts FULL JOIN previous USING (week_start, domain) GROUP BY ALL HAVING count(n) > 0"""
+
+
+def category_lookup_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Entries of the category lookup that make the mart count visits twice or miss them."""
+    domain_cats = read_table(spark, data_dir, "domain_cats")
+    return lookup_faults(domain_cats, inputs.mart_visits(spark, data_dir))
+
+
+CATEGORY_LOOKUP_FAULTS_SQL = f"""
+WITH {sql.WEB_VISITS},
+faults AS (
+    SELECT domain, 'repeated' AS fault, domain AS affected FROM domain_cats
+    GROUP BY domain, category HAVING count(category) > 1
+    UNION SELECT domain, 'conflicting', domain FROM domain_cats
+    GROUP BY domain HAVING min(category) < max(category)
+    UNION SELECT domain, 'no_category', domain FROM domain_cats
+    GROUP BY domain HAVING count(category) = 0
+    UNION SELECT domain, 'misspelled', regexp_replace(lower(trim(domain)), '^www[.]', '') AS plain
+    FROM domain_cats WHERE plain <> domain
+        AND plain NOT IN (SELECT domain FROM domain_cats WHERE domain || category NOT NULL)
+)
+SELECT domain, fault, count(mart_domain) AS visits
+FROM faults LEFT JOIN web_visits ON affected = mart_domain WHERE domain NOT NULL GROUP BY ALL"""
+
+
+def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The offsets that the archived topic skips, to tell lost records from quiet hours."""
+    return offset_gaps(read_table(spark, data_dir, "shop_topic"))
+
+
+TOPIC_OFFSET_GAPS_SQL = """
+SELECT msg_partition,
+    lag(msg_offset) OVER (PARTITION BY msg_partition ORDER BY msg_offset) + 1 AS first_missing,
+    msg_offset - first_missing AS missing
+FROM shop_topic QUALIFY missing > 0"""
+
+
+def item_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Items with purchases at a tenth or ten times their usual price, and the revenue at stake."""
+    return mispriced_purchases(read_table(spark, data_dir, "shop_visits"))
+
+
+ITEM_PRICE_OUTLIERS_SQL = f"""
+WITH events AS (SELECT *, {sql.slug("item_id")} AS item FROM shop_visits),
+usual AS (
+    SELECT item, item_price AS usual_price FROM events WHERE item_price > 0
+    GROUP BY item, item_price
+    QUALIFY row_number() OVER (PARTITION BY item ORDER BY count(*) DESC, item_price) = 1
+)
+SELECT item, usual_price, count(*) AS purchases,
+    sum(item_price - usual_price)::BIGINT AS revenue_error
+FROM events JOIN usual USING (item)
+WHERE event_type = 'buy' AND (item_price >= 10 * usual_price OR 10 * item_price <= usual_price)
+GROUP BY ALL"""

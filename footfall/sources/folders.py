@@ -14,7 +14,7 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self.path = path.rstrip("/")
+        self.path = str(path).rstrip("/")
 
     @property
     def name(self) -> str:

@@ -5,6 +5,24 @@ RAW_LOGS = "uid string, ts string, url string"
 SEGMENT = "autousers array<string>"
 WEB_LOGS = "uid string, visits array<struct<timestamp: bigint, url: string>>"
 TOPIC_RECORDS = "msg_offset bigint, msg_partition int, broker_ts timestamp, value binary"
+CLIENTS = "uid string, gender string, age int"
+DOMAIN_CATS = "domain string, category string"
+SHOP_VISITS = (
+    "uid string, event_type string, category string, item_id string, "
+    "item_price bigint, ts_ms bigint"
+)
+
+# The tables of a data folder.
+TABLES = {
+    "raw_logs": RAW_LOGS,
+    "segment_docs": SEGMENT,
+    "web_logs": WEB_LOGS,
+    "client_profiles": CLIENTS,
+    "domain_cats": DOMAIN_CATS,
+    "shop_visits": SHOP_VISITS,
+    "shop_topic": TOPIC_RECORDS,
+    "film_ratings": RATINGS,
+}
 
 # What identifies a topic record, and the fields of the shop event that it carries.
 RECORD_KEY = ("msg_partition", "msg_offset")

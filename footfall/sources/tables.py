@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from footfall.sources.schemas import TABLES
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table `name` lies."""
@@ -11,7 +13,7 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan the table `name`."""
-    return spark.read.parquet(table_path(data_dir, name))
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def read_table_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

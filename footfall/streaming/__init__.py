@@ -1,6 +1,6 @@
 """Structured Streaming jobs. Each takes a `Schedule` and returns its running query.
 
 The hourly metrics close an hour for good. The other jobs drop nothing by default, so their results
-equal a batch run's wherever batches end; those that keep Spark state take a `lateness` that bounds
-the state at the price of ignoring older events.
+equal a batch run's wherever batches end; those whose state grows with time take a `lateness` that
+bounds it, at the price of ignoring older events.
 """

@@ -46,7 +46,8 @@ def track_daily_relevance(
         added = relevance.weighted_traffic(visit_counts(batch, "visit_day"), members, "visit_day")
         added = materialize(added, "new-traffic")
         traffic.add(added, batch_id)
-        days = materialize(traffic.read(session, matching=added.select("visit_day")), "days")
+        touched = added.agg(F.collect_set("visit_day")).first()[0]
+        days = materialize(traffic.read(session, where=F.col("visit_day").isin(touched)), "days")
         ranking.upsert(relevance.rank_domains(days, ["visit_day"], limit), batch_id)
 
     return schedule.for_each_batch(having(visits, "visit_day").drop("ts"), add_batch)

@@ -1,28 +1,36 @@
 """Shopping sessions and abandoned views from the event stream.
 
-Sessions live in a stored table and not in Spark's state, so an event may be arbitrarily late and
-still extend a session or join two, while executors hold nothing between batches.
+By default sessions live in a stored table, so an event may be arbitrarily late and still extend a
+session or join two, while executors hold nothing between batches. With an allowance for `lateness`
+they live in Spark's state instead, and each is written once, when it can no longer change.
 """
 
 from collections.abc import Mapping
+from functools import reduce
+from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.times import DAY_MS
+from footfall.functions.times import DAY_MS, period_index
 from footfall.operators.events import decode_events, item_events, timed
 from footfall.operators.filters import having
 from footfall.operators.metrics import is_buy, takings
 from footfall.operators.sessions import SESSION_GAP_MS, number_sessions, slot_spans, span_bounds
 from footfall.scratch import materialize
+from footfall.session import temporary_setting
 from footfall.sources.schemas import VIEW
 from footfall.sources.topics import Topic
-from footfall.streaming.schedule import Schedule
+from footfall.streaming.schedule import Schedule, with_event_time
 from footfall.streaming.tables import KeyedTable
 
 REMINDER_DELAY_MS = DAY_MS
 
+_MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+_SKIPPED_STRETCHES = 4
+
 
 def sessions_table(path: str) -> KeyedTable:
     """The table that `track_shop_sessions` keeps."""
@@ -30,16 +38,18 @@ def sessions_table(path: str) -> KeyedTable:
         "uid string, start_ms bigint, end_ms bigint, "
         "events bigint, views bigint, purchases bigint, revenue double"
     )
-    return KeyedTable(path, schema, ["uid", "start_ms"])
+    return KeyedTable(path, schema, ["start_ms", "uid"])
 
 
 def track_shop_sessions(
-    spark: SparkSession, topic: Topic, path: str, schedule: Schedule, gap_ms: int = SESSION_GAP_MS
+    spark: SparkSession, topic: Topic, path: str, schedule: Schedule, lateness: str | None = None
 ) -> StreamingQuery:
-    """Keep each user's shopping sessions current, open ones included."""
-    events = having(timed(decode_events(topic.stream(spark))), "uid")
+    """Keep each user's shopping sessions current. A pause of over 30 minutes ends a session."""
+    events = having(decode_events(topic.stream(spark)), "uid")
     measures = {"events": F.count("*"), **_views_and_purchases(), "revenue": F.sum(takings())}
-    return _track_spans(events, sessions_table(path), gap_ms, measures, schedule)
+    return _SpanTracker(sessions_table(path), SESSION_GAP_MS, measures).start(
+        events, schedule, lateness
+    )
 
 
 def spells_table(path: str) -> KeyedTable:
@@ -47,16 +57,17 @@ def spells_table(path: str) -> KeyedTable:
     schema = (
         "uid string, item string, start_ms bigint, end_ms bigint, views bigint, purchases bigint"
     )
-    return KeyedTable(path, schema, ["uid", "item", "start_ms"])
+    return KeyedTable(path, schema, ["start_ms", "uid", "item"])
 
 
 def track_item_spells(
-    spark: SparkSession, topic: Topic, path: str, schedule: Schedule
+    spark: SparkSession, topic: Topic, path: str, schedule: Schedule, lateness: str | None = None
 ) -> StreamingQuery:
     """Keep each user's spells of interest in an item current. A quiet day ends a spell."""
-    events = item_events(timed(decode_events(topic.stream(spark))))
-    table = spells_table(path)
-    return _track_spans(events, table, REMINDER_DELAY_MS, _views_and_purchases(), schedule)
+    events = item_events(decode_events(topic.stream(spark)))
+    return _SpanTracker(spells_table(path), REMINDER_DELAY_MS, _views_and_purchases()).start(
+        events, schedule, lateness
+    )
 
 
 def abandoned_spells(spells: DataFrame, now_ms: int | None = None) -> DataFrame:
@@ -71,28 +82,55 @@ def _views_and_purchases() -> dict[str, Column]:
     return {"views": F.count_if(F.col("event_type") == VIEW), "purchases": F.count_if(is_buy())}
 
 
-def _track_spans(
-    events: DataFrame,
-    table: KeyedTable,
-    gap_ms: int,
-    measures: Mapping[str, Column],
-    schedule: Schedule,
-) -> StreamingQuery:
-    """Merge each batch's spans with the stored ones of the same groups; `measures` must add up."""
-    group = [key for key in table.keys if key != "start_ms"]
-    first_counts = [measure.alias(name) for name, measure in measures.items()]
-    sums = [F.sum(name).alias(name) for name in measures]
-
-    def merge_batch(batch: DataFrame, batch_id: int) -> None:
-        new = materialize(slot_spans(batch, group, "event_ms", gap_ms, *first_counts), "new-spans")
-        stored = table.read(batch.sparkSession, batch_id, matching=new.select(*group))
+class _SpanTracker:
+    """Keeps a table of spans, keyed by start_ms and a group, whose `measures` add up."""
+
+    def __init__(self, table: KeyedTable, gap_ms: int, measures: Mapping[str, Column]):
+        self._table, self._gap_ms = table, gap_ms
+        self._group = [key for key in table.keys if key != "start_ms"]
+        self._from_events = [measure.alias(name) for name, measure in measures.items()]
+        self._from_spans = [F.sum(name).alias(name) for name in measures]
+
+    def start(self, events: DataFrame, schedule: Schedule, lateness: str | None) -> StreamingQuery:
+        """Start the query, on the stored table or, given `lateness`, on Spark's state."""
+        if lateness is None:
+            return schedule.for_each_batch(timed(events), self._merge_batch)
+        window = F.session_window("event_ts", f"{self._gap_ms} milliseconds")
+        bounds = F.min("event_ms").alias("start_ms"), F.max("event_ms").alias("end_ms")
+        spans = with_event_time(events, lateness).groupBy(*self._group, window)
+        closed = spans.agg(*bounds, *self._from_events)
+        with temporary_setting(events.sparkSession, _MERGE_BEFORE_SHUFFLE, "true"):
+            return schedule.start(closed.writeStream.foreachBatch(self._table.upsert))
+
+    def _merge_batch(self, events: DataFrame, batch_id: int) -> None:
+        """Merge the batch's spans with the stored ones of the same groups, and write what moved."""
+        group, gap_ms = self._group, self._gap_ms
+        new = slot_spans(events, group, "event_ms", gap_ms, *self._from_events)
+        new = materialize(new, "new-spans")
+        stored = self._table.read(
+            events.sparkSession, batch_id, self._within_reach(new), matching=new.select(*group)
+        )
         spans = number_sessions(new.unionByName(stored, allowMissingColumns=True), group, gap_ms)
         changed = (
             spans.groupBy(*group, "session_no")
-            .agg(*span_bounds(), *sums, F.count("slot").alias("new_spans"))
+            .agg(*span_bounds(), *self._from_spans, F.count("slot").alias("new_spans"))
             .where(F.col("new_spans") > 0)
         )
         absorbed = spans.where(F.col("slot").isNull() & ~F.col("opens"))
-        table.upsert(changed, batch_id, deleted=absorbed)
-
-    return schedule.for_each_batch(events, merge_batch)
+        self._table.upsert(changed, batch_id, deleted=absorbed)
+
+    def _within_reach(self, new: DataFrame) -> Column:
+        """A filter that spares the scan the history far from the batch's days.
+
+        The longest stretches without events are left out too, or one clock that shows 1970 would
+        bring in everything since.
+        """
+        days = sorted(new.agg(F.collect_set(period_index(F.col("start_ms"), DAY_MS))).first()[0])
+        stretches = sorted(pairwise(days), key=lambda ends: ends[0] - ends[1])[:_SKIPPED_STRETCHES]
+        bounds = sorted([*days[:1], *(day for ends in stretches for day in ends), *days[-1:]])
+        ranges = [
+            (F.col("end_ms") >= first * DAY_MS - self._gap_ms)
+            & (F.col("start_ms") <= (last + 1) * DAY_MS + 2 * self._gap_ms)
+            for first, last in zip(bounds[::2], bounds[1::2])
+        ]
+        return reduce(or_, ranges, F.lit(False))

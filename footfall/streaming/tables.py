@@ -1,15 +1,17 @@
 """Parquet tables that streams keep current.
 
 Each micro-batch writes only its changes, into a folder named after the batch, so a batch that is
-run again replaces its own output and counts once. Reading merges the folders. Every so often the
-merged table is written out in full, which keeps the number of folders to merge small.
+run again replaces its own output and counts once. Reading merges the folders. Sixteen folders are
+merged into one, sixteen of those into one again and so on, which keeps their number small without
+rewriting the whole table time after time.
 """
 
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,88 +19,120 @@ from footfall.operators.joins import lookup_join
 from footfall.sources.files import write_parquet
 from footfall.sources.folders import Folder
 
-_CHANGES, _FULL = "changes", "full"
-_PART_FOLDER = re.compile(rf"(?P<batch>\d{{12}})-(?:{_CHANGES}|{_FULL})")
+_PART_NAME = re.compile(r"batches-(\d+)-(\d+)")
+
+
+class _Part(NamedTuple):
+    """A folder with the changes of the batches from `first` to `last`."""
+
+    first: int
+    last: int
 
 
 class StreamTable(ABC):
-    """A table with the given `schema` and unique `keys`, written by one stream."""
+    """A table with the given `schema` and unique `keys`, written by one stream.
+
+    Rows are stored in the order of the first key, so a filter on it skips most of each file.
+    """
 
-    def __init__(self, path: str, schema: str, keys: Sequence[str], compact_every: int = 16):
+    def __init__(self, path: str, schema: str, keys: Sequence[str], merge_width: int = 16):
         self.path = path
         self.schema = schema
         self.keys = list(keys)
         self.columns = StructType.fromDDL(schema).names
         self._values = [name for name in self.columns if name not in keys]
-        self._compact_every = compact_every
-        self._own_folders: list[Folder] = []
+        self._merge_width = merge_width
+        self._own_parts: set[_Part] = set()
 
     def read(
-        self, spark: SparkSession, before: int | None = None, matching: DataFrame | None = None
+        self,
+        spark: SparkSession,
+        before: int | None = None,
+        where: Column | None = None,
+        matching: DataFrame | None = None,
     ) -> DataFrame:
         """The current rows, or the rows as they were `before` a batch.
 
-        `matching` holds some of the key columns and narrows the result to their values.
+        Both filters are applied before anything is shuffled. `where` must stay true when a row is
+        updated, and `matching` holds the wanted values of some of the key columns.
         """
-        paths = [folder.path for folder in _since_last_full(self._parts(spark, before))]
-        rows = spark.read.schema(f"{self.schema}, _version bigint").parquet(*paths)
+        rows = self._scan(spark, self._live_parts(spark, before))
+        if where is not None:
+            rows = rows.where(where)
         if matching is not None:
             rows = lookup_join(rows, matching.distinct(), matching.columns, "left_semi")
-        return self._merge(rows).select(*self.columns)
+        return self._merge(rows).where(F.col("_version") % 2 == 1).select(*self.columns)
 
     @abstractmethod
+    def _combined(self, value: str) -> Column:
+        """The aggregate that gives a value's current state from all rows stored for a key."""
+
     def _merge(self, rows: DataFrame) -> DataFrame:
-        """Reduce all stored rows to one per key."""
+        values = [self._combined(name).alias(name) for name in self._values]
+        return rows.groupBy(*self.keys).agg(*values, F.max("_version").alias("_version"))
+
+    def _versioned(self, rows: DataFrame, batch_id: int, deleted: bool = False) -> DataFrame:
+        """A batch's rows get an odd version, and its deletions the even one just below."""
+        version = F.lit(2 * batch_id + (not deleted)).cast("long")
+        return rows.select(*self.columns, version.alias("_version"))
 
     def _commit(self, changes: DataFrame, batch_id: int) -> None:
-        spark = changes.sparkSession
-        parts = self._parts(spark)
-        if parts and _batch_of(parts[-1]) > batch_id:
+        spark, this_batch = changes.sparkSession, _Part(batch_id, batch_id)
+        if any(part.last > batch_id for part in self._live_parts(spark)):
             raise ValueError(f"{self.path} was written by a stream with another state folder.")
-        self._write(changes, batch_id, _CHANGES)
-
-        merged = _since_last_full([part for part in parts if _batch_of(part) < batch_id])
-        if len(merged) >= self._compact_every:
-            if not self._folder(spark, batch_id, _FULL).is_complete():
-                self._write(_versioned(self.read(spark), batch_id), batch_id, _FULL)
-            # What was just merged stays for running readers and for a repeat of this batch.
-            while self._own_folders and self._own_folders[0].name < merged[0].name:
-                self._own_folders.pop(0).remove()
-
-    def _write(self, rows: DataFrame, batch_id: int, kind: str) -> None:
-        folder = self._folder(rows.sparkSession, batch_id, kind)
+        self._write(changes, this_batch)
+
+        span = 1
+        while (batch_id + 1) % (span * self._merge_width) == 0:
+            span *= self._merge_width
+        if span == 1:
+            return
+        merged, earlier = _Part(batch_id + 1 - span, batch_id), self._live_parts(spark, batch_id)
+        covered = [part for part in earlier if part.first >= merged.first]
+        self._write(self._merge(self._scan(spark, [*covered, this_batch])), merged)
+        # What was just merged stays until the next merge, for readers and for a repeated batch.
+        for part in self._own_parts - {*earlier, this_batch, merged}:
+            self._folder(spark, part).remove()
+            self._own_parts.remove(part)
+
+    def _write(self, rows: DataFrame, part: _Part) -> None:
+        folder = self._folder(rows.sparkSession, part)
         if not folder.exists():
-            self._own_folders.append(folder)
-        write_parquet(rows, folder.path)
+            self._own_parts.add(part)
+        write_parquet(rows.sortWithinPartitions(self.keys[0]), folder.path)
 
-    def _folder(self, spark: SparkSession, batch_id: int, kind: str) -> Folder:
-        return Folder(spark, self.path).child(f"{batch_id:012d}-{kind}")
+    def _scan(self, spark: SparkSession, parts: list[_Part]) -> DataFrame:
+        paths = [self._folder(spark, part).path for part in parts]
+        return spark.read.schema(f"{self.schema}, _version bigint").parquet(*paths)
 
-    def _parts(self, spark: SparkSession, before: int | None = None) -> list[Folder]:
-        return [
-            folder
-            for folder in Folder(spark, self.path).subfolders()
-            if _PART_FOLDER.fullmatch(folder.name)
-            and (before is None or _batch_of(folder) < before)
-            and folder.is_complete()
-        ]
+    def _folder(self, spark: SparkSession, part: _Part) -> Folder:
+        return Folder(spark, self.path).child(f"batches-{part.first}-{part.last}")
+
+    def _live_parts(self, spark: SparkSession, before: int | None = None) -> list[_Part]:
+        """The complete parts that no larger one covers."""
+        names = (_PART_NAME.fullmatch(one.name) for one in Folder(spark, self.path).subfolders())
+        parts = [_Part(*map(int, name.groups())) for name in names if name]
+        live: list[_Part] = []
+        for part in sorted(parts, key=lambda one: (one.first, -one.last)):
+            is_covered = bool(live) and part.last <= live[-1].last
+            is_wanted = before is None or part.last < before
+            if is_wanted and not is_covered and self._folder(spark, part).is_complete():
+                live.append(part)
+        return live
 
 
 class KeyedTable(StreamTable):
     """A table in which the last row written for a key holds."""
 
     def upsert(self, rows: DataFrame, batch_id: int, deleted: DataFrame | None = None) -> None:
-        """Remove the keys of `deleted`, then insert or replace `rows`."""
-        changes = _versioned(rows.select(*self.columns), batch_id)
+        """Remove the stored rows `deleted`, then insert or replace `rows`."""
+        changes = self._versioned(rows, batch_id)
         if deleted is not None:
-            removals = deleted.select(*self.keys, F.lit(2 * batch_id).alias("_version"))
-            changes = changes.unionByName(removals, allowMissingColumns=True)
+            changes = changes.unionByName(self._versioned(deleted, batch_id, deleted=True))
         self._commit(changes, batch_id)
 
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        latest = [F.max_by(name, "_version").alias(name) for name in self._values]
-        merged = rows.groupBy(*self.keys).agg(F.max("_version").alias("_version"), *latest)
-        return merged.where(F.col("_version") % 2 == 1)
+    def _combined(self, value: str) -> Column:
+        return F.max_by(value, "_version")
 
 
 class CounterTable(StreamTable):
@@ -106,21 +140,7 @@ class CounterTable(StreamTable):
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Add the values of `rows` to those of their keys."""
-        self._commit(_versioned(rows.select(*self.columns), batch_id), batch_id)
-
-    def _merge(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self.keys).agg(*[F.sum(name).alias(name) for name in self._values])
-
-
-def _versioned(rows: DataFrame, batch_id: int) -> DataFrame:
-    """A batch's rows get an odd version, and its removals the even one just below."""
-    return rows.withColumn("_version", F.lit(2 * batch_id + 1).cast("long"))
-
-
-def _batch_of(part: Folder) -> int:
-    return int(_PART_FOLDER.fullmatch(part.name)["batch"])
-
+        self._commit(self._versioned(rows, batch_id), batch_id)
 
-def _since_last_full(parts: list[Folder]) -> list[Folder]:
-    fulls = [position for position, part in enumerate(parts) if part.name.endswith(_FULL)]
-    return parts[max(fulls, default=0) :]
+    def _combined(self, value: str) -> Column:
+        return F.sum(value)

@@ -19,22 +19,6 @@ from footfall.sources.tables import table_path
 from footfall.sources.topics import ArchivedTopic
 
 VISITS = "uid string, ts_ms bigint, domain string"
-CLIENTS = "uid string, gender string, age int"
-DOMAIN_CATS = "domain string, category string"
-SHOP_VISITS = (
-    "uid string, event_type string, category string, item_id string, "
-    "item_price bigint, ts_ms bigint"
-)
-TABLES = (
-    "raw_logs",
-    "segment_docs",
-    "web_logs",
-    "client_profiles",
-    "domain_cats",
-    "shop_visits",
-    "shop_topic",
-    "film_ratings",
-)
 
 
 def arrow_table(rows, schema):
@@ -93,7 +77,7 @@ class GrowingTopic:
 def run_sql(data_dir, statement):
     """The column names and rows of a DuckDB statement over a folder of tables."""
     with duckdb.connect() as connection:
-        for name in TABLES:
+        for name in schemas.TABLES:
             connection.execute(f"CREATE VIEW {name} AS FROM '{table_path(data_dir, name)}'")
         result = connection.execute(statement)
         return [column[0] for column in result.description], result.fetchall()

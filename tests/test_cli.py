@@ -1,18 +1,10 @@
 import pytest
 
 from footfall.cli import main
+from footfall.sources.schemas import CLIENTS, DOMAIN_CATS, SHOP_VISITS
 from footfall.sources.topics import MessageFolder
 from footfall.streaming.items import cells_table
-from tests.helpers import (
-    CLIENTS,
-    DOMAIN_CATS,
-    SHOP_VISITS,
-    GrowingTopic,
-    assert_same_rows,
-    event,
-    write_table,
-    write_web_logs,
-)
+from tests.helpers import GrowingTopic, assert_same_rows, event, write_table, write_web_logs
 
 
 @pytest.fixture

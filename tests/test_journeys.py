@@ -8,7 +8,8 @@ import pytest
 from footfall.functions.times import DAY_MS, MINUTE_MS, WEEK_MS
 from footfall.operators import attribution, graphs, journeys
 from footfall.operators.sessions import browsing_sessions
-from tests.helpers import DOMAIN_CATS, SHOP_VISITS, VISITS, assert_same_rows, frame
+from footfall.sources.schemas import DOMAIN_CATS, SHOP_VISITS
+from tests.helpers import VISITS, assert_same_rows, frame
 
 GAP = 30 * MINUTE_MS
 

@@ -3,16 +3,9 @@ import uuid
 import pytest
 
 from footfall.jobs.mart import MartSources, load_client_mart, read_mart_cells
+from footfall.sources.schemas import CLIENTS, DOMAIN_CATS, SHOP_VISITS
 from footfall.sources.stores import JdbcTable, ParquetTable
-from tests.helpers import (
-    CLIENTS,
-    DOMAIN_CATS,
-    SHOP_VISITS,
-    assert_same_rows,
-    frame,
-    write_table,
-    write_web_logs,
-)
+from tests.helpers import assert_same_rows, frame, write_table, write_web_logs
 
 PROFILES = [("shopper", "F", 30), ("reader", "m", None), ("idle", None, 17)]
 LOOKUP = [("a.test", "tv.video"), ("a.test", "tv.video"), ("a.test", None), (None, "lost")]

@@ -9,17 +9,10 @@ from footfall.models.demographics import DemographicModel, known_profiles
 from footfall.models.site_categories import propose_categories
 from footfall.operators import features
 from footfall.scratch import materialize
+from footfall.sources.schemas import CLIENTS, DOMAIN_CATS, SHOP_VISITS
 from footfall.streaming.schedule import Schedule
 from footfall.streaming.scoring import read_scores, score_arriving_documents
-from tests.helpers import (
-    CLIENTS,
-    DOMAIN_CATS,
-    SHOP_VISITS,
-    VISITS,
-    assert_same_rows,
-    frame,
-    write_web_logs,
-)
+from tests.helpers import VISITS, assert_same_rows, frame, write_web_logs
 
 
 @pytest.fixture

@@ -2,7 +2,8 @@ import random
 
 from footfall.functions.times import DAY_MS, HOUR_MS, MINUTE_MS
 from footfall.operators import identities, shop
-from tests.helpers import SHOP_VISITS, VISITS, assert_same_rows, frame
+from footfall.sources.schemas import SHOP_VISITS
+from tests.helpers import VISITS, assert_same_rows, frame
 
 
 def shop_visits(spark, events):

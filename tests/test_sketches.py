@@ -8,7 +8,8 @@ import pytest
 from footfall.functions.times import DAY_MS
 from footfall.jobs.active_users import read_rolling_users, save_daily_sketches
 from footfall.operators import sketches
-from tests.helpers import SHOP_VISITS, VISITS, assert_same_rows, frame
+from footfall.sources.schemas import SHOP_VISITS
+from tests.helpers import VISITS, assert_same_rows, frame
 
 
 def about(true_count):

@@ -19,31 +19,40 @@ def test_last_row_holds_and_deleted_keys_can_return(spark, tmp_path):
     assert_same_rows(table.read(spark, matching=only_b), [("b", 7)])
 
 
-def test_repeated_batches_count_once_through_compactions(spark, tmp_path):
-    table = CounterTable(str(tmp_path), SCHEMA, ["key"], compact_every=2)
-    for batch_id in (0, 1, 1, 2, 2, 3, 4, 5, 6, 6):
+def test_repeated_batches_count_once_through_merges(spark, tmp_path):
+    table = CounterTable(str(tmp_path), SCHEMA, ["key"], merge_width=2)
+    for batch_id in (0, 1, 1, 2, 3, 3, 4, 4, 5):
         table.add(frame(spark, [("a", 10**batch_id)], SCHEMA), batch_id)
 
-    assert_same_rows(table.read(spark), [("a", 1_111_111)])
-    assert_same_rows(table.read(spark, before=6), [("a", 111_111)])
-    kept = sorted(path.name.lstrip("0") for path in tmp_path.iterdir())
-    assert kept == ["4-full", "5-changes", "6-changes", "6-full"]
+    assert_same_rows(table.read(spark), [("a", 111_111)])
+    assert_same_rows(table.read(spark, before=5), [("a", 11_111)])
+    kept = sorted(path.name.removeprefix("batches-") for path in tmp_path.iterdir())
+    assert kept == ["0-3", "4-4", "4-5", "5-5"]
+
+
+def test_a_deletion_outlives_a_merge_that_leaves_the_older_row_out(spark, tmp_path):
+    table = KeyedTable(str(tmp_path), SCHEMA, ["key"], merge_width=2)
+    old, other = frame(spark, [("a", 1)], SCHEMA), frame(spark, [("b", 2)], SCHEMA)
+    table.upsert(old, 0)
+    table.upsert(other, 2, deleted=old)
+    table.upsert(other, 3)
+    assert_same_rows(table.read(spark), other)
 
 
 def test_folders_of_an_earlier_run_are_never_removed(spark, tmp_path):
     row = frame(spark, [("a", 1)], SCHEMA)
     CounterTable(str(tmp_path), SCHEMA, ["key"]).add(row, 0)
-    restarted = CounterTable(str(tmp_path), SCHEMA, ["key"], compact_every=1)
-    for batch_id in range(3):
+    restarted = CounterTable(str(tmp_path), SCHEMA, ["key"], merge_width=2)
+    for batch_id in range(4):
         restarted.add(row, batch_id)
-    assert (tmp_path / "000000000000-changes").exists()
-    assert_same_rows(restarted.read(spark), [("a", 3)])
+    assert (tmp_path / "batches-0-0").exists() and not (tmp_path / "batches-1-1").exists()
+    assert_same_rows(restarted.read(spark), [("a", 4)])
 
 
 def test_an_unfinished_batch_is_not_read(spark, tmp_path):
     # A made-up leftover of a write that stopped.
-    (tmp_path / "000000000000-changes").mkdir()
-    (tmp_path / "000000000000-changes" / "part-0").write_text("cut off")
+    (tmp_path / "batches-0-0").mkdir()
+    (tmp_path / "batches-0-0" / "part-0").write_text("cut off")
     assert KeyedTable(str(tmp_path), SCHEMA, ["key"]).read(spark).isEmpty()
 
 

@@ -5,11 +5,12 @@ import json
 import pytest
 
 from footfall.functions.times import DAY_MS, HOUR_MS, MINUTE_MS
+from footfall.sources.schemas import CLIENTS
 from footfall.sources.stores import ParquetTable
 from footfall.sources.topics import MessageFolder
 from footfall.streaming import hourly, items, landing, sessions
 from footfall.streaming.schedule import Schedule
-from tests.helpers import CLIENTS, GrowingTopic, assert_same_rows, event, write_table
+from tests.helpers import GrowingTopic, assert_same_rows, event, write_table
 
 GAP = 30 * MINUTE_MS
 
@@ -109,6 +110,26 @@ def test_a_late_event_joins_two_sessions_and_another_moves_the_start(spark, run,
     assert_same_rows(table.read(spark), expected)
 
 
+def test_old_sessions_are_found_on_any_of_many_scattered_days(spark, run, output):
+    midnights = [n**3 * DAY_MS for n in range(-1, 8)]
+    for shift in (-GAP, 0):
+        run(sessions.track_shop_sessions, [event("view", time + shift) for time in midnights])
+    found = sessions.sessions_table(output).read(spark).select("start_ms", "end_ms", "events")
+    assert_same_rows(found, [(time - GAP, time, 2) for time in midnights])
+
+
+def test_with_an_allowance_a_session_is_written_once_it_is_closed(spark, run, output):
+    def add(*moments):
+        payloads = [event("view", DAY_MS + moment) for moment in moments]
+        return run(sessions.track_shop_sessions, payloads, lateness="2 hours")
+
+    table = sessions.sessions_table(output)
+    add(0, 2 * GAP)
+    assert table.read(spark).isEmpty()
+    assert rows_in_state(add(GAP, DAY_MS)) == 1
+    assert_same_rows(table.read(spark), [("u", DAY_MS, DAY_MS + 2 * GAP, 3, 3, 0, 0.0)])
+
+
 def test_a_reminder_is_due_after_a_quiet_day_unless_a_buy_turns_up(spark, run, output):
     def reminders(now_ms):
         return sessions.abandoned_spells(sessions.spells_table(output).read(spark), now_ms)
