@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators.events import decode_events, landing_rows
+from footfall.operators.joins import shuffle_join
 from footfall.scratch import materialize, scratch_scope
 from footfall.sources.lake import EventLake
 from footfall.sources.schemas import RECORD_KEY
@@ -48,7 +49,8 @@ def merge_events(
         day = F.coalesce("p_date", F.lit(UNDATED))
         days = events.agg(F.collect_set(day)).first()[0]
         landed = lake.read(spark).where(day.isin(days)).select(*RECORD_KEY)
-        events = materialize(events.join(landed, list(RECORD_KEY), "left_anti"), "new-events")
+        new_events = shuffle_join(events, landed, list(RECORD_KEY), "left_anti")
+        events = materialize(new_events, "new-events")
     lake.append(events)
 
 

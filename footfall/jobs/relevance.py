@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import relevance
-from footfall.operators.logs import clean_logs, visit_counts
+from footfall.operators.logs import clean_logs
 from footfall.sources import files
 
 
@@ -21,9 +21,9 @@ def score_segment_domains(
     """
     if save and output_path is None:
         raise ValueError("Saving the report needs an output path.")
-    counts = visit_counts(clean_logs(files.read_raw_logs(spark, logs_path)))
+    visits = clean_logs(files.read_raw_logs(spark, logs_path))
     members = relevance.segment_members(files.read_segment(spark, segment_path))
-    scores = relevance.domain_relevance(counts, members)
+    scores = relevance.domain_relevance(visits, members)
     if save:
         files.write_top_report(relevance.relevance_report(scores, limit), limit, output_path)
     return scores

@@ -13,6 +13,7 @@ from footfall.models.linear import as_presence_vector, as_vector, fit_logistic
 from footfall.operators import matrix, pivots
 from footfall.operators.features import HOUR_COLUMNS, hour_shares
 from footfall.operators.filters import having
+from footfall.operators.joins import shuffle_join
 from footfall.operators.mart import with_age_bands
 from footfall.scratch import materialize
 from footfall.sources.files import write_parquet
@@ -45,7 +46,7 @@ class DemographicModel:
         """Learn from the users of a feature table that `labels` has a profile for."""
         item_columns = matrix.count_columns(table)
         vectors, width = _vectors(table, vocabulary.count(), item_columns)
-        examples = materialize(vectors.join(labels, "uid"), "examples")
+        examples = materialize(shuffle_join(vectors, labels, "uid"), "examples")
         classifiers = {}
         for name, values in TARGETS.items():
             label = F.array_position(literal_array(values, "string"), F.col(name)) - 1

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.models import SEED
-from footfall.operators.joins import lookup_join, shuffle_partitions
+from footfall.operators.joins import lookup_join, shuffle_join, shuffle_partitions
 from footfall.operators.metrics import is_buy
 from footfall.operators.ordering import running_totals, top_per_group
 from footfall.scratch import enable_checkpoints, materialize
@@ -97,7 +97,8 @@ def recommend_new_items(
     )
     user_tiles = users.rows.withColumns(
         {"shard": own_part(tile_users), "block": every_part(items, tile_items)}
-    ).join(seen, ["uid", "block"], "left")
+    )
+    user_tiles = shuffle_join(user_tiles, seen, ["uid", "block"], "left")
     item_tiles = catalog.withColumn("shard", every_part(users, tile_users))
 
     def by_tile(rows: DataFrame):
@@ -146,6 +147,6 @@ def _factorize(ratings: DataFrame, user: str, item: str, **settings) -> list[Fac
     estimator = ALS(userCol="row", itemCol="column", seed=SEED, **settings).setNumBlocks(blocks)
     model = estimator.fit(indexed)
     return [
-        Factors(materialize(side.rows.join(factors, "id"), "factors"), side.size)
+        Factors(materialize(shuffle_join(side.rows, factors, "id"), "factors"), side.size)
         for side, factors in zip(sides, (model.userFactors, model.itemFactors))
     ]

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from footfall.functions import times
 from footfall.models.linear import fit_logistic, positive_chance
 from footfall.operators.filters import having, of_type
+from footfall.operators.joins import shuffle_join
 from footfall.operators.metrics import is_buy
 from footfall.scratch import materialize
 from footfall.sources.schemas import BUY
@@ -25,9 +26,10 @@ def purchase_scores(shop_visits: DataFrame, visits: DataFrame, cut_ms: int) -> D
     """
     days = materialize(_daily_activity(shop_visits, visits, cut_ms), "daily-activity")
     last_week = F.col("days_ago") < HORIZON_DAYS
-    buyers = days.where(last_week & (F.col("purchases") > 0)).select("uid").distinct()
+    buying_days = days.where(last_week & (F.col("purchases") > 0))
+    buyers = buying_days.select("uid", F.lit(1).alias("label")).distinct()
     earlier = days.where(~last_week).withColumn("days_ago", F.col("days_ago") - HORIZON_DAYS)
-    examples = _user_states(earlier).join(buyers.withColumn("label", F.lit(1)), "uid", "left")
+    examples = shuffle_join(_user_states(earlier), buyers, "uid", "left")
     model = fit_logistic(examples.fillna({"label": 0}), len(_features()), standardize=True)
     return model.transform(_user_states(days)).select("uid", positive_chance().alias("score"))
 

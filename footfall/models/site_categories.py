@@ -7,7 +7,7 @@ data and is joined like any other table instead of being held in one place.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.joins import lookup_join, shuffle_partitions
+from footfall.operators.joins import lookup_join, shuffle_join, shuffle_partitions
 from footfall.scratch import materialize
 
 _FRAGMENT_LENGTH = 4
@@ -23,7 +23,8 @@ def propose_categories(visits: DataFrame, known: DataFrame) -> DataFrame:
     lookup points at a row worth checking. Without any evidence the commonest category is proposed.
     """
     links = materialize(visits.select("domain", "uid").distinct(), "links")
-    domains = links.select("domain").distinct().join(known.toDF("domain", "own"), "domain", "left")
+    visited = links.select("domain").distinct()
+    domains = shuffle_join(visited, known.toDF("domain", "own"), "domain", "left")
     domains, is_known = materialize(domains, "domains"), F.col("own").isNotNull()
     labelled = domains.where(is_known)
     prior = (F.count("*") / max(labelled.count(), 1)).alias("prior")
@@ -45,7 +46,7 @@ def propose_categories(visits: DataFrame, known: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("doubt", "category"))["category"].alias("predicted"))
     )
     fallback = F.lit(commonest["category"] if commonest else None)
-    return domains.join(best, "domain", "left").select(
+    return shuffle_join(domains, best, "domain", "left").select(
         "domain", F.coalesce("predicted", fallback).alias("predicted")
     )
 

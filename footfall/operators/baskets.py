@@ -49,33 +49,31 @@ def item_cosines(item_events: DataFrame) -> DataFrame:
     )
 
 
-def recommend(user_items: DataFrame, weights: DataFrame, limit: int) -> DataFrame:
+def also_bought(user_items: DataFrame, limit: int = 10) -> DataFrame:
     """Each user's best new items: uid, place, item, score.
 
-    `weights` has item, candidate and weight. A candidate's score is the sum of the weights from
-    the user's items to it; items that the user has already are left out.
+    A candidate's score is the sum of its overlaps with the user's items. Each item also leads to
+    itself without a weight, which marks what the user owns. A user's rows, at most one per item,
+    are brought together first, so with broadcast overlaps no candidate row is shuffled.
     """
-    spread_out = user_items.repartition(shuffle_partitions(user_items.sparkSession), "uid")
+    user_items = materialize(user_items, "user-items")
+    pairs = materialize(overlaps(user_items), "overlaps")
+    columns = ("item", "candidate", "weight")
+    weights = (
+        pairs.toDF(*columns)
+        .unionByName(pairs.toDF("candidate", "item", "weight"))
+        .union(user_items.select("item", "item", F.lit(None)).toDF(*columns).distinct())
+    )
+    by_user = user_items.repartition(shuffle_partitions(user_items.sparkSession), "uid")
     scores = (
-        lookup_join(spread_out, weights, "item")
+        lookup_join(by_user, weights, "item")
         .groupBy("uid", F.col("candidate").alias("item"))
-        .agg(F.sum("weight").alias("score"))
+        .agg(F.sum("weight").alias("score"), F.every(F.col("weight").isNotNull()).alias("is_new"))
     )
-    new_items = scores.join(spread_out, ["uid", "item"], "left_anti")
-    best = top_per_group(new_items, ["uid"], [F.desc("score"), "item"], limit)
+    best = top_per_group(scores.where("is_new"), ["uid"], [F.desc("score"), "item"], limit)
     return best.select("uid", "place", "item", "score")
 
 
-def also_bought(user_items: DataFrame, limit: int = 10) -> DataFrame:
-    """Recommend the items that share most buyers with what a user has bought."""
-    user_items = materialize(user_items, "user-items")
-    pairs = materialize(overlaps(user_items), "overlaps")
-    weights = pairs.toDF("item", "candidate", "weight").unionByName(
-        pairs.toDF("candidate", "item", "weight")
-    )
-    return recommend(user_items, weights, limit)
-
-
 def frequent_sets(
     user_items: DataFrame, min_support: float = 0.002, min_baskets: int = 2, max_size: int = 3
 ) -> DataFrame:

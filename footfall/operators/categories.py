@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.filters import having
+from footfall.operators.joins import shuffle_join
 from footfall.operators.logs import visit_counts
 from footfall.operators.ordering import running_totals
 
@@ -35,7 +36,7 @@ def missing_from_lookup(visits: DataFrame, domain_cats: DataFrame) -> DataFrame:
         .groupBy("domain")
         .agg(F.sum("visits").alias("visits"), F.count("uid").alias("users"))
     )
-    missing = domains.join(site_categories(domain_cats), "domain", "left_anti")
+    missing = shuffle_join(domains, site_categories(domain_cats), "domain", "left_anti")
     ranked, totals = running_totals(
         missing, [F.desc("visits"), "domain"], place=F.lit(1), so_far=F.col("visits")
     )
@@ -67,6 +68,6 @@ def lookup_faults(domain_cats: DataFrame, visits: DataFrame) -> DataFrame:
     affected = F.when(F.col("fault") == "misspelled", F.col("plain")).otherwise(F.col("domain"))
     faults = entries.withColumn("fault", F.explode(failed)).withColumn("affected", affected)
     traffic = visits.groupBy(F.col("domain").alias("affected")).count()
-    return faults.join(traffic, "affected", "left").select(
+    return shuffle_join(faults, traffic, "affected", "left").select(
         "domain", "fault", F.zeroifnull("count").alias("visits")
     )

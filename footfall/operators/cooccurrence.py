@@ -16,7 +16,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.joins import lookup_join, shuffle_partitions
+from footfall.operators.joins import lookup_join, shuffle_join, shuffle_partitions
 from footfall.operators.ordering import numbered
 from footfall.scratch import materialize
 
@@ -104,7 +104,7 @@ def _tiles(strips: DataFrame, tile_rows: int) -> DataFrame:
     strips = lookup_join(strips, shards, "block")
     touched = strips.groupBy("row").agg(F.collect_list(F.struct("block", "shards")).alias("all"))
     addressed = (
-        strips.join(touched, "row")
+        shuffle_join(strips, touched, "row")
         .repartition(shuffle_partitions(strips.sparkSession), "row", "block")
         .select("row", "block", "shards", "entries", F.explode("all").alias("partner"))
     )

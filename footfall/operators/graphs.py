@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.joins import lookup_join, repeated_lookup_join
+from footfall.operators.joins import lookup_join, repeated_lookup_join, shuffle_join
 from footfall.operators.relevance import with_membership
 from footfall.scratch import IterationState, materialize
 
@@ -28,7 +28,7 @@ def pagerank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: float
             inflows = state.save(received)
             base = (1 - (inflows.agg(F.sum("inflow")).first()[0] or 0.0)) / node_count
     score = (base + F.zeroifnull("inflow")).alias("score")
-    return nodes.join(inflows, "node", "left").select("node", score)
+    return shuffle_join(nodes, inflows, "node", "left").select("node", score)
 
 
 def connected_components(links: DataFrame) -> DataFrame:

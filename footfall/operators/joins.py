@@ -37,19 +37,38 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 
 def lookup_join(
-    facts: DataFrame, lookup: DataFrame, on: str | Sequence[str], how: str = "inner"
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    fold: str | None = None,
 ) -> DataFrame:
     """Join `facts` with `lookup`; `how` is inner, left, left_semi or left_anti.
 
-    `lookup` is read twice, to measure and to join, so materialize it first if it is costly.
+    `lookup` is read twice, to measure and to join, so materialize it first if it is costly. `fold`
+    names a count column of `facts`: if they must be shuffled, rows that are otherwise equal are
+    first added up.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
+    if fold is not None:
+        facts = facts.groupBy(*facts.drop(fold).columns).agg(F.sum(fold).alias(fold))
     salted_facts, hot_keys = _salt_hot_keys(facts, keys)
     return _salted_join(salted_facts, hot_keys, lookup, keys, how)
 
 
+def shuffle_join(
+    left: DataFrame, right: DataFrame, on: str | list[str], how: str = "inner"
+) -> DataFrame:
+    """Join two tables that both grow with the data, on a key that has few rows per value.
+
+    Left alone, Spark would broadcast a side by the size of its compressed files. For a table of
+    mostly zeros that can be a hundredth of its size in memory.
+    """
+    return left.join(right.hint("merge"), on, how)
+
+
 @contextmanager
 def repeated_lookup_join(
     facts: DataFrame, largest_lookup: DataFrame, on: str, how: str = "inner"
@@ -102,7 +121,7 @@ def _salted_join(
 ) -> DataFrame:
     every_salt = F.explode(F.sequence(F.lit(0), F.col(_SPLITS) - 1))
     copies = _with_splits(lookup, hot_keys, keys).withColumn(_SALT, every_salt).drop(_SPLITS)
-    return salted_facts.join(copies, [*keys, _SALT], how).drop(_SALT)
+    return shuffle_join(salted_facts, copies, [*keys, _SALT], how).drop(_SALT)
 
 
 def _with_splits(rows: DataFrame, hot_keys: DataFrame, keys: list[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from footfall.functions import times
 from footfall.operators import graphs
 from footfall.operators.filters import having
-from footfall.operators.joins import lookup_join
+from footfall.operators.joins import lookup_join, shuffle_join
 from footfall.operators.ordering import with_previous
 from footfall.operators.sessions import SESSION_GAP_MS
 from footfall.scratch import materialize
@@ -71,15 +71,11 @@ def sister_networks(visits: DataFrame, min_moves: int = 2, min_percent: int = 10
     members = graphs.connected_components(links.select("low", "high")).toDF("domain", "network")
     sizes = members.groupBy("network").agg(F.count("*").alias("network_size"))
     linked = lookup_join(members, sizes, "network")
-    return (
-        ordered_visits.select("domain")
-        .distinct()
-        .join(linked, "domain", "left")
-        .select(
-            "domain",
-            F.coalesce("network", "domain").alias("network"),
-            F.coalesce("network_size", F.lit(1)).alias("network_size"),
-        )
+    domains = ordered_visits.select("domain").distinct()
+    return shuffle_join(domains, linked, "domain", "left").select(
+        "domain",
+        F.coalesce("network", "domain").alias("network"),
+        F.coalesce("network_size", F.lit(1)).alias("network_size"),
     )
 
 

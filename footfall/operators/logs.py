@@ -64,6 +64,11 @@ def feature_visits(web_logs: DataFrame, leading_www_only: bool = False) -> DataF
     return with_column_once(flatten_visits(web_logs), "domain", domain).drop("url")
 
 
-def visit_counts(visits: DataFrame, *also_by: str) -> DataFrame:
-    """Visits per uid and domain. Joins start from these counts, not from single visits."""
-    return visits.groupBy("uid", "domain", *also_by).agg(F.count("*").alias("visits"))
+def as_counts(visits: DataFrame, *also: str) -> DataFrame:
+    """Single visits as rows of uid, domain and a count `visits` of 1, ready to be added up."""
+    return visits.select("uid", "domain", *also, F.lit(1).alias("visits"))
+
+
+def visit_counts(visits: DataFrame) -> DataFrame:
+    """One row per uid and domain, with its count `visits`."""
+    return visits.groupBy("uid", "domain").agg(F.count("*").alias("visits"))

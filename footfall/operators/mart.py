@@ -11,7 +11,8 @@ from footfall.functions.text import prefixed, slug
 from footfall.operators import pivots
 from footfall.operators.categories import category_listings
 from footfall.operators.filters import having
-from footfall.operators.joins import lookup_join
+from footfall.operators.joins import lookup_join, shuffle_join
+from footfall.operators.logs import as_counts
 from footfall.scratch import materialize
 
 SHOP_PREFIX = "shop_"
@@ -33,8 +34,9 @@ def shop_cells(shop_visits: DataFrame) -> DataFrame:
 def web_cells(visits: DataFrame, domain_cats: DataFrame) -> DataFrame:
     """Visits per uid and site category. A visit counts once for each lookup row that it matches."""
     name = prefixed(WEB_PREFIX, F.col("category")).alias("column_name")
-    matches = lookup_join(visits.select("uid", "domain"), category_listings(domain_cats), "domain")
-    return matches.groupBy("uid", name).agg(F.sum("listings").alias("n"))
+    lookup = category_listings(domain_cats)
+    matches = lookup_join(as_counts(visits), lookup, "domain", fold="visits")
+    return matches.groupBy("uid", name).agg(F.sum(F.col("visits") * F.col("listings")).alias("n"))
 
 
 def activity_cells(shop_visits: DataFrame, visits: DataFrame, domain_cats: DataFrame) -> DataFrame:
@@ -55,13 +57,13 @@ def build_mart(clients: DataFrame, cells: DataFrame, keep: Sequence[str] = ()) -
     """
     names = sorted({*pivots.column_names(cells), *keep})
     counts = pivots.to_wide(having(cells, "uid"), names)
-    return with_age_bands(clients).join(counts, "uid", "left")
+    return shuffle_join(with_age_bands(clients), counts, "uid", "left")
 
 
 def grown_cells(before: DataFrame, after: DataFrame) -> DataFrame:
     """The cells that grew between two loads: uid, column_name, n_before, n."""
     earlier = having(before, "n").select("uid", "column_name", F.col("n").alias("n_before"))
-    compared = after.where(F.col("n") > 0).join(earlier, ["uid", "column_name"], "left")
+    compared = shuffle_join(after.where(F.col("n") > 0), earlier, ["uid", "column_name"], "left")
     grown = compared.where(F.col("n") > F.zeroifnull("n_before"))
     return grown.select("uid", "column_name", "n_before", "n")
 
@@ -73,7 +75,7 @@ def demographic_rollup(clients: DataFrame, cells: DataFrame) -> DataFrame:
         "uid", *[or_unknown(F.col(name)).alias(name) for name in group]
     )
     activity = (
-        cells.join(profiles, "uid")
+        shuffle_join(cells, profiles, "uid")
         .groupBy(*group, "column_name")
         .agg(F.count("*").alias("n_active"), F.sum("n").alias("total"))
     )

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions.arrays import literal_array
+from footfall.operators.joins import shuffle_join, shuffle_partitions
 from footfall.scratch import materialize
 
 _SLICE = "_slice"
@@ -37,9 +38,9 @@ def top_per_group(
         place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order_by))
         return candidates.withColumn("place", place).where(F.col("place") <= limit)
 
-    conf = rows.sparkSession.conf
-    if limit > int(conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
-        salt = F.pmod(F.xxhash64(*rows.columns), int(conf.get("spark.sql.shuffle.partitions")))
+    spark = rows.sparkSession
+    if limit > int(spark.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        salt = F.pmod(F.xxhash64(*rows.columns), shuffle_partitions(spark))
         rows = first_rows(rows, [*group_by, salt])
     return first_rows(rows, group_by)
 
@@ -105,7 +106,7 @@ def over_earlier_rows(
         name: combine(F.col("_carried")[name], value.over(earlier_in_slice))
         for name, value, combine in measures
     }
-    joined = sliced.join(carried.hint("merge"), slice_keys, "left")
+    joined = shuffle_join(sliced, carried, slice_keys, "left")
     return joined.withColumns(results).drop(_SLICE, "_carried")
 
 

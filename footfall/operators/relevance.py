@@ -2,7 +2,7 @@
 
 Relevance is the segment's share of the domain's visits times the domain's share of the segment's
 visits. A niche site that only members visit and a portal that everyone visits both score low.
-The functions take visit counts as `logs.visit_counts` makes them.
+The functions take visits (uid, domain), such as `logs.clean_logs` gives.
 """
 
 from collections.abc import Sequence
@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from footfall.operators.categories import site_categories
 from footfall.operators.filters import having
-from footfall.operators.joins import lookup_join
+from footfall.operators.joins import lookup_join, shuffle_join
+from footfall.operators.logs import as_counts, visit_counts
 from footfall.operators.ordering import top_per_group
 from footfall.scratch import materialize
 
@@ -33,24 +34,33 @@ def segment_members(segment_docs: DataFrame) -> DataFrame:
     return having(listed, "uid").groupBy("uid").agg(F.count("*").alias("listings"))
 
 
-def with_membership(rows: DataFrame, members: DataFrame) -> DataFrame:
-    """Add `is_member` to rows that have a uid."""
+def with_membership(rows: DataFrame, members: DataFrame, fold: str | None = None) -> DataFrame:
+    """Add `is_member` to rows that have a uid; `fold` is that of `lookup_join`."""
     flags = members.select("uid", F.lit(True).alias("is_member"))
-    return lookup_join(rows, flags, "uid", "left").fillna({"is_member": False})
+    return lookup_join(rows, flags, "uid", "left", fold).fillna({"is_member": False})
 
 
 def weighted_traffic(counts: DataFrame, members: DataFrame, *also_by: str) -> DataFrame:
-    """Per domain, `segment_visits` and `visits`. A member's visit counts once per listing."""
-    joined = lookup_join(counts, members, "uid", "left")
+    """Add counted visits up to `segment_visits` and `visits` per domain.
+
+    A member's visit counts once per listing. With a segment that is small enough to broadcast,
+    nothing but each task's sums per domain is shuffled.
+    """
+    joined = lookup_join(counts, members, "uid", "left", fold="visits")
     return joined.groupBy(*also_by, "domain").agg(
         F.sum(F.col("visits") * F.coalesce("listings", F.lit(0))).alias("segment_visits"),
         F.sum(F.col("visits") * F.coalesce("listings", F.lit(1))).alias("visits"),
     )
 
 
-def domain_relevance(counts: DataFrame, members: DataFrame) -> DataFrame:
+def domain_relevance(visits: DataFrame, members: DataFrame) -> DataFrame:
     """Score every visited domain: domain, segment_visits, visits, rel. The logs are read once."""
-    traffic = materialize(weighted_traffic(counts, members), "domain-traffic")
+    return with_relevance(weighted_traffic(as_counts(visits), members))
+
+
+def with_relevance(traffic: DataFrame) -> DataFrame:
+    """Add `rel` to the rows of `weighted_traffic`."""
+    traffic = materialize(traffic, "domain-traffic")
     segment_total = traffic.agg(F.sum("segment_visits")).first()[0]
     score = relevance(F.col("segment_visits"), F.col("visits"), F.lit(segment_total or 0))
     return traffic.withColumn("rel", score)
@@ -75,7 +85,7 @@ def rank_domains(traffic: DataFrame, group_by: Sequence[str], limit: int) -> Dat
 
 
 def top_domains_per_segment(
-    counts: DataFrame, memberships: DataFrame, limit: int = REPORT_LIMIT
+    visits: DataFrame, memberships: DataFrame, limit: int = REPORT_LIMIT
 ) -> DataFrame:
     """Rank domains for many segments in one pass over the logs.
 
@@ -83,22 +93,26 @@ def top_domains_per_segment(
     may overlap, and a domain's visits include those of users who are in none.
     """
     segment = [name for name in memberships.columns if name != "uid"]
-    counts = materialize(counts, "visit-counts")
-    by_everyone = counts.groupBy("domain").agg(F.sum("visits").alias("visits"))
-    by_segment = (
-        lookup_join(counts, memberships, "uid")
-        .groupBy(*segment, "domain")
-        .agg(F.sum("visits").alias("segment_visits"))
+    segments_of = memberships.groupBy("uid").agg(F.collect_list(F.struct(*segment)).alias("all"))
+    joined = lookup_join(
+        as_counts(visits), materialize(segments_of, "memberships"), "uid", "left", fold="visits"
     )
-    traffic = materialize(by_segment.join(by_everyone, "domain"), "segment-traffic")
-    return rank_domains(traffic, segment, limit)
+    # Each visit also counts under a null segment, which stands for everyone.
+    with_everyone = F.explode_outer(F.array_append("all", F.lit(None)))
+    sums = joined.withColumn("segment", with_everyone).groupBy("segment", "domain").sum("visits")
+    sums = materialize(sums.toDF("segment", "domain", "visits"), "segment-traffic")
+
+    by_segment = having(sums, "segment").withColumnRenamed("visits", "segment_visits")
+    by_everyone = sums.where(F.col("segment").isNull()).drop("segment")
+    traffic = shuffle_join(by_segment, by_everyone, "domain").select("segment.*", "*")
+    return rank_domains(materialize(traffic.drop("segment"), "segment-domains"), segment, limit)
 
 
-def category_relevance(counts: DataFrame, members: DataFrame, domain_cats: DataFrame) -> DataFrame:
+def category_relevance(visits: DataFrame, members: DataFrame, domain_cats: DataFrame) -> DataFrame:
     """Relevance and lift of each site category. Here a member counts once, however often listed."""
-    traffic = weighted_traffic(counts, members.withColumn("listings", F.lit(1)))
+    traffic = weighted_traffic(as_counts(visits), members.withColumn("listings", F.lit(1)))
     per_category = (
-        traffic.join(site_categories(domain_cats), "domain")
+        shuffle_join(traffic, site_categories(domain_cats), "domain")
         .groupBy("category")
         .agg(F.sum("visits").alias("visits"), F.sum("segment_visits").alias("segment_visits"))
     )
@@ -114,10 +128,10 @@ def category_relevance(counts: DataFrame, members: DataFrame, domain_cats: DataF
     )
 
 
-def lookalike_scores(counts: DataFrame, members: DataFrame) -> DataFrame:
+def lookalike_scores(visits: DataFrame, members: DataFrame) -> DataFrame:
     """For each user outside the segment, the mean relevance of their visits: uid, visits, score."""
-    counts = materialize(counts, "visit-counts")
-    scores = domain_relevance(counts, members).select("domain", "rel")
+    counts = materialize(visit_counts(visits), "visit-counts")
+    scores = with_relevance(weighted_traffic(counts, members)).select("domain", "rel")
     users = (
         lookup_join(counts, scores, "domain")
         .groupBy("uid")
@@ -126,4 +140,4 @@ def lookalike_scores(counts: DataFrame, members: DataFrame) -> DataFrame:
             (F.sum(F.col("visits") * F.col("rel")) / F.sum("visits")).alias("score"),
         )
     )
-    return users.join(members, "uid", "left_anti")
+    return shuffle_join(users, members, "uid", "left_anti")

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions import times
 from footfall.operators.filters import having
+from footfall.operators.joins import shuffle_join
 from footfall.scratch import materialize
 
 SESSION_GAP_MS = 30 * times.MINUTE_MS
@@ -52,7 +53,7 @@ def browsing_sessions(visits: DataFrame, gap_ms: int = SESSION_GAP_MS) -> DataFr
 
     entry = F.when(F.col("domain").isNotNull(), F.struct("start_ms", "domain"))
     return (
-        stays.join(slots.select("uid", "slot", "session_no"), ["uid", "slot"])
+        shuffle_join(stays, slots.select("uid", "slot", "session_no"), ["uid", "slot"])
         .groupBy("uid", "session_no", "domain")
         .agg(*span_bounds(), F.sum("n").alias("n"))
         .groupBy("uid", "session_no")

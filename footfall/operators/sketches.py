@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from footfall.functions import times
 from footfall.operators.filters import having, of_type
 from footfall.operators.joins import lookup_join
+from footfall.operators.logs import as_counts
 from footfall.operators.relevance import with_membership
 from footfall.operators.shop import shop_category
 from footfall.scratch import materialize
@@ -35,10 +36,10 @@ def estimated_users(condition: Column | None = None) -> Column:
 def domain_reach(visits: DataFrame, members: DataFrame) -> DataFrame:
     """Per domain, exact visits and estimates of its distinct users and segment members."""
     return (
-        with_membership(visits.select("uid", "domain"), members)
+        with_membership(as_counts(visits), members, fold="visits")
         .groupBy("domain")
         .agg(
-            F.count("*").alias("visits"),
+            F.sum("visits").alias("visits"),
             estimated_users().alias("users"),
             estimated_users(F.col("is_member")).alias("members"),
         )

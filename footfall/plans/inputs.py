@@ -20,11 +20,6 @@ def log_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     return logs.clean_logs(read_table_for_parsing(spark, data_dir, "raw_logs"))
 
 
-def log_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable requests of raw_logs, counted per uid and domain."""
-    return logs.visit_counts(log_visits(spark, data_dir))
-
-
 def web_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits of web_logs, with their URLs unparsed."""
     return logs.flatten_visits(read_table(spark, data_dir, "web_logs"))

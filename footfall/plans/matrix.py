@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from footfall.jobs.landing import land_events
 from footfall.jobs.matrix import FULL, UPDATE, save_matrix
+from footfall.operators.joins import shuffle_join
 from footfall.operators.matrix import nonzero_cells
 from footfall.plans import inputs, sql
 from footfall.scratch import materialize, new_workspace
@@ -89,7 +90,8 @@ def user_item_matrix_same_day(
     before = snapshot_cells(spark, snapshots).select(*cell, F.col("n").alias("n_before"))
     before = materialize(before, "cells-before")
     date = save_matrix(spark, UPDATE, land_delivery(spark, later), snapshots)
-    compared = snapshot_cells(spark, snapshots, [date] if date else []).join(before, cell, "left")
+    after = snapshot_cells(spark, snapshots, [date] if date else [])
+    compared = shuffle_join(after, before, cell, "left")
     return compared.select("snapshot", *cell, F.zeroifnull("n_before").alias("n_before"), "n")
 
 

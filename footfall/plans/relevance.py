@@ -37,8 +37,8 @@ QUALIFY place <= 100"""
 
 def segment_domain_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The relevance of every visited domain to the segment."""
-    counts = inputs.log_counts(spark, data_dir)
-    return relevance.domain_relevance(counts, inputs.members(spark, data_dir))
+    visits = inputs.log_visits(spark, data_dir)
+    return relevance.domain_relevance(visits, inputs.members(spark, data_dir))
 
 
 SEGMENT_DOMAIN_RELEVANCE_SQL = f"WITH {_DOMAIN_SCORES} SELECT * FROM domain_scores"
@@ -64,7 +64,7 @@ def demographic_domain_relevance(spark: SparkSession, data_dir: str) -> DataFram
     """The 100 most characteristic domains of each gender and age band."""
     clients = having(read_table(spark, data_dir, "client_profiles"), "gender", "age")
     memberships = with_age_bands(clients).select("uid", "gender", "age_cat")
-    return relevance.top_domains_per_segment(inputs.log_counts(spark, data_dir), memberships)
+    return relevance.top_domains_per_segment(inputs.log_visits(spark, data_dir), memberships)
 
 
 DEMOGRAPHIC_DOMAIN_RELEVANCE_SQL = f"WITH {sql.LOG_VISITS}, {sql.CLIENTS}" + _segment_rankings_sql(
@@ -75,7 +75,7 @@ DEMOGRAPHIC_DOMAIN_RELEVANCE_SQL = f"WITH {sql.LOG_VISITS}, {sql.CLIENTS}" + _se
 def buyer_domain_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 100 most characteristic domains of each shop category's buyers."""
     buyers = category_buyers(read_table(spark, data_dir, "shop_visits"))
-    return relevance.top_domains_per_segment(inputs.log_counts(spark, data_dir), buyers)
+    return relevance.top_domains_per_segment(inputs.log_visits(spark, data_dir), buyers)
 
 
 BUYER_DOMAIN_RELEVANCE_SQL = f"WITH {sql.LOG_VISITS}, {sql.PURCHASES}" + _segment_rankings_sql(
@@ -86,7 +86,7 @@ BUYER_DOMAIN_RELEVANCE_SQL = f"WITH {sql.LOG_VISITS}, {sql.PURCHASES}" + _segmen
 def segment_category_relevance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Relevance and over-representation of each site category in the segment's browsing."""
     return relevance.category_relevance(
-        inputs.log_counts(spark, data_dir),
+        inputs.log_visits(spark, data_dir),
         inputs.members(spark, data_dir),
         read_table(spark, data_dir, "domain_cats"),
     )
@@ -107,8 +107,8 @@ FROM counts"""
 
 def segment_lookalike_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users outside the segment, scored by the relevance of the domains that they visit."""
-    counts = inputs.log_counts(spark, data_dir)
-    return relevance.lookalike_scores(counts, inputs.members(spark, data_dir))
+    visits = inputs.log_visits(spark, data_dir)
+    return relevance.lookalike_scores(visits, inputs.members(spark, data_dir))
 
 
 SEGMENT_LOOKALIKE_USERS_SQL = f"""

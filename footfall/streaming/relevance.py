@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 from footfall.functions import times
 from footfall.operators import relevance
 from footfall.operators.filters import having, with_column_once
-from footfall.operators.logs import clean_logs, visit_counts
+from footfall.operators.logs import as_counts, clean_logs
 from footfall.scratch import materialize
 from footfall.sources.files import stream_raw_logs
 from footfall.sources.stores import Source
@@ -43,7 +43,7 @@ def track_daily_relevance(
     def add_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         members = relevance.segment_members(segment_docs.read(session))
-        added = relevance.weighted_traffic(visit_counts(batch, "visit_day"), members, "visit_day")
+        added = relevance.weighted_traffic(as_counts(batch, "visit_day"), members, "visit_day")
         added = materialize(added, "new-traffic")
         traffic.add(added, batch_id)
         touched = added.agg(F.collect_set("visit_day")).first()[0]

@@ -20,7 +20,8 @@ def paths(tmp_path):
 
 def scores(spark, counts, *lists):
     members = relevance.segment_members(frame(spark, [(ids,) for ids in lists], SEGMENT))
-    return relevance.domain_relevance(frame(spark, counts, COUNTS), members)
+    traffic = relevance.weighted_traffic(frame(spark, counts, COUNTS), members)
+    return relevance.with_relevance(traffic)
 
 
 def test_report_is_one_ordered_file_that_a_rerun_replaces(spark, tmp_path, paths):

@@ -6,19 +6,46 @@ from footfall.plans import metrics
 from footfall.plans.catalog import all_reports, sql_of
 from footfall.scratch import scratch_scope
 from tests.helpers import assert_same_rows, plan_text, run_sql
+from tests.odd_tables import write_odd_tables
 
 REPORTS = all_reports()
+MAIN_JOBS = [
+    "rating_histogram",
+    "segment_relevance_export",
+    "client_mart",
+    "event_landing",
+    "hourly_metrics_stream",
+    "user_features",
+]
+
+
+@pytest.fixture(scope="module")
+def odd_tables(spark, tmp_path_factory):
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@scratch_scope()
+def check_against_sql(spark, tables, name):
+    columns, expected = run_sql(tables, sql_of(REPORTS[name]))
+    found = REPORTS[name](spark, tables)
+    assert expected and found.columns == columns
+    assert "Cartesian" not in plan_text(found) and "NestedLoop" not in plan_text(found)
+    assert_same_rows(found, expected)
 
 
 @pytest.mark.parametrize("name", [name for name, report in REPORTS.items() if sql_of(report)])
-def test_report_equals_its_sql(spark, small_tables, name):
-    columns, expected = run_sql(small_tables, sql_of(REPORTS[name]))
-    assert expected
-    with scratch_scope():
-        found = REPORTS[name](spark, small_tables)
-        assert found.columns == columns
-        assert_same_rows(found, expected)
-        assert "Cartesian" not in plan_text(found) and "NestedLoop" not in plan_text(found)
+def test_report_equals_its_sql_on_odd_tables(spark, odd_tables, name):
+    check_against_sql(spark, odd_tables, name)
+
+
+@pytest.mark.parametrize("name", MAIN_JOBS)
+def test_report_equals_its_sql_on_sample_tables(spark, small_tables, name):
+    check_against_sql(spark, small_tables, name)
+
+
+@pytest.mark.parametrize("name", ["buyer_domain_relevance", "web_category_counts", "web_sessions"])
+def test_report_equals_its_sql_without_broadcasts(spark, as_if_large, odd_tables, name):
+    check_against_sql(spark, odd_tables, name)
 
 
 def test_backfill_equals_a_stream_with_nothing_late(spark, small_tables):
