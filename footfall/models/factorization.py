@@ -1,40 +1,23 @@
 """Tastes learned by matrix factorization: film scores and item recommendations."""
 
-import sys
-from typing import NamedTuple
-
-import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.models import SEED
-from footfall.operators.joins import lookup_join, shuffle_join, shuffle_partitions
+from footfall.operators.joins import lookup_join, shuffle_join
 from footfall.operators.metrics import is_buy
-from footfall.operators.ordering import running_totals, top_per_group
+from footfall.operators.ordering import numbered
+from footfall.operators.recommendations import best_new_items
 from footfall.scratch import enable_checkpoints, materialize
 
-# Executors get the tile arithmetic with the task, so they don't need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 LOWEST_SCORE, HIGHEST_SCORE = 1.0, 5.0
 VIEWS_PER_BUY = 3
-TILE_USERS = 8192
-TILE_ITEMS = 1024
 
 # A bias is shrunk as if its film or user had this many more ratings that show none.
 _BIAS_DAMPING = 3
 
 
-class Factors(NamedTuple):
-    """One side of a factorization: rows of its key, an `id` counted from 0 and `features`."""
-
-    rows: DataFrame
-    size: int
-
-
 def predict_scores(training: DataFrame, wanted: DataFrame) -> DataFrame:
     """Add `predicted` to the (user_id, film_id) rows of `wanted`, learned from `training`.
 
@@ -53,7 +36,7 @@ def predict_scores(training: DataFrame, wanted: DataFrame) -> DataFrame:
 
     sides = _factorize(rest, "user_id", "film_id", rank=6, regParam=0.12)
     for key, side in zip(("user_id", "film_id"), sides):
-        factors = side.rows.select(key, F.col("features").alias(f"{key}_factors"))
+        factors = side.select(key, F.col("features").alias(f"{key}_factors"))
         scored = lookup_join(scored, factors, key, "left")
     products = F.zip_with("user_id_factors", "film_id_factors", lambda left, right: left * right)
     match = F.zeroifnull(F.aggregate(products, F.lit(0.0), lambda total, term: total + term))
@@ -66,87 +49,38 @@ def _adjusted(rows: DataFrame, column: str, change: Column) -> DataFrame:
     return rows.withColumn(column, F.col(column) + F.zeroifnull(change)).drop("bias")
 
 
-def recommend_new_items(
-    item_events: DataFrame,
-    limit: int = 10,
-    tile_users: int = TILE_USERS,
-    tile_items: int = TILE_ITEMS,
-) -> DataFrame:
+def recommend_new_items(item_events: DataFrame, limit: int = 10) -> DataFrame:
     """Each user's best items among those that they have no event on: uid, place, item, score.
 
-    Events are implicit feedback whose confidence grows with their logarithm. Scoring runs on tiles
-    of users by items, each of which passes on only its best `limit` items per user.
+    Events are implicit feedback, with a confidence that grows with the logarithm of their number.
     """
     interest = F.log1p(F.sum(F.when(is_buy(), VIEWS_PER_BUY).otherwise(1))).alias("rating")
     feedback = materialize(item_events.groupBy("uid", "item").agg(interest), "feedback")
     users, items = _factorize(
         feedback, "uid", "item", rank=16, regParam=0.5, implicitPrefs=True, alpha=4.0
     )
+    entries = F.posexplode("features").alias("feature", "value")
+    return best_new_items(
+        users.select("uid", entries), items.select("item", entries), feedback.drop("rating"), limit
+    )
 
-    def own_part(width: int) -> Column:
-        return F.floor(F.col("id") / width).cast("int")
 
-    def every_part(side: Factors, width: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(max(side.size - 1, 0) // width)))
+def _factorize(ratings: DataFrame, user: str, item: str, **settings) -> list[DataFrame]:
+    """Run ALS on a `rating` column with text keys; return each side's key with its `features`."""
+    spark, keys = ratings.sparkSession, (user, item)
+    if ratings.isEmpty():
+        no_features = F.lit(None).cast("array<float>").alias("features")
+        return [ratings.select(key, no_features) for key in keys]
 
-    catalog = items.rows.withColumn("block", own_part(tile_items))
-    seen = (
-        lookup_join(feedback, catalog.select("item", "id", "block"), "item")
-        .groupBy("uid", "block")
-        .agg(F.collect_list(F.col("id") % tile_items).alias("seen"))
-    )
-    user_tiles = users.rows.withColumns(
-        {"shard": own_part(tile_users), "block": every_part(items, tile_items)}
+    user_ids, item_ids = (
+        materialize(numbered(ratings.select(key).distinct(), [key], "id"), "ids") for key in keys
     )
-    user_tiles = shuffle_join(user_tiles, seen, ["uid", "block"], "left")
-    item_tiles = catalog.withColumn("shard", every_part(users, tile_users))
-
-    def by_tile(rows: DataFrame):
-        tile = ["shard", "block"]
-        return rows.repartition(shuffle_partitions(rows.sparkSession), *tile).groupBy(*tile)
-
-    def best_in_tile(tile_of_users: pa.Table, tile_of_items: pa.Table) -> pa.Table:
-        return _best_unseen(tile_of_users, tile_of_items.sort_by("id"), limit)
-
-    tiles = by_tile(user_tiles).cogroup(by_tile(item_tiles))
-    candidates = tiles.applyInArrow(best_in_tile, "uid string, item string, score double")
-    best = top_per_group(candidates, ["uid"], [F.desc("score"), "item"], limit)
-    return best.select("uid", "place", "item", "score")
-
-
-def _best_unseen(users: pa.Table, items: pa.Table, limit: int) -> pa.Table:
-    def factors(side: pa.Table) -> np.ndarray:
-        return side["features"].combine_chunks().flatten().to_numpy().reshape(len(side), -1)
-
-    scores = factors(users).astype(np.float64) @ factors(items).T
-    seen = users["seen"].combine_chunks()
-    scores[seen.value_parent_indices().to_numpy(), seen.flatten().to_numpy()] = -np.inf
-    best = np.argsort(-scores, axis=1, kind="stable")[:, :limit]
-    user, place = np.nonzero(np.isfinite(np.take_along_axis(scores, best, axis=1)))
-    item = best[user, place]
-    columns = {"uid": users["uid"].take(user), "item": items["item"].take(item)}
-    return pa.table({**columns, "score": scores[user, item]})
-
-
-def _factorize(ratings: DataFrame, user: str, item: str, **settings) -> list[Factors]:
-    """Run ALS on a `rating` column with text keys, and return the user and the item side."""
-    spark = ratings.sparkSession
-    sides = []
-    for key in (user, item):
-        keys, totals = running_totals(ratings.select(key).distinct(), [key], id=F.lit(1))
-        ids = materialize(keys.select(key, (F.col("id") - 1).cast("int").alias("id")), "ids")
-        sides.append(Factors(ids, totals["id"]))
-    if sides[0].size == 0:
-        no_features = F.lit(None).cast("array<float>")
-        return [Factors(side.rows.withColumn("features", no_features), 0) for side in sides]
-
-    indexed = lookup_join(ratings, sides[0].rows.toDF(user, "row"), user)
-    indexed = lookup_join(indexed, sides[1].rows.toDF(item, "column"), item)
+    indexed = lookup_join(ratings, user_ids.toDF(user, "row"), user)
+    indexed = lookup_join(indexed, item_ids.toDF(item, "column"), item)
     enable_checkpoints(spark)
-    blocks = spark.sparkContext.defaultParallelism
-    estimator = ALS(userCol="row", itemCol="column", seed=SEED, **settings).setNumBlocks(blocks)
-    model = estimator.fit(indexed)
+    estimator = ALS(userCol="row", itemCol="column", seed=SEED, **settings)
+    model = estimator.setNumBlocks(spark.sparkContext.defaultParallelism).fit(indexed)
     return [
-        Factors(materialize(shuffle_join(side.rows, factors, "id"), "factors"), side.size)
-        for side, factors in zip(sides, (model.userFactors, model.itemFactors))
+        materialize(shuffle_join(ids, factors, "id").drop("id"), "factors")
+        for ids, factors in ((user_ids, model.userFactors), (item_ids, model.itemFactors))
     ]

@@ -11,7 +11,7 @@ from footfall.functions.text import slug
 from footfall.operators.cooccurrence import column_products
 from footfall.operators.filters import having, of_type
 from footfall.operators.joins import lookup_join, shuffle_partitions
-from footfall.operators.ordering import top_per_group
+from footfall.operators.recommendations import best_new_items
 from footfall.scratch import materialize
 from footfall.sources.schemas import BUY
 
@@ -52,26 +52,15 @@ def item_cosines(item_events: DataFrame) -> DataFrame:
 def also_bought(user_items: DataFrame, limit: int = 10) -> DataFrame:
     """Each user's best new items: uid, place, item, score.
 
-    A candidate's score is the sum of its overlaps with the user's items. Each item also leads to
-    itself without a weight, which marks what the user owns. A user's rows, at most one per item,
-    are brought together first, so with broadcast overlaps no candidate row is shuffled.
+    A candidate's score is the sum of its overlaps with the user's items, and must be above 0.
     """
     user_items = materialize(user_items, "user-items")
     pairs = materialize(overlaps(user_items), "overlaps")
-    columns = ("item", "candidate", "weight")
-    weights = (
-        pairs.toDF(*columns)
-        .unionByName(pairs.toDF("candidate", "item", "weight"))
-        .union(user_items.select("item", "item", F.lit(None)).toDF(*columns).distinct())
-    )
-    by_user = user_items.repartition(shuffle_partitions(user_items.sparkSession), "uid")
-    scores = (
-        lookup_join(by_user, weights, "item")
-        .groupBy("uid", F.col("candidate").alias("item"))
-        .agg(F.sum("weight").alias("score"), F.every(F.col("weight").isNotNull()).alias("is_new"))
-    )
-    best = top_per_group(scores.where("is_new"), ["uid"], [F.desc("score"), "item"], limit)
-    return best.select("uid", "place", "item", "score")
+    users = user_items.select("uid", F.col("item").alias("feature"), F.lit(1).alias("value"))
+    one_way = pairs.toDF("item", "feature", "value")
+    items = one_way.unionByName(pairs.toDF("feature", "item", "value"))
+    best = best_new_items(users, items, user_items, limit)
+    return best.where(F.col("score") > 0).withColumn("score", F.col("score").cast("long"))
 
 
 def frequent_sets(

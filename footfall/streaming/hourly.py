@@ -1,5 +1,7 @@
 """Live figures per hour of event time."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,6 +20,8 @@ from footfall.streaming.tables import CounterTable, KeyedTable
 
 LATENESS = "1 hour"
 
+_HOURLY_STATE_PARTITIONS = 4
+
 
 def publish_hourly_metrics(
     spark: SparkSession,
@@ -38,7 +42,7 @@ def publish_hourly_metrics(
         events.withWatermark("clock", lateness), F.window("clock", "1 hour")
     )
     messages = hours.select(metrics.as_message(hours).alias("value"))
-    return schedule.start(target.writer(messages).outputMode("update"))
+    return _with_small_state(schedule).start(spark, target.writer(messages).outputMode("update"))
 
 
 def parse_metrics(messages: DataFrame) -> DataFrame:
@@ -72,7 +76,7 @@ def track_unique_visitors(
         estimated_users(metrics.is_buy()).alias("unique_buyers"),
     )
     changes = hours.withColumn("start_ts", F.unix_seconds("window.start"))
-    return schedule.for_each_batch(changes, unique_visitors_table(path).upsert)
+    return _with_small_state(schedule).for_each_batch(changes, unique_visitors_table(path).upsert)
 
 
 def demographic_sales_table(path: str) -> CounterTable:
@@ -113,3 +117,8 @@ def track_demographic_sales(
         table.add(groups, batch_id)
 
     return schedule.for_each_batch(timed(decode_events(topic.stream(spark))), add_batch)
+
+
+def _with_small_state(schedule: Schedule) -> Schedule:
+    """Each task sends one row per hour, so hourly state needs few partitions on any cluster."""
+    return replace(schedule, partitions=_HOURLY_STATE_PARTITIONS)

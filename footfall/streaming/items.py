@@ -119,7 +119,7 @@ def match_views_to_buys(
         "buy.item",
         (F.unix_millis("buy_ts") - F.unix_millis("view_ts")).alias("lag_ms"),
     )
-    return schedule.start(matches.writeStream.format("parquet").option("path", path))
+    return schedule.start(spark, matches.writeStream.format("parquet").option("path", path))
 
 
 def read_matches(spark: SparkSession, path: str) -> DataFrame:

@@ -22,7 +22,7 @@ def land_continuously(
     """
     events = landing_rows(decode_events(topic.stream(spark)))
     writer = events.writeStream.format("json").partitionBy("event_type", "p_date")
-    return schedule.start(writer.option("path", path))
+    return schedule.start(spark, writer.option("path", path))
 
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:

@@ -27,11 +27,12 @@ class Replay:
         workspace = Folder(spark, new_workspace(spark, "replay"))
         self._pending, self._inbox = workspace.child("pending"), workspace.child("inbox")
         self.inbox, self.output = self._inbox.path, workspace.child("output").path
-        self.schedule = Schedule(workspace.child("state").path, interval=None)
 
         self._inbox.create()
         writer = rows.withColumn("delivery", delivery).write.partitionBy("delivery")
         writer.format(file_format).options(**options).save(self._pending.path)
+        cores = spark.sparkContext.defaultParallelism
+        self.schedule = Schedule(workspace.child("state").path, interval=None, partitions=cores)
 
     def deliveries(self) -> Iterator[int]:
         """Move one delivery at a time into the inbox, all its files at once; yield its number."""

@@ -3,36 +3,44 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from footfall.operators.events import timed
+from footfall.operators.joins import shuffle_partitions
 from footfall.scratch import scratch_scope
+from footfall.session import temporary_setting
 
 BATCH_INTERVAL = "5 seconds"
 
 
 @dataclass(frozen=True)
 class Schedule:
-    """Run a batch every `interval`; with None, take what has arrived and then stop."""
+    """Run a batch every `interval`; with None, take what has arrived and then stop.
+
+    `partitions` splits the state, and is the session's number of shuffle partitions by default.
+    It is fixed at a stream's first start, and each partition costs every batch a few file writes.
+    """
 
     state_path: str
     interval: str | None = BATCH_INTERVAL
+    partitions: int | None = None
 
-    def start(self, writer: DataStreamWriter) -> StreamingQuery:
+    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start `writer`, resuming from the saved state if there is any."""
-        writer = writer.option("checkpointLocation", self.state_path)
-        if self.interval is None:
-            return writer.trigger(availableNow=True).start()
-        return writer.trigger(processingTime=self.interval).start()
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        writer = writer.option("checkpointLocation", self.state_path).trigger(**trigger)
+        partitions = self.partitions or shuffle_partitions(spark)
+        with temporary_setting(spark, "spark.sql.shuffle.partitions", str(partitions)):
+            return writer.start()
 
     def for_each_batch(
-        self, changes: DataFrame, apply: Callable[[DataFrame, int], None]
+        self, rows: DataFrame, apply: Callable[[DataFrame, int], None], mode: str = "update"
     ) -> StreamingQuery:
         """Start a query that hands the new or changed rows of each batch to `apply`."""
-        writer = changes.writeStream.outputMode("update")
-        return self.start(writer.foreachBatch(scratch_scope()(apply)))
+        writer = rows.writeStream.outputMode(mode).foreachBatch(scratch_scope()(apply))
+        return self.start(rows.sparkSession, writer)
 
 
 def with_event_time(events: DataFrame, lateness: str | None) -> DataFrame:

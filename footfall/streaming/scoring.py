@@ -16,7 +16,7 @@ def score_arriving_documents(
 ) -> StreamingQuery:
     """Score each document once with a saved audience model. The job needs no state or shuffle."""
     scores = score_documents(PipelineModel.load(model_path), stream_web_logs(spark, web_logs_path))
-    return schedule.start(scores.writeStream.format("parquet").option("path", path))
+    return schedule.start(spark, scores.writeStream.format("parquet").option("path", path))
 
 
 def read_scores(spark: SparkSession, path: str) -> DataFrame:

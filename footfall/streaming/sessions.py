@@ -100,7 +100,7 @@ class _SpanTracker:
         spans = with_event_time(events, lateness).groupBy(*self._group, window)
         closed = spans.agg(*bounds, *self._from_events)
         with temporary_setting(events.sparkSession, _MERGE_BEFORE_SHUFFLE, "true"):
-            return schedule.start(closed.writeStream.foreachBatch(self._table.upsert))
+            return schedule.for_each_batch(closed, self._table.upsert, mode="append")
 
     def _merge_batch(self, events: DataFrame, batch_id: int) -> None:
         """Merge the batch's spans with the stored ones of the same groups, and write what moved."""

@@ -11,6 +11,7 @@ from footfall.operators import baskets
 from footfall.operators.cooccurrence import column_products
 from footfall.operators.lookalikes import similar_users
 from footfall.operators.ratings import film_correlations
+from footfall.operators.recommendations import best_new_items
 from tests.helpers import VISITS, assert_same_rows, frame
 
 NAMES = [f"i{n}" for n in range(20)] + ["", "é", "Я:1"]
@@ -67,6 +68,31 @@ def test_film_correlations(spark):
     assert_same_rows(film_correlations(scores, min_raters=3), expected)
 
 
+@pytest.mark.parametrize(("tile_users", "tile_items"), [(1000, 1000), (7, 1)])
+def test_best_new_items_do_not_depend_on_the_tiling(spark, tile_users, tile_items):
+    rng, seen = random.Random(12), random_sets(12, users=20)
+    users, items = (
+        {key: {f: rng.randint(-1, 2) for f in rng.sample(range(900), 60)} for key in keys}
+        for keys in (seen, NAMES)
+    )
+    expected = []
+    for uid, profile in users.items():
+        scores = {
+            item: float(sum(value * profile.get(feature, 0) for feature, value in vector.items()))
+            for item, vector in items.items()
+            if item not in seen[uid]
+        }
+        best = sorted(scores.items(), key=lambda entry: (-entry[1], entry[0]))[:5]
+        expected += [(uid, place, *entry) for place, entry in enumerate(best, start=1)]
+
+    def entries(vectors, key):
+        rows = [(name, *entry) for name, vector in vectors.items() for entry in vector.items()]
+        return frame(spark, rows, f"{key} string, feature int, value int")
+
+    sides = entries(users, "uid"), entries(items, "item"), as_user_items(spark, seen)
+    assert_same_rows(best_new_items(*sides, 5, tile_users, tile_items), expected)
+
+
 def test_also_bought(spark, as_if_large):
     sets = random_sets(3)
     expected = []
