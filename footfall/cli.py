@@ -10,18 +10,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.jobs import chain, features, landing, mart, matrix, quarantine, ratings, relevance
 from footfall.operators.features import VOCABULARY_SIZE
+from footfall.operators.logs import feature_visits
 from footfall.operators.relevance import REPORT_LIMIT, relevance_report
 from footfall.plans.catalog import all_reports
 from footfall.session import build_session
 from footfall.sources.addresses import sink_at, source_at, target_at, topic_at
-from footfall.sources.files import read_raw_logs, write_parquet
+from footfall.sources.files import read_raw_logs, read_web_logs, write_parquet
+from footfall.sources.schemas import SEGMENT
+from footfall.sources.stores import JsonLines
 from footfall.sources.topics import EARLIEST
 from footfall.streaming import hourly, items, sessions
 from footfall.streaming.landing import land_continuously, pass_on_once
+from footfall.streaming.relevance import track_daily_relevance
 from footfall.streaming.schedule import BATCH_INTERVAL, Schedule
+from footfall.streaming.scoring import score_arriving_documents
 
 Arguments = argparse.Namespace
 Command = Callable[[SparkSession, Arguments], None]
+AddCommand = Callable[..., argparse.ArgumentParser]
 
 # The streaming jobs that need nothing but a topic, an output folder and a schedule.
 TOPIC_STREAMS = {
@@ -35,6 +41,14 @@ TOPIC_STREAMS = {
     "unique-visitors": hourly.track_unique_visitors,
 }
 
+# Options that several commands require, each with its help text.
+_TOPIC = {"topic": "kafka://servers/topic, or a folder of archived records"}
+_RAW_LOGS = {"logs": "tab-separated log files"}
+_WEB_LOGS = {"web_logs": "JSON lines of visits per user"}
+_SEGMENT = {"segment": "JSON lists of members"}
+_CLIENTS = {"clients": "cassandra://host/keyspace/table, or any other table address"}
+_OUTPUT = {"output": "folder of the result"}
+
 _SHOWN_ROWS = 100
 
 
@@ -64,15 +78,17 @@ def build_parser() -> argparse.ArgumentParser:
             sub.add_argument(f"--{option.replace('_', '-')}", required=True, help=text)
         return sub
 
-    topic = "kafka://servers/topic, or a folder of archived records"
-    raw_logs, web_logs = "tab-separated log files", "JSON lines of visits per user"
-    state, lake = "folder for read positions and state", "folder of the buy and view datasets"
-    snapshots, feature_table = "folder of the dated snapshots", "folder of the feature table"
+    _add_batch_commands(command)
+    _add_stream_commands(command)
+    _add_report_command(command)
+    return parser
+
 
+def _add_batch_commands(command: AddCommand) -> None:
     sub = command("ratings", _ratings, ratings="tab-separated rating files")
     sub.add_argument("--film", help="count only this film")
 
-    sub = command("relevance", _relevance, logs=raw_logs, segment="JSON lists of members")
+    sub = command("relevance", _relevance, **_RAW_LOGS, **_SEGMENT)
     sub.add_argument("--output", help="folder of the report file")
     sub.add_argument("--limit", type=int, default=REPORT_LIMIT)
     sub.add_argument("--dry-run", action="store_true", help="show the report and save nothing")
@@ -80,46 +96,69 @@ def build_parser() -> argparse.ArgumentParser:
     command(
         "mart",
         _mart,
-        clients="cassandra://host/keyspace/table, or any other table address",
+        **_CLIENTS,
         shop_visits="elasticsearch://host/index, or any other table address",
         categories="jdbc:...#table, or any other table address",
-        web_logs=web_logs,
+        **_WEB_LOGS,
         target="jdbc:...#table, or a Parquet folder",
     )
 
-    sub = _with_start(command("land", _land, topic=topic, output=lake))
+    lake, snapshots = "folder of the buy and view datasets", "folder of the dated snapshots"
+    sub = _with_start(command("land", _land, **_TOPIC, output=lake))
     sub.add_argument("--mode", choices=("replace", "replace-days", "merge"), default="replace")
 
     sub = command("matrix", _matrix, input=lake, output=snapshots)
     sub.add_argument("--mode", choices=matrix.MODES, required=True)
 
-    sub = command(
-        "features", _features, web_logs=web_logs, snapshot="one snapshot", output=feature_table
-    )
+    sub = command("features", _features, **_WEB_LOGS, snapshot="one dated snapshot", **_OUTPUT)
     sub.add_argument("--vocabulary-size", type=int, default=VOCABULARY_SIZE)
     sub.add_argument("--vocabulary-output", help="also save the domain of each vector position")
 
-    stages = {"events": lake, "matrix": snapshots, "features": feature_table}
-    sub = _with_start(command("cycle", _cycle, topic=topic, web_logs=web_logs, **stages))
+    stages = {"events": lake, "matrix": snapshots, "features": "folder of the feature table"}
+    sub = _with_start(command("cycle", _cycle, **_TOPIC, **_WEB_LOGS, **stages))
     sub.add_argument("--mode", choices=matrix.MODES, required=True)
 
-    command("quarantine-logs", _quarantine_logs, logs=raw_logs, output="quarantine folder")
-    _with_start(
-        command("quarantine-events", _quarantine_events, topic=topic, output="quarantine folder")
-    )
+    sub = command("vocabulary", _vocabulary, **_WEB_LOGS, **_OUTPUT)
+    sub.add_argument("--size", type=int, default=VOCABULARY_SIZE)
+    command("vectors", _vectors, **_WEB_LOGS, vocabulary="a saved vocabulary", **_OUTPUT)
+
+    command("quarantine-logs", _quarantine_logs, **_RAW_LOGS, **_OUTPUT)
+    _with_start(command("quarantine-events", _quarantine_events, **_TOPIC, **_OUTPUT))
+
+
+def _add_stream_commands(command: AddCommand) -> None:
+    def stream_command(name: str, run: Command, **required: str) -> argparse.ArgumentParser:
+        sub = command(name, run, **required, state="folder for read positions and state")
+        sub.add_argument("--interval", default=BATCH_INTERVAL, help="time between batches")
+        sub.add_argument("--once", action="store_true", help="take what has arrived, then stop")
+        return sub
 
     target = "kafka://servers/topic, or a folder for the messages"
-    sub = _with_schedule(command("metrics", _metrics, topic=topic, target=target, state=state))
+    sub = stream_command("metrics", _metrics, **_TOPIC, target=target)
     sub.add_argument("--lateness", default=hourly.LATENESS, help="how long an hour stays open")
 
-    sub = command("stream", _stream, topic=topic, output="folder of the result", state=state)
-    _with_schedule(sub).add_argument("job", choices=TOPIC_STREAMS)
+    sub = stream_command("stream", _stream, **_TOPIC, **_OUTPUT)
+    sub.add_argument("job", choices=TOPIC_STREAMS)
     sub.add_argument("--lateness", help="bound the job's state, ignoring events later than this")
 
+    stream_command("stream-sales", _stream_sales, **_TOPIC, **_CLIENTS, **_OUTPUT)
+    stream_command("stream-relevance", _stream_relevance, **_RAW_LOGS, **_SEGMENT, **_OUTPUT)
+    stream_command("stream-scores", _stream_scores, **_WEB_LOGS, model="a saved model", **_OUTPUT)
+
+
+def _add_report_command(command: AddCommand) -> None:
     sub = command("report", _report, data="folder of <name>.parquet tables")
     sub.add_argument("name", choices=all_reports(), metavar="NAME", help="one of: %(choices)s")
     sub.add_argument("--output", help="write the whole result as Parquet instead of showing some")
-    return parser
+    sub.add_argument(
+        "--set",
+        dest="parameters",
+        action="append",
+        default=[],
+        type=lambda text: text.partition("=")[::2],
+        metavar="NAME=TEXT",
+        help="a parameter of the report, such as film_id=7 or cut=2024-03-01",
+    )
 
 
 def _with_start(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
@@ -128,12 +167,6 @@ def _with_start(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
     return sub
 
 
-def _with_schedule(sub: argparse.ArgumentParser) -> argparse.ArgumentParser:
-    sub.add_argument("--interval", default=BATCH_INTERVAL, help="time between batches")
-    sub.add_argument("--once", action="store_true", help="take what has arrived, then stop")
-    return sub
-
-
 def _schedule(args: Arguments) -> Schedule:
     return Schedule(args.state, None if args.once else args.interval)
 
@@ -190,6 +223,18 @@ def _features(spark: SparkSession, args: Arguments) -> None:
     )
 
 
+def _vocabulary(spark: SparkSession, args: Arguments) -> None:
+    """Save the most visited domains as fixed vector positions."""
+    visits = feature_visits(read_web_logs(spark, args.web_logs))
+    features.save_vocabulary(visits, args.output, args.size)
+
+
+def _vectors(spark: SparkSession, args: Arguments) -> None:
+    """Count each user's visits over a saved vocabulary."""
+    visits = feature_visits(read_web_logs(spark, args.web_logs))
+    write_parquet(features.vectors_over_saved_vocabulary(visits, args.vocabulary), args.output)
+
+
 def _cycle(spark: SparkSession, args: Arguments) -> None:
     """Run landing, matrix and features in turn."""
     paths = chain.ChainPaths(args.web_logs, args.events, args.matrix, args.features)
@@ -229,9 +274,29 @@ def _stream(spark: SparkSession, args: Arguments) -> None:
     job(spark, topic, args.output, _schedule(args), **extras).awaitTermination()
 
 
+def _stream_sales(spark: SparkSession, args: Arguments) -> None:
+    """Keep hourly sales by gender and age band current."""
+    topic, clients = topic_at(args.topic, args.options), source_at(args.clients, args.options)
+    query = hourly.track_demographic_sales(spark, topic, args.output, _schedule(args), clients)
+    query.awaitTermination()
+
+
+def _stream_relevance(spark: SparkSession, args: Arguments) -> None:
+    """Keep each day's most relevant domains current as log files arrive."""
+    segment = JsonLines(args.segment, SEGMENT)
+    query = track_daily_relevance(spark, args.logs, segment, args.output, _schedule(args))
+    query.awaitTermination()
+
+
+def _stream_scores(spark: SparkSession, args: Arguments) -> None:
+    """Score arriving web log documents with a saved audience model."""
+    query = score_arriving_documents(spark, args.web_logs, args.model, args.output, _schedule(args))
+    query.awaitTermination()
+
+
 def _report(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made report on a folder of Parquet tables."""
-    result = all_reports()[args.name](spark, args.data)
+    result = all_reports()[args.name](spark, args.data, **dict(args.parameters))
     if args.output:
         write_parquet(result, args.output)
     else:

@@ -46,9 +46,11 @@ def similar_users(
         shared * threshold.denominator >= union * threshold.numerator
     )
 
-    for side in "ab":
-        users = owners.select("set_id", "uid").toDF(f"set_{side}", f"user_{side}")
-        pairs = lookup_join(pairs, users, f"set_{side}")
+    # A set with many owners yields many results, so its first owners go to different tasks.
+    users = owners.select("set_id", "uid")
+    pairs = lookup_join(pairs, users.toDF("set_a", "user_a"), "set_a")
+    pairs = pairs.repartition(shuffle_partitions(visits.sparkSession), "user_a")
+    pairs = lookup_join(pairs, users.toDF("set_b", "user_b"), "set_b")
     once = (F.col("set_a") != F.col("set_b")) | (F.col("user_a") < F.col("user_b"))
     return pairs.where(once).select(
         F.least("user_a", "user_b").alias("uid_a"),

@@ -26,9 +26,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return root
     if not spark.sparkContext.master.startswith("local"):
         raise ValueError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
-    root = tempfile.mkdtemp(prefix="footfall-")
-    spark.conf.set(CHECKPOINT_SETTING, root)
-    return root
+    spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="footfall-"))
+    return spark.sparkContext.getCheckpointDir()
 
 
 def enable_checkpoints(spark: SparkSession) -> None:

@@ -72,6 +72,18 @@ class ElasticsearchIndex:
         return spark.read.format("org.elasticsearch.spark.sql").options(**options).load(self.index)
 
 
+@dataclass(frozen=True)
+class JsonLines:
+    """Files with one JSON document per line, and the schema to read them with."""
+
+    path: str
+    schema: str
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Scan the files."""
+        return spark.read.schema(self.schema).json(self.path)
+
+
 @dataclass(frozen=True)
 class ParquetTable:
     """A folder of Parquet files."""

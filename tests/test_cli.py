@@ -3,7 +3,9 @@ import pytest
 from footfall.cli import main
 from footfall.sources.schemas import CLIENTS, DOMAIN_CATS, SHOP_VISITS
 from footfall.sources.topics import MessageFolder
+from footfall.streaming.hourly import demographic_sales_table
 from footfall.streaming.items import cells_table
+from footfall.streaming.relevance import ranking_table
 from tests.helpers import GrowingTopic, assert_same_rows, event, write_table, write_web_logs
 
 
@@ -11,7 +13,8 @@ from tests.helpers import GrowingTopic, assert_same_rows, event, write_table, wr
 def footfall(spark, tmp_path):
     """Runs a command line in which '@name' is a path in a folder with small inputs."""
     (tmp_path / "ratings").write_text("7\t1\t5\t0\n")
-    (tmp_path / "logs").write_text("u\t1\thttp://a.test\nv\t1\tabout:blank\n")
+    (tmp_path / "logs").mkdir()
+    (tmp_path / "logs" / "0.tsv").write_text("u\t1\thttp://a.test\nv\t1\tabout:blank\n")
     (tmp_path / "segment").write_text('{"autousers": ["u"]}')
     write_web_logs(tmp_path / "web", [("u", [(0, "http://a.test")])])
     write_table(tmp_path / "client_profiles.parquet", [("u", "F", 30)], CLIENTS)
@@ -58,3 +61,17 @@ def test_streams(spark, footfall, tmp_path):
     footfall("stream matrix-cells --topic @topic --output @cells --state @state2 --once")
     assert MessageFolder(f"{tmp_path}/messages").read(spark).count() == 1
     assert cells_table(f"{tmp_path}/cells").read(spark).first()[:3] == ("u", "view_x", 1)
+
+
+def test_streams_with_a_second_source(spark, footfall, tmp_path):
+    clients = "--clients @client_profiles.parquet"
+    footfall(f"stream-sales --topic @topic {clients} --output @sales --state @state --once")
+    footfall("stream-relevance --logs @logs --segment @segment --output @ranks --state @s2 --once")
+    assert demographic_sales_table(f"{tmp_path}/sales").read(spark).first()["age_cat"] == "25-34"
+    assert ranking_table(f"{tmp_path}/ranks").read(spark).first()[1:] == (1, "a.test", 1, 1.0)
+
+
+def test_vectors_over_a_saved_vocabulary(spark, footfall, tmp_path):
+    footfall("vocabulary --web-logs @web --output @vocabulary")
+    footfall("vectors --web-logs @web --vocabulary @vocabulary --output @vectors")
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/vectors"), [("u", [1], 0)])
