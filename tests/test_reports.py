@@ -1,4 +1,5 @@
 import json
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -33,9 +34,21 @@ def check_against_sql(spark, tables, name):
     assert_same_rows(found, expected)
 
 
+@pytest.fixture(scope="module")
+def odd_checks(request, spark, odd_tables):
+    """Runs the selected checks side by side, since each alone leaves most cores idle."""
+    selected = [test for test in request.session.items if "odd_checks" in test.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        name: pool.submit(check_against_sql, spark.newSession(), odd_tables, name)
+        for name in (test.callspec.params["name"] for test in selected)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name, report in REPORTS.items() if sql_of(report)])
-def test_report_equals_its_sql_on_odd_tables(spark, odd_tables, name):
-    check_against_sql(spark, odd_tables, name)
+def test_report_equals_its_sql_on_odd_tables(odd_checks, name):
+    odd_checks[name].result()
 
 
 @pytest.mark.parametrize("name", MAIN_JOBS)
