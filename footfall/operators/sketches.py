@@ -30,7 +30,16 @@ def user_sketch(condition: Column | None = None) -> Column:
 
 def estimated_users(condition: Column | None = None) -> Column:
     """The aggregate that estimates the distinct uids of the rows that meet `condition`."""
-    return F.hll_sketch_estimate(user_sketch(condition))
+    return _estimate(user_sketch(condition))
+
+
+def _estimate(sketch: Column) -> Column:
+    """An estimate that depends only on the set of uids.
+
+    A sketch that was never merged estimates from the order in which it was filled, so repeated or
+    reordered rows would move the result. Merging it with itself leaves only its registers.
+    """
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
 
 
 def domain_reach(visits: DataFrame, members: DataFrame) -> DataFrame:
@@ -59,7 +68,7 @@ def rolling_users(daily_sketches: DataFrame, periods_days: Sequence[int] = (1, 7
 
     def users_within(days: int) -> Column:
         merged = F.hll_union_agg(F.when(age < days, F.col("sketch")))
-        return F.hll_sketch_estimate(merged).alias(f"users_{days}d")
+        return _estimate(merged).alias(f"users_{days}d")
 
     return (
         daily_sketches.withColumn("age_days", ages)

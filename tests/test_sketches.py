@@ -28,6 +28,19 @@ def test_reach_is_close_and_zero_only_where_it_should_be(spark):
     }
 
 
+def test_estimates_do_not_move_with_order_repeats_or_partitions(spark):
+    rows = [(f"u{n}", 0, str(size)) for size in (5, 900, 2500, 20_000) for n in range(size)]
+    estimates = [
+        frame(spark, variant, VISITS)
+        .repartition(partitions)
+        .groupBy("domain")
+        .agg(sketches.estimated_users())
+        for variant, partitions in ((rows, 1), (rows[::-3] + rows, 1), (rows, 7))
+    ]
+    for other in estimates[1:]:
+        assert_same_rows(other, estimates[0])
+
+
 def test_rolling_users_come_from_stored_sketches_that_may_overlap(spark, tmp_path):
     rng = random.Random(10)
     days = [0, 1, 6, 7, 27, 28, 90]
