@@ -19,7 +19,7 @@ from footfall.sources.files import read_raw_logs, read_web_logs, write_parquet
 from footfall.sources.schemas import SEGMENT
 from footfall.sources.stores import JsonLines
 from footfall.sources.topics import EARLIEST
-from footfall.streaming import hourly, items, sessions
+from footfall.streaming import conversions, hourly, items, sessions
 from footfall.streaming.landing import land_continuously, pass_on_once
 from footfall.streaming.relevance import track_daily_relevance
 from footfall.streaming.schedule import BATCH_INTERVAL, Schedule
@@ -35,7 +35,7 @@ TOPIC_STREAMS = {
     "distinct-events": pass_on_once,
     "matrix-cells": items.track_cells,
     "trending-items": items.track_trending_items,
-    "view-to-buy": items.match_views_to_buys,
+    "view-to-buy": conversions.match_views_to_buys,
     "sessions": sessions.track_shop_sessions,
     "item-spells": sessions.track_item_spells,
     "unique-visitors": hourly.track_unique_visitors,

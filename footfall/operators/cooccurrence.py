@@ -24,7 +24,7 @@ from footfall.scratch import materialize
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_COLUMNS = 256
-TILE_ROWS = 16_384
+TILE_ROWS = 4096
 
 # Each sum over the common rows of two columns, as the powers of the two values in it.
 _POWERS = {

@@ -1,6 +1,6 @@
-"""Joins of a large, skewed table with a lookup of unknown size.
+"""Joins that neither broadcast an unmeasured table nor send a hot key to one task.
 
-The lookup is measured. If it is within the session's broadcast threshold it is broadcast, and the
+A lookup is measured. If it is within the session's broadcast threshold it is broadcast, and the
 large side isn't shuffled at all. Otherwise both sides are shuffled, with the rows of each hot key
 spread over as many tasks as they need and only those keys' lookup rows copied.
 """
@@ -16,6 +16,7 @@ from footfall.functions.text import quote_name
 from footfall.scratch import materialize
 
 _SALT = "_salt"
+_OTHER_SALT = "_other_salt"
 _SPLITS = "_splits"
 _KEY_HASH = "_key_hash"
 
@@ -69,6 +70,18 @@ def shuffle_join(
     return left.join(right.hint("merge"), on, how)
 
 
+def skewed_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+    """An inner join of two large tables, either of which may have hot keys.
+
+    Each side's hot keys are salted, and the other side's rows are copied to every salt.
+    """
+    left, hot_on_left = _salt_hot_keys(left, on)
+    right, hot_on_right = _salt_hot_keys(right, on)
+    left = _with_every_salt(left, hot_on_right, on, _OTHER_SALT)
+    right = _with_every_salt(right.withColumnRenamed(_SALT, _OTHER_SALT), hot_on_left, on, _SALT)
+    return shuffle_join(left, right, [*on, _SALT, _OTHER_SALT]).drop(_SALT, _OTHER_SALT)
+
+
 @contextmanager
 def repeated_lookup_join(
     facts: DataFrame, largest_lookup: DataFrame, on: str, how: str = "inner"
@@ -119,11 +132,15 @@ def _salt_hot_keys(facts: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFr
 def _salted_join(
     salted_facts: DataFrame, hot_keys: DataFrame, lookup: DataFrame, keys: list[str], how: str
 ) -> DataFrame:
-    every_salt = F.explode(F.sequence(F.lit(0), F.col(_SPLITS) - 1))
-    copies = _with_splits(lookup, hot_keys, keys).withColumn(_SALT, every_salt).drop(_SPLITS)
+    copies = _with_every_salt(lookup, hot_keys, keys, _SALT)
     return shuffle_join(salted_facts, copies, [*keys, _SALT], how).drop(_SALT)
 
 
+def _with_every_salt(rows: DataFrame, hot_keys: DataFrame, keys: list[str], name: str) -> DataFrame:
+    every_salt = F.explode(F.sequence(F.lit(0), F.col(_SPLITS) - 1))
+    return _with_splits(rows, hot_keys, keys).withColumn(name, every_salt).drop(_SPLITS)
+
+
 def _with_splits(rows: DataFrame, hot_keys: DataFrame, keys: list[str]) -> DataFrame:
     hashed = rows.withColumn(_KEY_HASH, _key_hash(keys))
     joined = hashed.join(F.broadcast(hot_keys), _KEY_HASH, "left").drop(_KEY_HASH)

@@ -42,7 +42,8 @@ def best_new_items(
     a score is their dot product. Pairs in `seen` (uid, item) are left out. Ties go to the smaller
     item name.
     """
-    shards = _parts_needed(users, "uid", tile_users)
+    cores = users.sparkSession.sparkContext.defaultParallelism
+    shards = max(_parts_needed(users, "uid", tile_users), cores)
     blocks = _parts_needed(items, "item", tile_items)
     user_side = (
         users.withColumn("block", _every_part(blocks))

@@ -14,7 +14,7 @@ from footfall.sources.schemas import EVENT_FIELDS, RECORD_KEY
 from footfall.sources.stores import ParquetTable
 from footfall.sources.tables import read_table, table_path
 from footfall.sources.topics import ArchivedTopic
-from footfall.streaming import hourly, items, landing, relevance, sessions
+from footfall.streaming import conversions, hourly, items, landing, relevance, sessions
 from footfall.streaming.replay import Replay, by_arrival, by_hash
 
 _SALES = """
@@ -89,7 +89,8 @@ FROM timed_events LEFT JOIN clients USING (uid) GROUP BY ALL"""
 
 def stream_view_to_buy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each purchase in the stream with its buyer's views of the item in the hour before."""
-    return items.read_matches(spark, _replay_topic(spark, data_dir, items.match_views_to_buys))
+    path = _replay_topic(spark, data_dir, conversions.match_views_to_buys)
+    return conversions.matches_table(path).read(spark)
 
 
 STREAM_VIEW_TO_BUY_SQL = f"""

@@ -1,26 +1,20 @@
-"""Live figures about items: counts per user, trends, and the views that lead to a purchase."""
+"""Live figures about items: the counts per user, and what is trending."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions import times
 from footfall.functions.text import slug
-from footfall.operators.events import decode_events, item_events
+from footfall.operators.events import decode_events
 from footfall.operators.filters import having, of_type
 from footfall.operators.matrix import count_cells
 from footfall.operators.ordering import top_per_group
 from footfall.scratch import materialize
-from footfall.sources.schemas import BUY, VIEW
+from footfall.sources.schemas import VIEW
 from footfall.sources.topics import Topic
 from footfall.streaming.schedule import Schedule, with_event_time
 from footfall.streaming.tables import KeyedTable
 
-MATCH_SCHEMA = (
-    "buy_partition int, buy_offset bigint, view_partition int, view_offset bigint, "
-    "uid string, item string, lag_ms bigint"
-)
-
 
 def cells_table(path: str) -> KeyedTable:
     """The table that `track_cells` keeps."""
@@ -77,51 +71,3 @@ def track_trending_items(
         table.upsert(ranked, batch_id)
 
     return schedule.for_each_batch(counts, rerank)
-
-
-def match_views_to_buys(
-    spark: SparkSession,
-    topic: Topic,
-    path: str,
-    schedule: Schedule,
-    lateness: str | None = None,
-    lookback_ms: int = times.HOUR_MS,
-) -> StreamingQuery:
-    """Write one row per purchase and earlier view of its item by its buyer, within the lookback.
-
-    Either record may arrive first. The join key includes the period of the view, so a busy user's
-    records on one item are spread over tasks, and a buy is compared only with views near it.
-    """
-    events = item_events(decode_events(topic.stream(spark)))
-
-    def records_of(kind: str) -> DataFrame:
-        return with_event_time(of_type(events, kind), lateness).select(
-            "uid",
-            "item",
-            times.period_index(F.col("event_ms"), lookback_ms).alias("period"),
-            F.col("msg_partition").alias(f"{kind}_partition"),
-            F.col("msg_offset").alias(f"{kind}_offset"),
-            F.col("event_ts").alias(f"{kind}_ts"),
-        )
-
-    views = records_of(VIEW).alias("view")
-    periods = F.explode(F.array(F.col("period") - 1, "period"))
-    buys = records_of(BUY).withColumn("period", periods).alias("buy")
-    same_keys = [F.col(f"buy.{key}") == F.col(f"view.{key}") for key in ("uid", "item", "period")]
-    lookback = F.expr(f"INTERVAL {lookback_ms:d} MILLISECONDS")
-    in_time = F.col("view_ts").between(F.col("buy_ts") - lookback, F.col("buy_ts"))
-    matches = buys.join(views, [*same_keys, in_time]).select(
-        "buy_partition",
-        "buy_offset",
-        "view_partition",
-        "view_offset",
-        "buy.uid",
-        "buy.item",
-        (F.unix_millis("buy_ts") - F.unix_millis("view_ts")).alias("lag_ms"),
-    )
-    return schedule.start(spark, matches.writeStream.format("parquet").option("path", path))
-
-
-def read_matches(spark: SparkSession, path: str) -> DataFrame:
-    """The pairs that `match_views_to_buys` has committed."""
-    return spark.read.schema(MATCH_SCHEMA).parquet(path)

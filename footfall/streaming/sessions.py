@@ -6,15 +6,12 @@ they live in Spark's state instead, and each is written once, when it can no lon
 """
 
 from collections.abc import Mapping
-from functools import reduce
-from itertools import pairwise
-from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.functions.times import DAY_MS, period_index
+from footfall.functions.times import DAY_MS
 from footfall.operators.events import decode_events, item_events, timed
 from footfall.operators.filters import having
 from footfall.operators.metrics import is_buy, takings
@@ -24,12 +21,11 @@ from footfall.session import temporary_setting
 from footfall.sources.schemas import VIEW
 from footfall.sources.topics import Topic
 from footfall.streaming.schedule import Schedule, with_event_time
-from footfall.streaming.tables import KeyedTable
+from footfall.streaming.tables import KeyedTable, near_in_time
 
 REMINDER_DELAY_MS = DAY_MS
 
 _MERGE_BEFORE_SHUFFLE = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
-_SKIPPED_STRETCHES = 4
 
 
 def sessions_table(path: str) -> KeyedTable:
@@ -107,9 +103,8 @@ class _SpanTracker:
         group, gap_ms = self._group, self._gap_ms
         new = slot_spans(events, group, "event_ms", gap_ms, *self._from_events)
         new = materialize(new, "new-spans")
-        stored = self._table.read(
-            events.sparkSession, batch_id, self._within_reach(new), matching=new.select(*group)
-        )
+        nearby = near_in_time(new.select("end_ms"), F.col("start_ms"), F.col("end_ms"), 2 * gap_ms)
+        stored = self._table.read(new.sparkSession, batch_id, nearby, new.select(*group))
         spans = number_sessions(new.unionByName(stored, allowMissingColumns=True), group, gap_ms)
         changed = (
             spans.groupBy(*group, "session_no")
@@ -118,19 +113,3 @@ class _SpanTracker:
         )
         absorbed = spans.where(F.col("slot").isNull() & ~F.col("opens"))
         self._table.upsert(changed, batch_id, deleted=absorbed)
-
-    def _within_reach(self, new: DataFrame) -> Column:
-        """A filter that spares the scan the history far from the batch's days.
-
-        The longest stretches without events are left out too, or one clock that shows 1970 would
-        bring in everything since.
-        """
-        days = sorted(new.agg(F.collect_set(period_index(F.col("start_ms"), DAY_MS))).first()[0])
-        stretches = sorted(pairwise(days), key=lambda ends: ends[0] - ends[1])[:_SKIPPED_STRETCHES]
-        bounds = sorted([*days[:1], *(day for ends in stretches for day in ends), *days[-1:]])
-        ranges = [
-            (F.col("end_ms") >= first * DAY_MS - self._gap_ms)
-            & (F.col("start_ms") <= (last + 1) * DAY_MS + 2 * self._gap_ms)
-            for first, last in zip(bounds[::2], bounds[1::2])
-        ]
-        return reduce(or_, ranges, F.lit(False))

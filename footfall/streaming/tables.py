@@ -8,18 +8,23 @@ rewriting the whole table time after time.
 
 import re
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
+from itertools import chain, pairwise
+from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from footfall.functions.times import DAY_MS, period_index
 from footfall.operators.joins import lookup_join
 from footfall.sources.files import write_parquet
 from footfall.sources.folders import Folder
 
 _PART_NAME = re.compile(r"batches-(\d+)-(\d+)")
+_SKIPPED_STRETCHES = 4
 
 
 class _Part(NamedTuple):
@@ -40,7 +45,6 @@ class StreamTable(ABC):
         self.schema = schema
         self.keys = list(keys)
         self.columns = StructType.fromDDL(schema).names
-        self._values = [name for name in self.columns if name not in keys]
         self._merge_width = merge_width
         self._own_parts: set[_Part] = set()
 
@@ -64,11 +68,11 @@ class StreamTable(ABC):
         return self._merge(rows).where(F.col("_version") % 2 == 1).select(*self.columns)
 
     @abstractmethod
-    def _combined(self, value: str) -> Column:
-        """The aggregate that gives a value's current state from all rows stored for a key."""
-
     def _merge(self, rows: DataFrame) -> DataFrame:
-        values = [self._combined(name).alias(name) for name in self._values]
+        """Reduce stored rows to one per key, with the latest version."""
+
+    def _combine(self, rows: DataFrame, aggregate: Callable[[str], Column]) -> DataFrame:
+        values = [aggregate(name).alias(name) for name in self.columns if name not in self.keys]
         return rows.groupBy(*self.keys).agg(*values, F.max("_version").alias("_version"))
 
     def _versioned(self, rows: DataFrame, batch_id: int, deleted: bool = False) -> DataFrame:
@@ -131,8 +135,8 @@ class KeyedTable(StreamTable):
             changes = changes.unionByName(self._versioned(deleted, batch_id, deleted=True))
         self._commit(changes, batch_id)
 
-    def _combined(self, value: str) -> Column:
-        return F.max_by(value, "_version")
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return self._combine(rows, lambda value: F.max_by(value, "_version"))
 
 
 class CounterTable(StreamTable):
@@ -142,5 +146,33 @@ class CounterTable(StreamTable):
         """Add the values of `rows` to those of their keys."""
         self._commit(self._versioned(rows, batch_id), batch_id)
 
-    def _combined(self, value: str) -> Column:
-        return F.sum(value)
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return self._combine(rows, F.sum)
+
+
+class AppendTable(StreamTable):
+    """A table in which each key is written once and never changes."""
+
+    def append(self, rows: DataFrame, batch_id: int) -> None:
+        """Add rows with new keys."""
+        self._commit(self._versioned(rows, batch_id), batch_id)
+
+    def _merge(self, rows: DataFrame) -> DataFrame:
+        return rows
+
+
+def near_in_time(times_ms: DataFrame, first: Column, last: Column, reach_ms: int) -> Column:
+    """A filter for the stored spans, from `first` to `last`, that may be in reach of a batch.
+
+    It spares the scan the history far from the days in the one column of `times_ms`. The longest
+    stretches between them are left out too, or one clock at 1970 would bring in everything since.
+    """
+    day = period_index(times_ms[0], DAY_MS)
+    days = sorted(times_ms.agg(F.collect_set(day)).first()[0])
+    stretches = sorted(pairwise(days), key=lambda ends: ends[0] - ends[1])[:_SKIPPED_STRETCHES]
+    bounds = sorted([*days[:1], *chain.from_iterable(stretches), *days[-1:]])
+    ranges = [
+        (last >= low * DAY_MS - reach_ms) & (first <= (high + 1) * DAY_MS + reach_ms)
+        for low, high in zip(bounds[::2], bounds[1::2])
+    ]
+    return reduce(or_, ranges, F.lit(False))

@@ -1,7 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from footfall.operators.joins import fits_broadcast, lookup_join, repeated_lookup_join
+from footfall.operators.joins import fits_broadcast, lookup_join, repeated_lookup_join, skewed_join
 from footfall.session import temporary_setting
 from tests.helpers import assert_same_rows, frame, plan_text
 
@@ -30,6 +30,15 @@ def test_salted_join_spreads_hot_and_null_keys(as_if_large, facts, lookup):
     assert largest <= 500
 
 
+def test_hot_keys_on_both_sides_are_spread_and_lose_no_pair(spark, as_if_large, facts):
+    rows = [("hot", n) for n in range(30)] + [("k7", n) for n in range(300)] + [(None, 0)]
+    other = frame(spark, rows, "key string, number int")
+    joined = skewed_join(facts, other, ["key"])
+    assert_same_rows(joined, facts.join(other, "key"))
+    tasks = joined.select("key", F.spark_partition_id()).distinct().groupBy("key").count()
+    assert min(count for _, count in tasks.collect()) >= 4
+
+
 def test_keys_of_different_widths_still_meet(spark, as_if_large):
     narrow = frame(spark, [(7,)] * 100, "key int")
     assert lookup_join(narrow, frame(spark, [(7,)], "key bigint"), "key").count() == 100

@@ -8,7 +8,7 @@ from footfall.functions.times import DAY_MS, HOUR_MS, MINUTE_MS
 from footfall.sources.schemas import CLIENTS
 from footfall.sources.stores import ParquetTable
 from footfall.sources.topics import MessageFolder
-from footfall.streaming import hourly, items, landing, sessions
+from footfall.streaming import conversions, hourly, items, landing, sessions
 from footfall.streaming.schedule import Schedule
 from tests.helpers import GrowingTopic, assert_same_rows, event, write_table
 
@@ -35,7 +35,7 @@ def run(spark, tmp_path, output):
 
 
 def rows_in_state(query):
-    return query.lastProgress.stateOperators[0].numRowsTotal
+    return sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators)
 
 
 def forget_last_commit(tmp_path):
@@ -142,16 +142,20 @@ def test_a_reminder_is_due_after_a_quiet_day_unless_a_buy_turns_up(spark, run, o
 
 
 @pytest.mark.parametrize("lateness", [None, "1 day"])
-def test_views_match_a_buy_whichever_arrives_first(spark, run, output, lateness):
+def test_views_match_a_buy_once_whichever_arrives_first(spark, run, output, tmp_path, lateness):
     bought = 10 * DAY_MS + 5
     lags = (-1, 0, HOUR_MS, HOUR_MS + 1)
-    job = items.match_views_to_buys
-    run(job, [event("view", bought - 7), event("buy", bought)], lateness=lateness)
+    job = conversions.match_views_to_buys
+    run(job, [event("view", bought - 7)], lateness=lateness)
+    run(job, [event("buy", bought)], lateness=lateness)
+    forget_last_commit(tmp_path)
     later = [event("view", bought - lag) for lag in lags] + [event("view", bought, uid="v")]
     far_ahead = [event(kind, 20 * DAY_MS, item=kind) for kind in ("view", "buy")]
     query = run(job, later + far_ahead, lateness=lateness)
-    assert_same_rows(items.read_matches(spark, output).select("lag_ms"), [(7,), (0,), (HOUR_MS,)])
-    assert rows_in_state(query) == (3 if lateness else 11)
+
+    found = conversions.matches_table(output).read(spark)
+    assert_same_rows(found.select("lag_ms"), [(7,), (0,), (HOUR_MS,)])
+    assert rows_in_state(query) == (3 if lateness else 0)
 
 
 def test_an_item_that_was_never_a_leader_can_overtake(spark, run, output):
