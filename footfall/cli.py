@@ -15,7 +15,7 @@ from footfall.operators.relevance import REPORT_LIMIT, relevance_report
 from footfall.plans.catalog import all_reports
 from footfall.session import build_session
 from footfall.sources.addresses import sink_at, source_at, target_at, topic_at
-from footfall.sources.files import read_raw_logs, read_web_logs, write_parquet
+from footfall.sources.files import read_raw_logs, read_web_logs
 from footfall.sources.schemas import SEGMENT
 from footfall.sources.stores import JsonLines
 from footfall.sources.topics import EARLIEST
@@ -149,7 +149,7 @@ def _add_stream_commands(command: AddCommand) -> None:
 def _add_report_command(command: AddCommand) -> None:
     sub = command("report", _report, data="folder of <name>.parquet tables")
     sub.add_argument("name", choices=all_reports(), metavar="NAME", help="one of: %(choices)s")
-    sub.add_argument("--output", help="write the whole result as Parquet instead of showing some")
+    sub.add_argument("--output", help="a new folder for the whole result; else some rows are shown")
     sub.add_argument(
         "--set",
         dest="parameters",
@@ -232,7 +232,7 @@ def _vocabulary(spark: SparkSession, args: Arguments) -> None:
 def _vectors(spark: SparkSession, args: Arguments) -> None:
     """Count each user's visits over a saved vocabulary."""
     visits = feature_visits(read_web_logs(spark, args.web_logs))
-    write_parquet(features.vectors_over_saved_vocabulary(visits, args.vocabulary), args.output)
+    features.vectors_over_saved_vocabulary(visits, args.vocabulary).write.parquet(args.output)
 
 
 def _cycle(spark: SparkSession, args: Arguments) -> None:
@@ -298,6 +298,6 @@ def _report(spark: SparkSession, args: Arguments) -> None:
     """Run a ready-made report on a folder of Parquet tables."""
     result = all_reports()[args.name](spark, args.data, **dict(args.parameters))
     if args.output:
-        write_parquet(result, args.output)
+        result.write.parquet(args.output)
     else:
         _show(result)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from footfall.operators import features
 from footfall.operators.logs import feature_visits
 from footfall.scratch import materialize, scratch_scope
-from footfall.sources.files import read_web_logs, write_parquet
+from footfall.sources.files import read_web_logs, replace_parquet
 from footfall.sources.snapshots import read_snapshot
 
 
@@ -29,16 +29,16 @@ def save_features(
         matrix = visits.select("uid").limit(0)
     else:
         matrix = read_snapshot(spark, snapshot_path).rows
-    write_parquet(features.feature_table(matrix, visits, vocabulary), output_path)
+    replace_parquet(features.feature_table(matrix, visits, vocabulary), output_path)
     if vocabulary_path is not None:
-        write_parquet(vocabulary, vocabulary_path)
+        replace_parquet(vocabulary, vocabulary_path)
 
 
 def save_vocabulary(
     visits: DataFrame, vocabulary_path: str, size: int = features.VOCABULARY_SIZE
 ) -> None:
-    """Fix the vector positions for later runs, so that trained models stay usable."""
-    write_parquet(features.build_vocabulary(visits, size), vocabulary_path)
+    """Fix the vector positions for later runs. Models depend on them, so the path must be new."""
+    features.build_vocabulary(visits, size).write.parquet(vocabulary_path)
 
 
 def vectors_over_saved_vocabulary(visits: DataFrame, vocabulary_path: str) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Setting aside the input that other jobs would drop without a word."""
+"""Setting aside the input that other jobs would drop without a word.
+
+Each run needs a new folder, so that it never erases what an earlier one set aside.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +9,6 @@ from pyspark.sql import functions as F
 from footfall.operators import logs
 from footfall.operators.events import faulty_records
 from footfall.scratch import materialize
-from footfall.sources.files import write_parquet
 from footfall.sources.topics import EARLIEST, StartOffsets, Topic
 
 
@@ -19,7 +21,7 @@ def quarantine_logs(raw_logs: DataFrame, output_path: str) -> DataFrame:
     line = F.when(is_dropped, F.struct(*raw_logs.columns)).alias("line")
     checked = logs.with_cleaning_outcome(raw_logs).select("uid", "outcome", line)
     checked = materialize(checked, "outcomes")
-    write_parquet(checked.where(is_dropped).select("line.*", "outcome"), output_path)
+    checked.where(is_dropped).select("line.*", "outcome").write.parquet(output_path)
     return logs.outcome_summary(checked)
 
 
@@ -27,5 +29,5 @@ def quarantine_events(
     spark: SparkSession, topic: Topic, output_path: str, start: StartOffsets = EARLIEST
 ) -> DataFrame:
     """Save faulty topic records with their original bytes and the reason, and return them."""
-    write_parquet(faulty_records(topic.read(spark, start)), output_path)
+    faulty_records(topic.read(spark, start)).write.parquet(output_path)
     return spark.read.parquet(output_path)

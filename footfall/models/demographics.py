@@ -16,7 +16,6 @@ from footfall.operators.filters import having
 from footfall.operators.joins import shuffle_join
 from footfall.operators.mart import with_age_bands
 from footfall.scratch import materialize
-from footfall.sources.files import write_parquet
 
 FEMALE, MALE = "F", "M"
 
@@ -67,13 +66,13 @@ class DemographicModel:
         return rows.drop("features")
 
     def save(self, path: str) -> None:
-        """Save everything that `load` needs, replacing an earlier model."""
+        """Save everything that `load` needs under a path that holds no model yet."""
         for name, classifier in self.classifiers.items():
-            classifier.write().overwrite().save(f"{path}/{name}")
-        write_parquet(self.vocabulary, f"{path}/vocabulary")
+            classifier.save(f"{path}/{name}")
+        self.vocabulary.write.parquet(f"{path}/vocabulary")
         one_row = self.vocabulary.sparkSession.range(1, numPartitions=1)
         names = literal_array(self.item_columns, "string").alias("names")
-        write_parquet(one_row.select(names), f"{path}/item_columns")
+        one_row.select(names).write.parquet(f"{path}/item_columns")
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "DemographicModel":

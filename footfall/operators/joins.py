@@ -71,10 +71,13 @@ def shuffle_join(
 
 
 def skewed_join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
-    """An inner join of two large tables, either of which may have hot keys.
+    """An inner join of two tables, either of which may have hot keys.
 
-    Each side's hot keys are salted, and the other side's rows are copied to every salt.
+    Unless `right` can be broadcast, each side's hot keys are salted, and the other side's rows are
+    copied to every salt.
     """
+    if fits_broadcast(right):
+        return left.join(F.broadcast(right), on)
     left, hot_on_left = _salt_hot_keys(left, on)
     right, hot_on_right = _salt_hot_keys(right, on)
     left = _with_every_salt(left, hot_on_right, on, _OTHER_SALT)

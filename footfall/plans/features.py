@@ -10,7 +10,7 @@ from footfall.jobs.matrix import FULL, UPDATE
 from footfall.operators import features
 from footfall.operators.matrix import with_item_counts
 from footfall.plans import inputs, sql
-from footfall.scratch import materialize, new_workspace
+from footfall.scratch import materialize, new_path, new_workspace
 
 _CUT = sql.ms(inputs.DEFAULT_CUT)
 
@@ -91,7 +91,7 @@ def domain_vectors_saved_vocabulary(
 ) -> DataFrame:
     """Domain vectors of the visits from `cut` on, over a vocabulary saved from those before."""
     visits, is_earlier = inputs.feature_visits(spark, data_dir), F.col("ts_ms") < utc_ms(cut)
-    vocabulary_path = new_workspace(spark, "vocabulary")
+    vocabulary_path = new_path(spark, "vocabulary")
     save_vocabulary(visits.where(is_earlier), vocabulary_path)
     return vectors_over_saved_vocabulary(visits.where(~is_earlier), vocabulary_path)
 

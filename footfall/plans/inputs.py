@@ -6,8 +6,8 @@ from footfall.functions.times import utc_ms
 from footfall.operators import logs
 from footfall.operators.events import decode_events
 from footfall.operators.relevance import segment_members
-from footfall.scratch import new_workspace
-from footfall.sources.files import write_json, write_tsv
+from footfall.scratch import new_path
+from footfall.sources.files import write_tsv
 from footfall.sources.tables import read_table, read_table_for_parsing, table_path
 from footfall.sources.topics import ArchivedTopic
 
@@ -57,13 +57,13 @@ def topic_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def as_tsv_files(spark: SparkSession, data_dir: str, name: str) -> str:
     """Export a table, unchanged, for a job that reads tab-separated files; return their folder."""
-    path = new_workspace(spark, name)
+    path = new_path(spark, name)
     write_tsv(read_table(spark, data_dir, name), path)
     return path
 
 
 def as_json_files(spark: SparkSession, data_dir: str, name: str) -> str:
     """Export a table, unchanged, for a job that reads JSON lines; return their folder."""
-    path = new_workspace(spark, name)
-    write_json(read_table(spark, data_dir, name), path)
+    path = new_path(spark, name)
+    read_table(spark, data_dir, name).write.json(path)
     return path

@@ -11,14 +11,14 @@ from footfall.operators.identities import source_overlap
 from footfall.operators.metrics import lateness_profile
 from footfall.operators.shop import mispriced_purchases
 from footfall.plans import inputs, sql
-from footfall.scratch import new_workspace
+from footfall.scratch import new_path
 from footfall.sources.tables import read_table, read_table_for_parsing
 
 
 def log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw log lines and users by what cleaning does with them; dropped lines go to a quarantine."""
     raw_logs = read_table_for_parsing(spark, data_dir, "raw_logs")
-    return quarantine_logs(raw_logs, new_workspace(spark, "quarantine"))
+    return quarantine_logs(raw_logs, new_path(spark, "quarantine"))
 
 
 LOG_REJECTS_SQL = f"""
@@ -30,7 +30,7 @@ LEFT JOIN log_lines USING (outcome) GROUP BY ALL"""
 
 def event_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic records that are quarantined, each with the first check that it fails."""
-    faulty = quarantine_events(spark, inputs.topic(data_dir), new_workspace(spark, "quarantine"))
+    faulty = quarantine_events(spark, inputs.topic(data_dir), new_path(spark, "quarantine"))
     return faulty.select("msg_partition", "msg_offset", "reason")
 
 

@@ -44,6 +44,11 @@ def new_workspace(spark: SparkSession, label: str) -> str:
     return folder.path
 
 
+def new_path(spark: SparkSession, label: str) -> str:
+    """A path inside a new workspace, for a writer that refuses an existing folder."""
+    return f"{new_workspace(spark, label)}/{label}"
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the working tables made in a block when it ends, not when the application does.

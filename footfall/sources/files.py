@@ -1,4 +1,4 @@
-"""Tab-separated and JSON lines files."""
+"""Tab-separated, JSON lines and Parquet files."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,24 +47,19 @@ def stream_web_logs(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_tsv(rows: DataFrame, path: str) -> None:
-    """Write headerless tab-separated files, replacing an earlier result."""
-    rows.write.mode("overwrite").options(**TSV_OPTIONS).csv(path)
+    """Write headerless tab-separated files to a new folder."""
+    rows.write.options(**TSV_OPTIONS).csv(path)
 
 
-def write_json(rows: DataFrame, path: str) -> None:
-    """Write JSON lines, replacing an earlier result."""
-    rows.write.mode("overwrite").json(path)
-
-
-def write_parquet(rows: DataFrame, path: str) -> None:
+def replace_parquet(rows: DataFrame, path: str) -> None:
     """Write a Parquet table, replacing an earlier result, and mark the folder as complete."""
     writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
     writer.mode("overwrite").parquet(path)
 
 
 def write_top_report(ordered: DataFrame, limit: int, path: str) -> None:
-    """Write the first `limit` rows, in order, as one tab-separated file."""
-    write_tsv(ordered.limit(limit).coalesce(1), path)
+    """Write the first `limit` rows, in order, as one tab-separated file, replacing an older one."""
+    ordered.limit(limit).coalesce(1).write.mode("overwrite").options(**TSV_OPTIONS).csv(path)
 
 
 def read_top_report(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.sources.files import write_parquet
+from footfall.sources.files import replace_parquet
 from footfall.sources.folders import Folder
 
 _SNAPSHOT_FOLDER = re.compile(r"(?:staged-[0-9a-f]+-)?(?P<date>[0-9]{8})")
@@ -68,18 +68,18 @@ class SnapshotStore:
         root = Folder(spark, self.path)
         target = root.child(snapshot.date)
         if not target.is_complete():
-            write_parquet(rows, target.path)
+            replace_parquet(rows, target.path)
             return
         staged = root.child(f"staged-{uuid.uuid4().hex}-{snapshot.date}")
-        write_parquet(rows, staged.path)
-        write_parquet(spark.read.parquet(staged.path), target.path)
+        replace_parquet(rows, staged.path)
+        replace_parquet(spark.read.parquet(staged.path), target.path)
         staged.remove()
 
     def recover(self, spark: SparkSession) -> None:
         """Finish any replacement that stopped after its staging folder was complete."""
         for date, folder in self._current_folders(spark).items():
             if folder.name != date:
-                write_parquet(spark.read.parquet(folder.path), f"{self.path}/{date}")
+                replace_parquet(spark.read.parquet(folder.path), f"{self.path}/{date}")
 
     def _current_folders(self, spark: SparkSession) -> dict[str, Folder]:
         """For each date, the folder that was completed last; a staged one loses a tie."""

@@ -14,7 +14,7 @@ from pyspark.sql.types import StructField, StructType
 
 from footfall.functions.text import quote_name
 from footfall.scratch import materialize
-from footfall.sources.files import write_parquet
+from footfall.sources.files import replace_parquet
 from footfall.sources.folders import Folder
 
 
@@ -103,7 +103,7 @@ class ParquetTable:
         existing = self.definition(rows.sparkSession)
         if existing.fields:
             rows = materialize(_conform(rows, existing), "table-load")
-        write_parquet(rows, self.path)
+        replace_parquet(rows, self.path)
 
 
 @dataclass(frozen=True)

@@ -53,8 +53,9 @@ def match_views_to_buys(
         records = new.withColumn("is_new", F.lit(True)).unionByName(
             earlier.withColumn("is_new", F.lit(False))
         )
-        pairs = skewed_join(*_buys_and_views(records, None, "is_new"), _JOIN_KEYS)
-        matches.append(_as_matches(pairs.where("buy_is_new OR view_is_new")), batch_id)
+        buys, views = _buys_and_views(records, None, "is_new")
+        pairs = skewed_join(views, buys, _JOIN_KEYS).where("buy_is_new OR view_is_new")
+        matches.append(_as_matches(pairs), batch_id)
         history.append(new, batch_id)
 
     return schedule.for_each_batch(timed(events).select(*history.columns), match_batch)

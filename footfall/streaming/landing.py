@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from footfall.operators.events import decode_events, landing_rows
 from footfall.sources import schemas
-from footfall.sources.files import write_parquet
+from footfall.sources.files import replace_parquet
 from footfall.sources.folders import Folder
 from footfall.sources.topics import Topic
 from footfall.streaming.schedule import Schedule, with_event_time
@@ -48,7 +48,7 @@ def pass_on_once(
     is_new = F.col("first_seen") == F.col("last_seen")
 
     def write_batch(new_events: DataFrame, batch_id: int) -> None:
-        write_parquet(new_events, f"{path}/batch_id={batch_id}")
+        replace_parquet(new_events, f"{path}/batch_id={batch_id}")
 
     new_events = sightings.where(is_new).select(*schemas.EVENT_FIELDS)
     return schedule.for_each_batch(new_events, write_batch)

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from footfall.functions.times import DAY_MS, period_index
 from footfall.operators.joins import lookup_join
-from footfall.sources.files import write_parquet
+from footfall.sources.files import replace_parquet
 from footfall.sources.folders import Folder
 
 _PART_NAME = re.compile(r"batches-(\d+)-(\d+)")
@@ -103,7 +103,7 @@ class StreamTable(ABC):
         folder = self._folder(rows.sparkSession, part)
         if not folder.exists():
             self._own_parts.add(part)
-        write_parquet(rows.sortWithinPartitions(self.keys[0]), folder.path)
+        replace_parquet(rows.sortWithinPartitions(self.keys[0]), folder.path)
 
     def _scan(self, spark: SparkSession, parts: list[_Part]) -> DataFrame:
         paths = [self._folder(spark, part).path for part in parts]

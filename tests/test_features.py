@@ -1,5 +1,8 @@
 from datetime import date
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from footfall.functions.times import utc_ms
 from footfall.jobs.chain import ChainPaths, run_cycle
 from footfall.jobs.features import save_vocabulary, vectors_over_saved_vocabulary
@@ -39,10 +42,12 @@ def test_vocabulary_breaks_ties_and_numbers_by_name(spark):
 
 
 def test_later_visits_do_not_move_saved_positions(spark, tmp_path):
-    save_vocabulary(visits_to(spark, u="bba", v="ccc"), str(tmp_path), size=2)
+    save_vocabulary(visits_to(spark, u="bba", v="ccc"), f"{tmp_path}/saved", size=2)
     later = visits_to(spark, u="aaaaac", w=[None])
-    found = vectors_over_saved_vocabulary(later, str(tmp_path))
+    found = vectors_over_saved_vocabulary(later, f"{tmp_path}/saved")
     assert_same_rows(found, [("u", [0, 1], 5), ("w", [0, 0], 1)])
+    with pytest.raises(AnalysisException, match="already exists"):
+        save_vocabulary(later, f"{tmp_path}/saved")
 
 
 def test_drift_compares_calendar_weeks(spark):

@@ -85,14 +85,14 @@ def test_same_day_update_survives_a_failure_in_either_write(
     spark, deliver, store, root, monkeypatch, failing_write, readable
 ):
     lake, writes = deliver(event("view", "2024-03-01 18:00")), count()
-    write_parquet = snapshots.write_parquet
+    replace_parquet = snapshots.replace_parquet
 
     def write_or_fail(rows, path):
         if next(writes) == failing_write:
             rows = rows.where("assert_true(uid IS NULL, 'disk lost') IS NULL")
-        write_parquet(rows, path)
+        replace_parquet(rows, path)
 
-    monkeypatch.setattr(snapshots, "write_parquet", write_or_fail)
+    monkeypatch.setattr(snapshots, "replace_parquet", write_or_fail)
     with pytest.raises(Exception, match="disk lost"):
         save_matrix(spark, UPDATE, lake, store.path)
     assert_same_rows(store.latest(spark).rows, [("u", readable)])

@@ -66,9 +66,9 @@ def test_every_log_line_is_kept_or_quarantined_unchanged(spark, tmp_path):
     ]
     kept = [("-", None, "http://www.a.test")] * 2
     raw_logs = frame(spark, [line[:3] for line in dropped] + kept, RAW_LOGS)
-    summary = quarantine_logs(raw_logs, str(tmp_path))
+    summary = quarantine_logs(raw_logs, f"{tmp_path}/dropped")
 
-    assert_same_rows(spark.read.parquet(str(tmp_path)), dropped)
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/dropped"), dropped)
     assert_same_rows(clean_logs(raw_logs), [("-", None, "a.test")] * 2)
     single = [(outcome, 1, 1) for outcome in ("bad_escape", "not_http", "bad_port")]
     assert_same_rows(summary, [("no_uid", 2, 0), ("no_url", 0, 0), ("kept", 2, 1), *single])

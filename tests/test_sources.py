@@ -19,14 +19,14 @@ from tests.helpers import assert_same_rows, frame, topic_rows
 
 def test_tab_separated_files_keep_awkward_text(spark, tmp_path):
     rows = [("#u", None, ' a "b"\t\\ '), ('"u', "-", "C:\\dir\\"), (None, "1", "пример,'x'")]
-    files.write_tsv(frame(spark, rows, RAW_LOGS), str(tmp_path))
-    assert_same_rows(files.read_raw_logs(spark, str(tmp_path)), rows)
+    files.write_tsv(frame(spark, rows, RAW_LOGS), f"{tmp_path}/logs")
+    assert_same_rows(files.read_raw_logs(spark, f"{tmp_path}/logs"), rows)
 
 
 def test_json_lines_keep_nulls_at_every_level(spark, tmp_path):
     rows = [(None, None), ("u", []), ("v", [None, (None, None), (0, "")])]
-    files.write_json(frame(spark, rows, WEB_LOGS), str(tmp_path))
-    assert_same_rows(files.read_web_logs(spark, str(tmp_path)), rows)
+    frame(spark, rows, WEB_LOGS).write.json(f"{tmp_path}/logs")
+    assert_same_rows(files.read_web_logs(spark, f"{tmp_path}/logs"), rows)
 
 
 @pytest.mark.parametrize(
