@@ -16,6 +16,10 @@ HISTORY_WEEKS = 4
 # A pattern is trusted by half once it rests on this many purchases.
 _SHRINKAGE = 30
 
+# Purchases come in bursts, with a variance of about twice their mean. The median of such a count
+# lies this far below its mean.
+_MEDIAN_GAP = 0.5
+
 
 def hourly_purchases(shop_visits: DataFrame) -> DataFrame:
     """Purchases per shop_category and hour (start_ts), for the hours that have any."""
@@ -25,11 +29,14 @@ def hourly_purchases(shop_visits: DataFrame) -> DataFrame:
 
 
 def forecast_week(hourly: DataFrame, cut_ts: int) -> DataFrame:
-    """`forecast` for each category and each of the 168 hours from the full hour `cut_ts`.
+    """Purchases per category in each of the 168 hours from the full hour `cut_ts`.
+
+    `expected` is the mean, which can be summed over hours: the category's recent weekly volume,
+    spread over the week as the whole shop's purchases are, and tilted towards the category's own
+    hours of the day. `forecast` is the median, which is the better guess for a single hour.
 
-    Only hours before the cut are used. A forecast is the category's recent weekly volume, spread
-    over the week as the whole shop's purchases are, and tilted towards the category's own hours
-    of the day. A category that opened lately is judged by the time it has been open.
+    Only hours before the cut are used. A category that opened lately is scaled up from the time
+    that it has been open.
     """
     offset = F.floor((F.col("start_ts") - cut_ts) / times.HOUR_SECONDS)
     past = hourly.where(F.col("start_ts") < cut_ts).withColumn("offset", offset)
@@ -54,25 +61,25 @@ def forecast_week(hourly: DataFrame, cut_ts: int) -> DataFrame:
 
     expected_in_hour = F.col("volume") * F.get(_constants(week_shape.sum(axis=0)), "hour")
     tilt = (F.col("in_hour") + _SHRINKAGE) / (expected_in_hour + _SHRINKAGE)
+    expected = F.col("volume") / F.col("weeks_open") * F.col("share") * tilt
     return grid.select(
         "shop_category",
         (F.col("offset").cast("long") * times.HOUR_SECONDS + cut_ts).alias("start_ts"),
-        (F.col("volume") / F.col("weeks_open") * F.col("share") * tilt).alias("forecast"),
+        expected.alias("expected"),
+        F.greatest(expected - _MEDIAN_GAP, F.lit(0.0)).alias("forecast"),
     )
 
 
 def _week_shape(recent: DataFrame) -> np.ndarray:
     """The whole shop's share of purchases per day and hour of the week, adding up to 1.
 
-    Thin counts are drawn towards the product of the day's and the hour's share.
+    It is the product of the day's and the hour's share, so one sale doesn't recur every week.
     """
     counts = np.zeros(WEEK_HOURS)
     for slot, purchases in recent.groupBy(F.pmod("offset", WEEK_HOURS)).sum("purchases").collect():
         counts[slot] = purchases
-    counts = counts.reshape(7, 24)
-    expected = np.outer(counts.sum(axis=1), counts.sum(axis=0)) / max(counts.sum(), 1)
-    blended = expected * (counts + _SHRINKAGE) / (expected + _SHRINKAGE)
-    return blended / (blended.sum() or 1)
+    shares = counts.reshape(7, 24) / max(counts.sum(), 1)
+    return np.outer(shares.sum(axis=1), shares.sum(axis=0))
 
 
 def _constants(values: np.ndarray) -> Column:

@@ -149,7 +149,8 @@ def test_forecast_repeats_a_steady_rhythm_and_scales_up_a_new_category(spark):
     hourly = frame(spark, history + future, "shop_category string, start_ts long, purchases long")
     week = forecast.forecast_week(hourly, cut)
     assert week.count() == 3 * 168
-    busy = {row[:2]: row["forecast"] for row in week.where("forecast > 0").collect()}
+    assert week.where("forecast <> greatest(expected - 0.5, 0)").isEmpty()
+    busy = {row[:2]: row["expected"] for row in week.where("expected > 0").collect()}
     assert busy == {
         (category, cut + noon): level
         for category, level in (("steady", pytest.approx(10)), ("new", pytest.approx(4, rel=0.1)))
