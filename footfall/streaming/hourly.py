@@ -13,6 +13,7 @@ from footfall.operators.events import decode_events, timed
 from footfall.operators.joins import lookup_join
 from footfall.operators.mart import with_age_bands
 from footfall.operators.sketches import estimated_users
+from footfall.session import temporary_setting
 from footfall.sources.stores import Source
 from footfall.sources.topics import MessageSink, Topic
 from footfall.streaming.schedule import Schedule, with_event_time
@@ -42,7 +43,10 @@ def publish_hourly_metrics(
         events.withWatermark("clock", lateness), F.window("clock", "1 hour")
     )
     messages = hours.select(metrics.as_message(hours).alias("value"))
-    return _with_small_state(schedule).start(spark, target.writer(messages).outputMode("update"))
+    writer = target.writer(messages).outputMode("update")
+    # To allow chains of stateful steps, Spark would keep each hour open for one batch too long.
+    with temporary_setting(spark, "spark.sql.streaming.statefulOperator.allowMultiple", "false"):
+        return _with_small_state(schedule).start(spark, writer)
 
 
 def parse_metrics(messages: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ import json
 import pytest
 
 from footfall.functions.times import DAY_MS, HOUR_MS, MINUTE_MS
+from footfall.session import temporary_setting
 from footfall.sources.schemas import CLIENTS
 from footfall.sources.stores import ParquetTable
 from footfall.sources.topics import MessageFolder
@@ -63,6 +64,14 @@ def test_hours_are_republished_until_they_close(spark, run, output):
     assert rows_in_state(query) == 2
 
 
+def test_an_hour_closes_at_once_even_with_no_idle_batch_between(spark, run, output):
+    messages = MessageFolder(output)
+    with temporary_setting(spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+        for moment in (2 * HOUR_MS, 0):
+            run(hourly.publish_hourly_metrics, [event("view", moment)], messages)
+    assert_same_rows(hourly.last_published(messages.read(spark)).select("start_ts"), [(7200,)])
+
+
 def test_copies_are_dropped_however_late_and_after_a_repeated_batch(spark, run, output, tmp_path):
     first, other = event("buy", 5, uid=None), event("buy ", 5, uid=None)
     reordered = json.dumps(json.loads(first) | {"extra": 1}, sort_keys=True)
