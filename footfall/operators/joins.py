@@ -5,9 +5,11 @@ large side isn't shuffled at all. Otherwise both sides are shuffled, with the ro
 spread over as many tasks as they need and only those keys' lookup rows copied.
 """
 
+import math
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
@@ -43,19 +45,22 @@ def lookup_join(
     on: str | Sequence[str],
     how: str = "inner",
     fold: str | None = None,
+    stored: bool = False,
 ) -> DataFrame:
     """Join `facts` with `lookup`; `how` is inner, left, left_semi or left_anti.
 
-    `lookup` is read twice, to measure and to join, so materialize it first if it is costly. `fold`
-    names a count column of `facts`: if they must be shuffled, rows that are otherwise equal are
-    first added up.
+    `lookup` is read twice, to measure and to join, so materialize it first if it is costly. Facts
+    that must be shuffled are copied once, to give equal rows different salts. Two options spare
+    that copy and read the facts twice instead. `fold` names a count column, by which rows that are
+    otherwise equal are added up. `stored` says that the facts are a scan of mostly distinct rows.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), keys, how)
     if fold is not None:
         facts = facts.groupBy(*facts.drop(fold).columns).agg(F.sum(fold).alias(fold))
-    salted_facts, hot_keys = _salt_hot_keys(facts, keys)
+    salt_by = facts.drop(fold).columns if fold else facts.columns if stored else None
+    salted_facts, hot_keys = _salt_hot_keys(facts, keys, salt_by)
     return _salted_join(salted_facts, hot_keys, lookup, keys, how)
 
 
@@ -115,19 +120,30 @@ def _row_bytes(rows: DataFrame) -> Column:
     return sum(lengths, F.lit(_BYTES_PER_FIELD * len(rows.columns)).cast("long"))
 
 
-def _salt_hot_keys(facts: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+def _salt_hot_keys(
+    facts: DataFrame, keys: list[str], salt_by: list[str] | None = None
+) -> tuple[DataFrame, DataFrame]:
     """Return the facts with a salt column, and the number of salts of each hot key.
 
-    Each row's random number is written down with it, so a retried task salts it the same way.
-    There are at most 1 / _HOT_SHARE hot keys per shuffle partition, whatever the data.
+    A retried task must salt each row the same way. So the salt is a hash of the columns `salt_by`,
+    or else a random number that is written down with the row. There are at most 1 / _HOT_SHARE hot
+    keys per shuffle partition, whatever the data.
     """
-    numbered = facts.withColumn(_SALT, F.pmod(F.hash(F.monotonically_increasing_id()), 1 << 20))
-    facts = materialize(numbered, "join-facts")
-    rows_per_salt = max(1, _HOT_SHARE * facts.count() / shuffle_partitions(facts.sparkSession))
-    splits = facts.groupBy(_key_hash(keys).alias(_KEY_HASH)).agg(
-        F.ceil(F.count("*") / rows_per_salt).cast("int").alias(_SPLITS)
-    )
-    hot_keys = materialize(splits.where(F.col(_SPLITS) > 1), "hot-keys")
+    spark = facts.sparkSession
+    if salt_by is None:
+        numbered = facts.withColumn(_SALT, F.pmod(F.hash(F.monotonically_increasing_id()), 1 << 20))
+        facts = materialize(numbered, "join-facts")
+    else:
+        facts = facts.withColumn(_SALT, F.hash(*map(quote_name, salt_by)))
+
+    # The rollup adds the count of all rows under a null hash, so that one pass gives both.
+    most_hot = math.ceil(shuffle_partitions(spark) / _HOT_SHARE)
+    counts = facts.select(_key_hash(keys).alias(_KEY_HASH)).rollup(_KEY_HASH).count()
+    busiest = dict(counts.orderBy(F.desc("count")).take(most_hot + 1))
+    rows_per_salt = max(1, busiest.pop(None, 0) / most_hot)
+    hot = {key: math.ceil(n / rows_per_salt) for key, n in busiest.items() if n > rows_per_salt}
+    columns = {_KEY_HASH: pa.array(hot, pa.int64()), _SPLITS: pa.array(hot.values(), pa.int32())}
+    hot_keys = spark.createDataFrame(pa.table(columns))
     salted = _with_splits(facts, hot_keys, keys).withColumn(_SALT, F.pmod(_SALT, _SPLITS))
     return salted.drop(_SPLITS), hot_keys
 
