@@ -21,6 +21,11 @@ class Folder:
         """The last part of the path."""
         return self.path.rpartition("/")[2]
 
+    @property
+    def uri(self) -> str:
+        """The absolute path with its file system, for readers other than Spark."""
+        return self._file_system.makeQualified(self._location).toUri().toASCIIString()
+
     def child(self, name: str) -> Folder:
         """The folder `name` inside this one, whether or not it exists."""
         return Folder(self._spark, f"{self.path}/{name}")
