@@ -6,8 +6,10 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from footfall.llm.columns import whole_text
 
@@ -51,15 +53,31 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
         yield pa.concat_batches(held)
 
 
-def to_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
-    """The rows of the batches, turned into Python values a few at a time."""
+def list_array(lengths: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
+    """Cut `values` into consecutive lists of the given lengths."""
+    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, values)
+
+
+def map_rows(
+    rows: DataFrame, step: Callable[[Iterator[dict]], Iterable[dict]], schema: str
+) -> DataFrame:
+    """Stream each partition through a generator of dicts, for work that is sequential by nature."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _packed(step(_unpacked(batches)), arrow_schema)
+
+    return rows.mapInArrow(apply, schema)
+
+
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
     for batch in batches:
         for start in range(0, len(batch), _ROWS_AT_ONCE):
             yield from batch[start : start + _ROWS_AT_ONCE].to_pylist()
 
 
-def to_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    """Pack rows into batches of about SLICE_BYTES."""
+def _packed(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
     held, size = [], 0
     for row in rows:
         held.append(row)
@@ -70,9 +88,3 @@ def to_batches(rows: Iterable[dict], schema: pa.Schema) -> Iterator[pa.RecordBat
             held, size = [], 0
     if held:
         yield pa.RecordBatch.from_pylist(held, schema)
-
-
-def list_array(lengths: np.ndarray, values: np.ndarray | pa.Array) -> pa.ListArray:
-    """Cut `values` into consecutive lists of the given lengths."""
-    offsets = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-    return pa.ListArray.from_arrays(offsets, values)

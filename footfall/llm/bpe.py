@@ -25,8 +25,22 @@ from footfall.llm.batches import list_array, over_texts
 # Where texts are cut before merging: contractions, words, numbers, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Letters and numbers added after Unicode 16. To tiktoken they are unassigned, and split like signs.
+_RECENT_CHARACTERS = (
+    "[\u0558\u058b\u058c\u088f\u0c5c\u0cdc\u208f\u209d-\u209f\ua7ce\ua7cf\ua7d2\ua7d4\ua7dd\ua7e2"
+    "\ua7f1\uab6c\uab6d\U000107bb-\U000107bf\U00010940-\U00010959\U00010ec5-\U00010ec7"
+    "\U00010ed9-\U00010eee\U00011b0a\U00011db0-\U00011ddb\U00011de0-\U00011de9\U00011df1"
+    "\U0001246f\U00012475-\U0001247f\U00012550-\U00012686\U00016ea0-\U00016eb8"
+    "\U00016ebb-\U00016ed3\U00016ff2-\U00016ff6\U000187f8-\U000187ff\U00018cd6-\U00018cda"
+    "\U00018d09-\U00018d20\U00018d80-\U00018df2\U00018e00-\U00019191\U000191a0-\U000191d2"
+    "\U0001b123-\U0001b128\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81"
+    "\U0001df90-\U0001df96\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2"
+    "\U0001e6e4\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4\U0001e6fe\U0001e6ff"
+    "\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479]"
+)
+
 # The character of each byte. Visible ASCII stands for itself; the rest moves past Latin-1.
-_BYTE_CHARACTERS = "".join(chr(byte if 0x21 <= byte <= 0x7E else 0x100 + byte) for byte in range(256))
+_BYTE_CHARACTERS = "".join(chr(byte if 33 <= byte <= 126 else 256 + byte) for byte in range(256))
 _CACHED_PRE_TOKENS = 200_000
 _LONGEST_CACHED = 64
 
@@ -87,19 +101,24 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
 
 
 class _Encoder(dict):
-    """Encodes the texts of one task, and remembers the packed ids of the first pre-tokens it meets."""
+    """Encodes the texts of one task, and keeps the packed ids of the first pre-tokens it meets."""
 
     def __init__(self, model: bytes, pattern: str):
         self._model, self._pattern = model, regex.compile(pattern)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        packed = [
-            b"".join(map(self.__getitem__, self._pattern.findall(text, concurrent=False)))
-            for text in texts.to_pylist()
-        ]
+        has_recent = pc.match_substring_regex(texts, _RECENT_CHARACTERS).to_pylist()
+        split_texts = map(self._split, texts.to_pylist(), has_recent)
+        packed = [b"".join(map(self.__getitem__, pre_tokens)) for pre_tokens in split_texts]
         ids = np.frombuffer(b"".join(packed), "<i4")
         return list_array(np.fromiter(map(len, packed), np.int64) // ids.itemsize, ids)
 
+    def _split(self, text: str, has_recent: bool) -> list[str]:
+        if not has_recent:
+            return self._pattern.findall(text, concurrent=False)
+        stand_in = regex.sub(_RECENT_CHARACTERS, "\ufffd", text)
+        return [text[match.start() : match.end()] for match in self._pattern.finditer(stand_in)]
+
     def __missing__(self, pre_token: str) -> bytes:
         characters = _to_characters(pre_token.encode())
         # A pre-token that is in the vocabulary is one token, even if no merges lead to it.

@@ -4,12 +4,23 @@ import hashlib
 import os
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.llm import bpe, lines, mixing, simhash
+from footfall.llm import (
+    bpe,
+    embeddings,
+    languages,
+    lines,
+    mixing,
+    simhash,
+    spotsigs,
+    toxicity,
+    warc_reader,
+    warc_writer,
+)
 from footfall.llm.columns import word_count
-from footfall.scratch import materialize
+from footfall.scratch import materialize, new_path
 from footfall.sources.tables import table_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -74,3 +85,78 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's SimHash in hex, and the smallest doc_id of its group of near copies."""
     groups = simhash.near_duplicates(read_corpus_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's links at a cosine of 0.9 or more, its component, and whether it is kept."""
+    return embeddings.near_duplicates(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document: doc_id, held_out (its label was not learned), score and predicted."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    score = toxicity.toxicity_score(toxicity.fit_toxicity(documents, training_labels(spark, data_dir)))
+    scored = documents.select("doc_id", _held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels without the third that is held out for measuring classifiers."""
+    return read_corpus_table(spark, data_dir, "labels").where(~_held_out())
+
+
+def _held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
+def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every page and every document, by a text model of documents.lang.
+
+    A row has either a page_id or a doc_id. Documents have no markup, and their source is their host.
+    """
+    documents = read_corpus_table(spark, data_dir, "documents")
+    pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html")
+    plain = documents.select("doc_id", "text", F.col("source").alias("host"))
+    rows = languages.page_evidence(pages).drop("url").unionByName(plain, allowMissingColumns=True)
+    return languages.identify(rows, languages.fit_text_model(documents)).select(
+        "doc_id", "page_id", "language", "confidence", "text_language", "declared", "host"
+    )
+
+
+def spot_signature_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with the smallest doc_id that a SpotSigs likeness of 0.8 leads to."""
+    return spotsigs.near_duplicates(read_corpus_table(spark, data_dir, "documents"))
+
+
+def warc_round_trip(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Archive all pages and read them back, with the size and SHA-1 of the payload that was read.
+
+    A revisit has those of the response that it refers to. Without `folder` the packages are kept
+    only until the application ends.
+    """
+    pages = read_corpus_table(spark, data_dir, "pages")
+    packages = warc_writer.write_packages(pages, folder or new_path(spark, "packages"))
+    page_id = F.try_element_at("headers", F.lit(warc_writer.PAGE_ID_HEADER.lower()))
+    payload = F.struct(F.length("payload").alias("bytes"), F.sha1("payload").alias("sha1"))
+    records = warc_reader.read_records(warc_reader.read_index(packages)).select(
+        page_id.cast("long").alias("page_id"),
+        payload.alias("payload"),
+        "record_type",
+        "record_id",
+        "refers_to",
+    )
+    full = F.coalesce("original.payload", "payload")
+    return warc_reader.with_originals(records, "page_id", "payload").select(
+        "page_id",
+        full.bytes.cast("long").alias("payload_bytes"),
+        _base32(full.sha1).alias("payload_digest"),
+        "record_type",
+        F.col("original.page_id").alias("refers_to"),
+    )
+
+
+def _base32(sha1: Column) -> Column:
+    """Forty hex digits in the base32 alphabet of RFC 4648, ten digits at a time."""
+    parts = [F.lpad(F.conv(F.substring(sha1, at, 10), 16, 32), 8, "0") for at in range(1, 41, 10)]
+    digits, letters = "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
+    return F.translate(F.concat(*parts), digits, letters)

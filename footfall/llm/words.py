@@ -14,7 +14,7 @@ MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Words(NamedTuple):
-    """The words of some texts in reading order: word i is vocabulary[codes[i]], in text owners[i]."""
+    """Words in reading order: word i is vocabulary[codes[i]], and stands in text owners[i]."""
 
     vocabulary: pa.Array
     codes: np.ndarray
@@ -49,13 +49,11 @@ def is_letter(points: np.ndarray) -> np.ndarray:
     return np.strings.isalpha(points.view("U1"))
 
 
-def ngram_buckets(
-    words: pa.Array, lengths: Sequence[int], bits: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """Hash the letter n-grams of words into 2^bits buckets.
+def ngram_hashes(words: pa.Array, lengths: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit hashes of the letter n-grams of words.
 
     Anything but a letter counts as a word border, which may open or close an n-gram. Returns a row
-    of buckets for each length, with NO_NGRAM where none starts, and each word's first column.
+    of hashes for each length, with NO_NGRAM where none starts, and each word's first column.
     """
     points, starts = code_points(words)
     letters = np.pad(points * is_letter(points), (0, max(lengths)))
@@ -67,8 +65,17 @@ def ngram_buckets(
         hashes = (hashes + last + np.uint64(1)) * MIXER
         has_letter |= last > 0
         if length in lengths:
-            buckets = (hashes >> np.uint64(64 - bits)).astype(np.int32)
-            rows.append(buckets * (has_letter & unbroken))
+            rows.append(hashes * (has_letter & unbroken))
         if length > 1:
             unbroken &= last > 0
     return np.stack(rows), starts
+
+
+def ngram_counts(
+    words: pa.Array, counts: np.ndarray, lengths: Sequence[int]
+) -> tuple[np.ndarray, np.ndarray]:
+    """Every n-gram hash of the words, repeats included, beside the count of the word it is from."""
+    hashes, starts = ngram_hashes(words, lengths)
+    by_column = np.append(np.repeat(counts, np.diff(starts, append=hashes.shape[1] - 1)), 0)
+    present = hashes != NO_NGRAM
+    return hashes[present], np.broadcast_to(by_column, hashes.shape)[present]
