@@ -128,15 +128,18 @@ def restored_text(restorer: Restorer, text: Column | str = "text") -> Column:
 
 def _lattice(span: str) -> Iterator[list[tuple[str, int | None, float]]]:
     """Each character's readings with their symbols and channel costs, then the closing border."""
-    for place, character in enumerate(span):
+    previous, repeats = None, 0
+    for character in span:
         arcs = [(character, _symbol(character), 0.0)]
         for letter in LOOKALIKES.get(character, ""):
             arcs.append((letter, _ALPHABET[letter], _LOOKALIKE_COST))
         if character in SPACERS:
             arcs.append(("", None, _SPACER_COST))
-        elif span.endswith(character, 0, place):
-            stretched = span.endswith(2 * character, 0, place)
-            arcs.append(("", None, _STRETCH_COST if stretched else _DOUBLE_COST))
+        elif character == previous:
+            arcs.append(("", None, _STRETCH_COST if repeats else _DOUBLE_COST))
+            repeats += 1
+        else:
+            previous, repeats = character, 0
         yield arcs
     yield [("", _BORDER, 0.0)]
 

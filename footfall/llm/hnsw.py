@@ -114,16 +114,16 @@ class Graph:
             links[nodes] = merged[:, :degree]
 
     def _diverse(self, nodes: np.ndarray, candidates: np.ndarray) -> np.ndarray:
-        """Candidates from the closest on, without those closer to a kept one than to the node."""
+        """Candidates from the closest on; one closer to a kept one than to the node comes last."""
         usable = (candidates != NO_NODE) & (candidates != nodes[:, None])
         closeness = np.where(usable, self._closeness(self.points[nodes], candidates), -np.inf)
         rows, order = np.arange(len(nodes))[:, None], np.argsort(-closeness, axis=1)
-        candidates, kept = candidates[rows, order], usable[rows, order]
+        candidates, kept = np.where(usable, candidates, NO_NODE)[rows, order], usable[rows, order]
         vectors = self.points.take(candidates, axis=0)
         apart = vectors @ vectors.transpose(0, 2, 1) <= closeness[rows, order][:, None, :]
         for turn in range(candidates.shape[1] - 1):
             kept[:, turn + 1 :] &= apart[:, turn, turn + 1 :] | ~kept[:, turn, None]
-        return np.where(kept, candidates, NO_NODE)[rows, np.argsort(~kept, axis=1, kind="stable")]
+        return candidates[rows, np.argsort(~kept, axis=1, kind="stable")]
 
 
 def layer_shapes(size: int) -> list[tuple[int, int]]:

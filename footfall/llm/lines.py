@@ -51,8 +51,17 @@ class TemplateRules(NamedTuple):
     min_constants: int = 4
 
 
-def drop_recurring_lines(documents: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
-    """Remove every line with a recurring template from text, and list them in dropped_lines.
+def drop_boilerplate(documents: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
+    """Remove recurring lines, and the rows that had nothing else. The columns stay the same."""
+    dropped = unused_name(documents, "dropped")
+    cleaned = drop_recurring_lines(documents, rules, dropped)
+    return cleaned.where((F.size(dropped) == 0) | F.col("text").rlike(WORD)).drop(dropped)
+
+
+def drop_recurring_lines(
+    documents: DataFrame, rules: TemplateRules = TemplateRules(), listed_in: str = "dropped_lines"
+) -> DataFrame:
+    """Remove every line with a recurring template from text, and list them in a new column.
 
     Each entry has the line's number from 0 and its template. Lines end at line feeds; blank ones
     always stay, as do lines that repeat only inside one text. Every row is returned, null and empty
@@ -79,7 +88,7 @@ def drop_recurring_lines(documents: DataFrame, rules: TemplateRules = TemplateRu
     touched, lines = F.col(drops).isNotNull(), F.split("text", "\n")
     dropped = F.when(touched, let(lines, listed)).otherwise(F.array())
     text = F.when(touched, let(lines, remaining)).otherwise(F.col("text"))
-    return with_text(marked.withColumn("dropped_lines", dropped), text).drop(key, drops)
+    return with_text(marked.withColumn(listed_in, dropped), text).drop(key, drops)
 
 
 def _candidate_lines(documents: DataFrame, rules: TemplateRules) -> DataFrame:

@@ -20,6 +20,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.functions.text import quote_name
 from footfall.llm.batches import over_texts, whole_groups
 from footfall.llm.columns import document_key, unused_name
 from footfall.llm.components import LINKS, component_roots, spanning_links
@@ -82,7 +83,8 @@ def drop_near_duplicates(
     keepers = rows.groupBy("root").agg(first.alias(key)).select(key)
 
     kept = shuffle_join(documents.withColumn(key, document_key()), keepers, key, "left_semi")
-    twins = Window.partitionBy(key).orderBy(F.struct(*kept.drop(key, "text")).cast("string"))
+    others = F.struct(*map(quote_name, documents.drop("text").columns))
+    twins = Window.partitionBy(key).orderBy(others.cast("string"))
     return kept.withColumn(place, F.row_number().over(twins)).where(f"{place} = 1").drop(key, place)
 
 

@@ -57,7 +57,7 @@ def signatures(text: Column | str = "text", spots: Spots = Spots()) -> Column:
             F.array_compact(places), lambda place, before: chain(words[place], content, place - before)
         )
         everywhere = F.transform(content, lambda word, place: chain(word, content, place + 1))
-        opened = F.array_append(chains, chain(F.lit(""), content, F.lit(0)))
+        opened = F.array_append(chains, chain(F.lit("<start>"), content, F.lit(0)))
         return F.when(F.size(content) < F.size(words), opened).otherwise(everywhere)
 
     def from_words(words: Column) -> Column:
