@@ -6,10 +6,8 @@ stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from footfall.llm import lines, mixing, reports, simhash, toxicity
-from footfall.llm.columns import WORD
 from footfall.scratch import IterationState
 
 
@@ -21,9 +19,7 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove lines with a recurring template, and the documents that consisted of nothing else."""
-    cleaned = lines.drop_recurring_lines(docs)
-    emptied = (F.size("dropped_lines") > 0) & ~F.col("text").rlike(WORD)
-    return cleaned.where(~emptied).drop("dropped_lines")
+    return lines.drop_boilerplate(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
