@@ -136,32 +136,65 @@ def _recurring_lines(lines: DataFrame, rules: TemplateRules) -> DataFrame:
 
 def _generalise(forms: DataFrame, rules: TemplateRules) -> DataFrame:
     """Give each distinct line a template from its best supported tokens, if it has enough."""
-    cells = forms.select(
-        "form", "leaf", "constants", "texts", F.posexplode("tokens").alias("position", "token")
-    ).withColumn("cell", F.xxhash64("leaf", "position", "token"))
-    votes = cells.groupBy("cell").agg(F.sum("texts").alias("support"))
-    votes = materialize(votes.where(F.col("support") >= rules.min_documents), "votes")
-    ballots = lookup_join(cells.select("form", "position", "cell"), votes, "cell", stored=True)
-    ranked = F.sort_array(F.collect_list(F.struct("support", "position")), asc=False)
-    voted = shuffle_join(forms, ballots.groupBy("form").agg(ranked.alias("ranked")), "form")
-
+    voted = _with_ranked_tokens(forms, rules)
     voted = voted.withColumn("weakest", F.get("ranked", F.col("constants") - 1).support)
     kept = F.filter("ranked", lambda vote: vote.support >= F.col("weakest")).position
-    voted = voted.where(F.col("weakest").isNotNull()).withColumn("kept", F.sort_array(kept))
+    voted = voted.withColumn("kept", F.sort_array(kept))
     tokens = F.col("tokens")
-    positions = F.sequence(F.lit(0), F.size(tokens) - 1)
-    masked = F.filter(positions, lambda position: tokens[position] == _MASKED)
+    masked = F.filter(_positions(), lambda position: tokens[position] == _MASKED)
     template = F.xxhash64("leaf", "kept", F.transform("kept", lambda position: tokens[position]))
-    return voted.select(
+    return voted.where(F.col("weakest") >= rules.min_documents).select(
         "form",
         "texts",
         "weakest",
         template.alias("template"),
         masked.alias("masked"),
-        F.array_union(masked, F.array_except(positions, "kept")).alias("fields"),
+        F.array_union(masked, F.array_except(_positions(), "kept")).alias("fields"),
     )
 
 
+def _with_ranked_tokens(forms: DataFrame, rules: TemplateRules) -> DataFrame:
+    """Add ranked: (support, position) for the line's tokens that matter, the best supported first.
+
+    Only tokens that differ from their leaf's usual line become rows. The usual token of a position
+    has the support that those leave, so a template's constants are never exploded or shuffled.
+    """
+    usual = F.max(F.struct("texts", "tokens")).tokens.alias("usual")
+    leaves = materialize(forms.groupBy("leaf").agg(F.sum("texts").alias("total"), usual), "usual")
+    odd = F.filter(_positions(), lambda at: F.col("tokens")[at] != F.col("usual")[at])
+    forms = lookup_join(forms, leaves, "leaf", stored=True).withColumn("odd", odd).drop("usual")
+    forms = materialize(forms, "compared-forms")
+
+    cell = ["leaf", "position", "token"]
+    cells = forms.withColumn("position", F.explode("odd"))
+    cells = cells.withColumn("token", F.col("tokens")[F.col("position")]).select("form", "texts", *cell)
+    votes = materialize(cells.groupBy(*cell).agg(F.sum("texts").alias("support")), "votes")
+    vote_list = F.collect_list(F.struct("support", "position"))
+    frequent = votes.where(F.col("support") >= rules.min_documents)
+    own = lookup_join(cells, frequent, cell, stored=True).groupBy("form").agg(vote_list.alias("own"))
+    dissent = votes.groupBy("leaf", "position").agg(F.sum("support").alias("support"))
+    dissent = materialize(dissent.groupBy("leaf").agg(vote_list.alias("dissent")), "dissent")
+    forms = shuffle_join(lookup_join(forms, dissent, "leaf", "left", stored=True), own, "form", "left")
+    forms = forms.withColumns({name: F.coalesce(name, F.array()) for name in ("own", "dissent")})
+
+    def vote(support: Column, position: Column) -> Column:
+        return F.struct(support.alias("support"), position.alias("position"))
+
+    unanimous = F.array_except(_positions(), F.col("dissent").position)
+    against = F.concat("dissent", F.transform(unanimous, lambda at: vote(F.lit(0).cast("long"), at)))
+    against = F.sort_array(F.transform(against, lambda entry: F.array(entry.position, entry.support)))
+
+    def agreeing(by_position: Column) -> Column:
+        shared = F.array_except(_positions(), "odd")
+        return F.transform(shared, lambda at: vote(F.col("total") - by_position[at][1], at))
+
+    return forms.withColumn("ranked", F.sort_array(F.concat("own", let(against, agreeing)), False))
+
+
+def _positions() -> Column:
+    return F.sequence(F.lit(0), F.size("tokens") - 1)
+
+
 def _template(line: Column, fields: Column) -> Column:
     """A line with a wildcard at each of the token positions in `fields`."""
 
