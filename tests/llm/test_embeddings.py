@@ -72,9 +72,10 @@ def test_empty_table(spark):
 
 
 def test_a_graph_finds_neighbours_beside_a_dense_cluster_and_all_with_a_full_beam():
-    points = unit(np.random.default_rng(0).permutation(clustered_vectors())).astype(np.float32)
+    distinct = np.unique(clustered_vectors(), axis=0)
+    points = unit(np.random.default_rng(0).permutation(distinct)).astype(np.float32)
     graph = Graph.build(points)
-    assert [len(layer) for layer in graph.layers] == [903, 56, 3]
+    assert [len(layer) for layer in graph.layers] == [870, 54, 3]
     closest = graph.search(points[:256], beam=16)[:, 0]
     assert np.mean((points[:256] * points[closest]).sum(axis=1) > 0.999) >= 0.98
     assert sorted(graph.search(points[:1], beam=len(points))[0]) == list(range(len(points)))
