@@ -42,13 +42,15 @@ class TemplateRules(NamedTuple):
 
     A line keeps at least `similarity` of its tokens, and no fewer than `min_constants`. A template
     recurs if `min_documents` different texts have it. Exact copies of a document count once, since
-    erasing all of them is not the way to deduplicate them.
+    erasing all of them is not the way to deduplicate them. With `keep_first`, a template stays in
+    the text with the smallest doc_id, so that an article with many variants survives once.
     """
 
     min_documents: int = 5
     leading_tokens: int = 2
     similarity: float = 0.7
     min_constants: int = 4
+    keep_first: bool = False
 
 
 def drop_boilerplate(documents: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
@@ -98,8 +100,9 @@ def _candidate_lines(documents: DataFrame, rules: TemplateRules) -> DataFrame:
     1 / _CROWDED_SHARE such leaves per shuffle partition, which bounds the broadcast.
     """
     parsed = F.inline_outer(over_texts(partial(_parse, rules), _LINES))
-    lines = documents.select(document_key().alias("key"), F.xxhash64("text").alias("content"), "text")
-    lines = lines.select("key", "content", parsed).where(F.col("leaf").isNotNull())
+    origin = "doc_id", document_key().alias("key"), F.xxhash64("text").alias("content")
+    lines = documents.select(*origin, "text").select("doc_id", "key", "content", parsed)
+    lines = lines.where(F.col("leaf").isNotNull())
 
     leaves = lines.groupBy("leaf").agg(F.sum(F.size("tokens")).alias("size"))
     leaves = materialize(leaves, "leaves")
@@ -120,17 +123,26 @@ def _recurring_lines(lines: DataFrame, rules: TemplateRules) -> DataFrame:
         F.count_distinct("content").alias("texts")
     )
     forms = materialize(_generalise(materialize(forms, "forms"), rules), "templates")
-    uses = lookup_join(lines.select("key", "content", "line", "form"), forms, "form", stored=True)
+    uses = lookup_join(lines.drop("leaf", "constants", "tokens"), forms, "form", stored=True)
     uses = materialize(uses, "template-uses")
 
     per_text = uses.groupBy("template", "content").agg(
-        F.size(F.collect_set("form")).alias("forms"), F.max("weakest").alias("weakest")
+        F.size(F.collect_set("form")).alias("forms"),
+        F.max("weakest").alias("weakest"),
+        F.min("doc_id").alias("doc_id"),
     )
-    recurs = (F.count("*") >= rules.min_documents) & (F.sum("forms") >= _COHESION * F.max("weakest"))
-    verdicts = materialize(per_text.groupBy("template").agg(recurs.alias("recurs")), "verdicts")
-    judged = lookup_join(uses, verdicts.where("recurs"), "template", "left", stored=True)
-    dropped = judged.where(F.col("recurs") | (F.col("texts") >= rules.min_documents))
-    fields = F.when(F.col("recurs"), F.col("fields")).otherwise(F.col("masked"))
+    is_cohesive = F.sum("forms") >= _COHESION * F.max("weakest")
+    verdicts = per_text.groupBy("template").agg(
+        F.count("*").alias("holders"),
+        is_cohesive.alias("is_cohesive"),
+        F.min(F.struct(F.isnull("doc_id"), "doc_id", "content")).content.alias("first"),
+    )
+    verdicts = materialize(verdicts.where(F.col("holders") >= rules.min_documents), "verdicts")
+    judged = lookup_join(uses, verdicts, "template", stored=True)
+    dropped = judged.where(F.col("is_cohesive") | (F.col("texts") >= rules.min_documents))
+    if rules.keep_first:
+        dropped = dropped.where(F.col("content") != F.col("first"))
+    fields = F.when(F.col("is_cohesive"), F.col("fields")).otherwise(F.col("masked"))
     return dropped.select("key", "line", fields.alias("fields"))
 
 

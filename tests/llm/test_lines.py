@@ -88,5 +88,12 @@ def test_crowded_and_ordinary_leaves_follow_the_same_rule(spark, monkeypatch, cr
     assert_same_rows(found.drop("dropped_lines"), list(enumerate(expected + expected[:9])))
 
 
+def test_an_article_with_many_variants_can_be_kept_once(spark):
+    variants = [f"{prose(1)} {word}\n{prose(2)}" for word in words(3, 8)]
+    rows = documents(spark, [*variants, variants[0], None])
+    found = lines.drop_boilerplate(rows, lines.TemplateRules(keep_first=True))
+    assert_same_rows(found, [(0, variants[0]), (8, variants[0]), (9, None)])
+
+
 def test_empty_table(spark):
     assert lines.drop_recurring_lines(documents(spark, [])).isEmpty()

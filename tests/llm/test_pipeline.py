@@ -17,7 +17,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     clean = {n: prose(n) for n in range(60, 240)}
     odd = dict(enumerate(ODD_TEXTS, start=500)) | {None: prose(999)}
     texts = toxic | {n: f"{text}\n{FOOTER}" for n, text in clean.items()} | odd
-    texts |= {300 + n: clean[60] for n in range(100)} | {400: FOOTER}
+    texts |= {300 + n: clean[61] for n in range(100)} | {400: FOOTER}
     rows = [(n, text, None, ("a", "b", None)[(n or 0) % 3], None) for n, text in texts.items()]
     docs = with_clashing_columns(frame(spark, rows + rows[70:75], DOCUMENTS), "dropped_lines", "size")
     write_table(tmp_path / "labels.parquet", [(n, int(n < 60)) for n in range(240)], LABELS)
@@ -31,6 +31,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert {row.doc_id for row in kept["toxicity"]} == texts.keys() - toxic.keys()
     assert {row.doc_id for row in kept["line_dedup"]} == texts.keys() - toxic.keys() - {400}
     survivors = {n: text for n, text in (clean | odd).items() if n not in (501, 502)}
+    survivors[60] = texts[60]
     assert_same_rows([row[:2] for row in kept["simhash_near_dedup"]], list(survivors.items()))
     mixed = [row.source for row in kept["source_mix"]]
     assert mixed.count("a") > 2 * mixed.count("b") > 3 * mixed.count(None) > 0
