@@ -18,8 +18,8 @@ def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove lines with a recurring template, and the documents that consisted of nothing else."""
-    return lines.drop_boilerplate(docs)
+    """Leave each recurring template in one text only, and remove the documents that this empties."""
+    return lines.drop_boilerplate(docs, lines.TemplateRules(keep_first=True))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
