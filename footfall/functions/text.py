@@ -1,5 +1,7 @@
 """Names and numbers that arrive as free text."""
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,9 +26,11 @@ def is_filled(text: Column) -> Column:
 def number(text: Column) -> Column:
     """The text as a double if it is a decimal number, else null.
 
-    A plain cast would also take 'NaN', 'Infinity' and '12d', and one NaN spoils a whole sum.
+    A plain cast would also take 'NaN' and '12d', and turn '1e999' into infinity. One such value
+    spoils a whole sum.
     """
-    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
+    value = text.try_cast("double")
+    return F.when(text.rlike(_DECIMAL_NUMBER) & (F.abs(value) < math.inf), value)
 
 
 def quote_name(name: str) -> str:

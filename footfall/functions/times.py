@@ -13,6 +13,8 @@ HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 WEEK_MS = 7 * DAY_MS
 HOUR_SECONDS = HOUR_MS // SECOND_MS
+# A timestamp holds signed 64-bit microseconds, about 292,000 years to either side of the epoch.
+LIMIT_MS = (2**63 - 1) // 1000
 
 _EPOCH = datetime(1970, 1, 1, tzinfo=timezone.utc)
 
@@ -29,9 +31,10 @@ _LAST_MS = utc_ms("9999-12-31 23:59:59.999")
 
 
 def epoch_ms(text: Column) -> Column:
-    """Read text as epoch milliseconds; null unless it is a number within the years 1 to 9999."""
-    value = number(text)
-    return F.when(value.between(_FIRST_MS, _LAST_MS), F.floor(value))
+    """Read text as epoch milliseconds; null unless it is a number that a timestamp can hold."""
+    # Near the limit a double no longer holds every whole number.
+    ms = F.coalesce(text.try_cast("long"), F.floor(text.try_cast("double")))
+    return F.when(F.abs(number(text)) < 2 * LIMIT_MS, F.when(F.abs(ms) <= LIMIT_MS, ms))
 
 
 def period_index(ms: Column, length_ms: int) -> Column:
@@ -41,7 +44,8 @@ def period_index(ms: Column, length_ms: int) -> Column:
 
 def whole_second(ms: Column) -> Column:
     """A timestamp cut to whole seconds."""
-    return F.timestamp_seconds(period_index(ms, SECOND_MS))
+    cut = ms - F.pmod(ms, SECOND_MS)
+    return F.timestamp_millis(F.when(cut >= -LIMIT_MS, cut))
 
 
 def hour_start(ms: Column) -> Column:
@@ -70,5 +74,6 @@ def week_start(ms: Column) -> Column:
 
 
 def day_label(ms: Column) -> Column:
-    """The day as yyyyMMdd text, the form that names folders."""
-    return F.replace(utc_day(ms).cast("string"), F.lit("-"), F.lit(""))
+    """The day as yyyyMMdd text, the form that names folders; null outside the years 1 to 9999."""
+    label = F.replace(utc_day(ms).cast("string"), F.lit("-"), F.lit(""))
+    return F.when(ms.between(_FIRST_MS, _LAST_MS), label)

@@ -14,7 +14,7 @@ from footfall.sources.schemas import BUY, EVENT, EVENT_FIELDS, LANDED_TYPES, REC
 
 _OFFSETS_PER_SLICE = 1 << 16
 
-_ENVELOPE = f"items array<struct<{EVENT}>>, damage string"
+_ENVELOPE = f"items array<struct<{EVENT}>>, seal bigint, damage string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -38,7 +38,8 @@ def with_payload(records: DataFrame) -> DataFrame:
     text = F.col("value").cast("string")
     items = F.col("_envelope.items")
     payload = F.get(items, 0)
-    is_whole = F.col("_envelope.damage").isNull() & (F.size(items) == 2) & F.get(items, 1).isNull()
+    is_sealed = F.col("_envelope.damage").isNull() & (F.col("_envelope.seal") == F.xxhash64(text))
+    is_whole = is_sealed & (F.size(items) == 2) & F.get(items, 1).isNull()
 
     fields = [payload[name] for name in EVENT_FIELDS]
     maybe_respelled = reduce(or_, [field.contains(".") | (field == "0") for field in fields])
@@ -50,14 +51,22 @@ def with_payload(records: DataFrame) -> DataFrame:
 
 
 def _parse_in_envelope(text: Column) -> Column:
-    """Parse `{"items": [text, null]}`. On its own, an object is accepted whatever follows it."""
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit(",null]}"))
+    """Parse `{"items": [text, null], "seal": hash}`.
+
+    On its own, an object is accepted whatever follows it. A text that closes the envelope itself
+    is given away by the seal, since it would have to contain its own hash.
+    """
+    seal = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit('{"items":['), text, F.lit(',null],"seal":'), seal, F.lit("}"))
     return F.from_json(wrapped, _ENVELOPE, _STRICT_JSON)
 
 
-def decode_events(records: DataFrame) -> DataFrame:
-    """One row per record: its key, the six text fields, and `price` and `event_ms` as numbers."""
-    events = with_payload(records).select(*RECORD_KEY, "payload.*")
+def decode_events(records: DataFrame, *also: str) -> DataFrame:
+    """One row per record: its key, the six text fields, and `price` and `event_ms` as numbers.
+
+    `also` names further columns of the records to keep.
+    """
+    events = with_payload(records).select(*RECORD_KEY, *also, "payload.*")
     return events.select(
         "*",
         number(F.col("item_price")).alias("price"),
@@ -84,6 +93,17 @@ def landing_rows(events: DataFrame) -> DataFrame:
     )
 
 
+def landing_datasets(records: DataFrame) -> dict[str, DataFrame]:
+    """The landing rows of each type. Each parses only payloads that spell its type or an escape."""
+    text = F.col("value").cast("string")
+
+    def rows_of(kind: str) -> DataFrame:
+        possible = records.where(text.contains(f'"{kind}"') | text.contains("\\u00"))
+        return of_type(landing_rows(decode_events(possible)), kind)
+
+    return {kind: rows_of(kind) for kind in LANDED_TYPES}
+
+
 def faulty_records(records: DataFrame) -> DataFrame:
     """The records that other jobs would lose or misprice, unchanged, with the first `reason`."""
     payload = F.col("payload")
@@ -92,7 +112,7 @@ def faulty_records(records: DataFrame) -> DataFrame:
         F.when(F.zeroifnull(F.length("value")) == 0, "no_value")
         .when(payload.isNull(), "not_an_object")
         .when(~event_type.isin(*LANDED_TYPES), "other_type")
-        .when(times.epoch_ms(payload["timestamp"]).isNull(), "no_time")
+        .when(number(payload["timestamp"]).isNull(), "no_time")
         .when(payload["item_id"].isNull(), "no_item")
         .when((event_type == BUY) & number(payload["item_price"]).isNull(), "no_price")
     )
@@ -101,14 +121,22 @@ def faulty_records(records: DataFrame) -> DataFrame:
 
 
 def offset_gaps(records: DataFrame) -> DataFrame:
-    """Each run of offsets that a partition skips: msg_partition, first_missing, missing."""
-    offset = F.col("msg_offset")
+    """Each run of offsets that a partition skips, with the broker's time on both sides of it.
+
+    The columns are msg_partition, first_missing, missing, broker_ts_before and broker_ts_after.
+    """
+    offset, order = F.col("msg_offset"), ["msg_offset", "broker_ts"]
     neighbours = with_previous(
-        records.select(*RECORD_KEY), ["msg_partition"], ["msg_offset"], slice_by=offset_slice()
+        records.select("msg_partition", *order), ["msg_partition"], order, slice_by=offset_slice()
     )
     first_missing = (F.col("previous.msg_offset") + 1).alias("first_missing")
-    gaps = neighbours.where(first_missing < offset)
-    return gaps.select("msg_partition", first_missing, (offset - first_missing).alias("missing"))
+    return neighbours.where(first_missing < offset).select(
+        "msg_partition",
+        first_missing,
+        (offset - first_missing).alias("missing"),
+        F.col("previous.broker_ts").alias("broker_ts_before"),
+        F.col("broker_ts").alias("broker_ts_after"),
+    )
 
 
 def offset_slice() -> Column:

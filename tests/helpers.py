@@ -53,8 +53,8 @@ def event(event_type, moment, uid="u", item="x", price=None):
     return json.dumps(dict(zip(schemas.EVENT_FIELDS, fields)))
 
 
-def topic_rows(payloads, offsets=None, partition=0):
-    arrival = datetime(2024, 3, 1, tzinfo=timezone.utc)
+def topic_rows(payloads, offsets=None, partition=0, arrival="2024-03-01"):
+    arrival = datetime.fromisoformat(arrival).replace(tzinfo=timezone.utc)
     values = [text.encode() if isinstance(text, str) else text for text in payloads]
     numbered = zip(values, offsets or count())
     return [(offset, partition, arrival, value) for value, offset in numbered]
@@ -68,8 +68,8 @@ class GrowingTopic:
         self._folder.mkdir(parents=True)
         self.topic = ArchivedTopic(str(folder))
 
-    def add(self, *payloads, partition=0):
-        rows = topic_rows(payloads, self._offsets, partition)
+    def add(self, *payloads, **options):
+        rows = topic_rows(payloads, self._offsets, **options)
         write_table(self._folder / f"{next(self._files)}.parquet", rows, schemas.TOPIC_RECORDS)
         return self.topic
 

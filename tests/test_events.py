@@ -8,9 +8,13 @@ from hypothesis import strategies as st
 from footfall.jobs.quarantine import quarantine_events
 from footfall.operators import metrics
 from footfall.operators.events import decode_events, timed
+from footfall.plans.landing import event_decode
+from footfall.plans.metrics import hourly_metrics_backfill
 from footfall.sources.schemas import EVENT_FIELDS, TOPIC_RECORDS
 from tests.helpers import GrowingTopic, assert_same_rows, event, frame, topic_rows
 
+MICROSECOND_CLOCK = 1_709_251_200_000_000
+
 
 def decoded(spark, payloads, **options):
     return decode_events(frame(spark, topic_rows(payloads, **options), TOPIC_RECORDS))
@@ -61,6 +65,7 @@ def test_anything_but_one_whole_object_gives_no_fields(spark):
     whole = '{"uid":"u"}'
     payloads = [None, b"", b"\xff", "null", "7", f"[{whole}]", whole[:-1], f"{whole} x"]
     payloads += [whole * 2, f"{whole},{whole}", f"{whole}]}}", "{'uid':'u'}"]
+    payloads += [whole + ",null]}junk", whole + ',null],"seal":0}']
     payloads += ['{"uid":"u","item_price":NaN}', r'{"uid":"u","item_id":"\x}']
     found = decoded(spark, payloads).select(*EVENT_FIELDS)
     assert_same_rows(found, [(None,) * 6] * len(payloads))
@@ -75,14 +80,25 @@ def test_quarantine_keeps_the_bytes_and_names_the_first_fault(spark, tmp_path):
         event("buy", None, item=None): "no_time",
         event("buy", 5, item=None): "no_item",
         event("buy", 5, price="n/a"): "no_price",
+        event("buy", 5, price="1e999"): "no_price",
     }
     sound = [event("view", 0, uid=None), event("buy", 5, price="-3")]
+    sound += [event("view", MICROSECOND_CLOCK), event("view", 10**30)]
     topic = GrowingTopic(tmp_path / "topic").add(None, *faults, *sound)
     found = quarantine_events(spark, topic, str(tmp_path / "out")).select("value", "reason")
     expected = [(text.encode(), reason) for text, reason in faults.items()]
     assert_same_rows(found, [(None, "no_value"), *expected])
 
 
+def test_far_times_stay_and_infinite_prices_go(spark, tmp_path):
+    payloads = event("buy", MICROSECOND_CLOCK, price="1e999"), event("view", 10**16)
+    GrowingTopic(tmp_path / "shop_topic.parquet").add(*payloads)
+    found = event_decode(spark, tmp_path).selectExpr("price", "unix_millis(event_ts)", "event_day")
+    assert_same_rows(found, [(None, MICROSECOND_CLOCK, None), (None, None, None)])
+    hours = hourly_metrics_backfill(spark, tmp_path).select("start_ts", "revenue", "purchases")
+    assert_same_rows(hours, [(MICROSECOND_CLOCK // 1000, None, 1)])
+
+
 def test_hourly_metrics_and_their_messages(spark):
     hour = 3_600_000
     payloads = [

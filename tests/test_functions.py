@@ -105,6 +105,8 @@ def test_age_bands_include_both_bounds(spark):
 
 def test_epoch_ms_refuses_what_no_timestamp_can_hold(spark):
     expected = {"0": 0, "-1.5": -2, "1.7e12": 1_700_000_000_000, "1e300": None, "soon": None}
+    expected |= {str(ms): ms for ms in (1_709_251_200_000_000, times.LIMIT_MS, -times.LIMIT_MS)}
+    expected |= dict.fromkeys([str(times.LIMIT_MS + 1), str(-(2**63))])
     check(spark, times.epoch_ms, "string", expected)
 
 
