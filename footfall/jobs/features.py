@@ -6,6 +6,7 @@ from footfall.operators import features
 from footfall.operators.logs import feature_visits
 from footfall.scratch import materialize, scratch_scope
 from footfall.sources.files import read_web_logs, replace_parquet
+from footfall.sources.folders import Folder
 from footfall.sources.snapshots import read_snapshot
 
 
@@ -20,16 +21,21 @@ def save_features(
 ) -> None:
     """Join one matrix snapshot with features from the web logs and replace the feature table.
 
-    The logs are parsed once. With `vocabulary_path`, the domain behind each vector position is
-    saved as well. Without a snapshot nobody has shopped yet, and the table is empty.
+    The logs are parsed once, and only their counts are stored. A failure in computing the table
+    leaves the previous one in place. With `vocabulary_path`, the domain behind each vector position
+    is saved as well. Without a snapshot nobody has shopped yet, and the table is empty.
     """
-    visits = materialize(feature_visits(read_web_logs(spark, web_logs_path)), "visits")
-    vocabulary = materialize(features.build_vocabulary(visits, vocabulary_size), "vocabulary")
+    visits = feature_visits(read_web_logs(spark, web_logs_path))
+    counts = materialize(features.feature_counts(visits), "visit-counts")
+    vocabulary = materialize(features.build_vocabulary(counts, vocabulary_size, "n"), "vocabulary")
     if snapshot_path is None:
-        matrix = visits.select("uid").limit(0)
+        matrix = counts.select("uid").limit(0)
     else:
         matrix = read_snapshot(spark, snapshot_path).rows
-    replace_parquet(features.feature_table(matrix, visits, vocabulary), output_path)
+    table = features.feature_table(matrix, counts, vocabulary)
+    if Folder(spark, output_path).is_complete():
+        table = materialize(table, "features")
+    replace_parquet(table, output_path)
     if vocabulary_path is not None:
         replace_parquet(vocabulary, vocabulary_path)
 

@@ -2,38 +2,51 @@
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import CountVectorizer, Normalizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.urls import feature_domain
+from footfall.models.demographics import FEMALE, MALE
 from footfall.models.linear import fit_logistic, positive_chance
 from footfall.operators.filters import having
-from footfall.operators.joins import lookup_join
+from footfall.operators.joins import shuffle_join
 from footfall.scratch import materialize
 
-MODEL_DOMAINS = 20_000
+DOMAIN_BUCKETS = 1 << 20
 
 
-def domain_lists(visits: DataFrame, size: int = MODEL_DOMAINS) -> DataFrame:
-    """Each uid with `domains`: those that it visited among the `size` with most users.
+def domain_lists(visits: DataFrame) -> DataFrame:
+    """Each uid with `domains`, the hash buckets of all domains that it visited.
 
-    These are the domains that get a weight, and they bound the length of any user's list.
+    Every domain takes part, however rare. The buckets bound the model and any user's list.
     """
-    links = materialize(having(visits, "uid").select("uid", "domain").distinct(), "links")
-    reach = having(links, "domain").groupBy("domain").count().where(F.col("count") > 1)
-    common = reach.orderBy(F.desc("count"), "domain").limit(size)
-    names = materialize(common.select("domain", F.col("domain").alias("name")), "model-domains")
-    lists = lookup_join(links, names, "domain", "left").groupBy("uid").agg(F.collect_list("name"))
-    return materialize(lists.toDF("uid", "domains"), "domain-lists")
+    links = having(visits, "uid").select("uid", _bucket(F.col("domain")).alias("bucket")).distinct()
+    lists = links.groupBy("uid").agg(F.collect_list("bucket").alias("domains"))
+    return materialize(lists, "domain-lists")
+
+
+def _bucket(domain: Column) -> Column:
+    return F.when(domain.isNotNull(), F.pmod(F.xxhash64(domain), DOMAIN_BUCKETS).cast("string"))
+
+
+def gender_labels(clients: DataFrame) -> DataFrame:
+    """The clients of known gender: uid, and a label that is true for women."""
+    known = clients.where(F.col("gender").isin(FEMALE, MALE))
+    return known.select("uid", (F.col("gender") == FEMALE).alias("label"))
+
+
+def save_audience_model(visits: DataFrame, labels: DataFrame, path: str) -> None:
+    """Learn `labels` (uid, label) from those users' visits, and save the model to a new folder."""
+    fit_audience_model(shuffle_join(domain_lists(visits), labels, "uid")).save(path)
 
 
 def fit_audience_model(examples: DataFrame) -> PipelineModel:
     """Fit to rows with `domains` and a boolean `label`. The model carries its own vocabulary."""
     # A vector needs at least one position, even if the examples have no domain.
     placeholder = examples.sparkSession.range(1, numPartitions=1).select(F.array(F.lit("")))
-    vectorizer = CountVectorizer(inputCol="domains", outputCol="visited", binary=True).fit(
-        examples.select("domains").union(placeholder)
-    )
+    vectorizer = CountVectorizer(
+        inputCol="domains", outputCol="visited", binary=True, vocabSize=DOMAIN_BUCKETS + 1
+    ).fit(examples.select("domains").union(placeholder))
     encoding = [vectorizer, Normalizer(inputCol="visited", outputCol="features")]
     encoded = PipelineModel(encoding).transform(examples)
     return PipelineModel([*encoding, fit_logistic(encoded, len(vectorizer.vocabulary))])
@@ -47,7 +60,8 @@ def with_score(model: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def score_documents(model: PipelineModel, web_logs: DataFrame) -> DataFrame:
     """uid, visits and score of each web log document, from that document alone, with no shuffle."""
-    domains = F.array_compact(F.transform("visits.url", lambda url: feature_domain(url)))
+    hosts = F.transform("visits.url", lambda url: feature_domain(url))
+    domains = F.array_compact(F.transform(hosts, _bucket))
     documents = having(web_logs, "uid").where(F.size("visits") > 0)
     length = F.size("visits").cast("long").alias("visits")
     return with_score(model, documents.select("uid", length, domains.alias("domains")))

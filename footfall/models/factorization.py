@@ -16,6 +16,7 @@ VIEWS_PER_BUY = 3
 
 # A bias is shrunk as if its film or user had this many more ratings that show none.
 _BIAS_DAMPING = 3
+_RATINGS_PER_BLOCK = 5_000_000
 
 
 def predict_scores(training: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -79,7 +80,9 @@ def _factorize(ratings: DataFrame, user: str, item: str, **settings) -> list[Dat
     indexed = lookup_join(indexed, item_ids.toDF(item, "column"), item)
     enable_checkpoints(spark)
     estimator = ALS(userCol="row", itemCol="column", seed=SEED, **settings)
-    model = estimator.setNumBlocks(spark.sparkContext.defaultParallelism).fit(indexed)
+    indexed = materialize(indexed.select("row", "column", "rating"), "indexed-ratings")
+    blocks = max(spark.sparkContext.defaultParallelism, indexed.count() // _RATINGS_PER_BLOCK)
+    model = estimator.setNumBlocks(blocks).fit(indexed)
     return [
         materialize(shuffle_join(ids, factors, "id").drop("id"), "factors")
         for ids, factors in ((user_ids, model.userFactors), (item_ids, model.itemFactors))

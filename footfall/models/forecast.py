@@ -1,7 +1,7 @@
 """Next week's purchases per hour and shop category."""
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions import times
@@ -11,7 +11,8 @@ from footfall.operators.shop import shop_category
 from footfall.sources.schemas import BUY
 
 WEEK_HOURS = 168
-HISTORY_WEEKS = 4
+# Each week of history weighs this much of the week after it.
+WEEKLY_DECAY = 0.85
 
 # A pattern is trusted by half once it rests on this many purchases.
 _SHRINKAGE = 30
@@ -35,33 +36,35 @@ def forecast_week(hourly: DataFrame, cut_ts: int) -> DataFrame:
     spread over the week as the whole shop's purchases are, and tilted towards the category's own
     hours of the day. `forecast` is the median, which is the better guess for a single hour.
 
-    Only hours before the cut are used. A category that opened lately is scaled up from the time
-    that it has been open.
+    All hours before the cut are used, and none after; older weeks weigh less. A category that
+    opened lately is scaled up from the time that it has been open.
     """
     offset = F.floor((F.col("start_ts") - cut_ts) / times.HOUR_SECONDS)
-    past = hourly.where(F.col("start_ts") < cut_ts).withColumn("offset", offset)
-    recent = past.where(F.col("offset") >= -HISTORY_WEEKS * WEEK_HOURS)
-    week_shape = _week_shape(recent)
+    weight = F.pow(WEEKLY_DECAY, F.floor((-offset - 1) / WEEK_HOURS))
+    past = hourly.where(F.col("start_ts") < cut_ts).withColumns(
+        {"offset": offset, "purchases": F.col("purchases") * weight}
+    )
+    week_shape = _week_shape(past)
 
-    hours_open = F.least(-F.min("offset"), F.lit(HISTORY_WEEKS * WEEK_HOURS))
     categories = past.groupBy("shop_category").agg(
-        (F.greatest(hours_open, F.lit(24)) / WEEK_HOURS).alias("weeks_open")
+        _hours_open().alias("hours_open"), F.sum("purchases").alias("volume")
     )
-    volumes = recent.groupBy("shop_category").agg(F.sum("purchases").alias("volume"))
-    by_hour = recent.groupBy("shop_category", F.pmod("offset", 24).alias("hour")).agg(
+    by_hour = past.groupBy("shop_category", F.pmod("offset", 24).alias("hour")).agg(
         F.sum("purchases").alias("in_hour")
     )
+    shares = F.posexplode(_constants(week_shape.ravel())).alias("offset", "share")
     grid = (
-        categories.join(volumes, "shop_category", "left")
-        .select("*", F.posexplode(_constants(week_shape.ravel())).alias("offset", "share"))
+        categories.select("*", shares)
         .withColumn("hour", F.col("offset") % 24)
         .join(by_hour, ["shop_category", "hour"], "left")
-        .fillna(0, ["volume", "in_hour"])
+        .fillna(0, ["in_hour"])
     )
 
     expected_in_hour = F.col("volume") * F.get(_constants(week_shape.sum(axis=0)), "hour")
     tilt = (F.col("in_hour") + _SHRINKAGE) / (expected_in_hour + _SHRINKAGE)
-    expected = F.col("volume") / F.col("weeks_open") * F.col("share") * tilt
+    exposure = _weight_of(F.floor((F.col("hours_open") + F.col("offset")) / WEEK_HOURS))
+    weeks_open = F.sum(F.col("share") * exposure).over(Window.partitionBy("shop_category"))
+    expected = F.zeroifnull(F.try_divide("volume", weeks_open)) * F.col("share") * tilt
     return grid.select(
         "shop_category",
         (F.col("offset").cast("long") * times.HOUR_SECONDS + cut_ts).alias("start_ts"),
@@ -70,17 +73,29 @@ def forecast_week(hourly: DataFrame, cut_ts: int) -> DataFrame:
     )
 
 
-def _week_shape(recent: DataFrame) -> np.ndarray:
+def _week_shape(past: DataFrame) -> np.ndarray:
     """The whole shop's share of purchases per day and hour of the week, adding up to 1.
 
     It is the product of the day's and the hour's share, so one sale doesn't recur every week.
     """
-    counts = np.zeros(WEEK_HOURS)
-    for slot, purchases in recent.groupBy(F.pmod("offset", WEEK_HOURS)).sum("purchases").collect():
-        counts[slot] = purchases
-    shares = counts.reshape(7, 24) / max(counts.sum(), 1)
+    slots = past.groupBy(F.pmod("offset", WEEK_HOURS)).agg(F.sum("purchases"), _hours_open())
+    slots, counts = slots.collect(), np.zeros(WEEK_HOURS)
+    hours_open = max((hours for *_, hours in slots), default=0)
+    for slot, purchases, _ in slots:
+        counts[slot] = purchases / _weight_of((hours_open + slot) // WEEK_HOURS)
+    shares = counts.reshape(7, 24) / (counts.sum() or 1)
     return np.outer(shares.sum(axis=1), shares.sum(axis=0))
 
 
+def _hours_open() -> Column:
+    """The time from the day of the first purchase to the cut."""
+    return F.ceil(-F.min("offset") / 24) * 24
+
+
+def _weight_of(weeks: int | Column) -> float | Column:
+    """The total weight of so many of the latest weeks."""
+    return (1 - WEEKLY_DECAY**weeks) / (1 - WEEKLY_DECAY)
+
+
 def _constants(values: np.ndarray) -> Column:
     return literal_array(values.tolist(), "double")

@@ -5,7 +5,7 @@ from pyspark.errors import AnalysisException
 
 from footfall.functions.times import utc_ms
 from footfall.jobs.chain import ChainPaths, run_cycle
-from footfall.jobs.features import save_vocabulary, vectors_over_saved_vocabulary
+from footfall.jobs.features import save_features, save_vocabulary, vectors_over_saved_vocabulary
 from footfall.operators import features
 from footfall.operators.logs import flatten_visits
 from footfall.sources.schemas import WEB_LOGS
@@ -75,3 +75,15 @@ def test_cycles_keep_the_features_of_users_who_shop_and_browse(spark, tmp_path):
     table = spark.read.parquet(paths.features)
     assert table.columns == ["uid", "buy_x", "view_x", *features.TIME_COLUMNS, "domain_features"]
     assert_same_rows(table.select("uid", "view_x", "domain_features"), [("u", 1, [1, 0])])
+
+
+def test_a_failed_run_keeps_the_previous_feature_table(spark, tmp_path, monkeypatch):
+    frame(spark, [("u", 1)], "uid string, view_x long").write.parquet(f"{tmp_path}/20240301")
+    web_logs = write_web_logs(tmp_path / "web", [("u", [(0, "http://a.test")])])
+    paths = web_logs, f"{tmp_path}/20240301", f"{tmp_path}/features"
+    save_features(spark, *paths)
+    failing = spark.range(1).where("assert_true(id > 0, 'disk lost') IS NULL")
+    monkeypatch.setattr(features, "feature_table", lambda *_: failing)
+    with pytest.raises(Exception, match="disk lost"):
+        save_features(spark, *paths)
+    assert spark.read.parquet(paths[-1]).first()["domain_features"] == [1]

@@ -1,5 +1,6 @@
 """Models on small made-up data with a planted pattern, and on data too poor to learn from."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -29,7 +30,8 @@ def two_camps(spark):
 def test_saved_demographic_model_copes_with_changed_item_columns(spark, two_camps, tmp_path):
     vocabulary = materialize(features.build_vocabulary(two_camps), "vocabulary")
     matrix = two_camps.select("uid", F.lit(1).alias("view_tv_4.5")).distinct()
-    table = materialize(features.feature_table(matrix, two_camps, vocabulary), "features")
+    counts = features.feature_counts(two_camps)
+    table = materialize(features.feature_table(matrix, counts, vocabulary), "features")
     clients = [(f"u{n}", "FM"[n % 2], (60, 20)[n % 2]) for n in range(40)] + [("u40", "m", 20)]
     labels = known_profiles(frame(spark, clients, CLIENTS))
     DemographicModel.fit(table, vocabulary, labels).save(str(tmp_path))
@@ -64,6 +66,15 @@ def test_without_examples_the_odds_are_even(two_camps):
     assert_same_rows(audiences.with_score(model, lists).select("score"), [(0.5,)] * 61)
 
 
+def test_a_signal_in_the_rarest_of_many_domains_is_learned(spark):
+    crowd = [(f"crawler{n}", 0, f"d{domain}") for n in range(7) for domain in range(21_000)]
+    fans = [(f"{camp}{n}", 0, camp) for camp in ("fan", "foe") for n in range(6)]
+    lists = audiences.domain_lists(frame(spark, crowd + fans, VISITS))
+    examples = lists.where("uid NOT LIKE '%0'").withColumn("label", F.col("uid").startswith("fan"))
+    scores = dict(audiences.with_score(audiences.fit_audience_model(examples), lists).collect())
+    assert scores["fan0"] > 0.5 > 2 * scores["foe0"]
+
+
 def test_propensity_ignores_everything_from_the_cut_on(spark):
     cut = 21 * DAY_MS
     history = [
@@ -141,9 +152,10 @@ def test_categories_come_from_names_and_from_visitors(spark):
 
 
 def test_forecast_repeats_a_steady_rhythm_and_scales_up_a_new_category(spark):
-    cut = 40 * 86_400
-    noons = [day * 86_400 + 43_200 for day in range(40)]
-    history = [("steady", noon, 10) for noon in noons] + [("closed", noons[0], 9)]
+    cut = 42 * 86_400
+    noons = [day * 86_400 + 43_200 for day in range(42)]
+    history = [("steady", noon, 10) for noon in noons]
+    history += [("closed", noon, 9) for noon in noons[:7]]
     history += [("new", noon, 4) for noon in noons[-7:]]
     future = [("steady", cut, 999), ("unborn", cut, 1)]
     hourly = frame(spark, history + future, "shop_category string, start_ts long, purchases long")
@@ -151,8 +163,31 @@ def test_forecast_repeats_a_steady_rhythm_and_scales_up_a_new_category(spark):
     assert week.count() == 3 * 168
     assert week.where("forecast <> greatest(expected - 0.5, 0)").isEmpty()
     busy = {row[:2]: row["expected"] for row in week.where("expected > 0").collect()}
+    assert all(0.5 < busy.pop(("closed", cut + noon)) < 9 / 6 for noon in noons[:7])
     assert busy == {
         (category, cut + noon): level
         for category, level in (("steady", pytest.approx(10)), ("new", pytest.approx(4, rel=0.1)))
         for noon in noons[:7]
     }
+
+
+def test_forecast_beats_the_flat_mean_on_a_busy_generated_history(spark):
+    rng, hours = np.random.default_rng(0), np.arange(9 * 168)
+    rhythm = (1.1 + np.sin(hours / 24 * 2 * np.pi)) * np.where(hours // 24 % 7 > 4, 1.3, 1.0)
+    sales = [
+        rng.poisson(level * rhythm * rng.gamma(6, 1 / 6, len(hours))) for level in range(1, 13)
+    ]
+    rows = [
+        (str(category), hour * 3600, n)
+        for category, counts in enumerate(sales)
+        for hour, n in enumerate(counts.tolist())
+        if n
+    ]
+    hourly = frame(spark, rows, "shop_category string, start_ts long, purchases long")
+    errors = []
+    for row in forecast.forecast_week(hourly, 8 * 168 * 3600).collect():
+        counts = sales[int(row.shop_category)]
+        flat = counts[4 * 168 : 8 * 168].mean()
+        errors.append(np.abs(counts[row.start_ts // 3600] - np.array([row.forecast, flat, 0])))
+    error, flat_error, purchases = np.sum(errors, axis=0)
+    assert purchases > 10_000 and error <= 0.8 * flat_error
