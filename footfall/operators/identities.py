@@ -14,6 +14,8 @@ from footfall.scratch import materialize
 # What no person keeps up: requests within one minute, and active hours within one day.
 BURST_EVENTS = 60
 SLEEPLESS_HOURS = 18
+# However regular the others are, a person may spread activity evenly over this many hours.
+WAKING_HOURS = 14
 
 
 def source_overlap(sources: Mapping[str, DataFrame]) -> DataFrame:
@@ -39,21 +41,29 @@ def automation_signals(activity: DataFrame, min_signals: int = 2) -> DataFrame:
     - volume: far more events than other users have;
     - breadth: far more distinct domains than other users have;
     - sleepless: a day with activity in nearly every hour;
+    - restless: over all days together, activity spread over far more hours than other users';
     - bursts: more requests in one minute than a person makes.
 
-    Volume and breadth rise together in a keen but human user, so they count as one signal.
+    Volume and breadth rise together in a keen but human user, so they count as one signal. So do
+    sleepless and restless.
     """
     users = materialize(_activity_measures(having(activity, "uid")), "user-activity")
-    quartiles = users.agg(
-        *[F.percentile_approx(F.log1p(name), [0.25, 0.75]) for name in ("events", "domains")]
-    ).first()
-    volume, breadth = _is_far_out("events", quartiles[0]), _is_far_out("domains", quartiles[1])
+    measures = F.log1p("events"), F.log1p("domains"), F.col("spread_hours")
+    quartiles = users.agg(*[F.percentile_approx(one, [0.25, 0.75]) for one in measures]).first()
+    volume, breadth, spread = map(_is_far_out, measures, quartiles)
     sleepless = F.col("peak_hours_per_day") >= SLEEPLESS_HOURS
+    restless = spread & (F.col("spread_hours") > WAKING_HOURS)
     bursts = F.col("peak_events_per_minute") >= BURST_EVENTS
 
-    checks = {"volume": volume, "breadth": breadth, "sleepless": sleepless, "bursts": bursts}
+    checks = {
+        "volume": volume,
+        "breadth": breadth,
+        "sleepless": sleepless,
+        "restless": restless,
+        "bursts": bursts,
+    }
     signals = F.array_compact(F.array(*[F.when(check, name) for name, check in checks.items()]))
-    strength = sum(check.cast("int") for check in (volume | breadth, sleepless, bursts))
+    strength = sum(check.cast("int") for check in (volume | breadth, sleepless | restless, bursts))
     return users.withColumns({"signals": signals, "is_automated": strength >= min_signals})
 
 
@@ -62,34 +72,58 @@ def without_automated(rows: DataFrame, verdicts: DataFrame) -> DataFrame:
     return lookup_join(rows, verdicts.where("is_automated").select("uid"), "uid", "left_anti")
 
 
+def round_the_clock_users(visits: DataFrame, factor: int = 3, min_hours: int = 20) -> DataFrame:
+    """The uids with over `factor` times the mean visits, in `min_hours` or more hours of the day.
+
+    This is a plain rule for cleaned logs (uid, ts) alone; `automation_signals` weighs more
+    evidence.
+    """
+    hour_bit = F.pow(2, times.hour_of_day(times.epoch_ms(F.col("ts")))).cast("int")
+    users = visits.groupBy("uid").agg(
+        F.count("*").alias("visits"), F.bit_count(F.bit_or(hour_bit)).alias("hours")
+    )
+    users = materialize(users, "user-hours")
+    total, count = users.agg(F.sum("visits"), F.count("*")).first()
+    is_busy = F.col("visits") > factor * (total or 0) // max(count, 1)
+    return users.where(is_busy & (F.col("hours") >= min_hours)).select("uid")
+
+
 def _activity_measures(activity: DataFrame) -> DataFrame:
-    """Fold events to minutes and to domains in one pass, those to days, and days to users."""
+    """Fold events to minutes and to domains, those to days and to hours, and those to users.
+
+    spread_hours is the number of equally busy hours of the day that have the user's entropy.
+    """
     minute = times.period_index(F.col("ts_ms"), times.MINUTE_MS) * times.MINUTE_MS
-    time = F.col("minute_ms")
-    hour_bit = F.pow(2, times.hour_of_day(time)).cast("int")
+    time, events = F.col("minute_ms"), F.col("events")
+    in_hour = F.when(F.col("hour").isNotNull(), events)
+    entropy = F.log(F.sum(in_hour)) - F.sum(in_hour * F.log(in_hour)) / F.sum(in_hour)
     return (
         activity.withColumn("minute_ms", minute)
         .groupingSets([["uid", "minute_ms"], ["uid", "domain"]], "uid", "minute_ms", "domain")
         .agg((F.count("*") * F.grouping("domain")).alias("events"))
-        .groupBy("uid", times.utc_day(time).alias("day"))
+        .withColumns({"day": times.utc_day(time), "hour": times.hour_of_day(time)})
+        .withColumn("hour_bit", F.pow(2, "hour").cast("int"))
+        .groupingSets([["uid", "day"], ["uid", "hour"]], "uid", "day", "hour")
         .agg(
-            F.sum("events").alias("events"),
+            F.grouping("hour").alias("by_day"),
+            F.sum(events).alias("events"),
             F.count("domain").alias("domains"),
-            F.max(F.when(time.isNotNull(), F.col("events"))).alias("peak"),
-            F.bit_count(F.bit_or(hour_bit)).alias("hours"),
+            F.max(F.when(time.isNotNull(), events)).alias("peak"),
+            F.bit_count(F.bit_or("hour_bit")).alias("hours"),
         )
         .groupBy("uid")
         .agg(
-            F.sum("events").alias("events"),
-            F.sum("domains").alias("domains"),
+            F.sum(events * F.col("by_day")).alias("events"),
+            F.sum(F.col("domains") * F.col("by_day")).alias("domains"),
             F.count("day").alias("active_days"),
             F.zeroifnull(F.max("hours")).alias("peak_hours_per_day"),
             F.zeroifnull(F.max("peak")).alias("peak_events_per_minute"),
+            F.zeroifnull(F.round(F.exp(entropy), 6)).alias("spread_hours"),
         )
     )
 
 
-def _is_far_out(measure: str, log_quartiles: list[float] | None) -> Column:
-    """Tukey's upper fence on a logarithmic scale, kept wide even when all users are alike."""
-    lower, upper = log_quartiles or (0.0, 0.0)
-    return F.log1p(measure) > upper + 1.5 * max(upper - lower, 1.0)
+def _is_far_out(measure: Column, quartiles: list[float] | None) -> Column:
+    """Tukey's upper fence, kept wide even when all users are alike."""
+    lower, upper = quartiles or (0.0, 0.0)
+    return measure > upper + 1.5 * max(upper - lower, 1.0)

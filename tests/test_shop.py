@@ -1,7 +1,10 @@
 import random
 
+import pytest
+
 from footfall.functions.times import DAY_MS, HOUR_MS, MINUTE_MS
 from footfall.operators import identities, shop
+from footfall.plans.models import automated_user_detection
 from footfall.sources.schemas import SHOP_VISITS
 from tests.helpers import VISITS, assert_same_rows, frame
 
@@ -60,10 +63,18 @@ def test_machines_are_told_from_keen_people(spark):
     verdicts = identities.automation_signals(activity)
     expected = [
         ("crawler", ["volume", "breadth", "bursts"], True),
-        ("kiosk", ["volume", "sleepless"], True),
+        ("kiosk", ["volume", "sleepless", "restless"], True),
         ("keen", ["volume", "breadth"], False),
         ("untimed", ["volume"], False),
     ]
     suspects = verdicts.where("size(signals) > 0")
     assert_same_rows(suspects.select("uid", "signals", "is_automated"), expected)
     assert_same_rows(identities.without_automated(activity, verdicts), people + keen + untimed)
+
+
+@pytest.mark.parametrize("tables", ["small_tables", "large_tables"])
+def test_the_shared_account_in_the_sample_tables_is_flagged_and_few_others(spark, request, tables):
+    verdicts = automated_user_detection(spark, request.getfixturevalue(tables))
+    *others, busiest = verdicts.orderBy("events").collect()
+    assert busiest.is_automated
+    assert sum(user.is_automated for user in others) < 0.01 * len(others)
