@@ -4,14 +4,14 @@ import math
 from fractions import Fraction
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.functions.text import slug
 from footfall.operators.cooccurrence import column_products
 from footfall.operators.filters import having, of_type
-from footfall.operators.joins import lookup_join, shuffle_partitions
-from footfall.operators.recommendations import best_new_items
+from footfall.operators.joins import lookup_join, shuffle_partitions, skewed_join
+from footfall.operators.ordering import top_per_group
 from footfall.scratch import materialize
 from footfall.sources.schemas import BUY
 
@@ -52,15 +52,29 @@ def item_cosines(item_events: DataFrame) -> DataFrame:
 def also_bought(user_items: DataFrame, limit: int = 10) -> DataFrame:
     """Each user's best new items: uid, place, item, score.
 
-    A candidate's score is the sum of its overlaps with the user's items, and must be above 0.
+    A candidate's score is the sum of its overlaps with the user's items, and must be above 0. A
+    user meets only the items that overlap with a purchase, and each task adds up its part of the
+    scores.
     """
     user_items = materialize(user_items, "user-items")
     pairs = materialize(overlaps(user_items), "overlaps")
-    users = user_items.select("uid", F.col("item").alias("feature"), F.lit(1).alias("value"))
-    one_way = pairs.toDF("item", "feature", "value")
-    items = one_way.unionByName(pairs.toDF("feature", "item", "value"))
-    best = best_new_items(users, items, user_items, limit)
-    return best.where(F.col("score") > 0).withColumn("score", F.col("score").cast("long"))
+    names = ("item", "candidate", "score")
+    related = pairs.toDF(*names).union(pairs.select("item_b", "item_a", "shared_users"))
+    placed = user_items.repartition(shuffle_partitions(pairs.sparkSession), "uid", _item_group())
+    owned = user_items.select("uid", F.col("item").alias("candidate"), F.lit(True).alias("owned"))
+    scores = (
+        skewed_join(placed, related, ["item"])
+        .unionByName(owned, allowMissingColumns=True)
+        .groupBy("uid", F.col("candidate").alias("item"))
+        .agg(F.sum("score").alias("score"), F.count("owned").alias("owned"))
+    )
+    best = top_per_group(scores.where("owned = 0"), ["uid"], [F.desc("score"), "item"], limit)
+    return best.select("uid", "place", "item", "score")
+
+
+def _item_group() -> Column:
+    """Splits a large basket among tasks, while most of a small one's work stays together."""
+    return F.pmod(F.xxhash64("item"), 4)
 
 
 def frequent_sets(
@@ -101,12 +115,14 @@ def _larger_sets(user_items: DataFrame, pairs: DataFrame, max_size: int) -> list
         .groupBy("uid")
         .agg(F.collect_list("item").alias("options"))
         .where(F.size("options") >= 3)
-        .select(F.array().cast("array<string>").alias("item_set"), "options")
+        .select("uid", F.array().cast("array<string>").alias("item_set"), "options")
     )
     extended = F.array_append("item_set", F.col("item")).alias("item_set")
     levels = []
     for size in range(1, max_size + 1):
         chosen = growing.withColumn("item", F.explode("options"))
+        if size == 1:
+            chosen = chosen.repartition(shuffle_partitions(pairs.sparkSession), "uid", "item")
         if size >= 3:
             levels.append(chosen.groupBy(extended).agg(F.count("*").alias("baskets")))
         if size < max_size:

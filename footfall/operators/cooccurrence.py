@@ -5,6 +5,10 @@ join would produce one row for every two items of every user. Here the columns a
 instead, Spark brings the users of two blocks together in tiles of bounded size, and each tile is
 one dense multiplication. The result is exact, and a user with every item takes no more room in
 a tile than any other.
+
+Tiles pay only where they are dense, so they cover a fixed number of the most popular columns. That
+bounds both the tiles and how often an entry is copied. Entries of the sparse tail are paired with
+their user's other entries by a join, in which a heavy user is split among tasks.
 """
 
 import sys
@@ -16,7 +20,7 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.operators.joins import lookup_join, shuffle_join, shuffle_partitions
+from footfall.operators.joins import lookup_join, shuffle_join, shuffle_partitions, skewed_join
 from footfall.operators.ordering import numbered
 from footfall.scratch import materialize
 
@@ -25,6 +29,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_COLUMNS = 256
 TILE_ROWS = 4096
+DENSE_BLOCKS = 4
 
 # Each sum over the common rows of two columns, as the powers of the two values in it.
 _POWERS = {
@@ -45,6 +50,7 @@ def column_products(
     min_rows: int = 1,
     block_columns: int = BLOCK_COLUMNS,
     tile_rows: int = TILE_ROWS,
+    dense_blocks: int = DENSE_BLOCKS,
 ) -> DataFrame:
     """One row per two columns with at least `min_rows` rows in common: column_a, column_b, rows.
 
@@ -58,7 +64,9 @@ def column_products(
         F.col(column).alias("column"),
         (F.col(value) if value else F.lit(1)).alias("value"),
     )
-    tiles = _tiles(_strips(materialize(cells, "entries"), min_rows, block_columns), tile_rows)
+    strips = _strips(materialize(cells, "entries"), min_rows, block_columns)
+    tiles = _tiles(strips.where(F.col("block") < dense_blocks), tile_rows)
+    tail = strips.where(F.col("block") >= dense_blocks)
 
     def multiply(tile: pa.Table) -> pa.Table:
         return _multiply_tile(tile, powers, min_rows)
@@ -70,6 +78,8 @@ def column_products(
         .groupBy(*tile_key)
         .applyInArrow(multiply, schema)
     )
+    if not tail.isEmpty():
+        partial_sums = partial_sums.unionByName(_sparse_products(tail, strips, powers))
     totals = partial_sums.groupBy("column_a", "column_b").agg(
         *[F.sum(name).alias(name) for name in powers]
     )
@@ -94,6 +104,28 @@ def _strips(cells: DataFrame, min_rows: int, block_columns: int) -> DataFrame:
     return materialize(strips, "strips")
 
 
+def _sparse_products(
+    tail: DataFrame, strips: DataFrame, powers: dict[str, tuple[int, int]]
+) -> DataFrame:
+    """The terms for each entry of `tail` with its row's entries in the same or an earlier block."""
+    own = tail.select("row", F.col("block").alias("own_block"), F.explode("entries").alias("own"))
+    own = own.repartition(shuffle_partitions(tail.sparkSession), "own.column")
+    pairs = (
+        skewed_join(own, strips, ["row"])
+        .where("block <= own_block")
+        .withColumn("other", F.explode("entries"))
+        .where("block < own_block OR other.column < own.column")
+    )
+    first, second = F.least("own", "other"), F.greatest("own", "other")
+    terms = [
+        (F.pow(first["value"], p) * F.pow(second["value"], q)).cast("long").alias(name)
+        for name, (p, q) in powers.items()
+    ]
+    return pairs.select(
+        first["column"].alias("column_a"), second["column"].alias("column_b"), *terms
+    )
+
+
 def _tiles(strips: DataFrame, tile_rows: int) -> DataFrame:
     """Address each strip to one tile per block that its row touches.
 

@@ -1,22 +1,25 @@
 """Pairs of users who visit nearly the same domains.
 
-This is a set similarity join with prefix, length and position filters (Xiao et al., 2008). Two
-sets can only be similar if they share one of their rarest domains, so the portals that everyone
-visits bring no candidates together. The filters lose no pair, and the result is exact.
+This is a set similarity join with a k-wise prefix filter (Wang et al., 2016). Two sets can only be
+similar if they share three of their rarest domains, which unrelated users hardly ever do, so the
+candidates follow the results. The filter loses no pair, and the result is exact.
 """
 
+import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from footfall.operators.filters import having
-from footfall.operators.joins import lookup_join, shuffle_partitions
+from footfall.operators.joins import lookup_join, shuffle_partitions, skewed_join
 from footfall.operators.ordering import over_earlier_rows
 from footfall.scratch import materialize
 
 CHUNK_DOMAINS = 2048
 
+_SIGNATURE_DOMAINS = 3
+
 
 def similar_users(
     visits: DataFrame,
@@ -37,7 +40,8 @@ def similar_users(
         lookup_join(links, distinct_sets, "uid").select("set_id", "size", "domain"), "elements"
     )
 
-    candidates = _candidates(elements, threshold, chunk_domains)
+    width = min(_SIGNATURE_DOMAINS, math.ceil(min_domains * 2 * threshold / (1 + threshold)))
+    candidates = _candidates(_by_rarity(elements, chunk_domains), threshold, max(width, 1))
     different = _with_shared_domains(candidates, elements, chunk_domains)
     equal = distinct_sets.where(F.col("owners") > 1).select(*["set_id"] * 2, *["size"] * 3)
     shared = F.col("shared_domains")
@@ -75,15 +79,11 @@ def _set_owners(links: DataFrame, min_domains: int) -> DataFrame:
     return lookup_join(users, sets, identity).select("uid", "set_id", "size", "owners")
 
 
-def _candidates(elements: DataFrame, threshold: Fraction, chunk_domains: int) -> DataFrame:
-    """Pairs of sets that pass all filters, the smaller first: set_a, set_b, size_a, size_b.
-
-    With each set's domains in order from rare to common, `remaining` counts those from the current
-    one on. At the first domain that two sets share, it bounds how many they can share in all.
-    """
+def _by_rarity(elements: DataFrame, chunk_domains: int) -> DataFrame:
+    """The domains that several sets have, each with the number of its set's `rarer` ones."""
     rarity = elements.groupBy("domain").agg(F.count("*").alias("sets"))
     ranked = over_earlier_rows(
-        lookup_join(elements, rarity, "domain").withColumn(
+        lookup_join(elements, rarity, "domain", stored=True).withColumn(
             "band", F.col("sets") * 1024 + F.pmod(F.xxhash64("domain"), 1024)
         ),
         group_by=["set_id"],
@@ -91,29 +91,52 @@ def _candidates(elements: DataFrame, threshold: Fraction, chunk_domains: int) ->
         slice_by=F.when(F.col("size") > chunk_domains, F.col("band")).otherwise(0),
         sums={"rarer": F.lit(1)},
     )
-    top, bottom = threshold.numerator, threshold.denominator
-    prefixes = (
-        ranked.where(F.col("sets") > 1)
-        .select("domain", "set_id", "size", (F.col("size") - F.col("rarer")).alias("remaining"))
-        .where(F.col("remaining") * bottom >= F.col("size") * top)
-    )
-    prefixes = materialize(prefixes, "prefixes")
+    shared = ranked.where(F.col("sets") > 1).withColumn("domain", F.xxhash64("domain"))
+    return materialize(shared.select("set_id", "size", "domain", "rarer"), "ranked-domains")
 
-    def can_reach(remaining: Column, size_sum: Column) -> Column:
-        return remaining * (top + bottom) >= size_sum * top
 
-    smaller = prefixes.where(can_reach(F.col("remaining"), 2 * F.col("size")))
-    larger = prefixes.repartition(shuffle_partitions(elements.sparkSession), "set_id")
-    matches = lookup_join(
-        larger.toDF("domain", "set_b", "size_b", "remaining_b"),
-        smaller.toDF("domain", "set_a", "size_a", "remaining_a"),
-        "domain",
-    )
-    promising = matches.where(
+def _candidates(ranked: DataFrame, threshold: Fraction, width: int) -> DataFrame:
+    """Pairs of sets with a common signature, the smaller first: set_a, set_b, size_a, size_b.
+
+    Domains are hashed into a power of two of classes, more for a larger smaller set. Among the
+    first (width - 1) · classes + 1 domains that two sets share, some class has `width`, and those
+    form a signature. A class holds only a few domains, so signatures grow in step with a set.
+    """
+
+    def share_of(size: Column, share: Fraction) -> Column:
+        return F.ceil(size * share.numerator / share.denominator)
+
+    def class_bits(smaller_size: Column) -> Column:
+        overlap = share_of(smaller_size, 2 * threshold / (1 + threshold))
+        return F.floor(F.log2(F.greatest((overlap - 1) / _SIGNATURE_DOMAINS, F.lit(1.0))))
+
+    def signatures(bits: Column, least_overlap: Column, side: str) -> DataFrame:
+        classes = F.pow(2, "bits").cast("long")
+        rows = (
+            ranked.withColumn("bits", bits)
+            .where(F.col("rarer") <= size - least_overlap + (width - 1) * classes)
+            .groupBy("set_id", "size", "bits", F.pmod("domain", classes))
+            .agg(F.collect_list("domain").alias("rest"))
+            .withColumnRenamed("bits", "signature")
+        )
+        for _ in range(width):
+            later = F.filter("rest", lambda domain: domain > F.col("next"))
+            rows = rows.withColumn("next", F.explode("rest")).withColumns(
+                {"signature": F.xxhash64("signature", "next"), "rest": later}
+            )
+        names = f"set_{side}", f"size_{side}"
+        return rows.select("signature", "set_id", "size").toDF("signature", *names)
+
+    size = F.col("size")
+    smallest_partner = share_of(size, threshold)
+    partners_bits = F.explode(F.sequence(class_bits(smallest_partner), class_bits(size)))
+    smaller = signatures(class_bits(size), share_of(size, 2 * threshold / (1 + threshold)), "a")
+    larger = signatures(partners_bits, smallest_partner, "b")
+    matches = skewed_join(larger, materialize(smaller, "signatures"), ["signature"]).where(
         (F.struct("size_a", "set_a") < F.struct("size_b", "set_b"))
-        & can_reach(F.least("remaining_a", "remaining_b"), F.col("size_a") + F.col("size_b"))
+        & (F.col("size_a") >= share_of(F.col("size_b"), threshold))
     )
-    return promising.select("set_a", "set_b", "size_a", "size_b").distinct()
+    return matches.select("set_a", "set_b", "size_a", "size_b").distinct()
 
 
 def _with_shared_domains(pairs: DataFrame, elements: DataFrame, chunk_domains: int) -> DataFrame:

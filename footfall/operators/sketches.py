@@ -1,5 +1,6 @@
 """Estimates from summaries of bounded size, where exact answers would shuffle every value."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -7,19 +8,17 @@ from pyspark.sql import functions as F
 
 from footfall.functions import times
 from footfall.operators.filters import having, of_type
-from footfall.operators.joins import lookup_join
 from footfall.operators.logs import as_counts
 from footfall.operators.relevance import with_membership
 from footfall.operators.shop import shop_category
-from footfall.scratch import materialize
 from footfall.sources.schemas import BUY
 
 # 2^14 HyperLogLog registers: a standard error of 0.8%, in at most 16 kB. Small sets are near exact.
 SKETCH_BITS = 14
 # A quantile's rank is off by at most one part in this many.
 QUANTILE_ACCURACY = 10_000
-# Hash buckets per domain that can be heavy. More of them let less of the long tail through.
-_BUCKETS_PER_HEAVY_DOMAIN = 64
+# Counters per domain that can be heavy. With ten, an estimate is off by under 0.3 of the threshold.
+_COUNTERS_PER_HEAVY_DOMAIN = 10
 
 
 def user_sketch(condition: Column | None = None) -> Column:
@@ -99,19 +98,14 @@ def order_value_quantiles(
 def heavy_domains(visits: DataFrame, min_share: float = 0.001) -> DataFrame:
     """The domains with at least `min_share` of all visits: domain, visits, all_visits.
 
-    A first pass counts a fixed number of hash buckets. A heavy domain lies in a heavy bucket, so
-    the second pass counts only the domains of those, a small part of the long tail (Fang et al.,
-    1998). No heavy domain is missed, and the counts that are returned are exact.
+    One pass fills a frequent-items sketch of fixed size in each task, and the sketches are merged.
+    No heavy domain is missed, since a count is never estimated too low. all_visits is exact.
     """
-    domains = materialize(visits.select("domain"), "domains")
-    all_visits = domains.count()
-    is_heavy = F.col("visits") / max(all_visits, 1) >= min_share
-    bucket = F.pmod(F.xxhash64("domain"), int(_BUCKETS_PER_HEAVY_DOMAIN / min_share))
-
-    def heavy(rows: DataFrame, key: str) -> DataFrame:
-        return rows.groupBy(key).agg(F.count("*").alias("visits")).where(is_heavy)
-
-    bucketed = domains.withColumn("bucket", bucket)
-    heavy_buckets = materialize(heavy(bucketed, "bucket").select("bucket"), "heavy-buckets")
-    suspects = lookup_join(bucketed, heavy_buckets, "bucket", "left_semi")
-    return heavy(suspects, "domain").withColumn("all_visits", F.lit(all_visits).cast("long"))
+    most_heavy = math.ceil(1 / min_share)
+    sizes = F.lit(2 * most_heavy), F.lit(_COUNTERS_PER_HEAVY_DOMAIN * most_heavy)
+    summary = having(visits, "domain").agg(
+        F.call_function("approx_top_k", F.col("domain"), *sizes).alias("top"),
+        F.count("*").alias("all_visits"),
+    )
+    top = summary.select(F.inline("top"), "all_visits").toDF("domain", "visits", "all_visits")
+    return top.where(F.col("visits") / F.col("all_visits") >= min_share)

@@ -11,6 +11,7 @@ from footfall.operators import baskets
 from footfall.operators.cooccurrence import column_products
 from footfall.operators.lookalikes import similar_users
 from footfall.operators.ratings import film_correlations
+from footfall.operators.reach import reach_plan
 from footfall.operators.recommendations import best_new_items
 from tests.helpers import VISITS, assert_same_rows, frame
 
@@ -43,7 +44,7 @@ def random_scores(spark):
     return frame(spark, rows, "user_id string, film_id string, rating int"), common
 
 
-@pytest.mark.parametrize(("block_columns", "tile_rows"), [(256, 1000), (4, 1000), (5, 15)])
+@pytest.mark.parametrize(("block_columns", "tile_rows"), [(256, 1000), (2, 1000), (5, 15)])
 def test_products_do_not_depend_on_the_tiling(spark, block_columns, tile_rows):
     scores, common = random_scores(spark)
     found = column_products(scores, "user_id", "film_id", "rating", 3, block_columns, tile_rows)
@@ -131,3 +132,21 @@ def test_similar_users_are_found_exactly(spark, threshold, chunk_domains):
     ]
     found = similar_users(frame(spark, rows, VISITS), threshold, chunk_domains=chunk_domains)
     assert_same_rows(found, [pair for pair in pairs if pair[3] >= threshold])
+
+
+def test_reach_plan_picks_greedily_and_breaks_ties_by_name(spark):
+    rng = random.Random(6)
+    sets = {f"u{n}": set(rng.sample(NAMES, 2)) for n in range(60)}
+    members = set(list(sets)[::2])
+    audiences = {name: {uid for uid in sets if name in sets[uid]} for name in sorted(NAMES)}
+    expected, reached = [], set()
+    for place in range(1, 7):
+        best = max(audiences, key=lambda name: len(audiences[name] & members - reached))
+        new = len(audiences[best] & members - reached)
+        reached |= audiences[best]
+        covered = len(reached & members)
+        expected.append((place, best, new, covered, len(reached), covered / len(members)))
+
+    visits = as_user_items(spark, sets).toDF("uid", "domain")
+    listed = frame(spark, [(uid,) for uid in [*members, "absent"]], "uid string")
+    assert_same_rows(reach_plan(visits.union(visits), listed, picks=6), expected)

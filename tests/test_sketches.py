@@ -70,7 +70,10 @@ def test_quantiles_are_real_prices_near_the_right_rank(spark):
         assert first - 0.005 * len(prices) <= share * len(prices) <= last + 0.005 * len(prices)
 
 
-def test_heavy_domains_are_exactly_those_at_or_above_the_share(spark):
-    counts = Counter({"portal": 7000, "at": 20, "below": 19} | {f"d{n}": 1 for n in range(12_961)})
+def test_heavy_domains_are_found_in_a_tail_that_overflows_the_sketch(spark):
+    counts = Counter({"portal": 21_000, "at": 60, "half": 29} | {f"d{n}": 1 for n in range(38_911)})
     visits = frame(spark, [("u", 0, domain) for domain in counts.elements()], VISITS)
-    assert_same_rows(sketches.heavy_domains(visits), [("portal", 7000, 20_000), ("at", 20, 20_000)])
+    found = sketches.heavy_domains(visits).collect()
+    assert {(row.domain, row.all_visits) for row in found} == {("portal", 60_000), ("at", 60_000)}
+    assert all(0 <= row.visits - counts[row.domain] <= 18 for row in found)
+    assert sketches.heavy_domains(visits.limit(0)).isEmpty()
