@@ -5,9 +5,8 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 from footfall.jobs.features import save_features
-from footfall.jobs.landing import land_events
-from footfall.jobs.matrix import UPDATE, save_matrix
-from footfall.sources.snapshots import SnapshotStore
+from footfall.jobs.ingest import ingest
+from footfall.jobs.matrix import UPDATE
 from footfall.sources.topics import EARLIEST, StartOffsets, Topic
 
 
@@ -28,15 +27,14 @@ def run_cycle(
     mode: str = UPDATE,
     start: StartOffsets = EARLIEST,
 ) -> str | None:
-    """Land the topic from `start` on, build or update the matrix, and rebuild the features.
+    """Land the topic's new records, build or update the matrix, and rebuild the features.
 
-    Each stage reads what the one before wrote, and a cycle that failed can simply be run again.
+    Each stage reads what the one before wrote. An update resumes where the last finished one ended,
+    and `start` applies only to partitions that none has read, so a cycle can always be run again.
     Returns the date of the snapshot behind the features, or None if there has never been a dated
     event to make one from.
     """
-    land_events(spark, topic, paths.events, start)
-    date = save_matrix(spark, mode, paths.events, paths.matrix)
-    date = date or max(SnapshotStore(paths.matrix).dates(spark), default=None)
+    date = ingest(spark, topic, paths.events, paths.matrix, mode, start)
     snapshot_path = f"{paths.matrix}/{date}" if date else None
     save_features(spark, paths.web_logs, snapshot_path, paths.features)
     return date

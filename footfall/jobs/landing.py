@@ -3,35 +3,50 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators.events import decode_events, landing_rows
+from footfall.operators.events import decode_events, landing_datasets, landing_rows
+from footfall.operators.filters import of_type
 from footfall.operators.joins import shuffle_join
 from footfall.scratch import materialize, scratch_scope
 from footfall.sources.lake import EventLake
-from footfall.sources.schemas import RECORD_KEY
-from footfall.sources.topics import EARLIEST, StartOffsets, Topic
+from footfall.sources.schemas import LANDED_TYPES, RECORD_KEY
+from footfall.sources.topics import (
+    EARLIEST,
+    OffsetSpan,
+    StartOffsets,
+    Topic,
+    offset_of,
+    offset_spans,
+)
 
 UNDATED = "none"
 
 
-@scratch_scope()
 def land_events(
     spark: SparkSession,
     topic: Topic,
     output_path: str,
     start: StartOffsets = EARLIEST,
     keep_other_days: bool = False,
-) -> None:
+    skip_if_empty: bool = False,
+) -> dict[int, OffsetSpan]:
     """Write the topic's buys and views from `start` on as two JSON datasets with day folders.
 
     Both datasets are replaced whole, or with `keep_other_days` only the days that get events. The
-    topic is read once, so both end at the same offsets even while producers keep writing.
+    end offsets are fixed first and returned, so both datasets cover the same records even while
+    producers keep writing. With `skip_if_empty`, a run without records leaves the lake as it is.
     """
-    events = materialize(landing_rows(decode_events(topic.read(spark, start))), "landing")
+    records = topic.read(spark, start)
+    spans = offset_spans(records)
+    if skip_if_empty and not spans:
+        return spans
+    ends = offset_of({partition: span.last_offset for partition, span in spans.items()})
+    events = landing_datasets(records.where(F.col("msg_offset") <= ends))
     lake = EventLake(output_path)
     if keep_other_days:
         lake.replace_days(events)
     else:
         lake.replace(events)
+    return spans
 
 
 @scratch_scope()
@@ -51,7 +66,7 @@ def merge_events(
         landed = lake.read(spark).where(day.isin(days)).select(*RECORD_KEY)
         new_events = shuffle_join(events, landed, list(RECORD_KEY), "left_anti")
         events = materialize(new_events, "new-events")
-    lake.append(events)
+    lake.append({kind: of_type(events, kind) for kind in LANDED_TYPES})
 
 
 def folder_summary(spark: SparkSession, output_path: str) -> DataFrame:

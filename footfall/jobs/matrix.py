@@ -21,43 +21,56 @@ _log = logging.getLogger(__name__)
 
 
 class Delivery(NamedTuple):
-    """What one set of landed events adds to the matrix."""
+    """What one set of landed events adds to the matrix, and how many came from each partition."""
 
     cells: DataFrame
     date: str | None
     fingerprint: str
+    landed: dict[int, int]
 
 
 @scratch_scope()
-def save_matrix(spark: SparkSession, mode: str, input_path: str, output_path: str) -> str | None:
+def save_matrix(
+    spark: SparkSession, mode: str, input_path: str, output_path: str, keep_latest: bool = False
+) -> str | None:
     """Count the events landed under `input_path` and save a snapshot under `output_path`.
 
     In mode 'full' the snapshot holds just these events. In mode 'update' they are added to the
     latest complete snapshot, unless that already holds this very delivery. Either way the
-    snapshot is named after the delivery's last day.
+    snapshot is named after the delivery's last day. If that lies before the latest snapshot, later
+    updates will not build on it; `keep_latest` takes the greater of the two names instead.
 
     Returns the date of the snapshot that holds the delivery, or None if none of its events has a
     date, in which case nothing is saved.
     """
-    if mode not in MODES:
-        raise ValueError(f"The mode must be one of {MODES}, not {mode!r}.")
-    delivery = read_delivery(spark, input_path)
-    if delivery.date is None:
+    store = SnapshotStore(output_path)
+    base, delivery = base_snapshot(spark, store, mode), read_delivery(spark, input_path)
+    if delivery.date is None and not (keep_latest and base):
         return None
+    if base and delivery.fingerprint in base.deliveries:
+        return base.date
+    snapshot = next_snapshot(base, delivery, keep_latest)
+    store.save(snapshot)
+    return snapshot.date
 
-    store = SnapshotStore(output_path)
+
+def base_snapshot(spark: SparkSession, store: SnapshotStore, mode: str) -> Snapshot | None:
+    """The snapshot that a run in this mode builds on, after any interrupted swap is finished."""
+    if mode not in MODES:
+        raise ValueError(f"The mode must be one of {MODES}, not {mode!r}.")
     store.recover(spark)
-    base = store.latest(spark) if mode == UPDATE else None
+    return store.latest(spark) if mode == UPDATE else None
+
+
+def next_snapshot(base: Snapshot | None, delivery: Delivery, keep_latest: bool) -> Snapshot:
+    """The snapshot that holds `base`, if there is one, and the delivery."""
     if base is None:
-        rows, added_before = matrix.build_matrix(delivery.cells), []
-    elif delivery.fingerprint in base.deliveries:
-        return base.date
-    else:
-        rows, added_before = matrix.add_cells(base.rows, delivery.cells), base.deliveries
-        if delivery.date < base.date:
-            _log.warning("Later updates will build on %s, not on %s.", base.date, delivery.date)
-    store.save(Snapshot(delivery.date, rows, [*added_before, delivery.fingerprint]))
-    return delivery.date
+        return Snapshot(delivery.date, matrix.build_matrix(delivery.cells), [delivery.fingerprint])
+    date = max(base.date, delivery.date or "") if keep_latest else delivery.date
+    if date < base.date:
+        _log.warning("Later updates will build on %s, not on %s.", base.date, date)
+    rows = matrix.add_cells(base.rows, delivery.cells)
+    return Snapshot(date, rows, [*base.deliveries, delivery.fingerprint])
 
 
 def read_delivery(spark: SparkSession, input_path: str) -> Delivery:
@@ -70,7 +83,7 @@ def read_delivery(spark: SparkSession, input_path: str) -> Delivery:
     groups = (
         EventLake(input_path)
         .read(spark)
-        .groupBy("uid", "event_type", "item_id")
+        .groupBy("uid", "event_type", "item_id", "msg_partition")
         .agg(
             F.count("*").alias("n"),
             F.max(F.col("p_date").try_cast("int")).alias("day"),
@@ -79,8 +92,17 @@ def read_delivery(spark: SparkSession, input_path: str) -> Delivery:
     )
     groups = materialize(groups, "delivery")
     last_view_day = F.max(F.when(F.col("event_type") == VIEW, F.col("day")))
-    date, fingerprint = groups.agg(
-        F.lpad(F.coalesce(last_view_day, F.max("day")).cast("string"), 8, "0"),
-        F.concat_ws(":", F.sum("n"), F.sum("checksum")),
-    ).first()
-    return Delivery(item_events(groups).select("uid", matrix.cell_name(), "n"), date, fingerprint)
+    partitions = groups.groupBy("msg_partition").agg(
+        last_view_day.alias("view_day"),
+        F.max("day").alias("day"),
+        *[F.sum(name).alias(name) for name in ("n", "checksum")],
+    )
+    totals = partitions.collect()
+    view_days = [row.view_day for row in totals if row.view_day]
+    days = view_days or [row.day for row in totals if row.day]
+    return Delivery(
+        cells=item_events(groups).select("uid", matrix.cell_name(), "n"),
+        date=f"{max(days):08}" if days else None,
+        fingerprint=f"{sum(row.n for row in totals)}:{sum(int(row.checksum) for row in totals)}",
+        landed={row.msg_partition: row.n for row in totals},
+    )

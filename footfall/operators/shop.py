@@ -139,7 +139,7 @@ def mispriced_purchases(shop_visits: DataFrame, factor: int = 10) -> DataFrame:
     """Per item, the purchases priced `factor` times off, and the revenue that they add or hide.
 
     An item's usual price is the positive price that most of its events show, the lower on a tie.
-    Zero and negative prices are always off.
+    Zero and negative prices are always off; without a usual price their error is null.
     """
     prices = (
         having(shop_visits, "item_id", "item_price")
@@ -149,9 +149,9 @@ def mispriced_purchases(shop_visits: DataFrame, factor: int = 10) -> DataFrame:
     prices, price, usual = materialize(prices, "prices"), F.col("price"), F.col("usual_price")
     commonest = F.min(F.struct(F.negative("events"), "price"))["price"].alias("usual_price")
     usual_prices = prices.where(price > 0).groupBy("item").agg(commonest)
-    is_off = (price / factor >= usual) | (price <= usual / factor)
+    is_off = (price <= 0) | (price / factor >= usual) | (price <= usual / factor)
     return (
-        lookup_join(prices.where(F.col("buys") > 0), usual_prices, "item")
+        lookup_join(prices.where(F.col("buys") > 0), usual_prices, "item", "left")
         .where(is_off)
         .groupBy("item", "usual_price")
         .agg(

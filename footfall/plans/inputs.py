@@ -3,12 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.functions.times import utc_ms
+from footfall.jobs.chain import ChainPaths
+from footfall.jobs.mart import MartSources
 from footfall.operators import logs
 from footfall.operators.events import decode_events
 from footfall.operators.relevance import segment_members
-from footfall.scratch import new_path
+from footfall.scratch import new_path, new_workspace
 from footfall.sources.files import write_tsv
-from footfall.sources.tables import read_table, read_table_for_parsing, table_path
+from footfall.sources.stores import ParquetTable
+from footfall.sources.tables import read_table, table_path
 from footfall.sources.topics import ArchivedTopic
 
 # Reports that compare a past with what came after split the history here unless told otherwise.
@@ -17,7 +20,7 @@ DEFAULT_CUT = "2024-03-04"
 
 def log_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable requests of raw_logs."""
-    return logs.clean_logs(read_table_for_parsing(spark, data_dir, "raw_logs"))
+    return logs.clean_logs(read_table(spark, data_dir, "raw_logs"))
 
 
 def web_visits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -27,12 +30,12 @@ def web_visits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits of web_logs, with the domain that the category lookup is matched with."""
-    return logs.mart_visits(read_table_for_parsing(spark, data_dir, "web_logs"))
+    return logs.mart_visits(read_table(spark, data_dir, "web_logs"))
 
 
 def feature_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visits of web_logs, with the domain that features are built on."""
-    return logs.feature_visits(read_table_for_parsing(spark, data_dir, "web_logs"))
+    return logs.feature_visits(read_table(spark, data_dir, "web_logs"))
 
 
 def members(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,3 +70,24 @@ def as_json_files(spark: SparkSession, data_dir: str, name: str) -> str:
     path = new_path(spark, name)
     read_table(spark, data_dir, name).write.json(path)
     return path
+
+
+def chain_paths(spark: SparkSession, data_dir: str) -> ChainPaths:
+    """The web logs as files, and new folders for the three stages of a cycle."""
+    workspace = new_workspace(spark, "chain")
+    return ChainPaths(
+        web_logs=as_json_files(spark, data_dir, "web_logs"),
+        events=f"{workspace}/events",
+        matrix=f"{workspace}/matrix",
+        features=f"{workspace}/features",
+    )
+
+
+def mart_sources(data_dir: str, web_logs_path: str) -> MartSources:
+    """The four sources of the client mart."""
+    return MartSources(
+        clients=ParquetTable(table_path(data_dir, "client_profiles")),
+        shop_visits=ParquetTable(table_path(data_dir, "shop_visits")),
+        domain_cats=ParquetTable(table_path(data_dir, "domain_cats")),
+        web_logs_path=web_logs_path,
+    )

@@ -9,7 +9,7 @@ from footfall.operators.filters import having
 from footfall.plans import inputs, sql
 from footfall.scratch import new_workspace
 from footfall.sources.stores import ParquetTable
-from footfall.sources.tables import read_table, table_path
+from footfall.sources.tables import read_table
 
 _ACTIVITY = f"""{sql.WEB_VISITS}, {sql.CLIENTS},
 activity AS (
@@ -42,12 +42,7 @@ def _mart_cells(condition: str = "true") -> str:
 
 
 def _sources(spark: SparkSession, data_dir: str) -> MartSources:
-    return MartSources(
-        clients=ParquetTable(table_path(data_dir, "client_profiles")),
-        shop_visits=ParquetTable(table_path(data_dir, "shop_visits")),
-        domain_cats=ParquetTable(table_path(data_dir, "domain_cats")),
-        web_logs_path=inputs.as_json_files(spark, data_dir, "web_logs"),
-    )
+    return inputs.mart_sources(data_dir, inputs.as_json_files(spark, data_dir, "web_logs"))
 
 
 def client_age_bands(spark: SparkSession, data_dir: str) -> DataFrame:

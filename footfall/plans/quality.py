@@ -12,12 +12,12 @@ from footfall.operators.metrics import lateness_profile
 from footfall.operators.shop import mispriced_purchases
 from footfall.plans import inputs, sql
 from footfall.scratch import new_path
-from footfall.sources.tables import read_table, read_table_for_parsing
+from footfall.sources.tables import read_table
 
 
 def log_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw log lines and users by what cleaning does with them; dropped lines go to a quarantine."""
-    raw_logs = read_table_for_parsing(spark, data_dir, "raw_logs")
+    raw_logs = read_table(spark, data_dir, "raw_logs")
     return quarantine_logs(raw_logs, new_path(spark, "quarantine"))
 
 
@@ -168,10 +168,12 @@ def topic_offset_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 TOPIC_OFFSET_GAPS_SQL = """
-SELECT msg_partition,
-    lag(msg_offset) OVER (PARTITION BY msg_partition ORDER BY msg_offset) + 1 AS first_missing,
-    msg_offset - first_missing AS missing
-FROM shop_topic QUALIFY missing > 0"""
+SELECT msg_partition, lag(msg_offset) OVER in_order + 1 AS first_missing,
+    msg_offset - first_missing AS missing,
+    make_timestamp(epoch_us(lag(broker_ts) OVER in_order)) AS broker_ts_before,
+    make_timestamp(epoch_us(broker_ts)) AS broker_ts_after
+FROM shop_topic WINDOW in_order AS (PARTITION BY msg_partition ORDER BY msg_offset)
+QUALIFY missing > 0"""
 
 
 def item_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,6 +190,7 @@ usual AS (
 )
 SELECT item, usual_price, count(*) AS purchases,
     sum(item_price - usual_price)::BIGINT AS revenue_error
-FROM events JOIN usual USING (item)
-WHERE event_type = 'buy' AND (item_price >= 10 * usual_price OR 10 * item_price <= usual_price)
+FROM events LEFT JOIN usual USING (item)
+WHERE event_type = 'buy' AND item NOT NULL
+    AND (item_price <= 0 OR item_price >= 10 * usual_price OR 10 * item_price <= usual_price)
 GROUP BY ALL"""

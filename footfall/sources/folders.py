@@ -67,6 +67,15 @@ class Folder:
         if target.exists() or not self._file_system.rename(self._location, target._location):
             raise OSError(f"Cannot rename {self.path} to {target.path}.")
 
+    def take_place_of(self, empty: Folder) -> None:
+        """Give the folder the path of an empty one. It fails if that holds anything."""
+        hadoop, context = self._spark._jvm.org.apache.hadoop.fs, self._spark.sparkContext
+        options = context._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        configuration = context._jsc.hadoopConfiguration()
+        files = hadoop.FileContext.getFileContext(self._file_system.getUri(), configuration)
+        files.rename(self._location, empty._location, options)
+
     def remove(self) -> None:
         """Remove a working folder that the caller made earlier in this run."""
         self._file_system.delete(self._location, True)

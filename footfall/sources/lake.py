@@ -1,20 +1,27 @@
 """The event lake: JSON datasets `buy` and `view`, each with one folder per event day."""
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from footfall.sources.folders import Folder
 from footfall.sources.schemas import LANDED_EVENTS, LANDED_TYPES
 
+# The partition folder in which Spark puts a null, and the folder of a file sink's commit log.
+UNDATED_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+_STREAM_LOG = "_spark_metadata"
+
+Datasets = Mapping[str, DataFrame]
+
 
 @dataclass(frozen=True)
 class EventLake:
     """Events under `<path>/<event type>/p_date=<yyyyMMdd>`.
 
     Undated events lie in Spark's default partition folder and are read back with a null p_date.
+    A lake that a stream writes can be read too. Writers take the events of each type apart.
     """
 
     path: str
@@ -25,25 +32,29 @@ class EventLake:
 
     def exists(self, spark: SparkSession) -> bool:
         """Whether anything has been landed here."""
-        return bool(self._landed_paths(spark))
+        return self.is_streamed(spark) or bool(self._landed_paths(spark))
+
+    def is_streamed(self, spark: SparkSession) -> bool:
+        """Whether continuous landing writes here, under `event_type=<type>` and a commit log."""
+        return Folder(spark, self.path).child(_STREAM_LOG).exists()
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All landed events. A filter on p_date skips the other days' folders."""
-        paths = self._landed_paths(spark)
+        paths = [self.path] if self.is_streamed(spark) else self._landed_paths(spark)
         if not paths:
             raise FileNotFoundError(f"No buy or view dataset under {self.path}.")
         datasets = [spark.read.schema(LANDED_EVENTS).json(path) for path in paths]
         return reduce(DataFrame.unionByName, datasets)
 
-    def replace(self, events: DataFrame) -> None:
+    def replace(self, events: Datasets) -> None:
         """Replace both datasets whole; days that `events` lacks are gone afterwards."""
         self._write(events, "overwrite", partitionOverwriteMode="static")
 
-    def replace_days(self, events: DataFrame) -> None:
+    def replace_days(self, events: Datasets) -> None:
         """Replace only the day folders that `events` has rows for."""
         self._write(events, "overwrite", partitionOverwriteMode="dynamic")
 
-    def append(self, events: DataFrame) -> None:
+    def append(self, events: Datasets) -> None:
         """Add files to the day folders that `events` has rows for."""
         self._write(events, "append")
 
@@ -51,9 +62,11 @@ class EventLake:
         paths = map(self.dataset_path, LANDED_TYPES)
         return [path for path in paths if Folder(spark, path).exists()]
 
-    def _write(self, events: DataFrame, mode: str, **options: str) -> None:
-        for event_type in LANDED_TYPES:
+    def _write(self, events: Datasets, mode: str, **options: str) -> None:
+        for event_type, rows in events.items():
+            if self.is_streamed(rows.sparkSession):
+                raise ValueError(f"{self.path} belongs to a stream; land batches elsewhere.")
             # Rebalancing gives a quiet day one file and spreads a busy day over many tasks.
-            dataset = events.where(F.col("event_type") == event_type).hint("rebalance", "p_date")
+            dataset = rows.hint("rebalance", "p_date")
             writer = dataset.write.mode(mode).options(**options).partitionBy("p_date")
             writer.json(self.dataset_path(event_type))

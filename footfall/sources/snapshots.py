@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.sources.files import replace_parquet
+from footfall.sources.files import replace_parquet, swap_in
 from footfall.sources.folders import Folder
 
 _SNAPSHOT_FOLDER = re.compile(r"(?:staged-[0-9a-f]+-)?(?P<date>[0-9]{8})")
@@ -41,6 +41,11 @@ class SnapshotStore:
 
     path: str
 
+    @staticmethod
+    def is_snapshot_name(name: str) -> bool:
+        """Whether a folder of this name holds a snapshot, in its place or staged."""
+        return bool(_SNAPSHOT_FOLDER.fullmatch(name))
+
     def dates(self, spark: SparkSession) -> list[str]:
         """The dates that have a complete snapshot, oldest first."""
         return sorted(self._current_folders(spark))
@@ -71,7 +76,11 @@ class SnapshotStore:
             replace_parquet(rows, target.path)
             return
         staged = root.child(f"staged-{uuid.uuid4().hex}-{snapshot.date}")
-        replace_parquet(rows, staged.path)
+        try:
+            replace_parquet(rows, staged.path)
+        except Exception:
+            staged.remove()
+            raise
         replace_parquet(spark.read.parquet(staged.path), target.path)
         staged.remove()
 
@@ -79,7 +88,7 @@ class SnapshotStore:
         """Finish any replacement that stopped after its staging folder was complete."""
         for date, folder in self._current_folders(spark).items():
             if folder.name != date:
-                replace_parquet(spark.read.parquet(folder.path), f"{self.path}/{date}")
+                swap_in(spark, folder, Folder(spark, self.path).child(date))
 
     def _current_folders(self, spark: SparkSession) -> dict[str, Folder]:
         """For each date, the folder that was completed last; a staged one loses a tie."""

@@ -1,7 +1,6 @@
 """A folder that holds each input as a Parquet table called `<name>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from footfall.sources.schemas import TABLES
 
@@ -14,23 +13,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Scan the table `name`."""
     return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
-
-
-def read_table_for_parsing(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan a table whose rows are costly to parse; a small one is spread over all cores first."""
-    scan = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    return scan.repartition(cores) if leaves_cores_idle(scan) else scan
-
-
-def leaves_cores_idle(scan: DataFrame) -> bool:
-    """Whether a Parquet scan is small and gives work to at most half of the cluster's cores.
-
-    Each row group is read by one task alone. Where parsing costs far more than reading, it pays
-    to spread the rows of so few out first. A table that fills the cluster is never shuffled.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    splits = scan.rdd.getNumPartitions()
-    if cores / 2 < splits <= cores:
-        splits = scan.select(F.spark_partition_id()).distinct().count()
-    return splits <= cores / 2

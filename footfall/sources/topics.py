@@ -7,37 +7,62 @@ job runs unchanged on the live topic and on its archive.
 import json
 from collections.abc import Mapping
 from dataclasses import dataclass, field
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, DataStreamWriter
 
 from footfall.sources import schemas
 from footfall.sources.folders import Folder
-from footfall.sources.tables import leaves_cores_idle
 
 EARLIEST = "earliest"
 
-StartOffsets = str | int | Mapping[int, int]
+StartOffsets = str | int | Mapping[int, int | None]
 
+# How the Kafka connector is told to start at the oldest record of one partition.
+_KAFKA_OLDEST = -2
 
-def offsets_by_partition(start: StartOffsets) -> dict[int, int] | None:
+
+class OffsetSpan(NamedTuple):
+    """The records of one partition that a read covers."""
+
+    first_offset: int
+    last_offset: int
+    records: int
+
+
+def offsets_by_partition(start: StartOffsets) -> dict[int, int | None] | None:
     """The first offset to read in each partition, or None to read everything.
 
     `start` is 'earliest', one offset for partition 0, or a mapping from partition to offset. The
-    last two may also be given as JSON text. Partitions that are not named are not read.
+    last two may also be given as JSON text. Partitions that are not named are not read, and one
+    that is mapped to None is read from its oldest record.
     """
     if start == EARLIEST:
         return None
     try:
         given = json.loads(start) if isinstance(start, str) else start
         pairs = given.items() if isinstance(given, Mapping) else [(0, given)]
-        return {int(partition): int(offset) for partition, offset in pairs}
+        return {int(part): None if offset is None else int(offset) for part, offset in pairs}
     except (TypeError, ValueError) as error:
         raise ValueError(f"Not 'earliest', an offset or offsets by partition: {start!r}") from error
 
 
+def offset_of(offsets: Mapping[int, int | None]) -> Column:
+    """The offset that a mapping gives to a record's partition, or null."""
+    by_partition = F.from_json(F.lit(json.dumps(dict(offsets))), "map<string, bigint>")
+    return F.try_element_at(by_partition, F.col("msg_partition").cast("string"))
+
+
+def offset_spans(records: DataFrame) -> dict[int, OffsetSpan]:
+    """The span of each partition that has records now."""
+    spans = records.groupBy("msg_partition").agg(
+        F.min("msg_offset"), F.max("msg_offset"), F.count("*")
+    )
+    return {partition: OffsetSpan(*span) for partition, *span in spans.collect()}
+
+
 class Topic(Protocol):
     """A source of topic records."""
 
@@ -47,6 +72,9 @@ class Topic(Protocol):
     def stream(self, spark: SparkSession) -> DataFrame:
         """The records as they arrive."""
 
+    def partitions(self, spark: SparkSession) -> list[int]:
+        """The numbers of the partitions that exist now."""
+
 
 class MessageSink(Protocol):
     """A target for keyless text messages."""
@@ -77,6 +105,19 @@ class KafkaTopic:
         reader = spark.readStream.format("kafka").options(**self.stream_options())
         return as_topic_records(reader.load())
 
+    def partitions(self, spark: SparkSession) -> list[int]:
+        """The partitions that the brokers know, asked through the connector's own Kafka client."""
+        settings = spark._jvm.java.util.Properties()
+        for key, value in self._with_connection().items():
+            if key.startswith("kafka."):
+                settings.setProperty(key.removeprefix("kafka."), str(value))
+        admin = spark._jvm.org.apache.kafka.clients.admin.AdminClient.create(settings)
+        try:
+            described = admin.describeTopics([self.name]).allTopicNames().get().get(self.name)
+            return [entry.partition() for entry in described.partitions()]
+        finally:
+            admin.close()
+
     def writer(self, messages: DataFrame) -> DataStreamWriter:
         """A writer that publishes each `value` at least once."""
         return messages.select("value").writeStream.format("kafka").options(**self.sink_options())
@@ -86,6 +127,7 @@ class KafkaTopic:
         offsets = offsets_by_partition(start)
         if offsets is None:
             return self._with_connection(subscribe=self.name, startingOffsets=EARLIEST)
+        offsets = {part: _KAFKA_OLDEST if at is None else at for part, at in offsets.items()}
         return self._with_connection(
             assign=json.dumps({self.name: sorted(offsets)}),
             startingOffsets=json.dumps({self.name: offsets}),
@@ -126,20 +168,23 @@ class ArchivedTopic:
 
     def read(self, spark: SparkSession, start: StartOffsets = EARLIEST) -> DataFrame:
         """The archived records from `start` on."""
-        records = self._load(spark, spark.read)
+        records = self._load(spark.read)
         offsets = offsets_by_partition(start)
         if offsets is None:
             return records
-        first_offset = F.map_from_arrays(F.lit(list(offsets)), F.lit(list(offsets.values())))
-        return records.where(
-            F.col("msg_partition").isin(list(offsets))
-            & (F.col("msg_offset") >= min(offsets.values(), default=0))
-            & (F.col("msg_offset") >= first_offset.cast("map<int,bigint>")[F.col("msg_partition")])
-        )
+        records = records.where(F.col("msg_partition").isin(list(offsets)))
+        if offsets and None not in offsets.values():
+            # Unlike the lookup below, this bound reaches the scan.
+            records = records.where(F.col("msg_offset") >= min(offsets.values()))
+        return records.where(F.col("msg_offset") >= F.coalesce(offset_of(offsets), "msg_offset"))
 
     def stream(self, spark: SparkSession) -> DataFrame:
         """The archived records, followed by those of files that are added later."""
-        return self._load(spark, spark.readStream)
+        return self._load(spark.readStream)
+
+    def partitions(self, spark: SparkSession) -> list[int]:
+        """The partitions that have an archived record."""
+        return self.read(spark).agg(F.collect_set("msg_partition")).first()[0]
 
     def split(self, *cuts_ms: int) -> list["ArchivedTopic"]:
         """Consecutive spans of this archive; a record exactly at a cut goes to the later one."""
@@ -151,14 +196,9 @@ class ArchivedTopic:
         later = self.split(moment_ms)[1].read(spark)
         return dict(later.groupBy("msg_partition").agg(F.min("msg_offset")).collect())
 
-    def _scan(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         reader = reader.schema(schemas.TOPIC_RECORDS).option("recursiveFileLookup", True)
-        return reader.parquet(self.path)
-
-    def _load(self, spark: SparkSession, reader: DataFrameReader | DataStreamReader) -> DataFrame:
-        records = self._scan(reader)
-        if leaves_cores_idle(self._scan(spark.read) if records.isStreaming else records):
-            records = records.repartition(spark.sparkContext.defaultParallelism, "msg_offset")
+        records = reader.parquet(self.path)
         if self.since_ms is not None:
             records = records.where(F.col("broker_ts") >= F.timestamp_millis(F.lit(self.since_ms)))
         if self.until_ms is not None:

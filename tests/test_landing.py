@@ -2,8 +2,10 @@ import json
 
 import pytest
 
+from footfall.jobs import landing
 from footfall.jobs.landing import folder_summary, land_events, merge_events
 from footfall.sources.lake import EventLake
+from footfall.sources.topics import OffsetSpan
 from tests.helpers import GrowingTopic, assert_same_rows, event
 
 
@@ -54,6 +56,15 @@ def test_rerun_from_offsets_leaves_nothing_of_the_first_run(spark, source, lake,
     assert EventLake(str(lake)).read(spark).count() == len(days)
 
 
+def test_both_datasets_end_at_the_offsets_found_first(spark, source, lake, monkeypatch):
+    source.add(r'{"event_type": "b\u0075y"}', event("buy", 0), event("view", 0))
+    monkeypatch.setattr(landing, "offset_spans", lambda records: {0: OffsetSpan(0, 5, 5)})
+    land_events(spark, source.topic, str(lake))
+    assert_same_rows(
+        EventLake(str(lake)).read(spark).select("msg_offset"), [(0,), (1,), (3,), (5,)]
+    )
+
+
 def test_other_days_can_be_kept(spark, source, lake):
     land_events(spark, source.topic, str(lake))
     land_events(spark, source.topic, str(lake), start=3, keep_other_days=True)

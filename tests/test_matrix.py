@@ -99,6 +99,16 @@ def test_same_day_update_survives_a_failure_in_either_write(
 
     save_matrix(spark, UPDATE, lake, store.path)
     assert_same_rows(spark.read.parquet(str(root / "20240301")), [("u", 2)])
+    assert [path.name for path in root.iterdir()] == ["20240301"]
+
+
+@pytest.mark.parametrize(
+    ("keep_latest", "date", "latest"), [(False, "20240201", 1), (True, "20240301", 2)]
+)
+def test_a_delivery_older_than_the_snapshot(spark, deliver, store, keep_latest, date, latest):
+    lake = deliver(event("view", "2024-02-01"))
+    assert save_matrix(spark, UPDATE, lake, store.path, keep_latest) == date
+    assert_same_rows(store.latest(spark).rows, [("u", latest)])
 
 
 def test_unknown_mode(spark):

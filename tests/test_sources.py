@@ -65,6 +65,36 @@ def test_kafka_rows_take_the_shape_of_archived_records(spark):
     assert_same_rows(found, archived)
 
 
+def test_kafka_reads_streams_and_publishes_through_the_connector(spark):
+    topic, session, messages = KafkaTopic("broker.test:9092", "shop"), MagicMock(), MagicMock()
+    rows = frame(spark, [], "offset bigint, partition int, timestamp timestamp, value binary")
+    batch = session.read.format.return_value.option.return_value.options
+    stream = session.readStream.format.return_value.options
+    batch.return_value.load.return_value = stream.return_value.load.return_value = rows
+
+    for records in (topic.read(session, {0: 7, 1: None}), topic.stream(session)):
+        assert records.dtypes == frame(spark, [], TOPIC_RECORDS).dtypes
+    topic.writer(messages)
+    sink = messages.select.return_value.writeStream
+    for end in (session.read, session.readStream, sink):
+        end.format.assert_called_once_with("kafka")
+    assert batch.call_args.kwargs["startingOffsets"] == '{"shop": {"0": 7, "1": -2}}'
+    stream.assert_called_once_with(**topic.stream_options())
+    messages.select.assert_called_once_with("value")
+    sink.format.return_value.options.assert_called_once_with(**topic.sink_options())
+
+
+def test_kafka_partitions_are_asked_of_the_brokers():
+    session = MagicMock()
+    admin = session._jvm.org.apache.kafka.clients.admin.AdminClient.create.return_value
+    listing = admin.describeTopics().allTopicNames().get().get().partitions
+    listing.return_value = [MagicMock(partition=lambda: 4)]
+    assert KafkaTopic("broker.test:9092", "shop", {"minPartitions": "9"}).partitions(session) == [4]
+    settings = session._jvm.java.util.Properties.return_value
+    settings.setProperty.assert_called_once_with("bootstrap.servers", "broker.test:9092")
+    admin.close.assert_called_once_with()
+
+
 def test_cassandra_request():
     session = MagicMock()
     CassandraTable("keys.test", "crm", "clients").read(session)
