@@ -53,6 +53,26 @@ def as_message(rows: DataFrame) -> Column:
     return F.to_json(F.struct(*rows.columns), {"ignoreNullFields": "true"})
 
 
+def corrections(true_hours: DataFrame, live_hours: DataFrame) -> DataFrame:
+    """The true hours that the live feed lacks or has wrong, with the message that puts each right.
+
+    Revenue can differ by rounding alone, so only the counts and its presence are compared.
+    """
+    totals = ("revenue", "visitors", "purchases")
+    live_totals = [f"live_{name}" for name in totals]
+    live = live_hours.select("start_ts", *totals).toDF("start_ts", *live_totals)
+    hours = true_hours.withColumn("message", as_message(true_hours))
+    compared = hours.join(live, "start_ts", "left")
+    agrees = (
+        F.col("visitors").eqNullSafe(F.col("live_visitors"))
+        & F.col("purchases").eqNullSafe(F.col("live_purchases"))
+        & (F.isnull("revenue") == F.isnull("live_revenue"))
+    )
+    return compared.where(~agrees).select(
+        "start_ts", "end_ts", *live_totals, *totals, "aov", "message"
+    )
+
+
 def lateness_profile(
     events: DataFrame, allowances_minutes: Sequence[int] = ALLOWANCES_MINUTES
 ) -> DataFrame:

@@ -12,7 +12,7 @@ from footfall.plans import inputs, sql
 from footfall.scratch import new_workspace
 from footfall.sources.topics import ArchivedTopic, MessageFolder
 from footfall.streaming.hourly import last_published, parse_metrics, publish_hourly_metrics
-from footfall.streaming.replay import Replay, by_arrival
+from footfall.streaming.replay import Replay, backlog_then_live
 from footfall.streaming.schedule import BATCH_INTERVAL, Schedule
 
 _METRICS = """
@@ -67,6 +67,12 @@ WITH {_events_in_time(f"epoch({sql.week('broker_ms')})")}
 SELECT {_METRICS} FROM in_time GROUP BY start_ts"""
 
 
+def hourly_metrics_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours whose last live message differs from the backfill, with the right messages."""
+    true_hours = metrics.hourly_metrics(timed(inputs.topic_events(spark, data_dir)))
+    return metrics.corrections(true_hours, hourly_metrics_late(spark, data_dir))
+
+
 def hourly_metrics_restart(
     spark: SparkSession, data_dir: str, stop: str = "2024-02-25 20:30"
 ) -> DataFrame:
@@ -94,9 +100,12 @@ GROUP BY run, start_ts HAVING max(batch) = run"""
 def hourly_metrics_live_updates(
     spark: SparkSession, data_dir: str, interval: str = BATCH_INTERVAL
 ) -> DataFrame:
-    """Every message that a dashboard gets, with its batch_id, while the topic keeps arriving."""
+    """Every message that a dashboard gets, with its batch_id, while the topic keeps arriving.
+
+    The job first catches up with the backlog, and then follows the last three hours in small steps.
+    """
     records = inputs.topic(data_dir).read(spark)
-    replay = Replay(records, by_arrival(records))
+    replay = Replay(records, backlog_then_live(records, steps=9, step_ms=22 * times.MINUTE_MS))
     messages, schedule = MessageFolder(replay.output), replace(replay.schedule, interval=interval)
     replay.feed(
         lambda: publish_hourly_metrics(spark, ArchivedTopic(replay.inbox), messages, schedule)

@@ -1,13 +1,16 @@
 """What each streaming job holds after a replay of the recorded tables.
 
-Every replay runs the job three times on one saved state, with a new delivery each time.
+Every replay runs the job several times on one saved state, with a new delivery each time.
 """
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from footfall.functions.times import week_start
 from footfall.plans import inputs, sql
 from footfall.sources.files import TSV_OPTIONS
 from footfall.sources.schemas import EVENT_FIELDS, RECORD_KEY
@@ -103,9 +106,13 @@ WHERE b.event_type = 'buy' AND v.event_type = 'view' AND lag_ms BETWEEN 0 AND 36
 
 
 def stream_abandoned_views(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Users who looked at an item and then neither came back to it nor bought it for a day."""
+    """Users who looked at an item and then neither came back to it nor bought it for a day.
+
+    These are the reminders that the stream issued, and those that the end of the table makes due.
+    """
     path = _replay_topic(spark, data_dir, sessions.track_item_spells)
-    return sessions.abandoned_spells(sessions.spells_table(path).read(spark))
+    issued = sessions.reminders_table(path).read(spark)
+    return issued.unionByName(sessions.pending_reminders(spark, path))
 
 
 STREAM_ABANDONED_VIEWS_SQL = f"""
@@ -128,6 +135,44 @@ SELECT uid, min(event_ms) AS start_ms, max(event_ms) AS end_ms, count(*) AS even
 FROM {_with_span_numbers("topic_events", "uid", 1_800_000)} GROUP BY uid, span"""
 
 
+def closed_shop_sessions(spark: SparkSession, data_dir: str, lateness: str = "1 hour") -> DataFrame:
+    """Sessions with the week in which a watermark closes them, as the topic comes week by week."""
+    records = inputs.topic(data_dir).read(spark)
+    replay = Replay(records, F.unix_date(week_start(F.unix_millis("broker_ts"))))
+
+    def closed_in(week: int) -> DataFrame:
+        closed = sessions.sessions_table(f"{replay.output}/{week}").read(spark)
+        return closed.withColumn("closed_week", F.date_from_unix_date(F.lit(week)))
+
+    weeks, inbox = [], ArchivedTopic(replay.inbox)
+    for week in replay.deliveries():
+        path = f"{replay.output}/{week}"
+        query = sessions.track_shop_sessions(spark, inbox, path, replay.schedule, lateness)
+        query.awaitTermination()
+        weeks.append(week)
+    return reduce(DataFrame.unionByName, map(closed_in, weeks or [0]))
+
+
+CLOSED_SHOP_SESSIONS_SQL = f"""
+WITH {sql.TOPIC_EVENTS},
+arrivals AS (SELECT *, {sql.week("broker_ms")} AS week FROM timed_events WHERE uid NOT NULL),
+marks AS (
+    SELECT week, max(max(event_ms)) OVER (ORDER BY week) - 3600000 AS mark
+    FROM arrivals GROUP BY week
+),
+kept AS (
+    SELECT arrivals.* FROM arrivals ASOF LEFT JOIN marks ON arrivals.week > marks.week
+    WHERE coalesce(event_ms > mark, true)
+),
+sessions AS (
+    SELECT uid, min(event_ms) AS start_ms, max(event_ms) AS end_ms, count(*) AS events,
+        count(*) FILTER (event_type = 'view') AS views, {_SALES}
+    FROM {_with_span_numbers("kept", "uid", 1_800_000)} GROUP BY uid, span
+)
+SELECT sessions.*, min(week) AS closed_week
+FROM sessions JOIN marks ON mark >= end_ms + 1800000 GROUP BY ALL"""
+
+
 def stream_trending_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five most viewed items of the past hour, at every quarter of an hour."""
     path = _replay_topic(spark, data_dir, items.track_trending_items)

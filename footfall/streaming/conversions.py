@@ -1,8 +1,8 @@
 """Matching each purchase in the stream with its buyer's views of the item just before.
 
-The join key includes the hour of the view, so a buy is compared only with views near it. By default
-earlier records are looked up in a stored table, so either side may be arbitrarily late. With an
-allowance for `lateness`, Spark's state holds them instead, until they can match no more.
+Records wait in Spark's state store under their user, item and hour, so a batch looks up only the
+records near its own. By default they wait for ever, and either side may be arbitrarily late. With
+an allowance for `lateness` they are dropped once they can match no more.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,18 +10,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from footfall.functions import times
-from footfall.operators.events import decode_events, item_events, timed
+from footfall.operators.events import decode_events, item_events
 from footfall.operators.filters import of_type
-from footfall.operators.joins import skewed_join
-from footfall.scratch import materialize
 from footfall.sources.schemas import BUY, VIEW
 from footfall.sources.topics import Topic
 from footfall.streaming.schedule import Schedule, with_event_time
-from footfall.streaming.tables import AppendTable, near_in_time
+from footfall.streaming.tables import AppendTable
 
 LOOKBACK_MS = times.HOUR_MS
 
-_JOIN_KEYS = ["uid", "item", "period"]
+_JOIN_KEYS = ["uid", "item", "period", "salt"]
 
 
 def matches_table(path: str) -> AppendTable:
@@ -35,62 +33,38 @@ def matches_table(path: str) -> AppendTable:
 
 
 def match_views_to_buys(
-    spark: SparkSession, topic: Topic, path: str, schedule: Schedule, lateness: str | None = None
+    spark: SparkSession,
+    topic: Topic,
+    path: str,
+    schedule: Schedule,
+    lateness: str | None = None,
+    salts: int = 8,
 ) -> StreamingQuery:
-    """Write each pair once, in the batch that brings the later of its two records."""
-    events, matches = item_events(decode_events(topic.stream(spark))), matches_table(path)
-    if lateness is not None:
-        buys, views = _buys_and_views(events, lateness)
-        pairs = _as_matches(buys.join(views, _JOIN_KEYS))
-        return schedule.for_each_batch(pairs, matches.append, mode="append")
-
-    history = _history_table(path)
-
-    def match_batch(batch: DataFrame, batch_id: int) -> None:
-        new, time = materialize(batch, "new-records"), F.col("event_ms")
-        nearby = near_in_time(new.select(time), time, time, LOOKBACK_MS)
-        earlier = history.read(new.sparkSession, batch_id, nearby, new.select("uid", "item"))
-        records = new.withColumn("is_new", F.lit(True)).unionByName(
-            earlier.withColumn("is_new", F.lit(False))
-        )
-        buys, views = _buys_and_views(records, None, "is_new")
-        pairs = skewed_join(views, buys, _JOIN_KEYS).where("buy_is_new OR view_is_new")
-        matches.append(_as_matches(pairs), batch_id)
-        history.append(new, batch_id)
-
-    return schedule.for_each_batch(timed(events).select(*history.columns), match_batch)
-
-
-def _history_table(path: str) -> AppendTable:
-    schema = (
-        "event_ms bigint, msg_partition int, msg_offset bigint, "
-        "event_type string, uid string, item string"
+    """Write each pair once, in the batch that brings the later of its two records.
+
+    The views of one key are spread over `salts` tasks, and the far fewer buys go to each of them.
+    The number must not fall between runs on the same state.
+    """
+    events = item_events(decode_events(topic.stream(spark)))
+    views = _side(events, VIEW, lateness).withColumn("salt", F.pmod(F.hash("view_offset"), salts))
+    buys = (
+        _side(events, BUY, lateness)
+        .withColumn("period", F.explode(F.array(F.col("period") - 1, "period")))
+        .withColumn("salt", F.explode(F.lit(list(range(salts)))))
     )
-    return AppendTable(f"{path}/history", schema, ["event_ms", "msg_partition", "msg_offset"])
-
-
-def _buys_and_views(
-    events: DataFrame, lateness: str | None, *also: str
-) -> tuple[DataFrame, DataFrame]:
-    """The two sides of the join. A buy appears in its own period and in the one before."""
-
-    def side(kind: str) -> DataFrame:
-        own = {"partition": "msg_partition", "offset": "msg_offset", "ts": "event_ts"}
-        own |= {name: name for name in also}
-        return with_event_time(of_type(events, kind), lateness).select(
-            "uid",
-            "item",
-            times.period_index(F.col("event_ms"), LOOKBACK_MS).alias("period"),
-            *[F.col(source).alias(f"{kind}_{name}") for name, source in own.items()],
-        )
-
-    periods = F.explode(F.array(F.col("period") - 1, "period"))
-    return side(BUY).withColumn("period", periods), side(VIEW)
+    lag = F.unix_millis("buy_ts") - F.unix_millis("view_ts")
+    pairs = buys.join(views, _JOIN_KEYS).where(_is_in_time()).withColumn("lag_ms", lag)
+    return schedule.for_each_batch(pairs, matches_table(path).append, mode="append")
 
 
-def _as_matches(pairs: DataFrame) -> DataFrame:
-    lag = F.unix_millis("buy_ts") - F.unix_millis("view_ts")
-    return pairs.where(_is_in_time()).withColumn("lag_ms", lag)
+def _side(events: DataFrame, kind: str, lateness: str | None) -> DataFrame:
+    own = {"partition": "msg_partition", "offset": "msg_offset", "ts": "event_ts"}
+    return with_event_time(of_type(events, kind), lateness).select(
+        "uid",
+        "item",
+        times.period_index(F.col("event_ms"), LOOKBACK_MS).alias("period"),
+        *[F.col(source).alias(f"{kind}_{name}") for name, source in own.items()],
+    )
 
 
 def _is_in_time() -> Column:

@@ -13,10 +13,9 @@ from footfall.operators.events import decode_events, timed
 from footfall.operators.joins import lookup_join
 from footfall.operators.mart import with_age_bands
 from footfall.operators.sketches import estimated_users
-from footfall.session import temporary_setting
 from footfall.sources.stores import Source
 from footfall.sources.topics import MessageSink, Topic
-from footfall.streaming.schedule import Schedule, with_event_time
+from footfall.streaming.schedule import Schedule, event_time, prompt_watermark, with_event_time
 from footfall.streaming.tables import CounterTable, KeyedTable
 
 LATENESS = "1 hour"
@@ -30,23 +29,30 @@ def publish_hourly_metrics(
     target: MessageSink,
     schedule: Schedule,
     lateness: str = LATENESS,
+    max_ahead: str | None = None,
 ) -> StreamingQuery:
     """Publish an hour's running totals as a JSON message whenever they change.
 
     An hour closes once event time is `lateness` past its end; its state is dropped and later
     events for it are ignored. Consumers keep the last message per start_ts.
+
+    One clock far in the future would close every hour until then. Given `max_ahead`, such as
+    '1 day', events that are so much ahead of the broker's time are left to the backfill.
     """
+    events = timed(decode_events(topic.stream(spark), "broker_ts"))
+    if max_ahead is not None:
+        latest = F.col("broker_ts") + F.lit(max_ahead).cast("interval")
+        events = events.where(F.col("event_ms") <= F.unix_millis(latest))
     # A new stream's watermark is the epoch. Events from before it must not be late on arrival.
-    clock = times.whole_second(F.greatest("event_ms", F.lit(0)))
-    events = timed(decode_events(topic.stream(spark))).withColumn("clock", clock)
+    ms = F.greatest("event_ms", F.lit(0))
+    events = events.withColumn("clock", event_time(ms - ms % times.SECOND_MS))
     hours = metrics.hourly_metrics(
         events.withWatermark("clock", lateness), F.window("clock", "1 hour")
     )
     messages = hours.select(metrics.as_message(hours).alias("value"))
     writer = target.writer(messages).outputMode("update")
-    # To allow chains of stateful steps, Spark would keep each hour open for one batch too long.
-    with temporary_setting(spark, "spark.sql.streaming.statefulOperator.allowMultiple", "false"):
-        return _with_small_state(schedule).start(spark, writer)
+    with prompt_watermark(spark):
+        return _with_small_state(schedule, on_disk=False).start(spark, writer)
 
 
 def parse_metrics(messages: DataFrame) -> DataFrame:
@@ -123,6 +129,6 @@ def track_demographic_sales(
     return schedule.for_each_batch(timed(decode_events(topic.stream(spark))), add_batch)
 
 
-def _with_small_state(schedule: Schedule) -> Schedule:
+def _with_small_state(schedule: Schedule, on_disk: bool = True) -> Schedule:
     """Each task sends one row per hour, so hourly state needs few partitions on any cluster."""
-    return replace(schedule, partitions=_HOURLY_STATE_PARTITIONS)
+    return replace(schedule, partitions=_HOURLY_STATE_PARTITIONS, on_disk=on_disk)

@@ -13,22 +13,26 @@ from footfall.scratch import materialize
 from footfall.sources.schemas import VIEW
 from footfall.sources.topics import Topic
 from footfall.streaming.schedule import Schedule, with_event_time
-from footfall.streaming.tables import KeyedTable
+from footfall.streaming.tables import CounterTable, KeyedTable
 
 
-def cells_table(path: str) -> KeyedTable:
+def cells_table(path: str) -> CounterTable:
     """The table that `track_cells` keeps."""
     schema = "uid string, column_name string, n bigint, last_ms bigint"
-    return KeyedTable(path, schema, ["uid", "column_name"])
+    return CounterTable(path, schema, ["uid", "column_name"], maxima=["last_ms"])
 
 
 def track_cells(spark: SparkSession, topic: Topic, path: str, schedule: Schedule) -> StreamingQuery:
     """Keep the cells of the user by item matrix current, each with its latest event time.
 
-    The state holds one entry per cell, and a batch writes only the cells that it changed.
+    Each batch adds its own counts to the table, so the job needs no state besides read positions.
     """
-    cells = count_cells(decode_events(topic.stream(spark)), F.max("event_ms").alias("last_ms"))
-    return schedule.for_each_batch(cells, cells_table(path).upsert)
+    table = cells_table(path)
+
+    def add_batch(events: DataFrame, batch_id: int) -> None:
+        table.add(count_cells(events, F.max("event_ms").alias("last_ms")), batch_id)
+
+    return schedule.for_each_batch(decode_events(topic.stream(spark)), add_batch)
 
 
 def trending_table(path: str) -> KeyedTable:

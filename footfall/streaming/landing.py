@@ -1,10 +1,14 @@
 """Landing the event stream continuously, as it comes or without its repeated events."""
 
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from footfall.operators.events import decode_events, landing_rows
+from footfall.operators.events import decode_events, landing_rows, timed
 from footfall.sources import schemas
 from footfall.sources.files import replace_parquet
 from footfall.sources.folders import Folder
@@ -13,14 +17,17 @@ from footfall.streaming.schedule import Schedule, with_event_time
 
 
 def land_continuously(
-    spark: SparkSession, topic: Topic, path: str, schedule: Schedule
+    spark: SparkSession, topic: Topic, path: str, schedule: Schedule, files_per_day: int = 4
 ) -> StreamingQuery:
     """Append buys and views as JSON under `event_type=<type>/p_date=<yyyyMMdd>`.
 
     The file sink logs which files each batch committed, so a reader of `path` sees every record
     exactly once across failures and restarts. The job keeps no state besides its read positions.
+    A batch writes up to `files_per_day` files to a folder, side by side; raise it for a busy topic.
     """
     events = landing_rows(decode_events(topic.stream(spark)))
+    salt = F.pmod(F.hash(*schemas.RECORD_KEY), files_per_day)
+    events = events.repartition("event_type", "p_date", salt)
     writer = events.writeStream.format("json").partitionBy("event_type", "p_date")
     return schedule.start(spark, writer.option("path", path))
 
@@ -35,22 +42,22 @@ def pass_on_once(
 ) -> StreamingQuery:
     """Write each distinct timed event once, in the batch that brings its first copy.
 
-    This is an aggregation and not `dropDuplicates`, which would send every copy to the one task
-    that holds the event's state. Here each task folds its copies first, so a producer that is
-    stuck in a retry loop slows nothing down.
+    The state holds a 256-bit digest of each event. Tasks drop their own copies before the shuffle,
+    so a producer that is stuck in a retry loop slows nothing down.
     """
-    events = with_event_time(decode_events(topic.stream(spark)), lateness)
-    sightings = (
-        events.withColumn("batch_time", F.current_timestamp())
-        .groupBy(*schemas.EVENT_FIELDS, "event_ts")
-        .agg(F.min("batch_time").alias("first_seen"), F.max("batch_time").alias("last_seen"))
-    )
-    is_new = F.col("first_seen") == F.col("last_seen")
+
+    def first_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(batch["digest"].unique(), batch["digest"]))
 
     def write_batch(new_events: DataFrame, batch_id: int) -> None:
         replace_parquet(new_events, f"{path}/batch_id={batch_id}")
 
-    new_events = sightings.where(is_new).select(*schemas.EVENT_FIELDS)
+    digest = F.unhex(F.sha2(F.to_json(F.array(*schemas.EVENT_FIELDS)), 256)).alias("digest")
+    events = timed(decode_events(topic.stream(spark)))
+    events = events.select(*schemas.EVENT_FIELDS, "event_ms", digest)
+    events = with_event_time(events.mapInArrow(first_copies, events.schema), lateness)
+    new_events = events.dropDuplicates(["digest", "event_ts"]).select(*schemas.EVENT_FIELDS)
     return schedule.for_each_batch(new_events, write_batch)
 
 

@@ -34,11 +34,17 @@ class Replay:
         cores = spark.sparkContext.defaultParallelism
         self.schedule = Schedule(workspace.child("state").path, interval=None, partitions=cores)
 
+    def deliver(self, number: int) -> None:
+        """Move all files of a delivery into the inbox at once, if it has any."""
+        waiting = self._pending.child(f"delivery={number}")
+        if waiting.exists():
+            waiting.rename(self._inbox.child(f"delivery-{number}"))
+
     def deliveries(self) -> Iterator[int]:
-        """Move one delivery at a time into the inbox, all its files at once; yield its number."""
-        waiting = {int(part.name.partition("=")[2]): part for part in self._pending.subfolders()}
-        for number in sorted(waiting):
-            waiting[number].rename(self._inbox.child(f"delivery-{number}"))
+        """Deliver one at a time, and yield its number."""
+        names = [part.name for part in self._pending.subfolders()]
+        for number in sorted(int(name.partition("=")[2]) for name in names):
+            self.deliver(number)
             yield number
 
     def run(self, start_job: Callable[[], StreamingQuery]) -> None:
@@ -73,6 +79,13 @@ def by_arrival(records: DataFrame, deliveries: int = DELIVERIES) -> Column:
     return F.floor((arrival - first) * deliveries / (last - first + 1))
 
 
+def backlog_then_live(records: DataFrame, steps: int, step_ms: int) -> Column:
+    """Delivery numbers for the last `steps` of broker time, and 0 for the backlog before them."""
+    arrival = F.unix_millis("broker_ts")
+    last = records.agg(F.max(arrival)).first()[0] or 0
+    return F.greatest(steps - F.floor((last - arrival) / step_ms), F.lit(0))
+
+
 def by_hash(*columns: str, deliveries: int = DELIVERIES) -> Column:
     """Delivery numbers for rows that have no time of arrival."""
     return F.pmod(F.xxhash64(*columns), deliveries)

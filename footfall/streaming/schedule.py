@@ -1,12 +1,14 @@
 """When a stream runs, and where it keeps its read positions and state for a restart."""
 
 from collections.abc import Callable
+from contextlib import AbstractContextManager, ExitStack
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from footfall.functions.times import LIMIT_MS, WEEK_MS
 from footfall.operators.events import timed
 from footfall.operators.joins import shuffle_partitions
 from footfall.scratch import scratch_scope
@@ -14,6 +16,14 @@ from footfall.session import temporary_setting
 
 BATCH_INTERVAL = "5 seconds"
 
+# State in RocksDB, of which each batch uploads only its changes.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Schedule:
@@ -21,18 +31,23 @@ class Schedule:
 
     `partitions` splits the state, and is the session's number of shuffle partitions by default.
     It is fixed at a stream's first start, and each partition costs every batch a few file writes.
+    State is kept in RocksDB, off the executors' heaps, unless `on_disk` is false.
     """
 
     state_path: str
     interval: str | None = BATCH_INTERVAL
     partitions: int | None = None
+    on_disk: bool = True
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start `writer`, resuming from the saved state if there is any."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", self.state_path).trigger(**trigger)
         partitions = self.partitions or shuffle_partitions(spark)
-        with temporary_setting(spark, "spark.sql.shuffle.partitions", str(partitions)):
+        settings = {"spark.sql.shuffle.partitions": str(partitions)}
+        with ExitStack() as stack:
+            for key, value in (settings | (_STATE_ON_DISK if self.on_disk else {})).items():
+                stack.enter_context(temporary_setting(spark, key, value))
             return writer.start()
 
     def for_each_batch(
@@ -45,5 +60,16 @@ class Schedule:
 
 def with_event_time(events: DataFrame, lateness: str | None) -> DataFrame:
     """The timed events with `event_ts`, watermarked if there is an allowance for `lateness`."""
-    stamped = timed(events).withColumn("event_ts", F.timestamp_millis("event_ms"))
+    stamped = timed(events).withColumn("event_ts", event_time(F.col("event_ms")))
     return stamped if lateness is None else stamped.withWatermark("event_ts", lateness)
+
+
+def event_time(ms: Column) -> Column:
+    """A timestamp, held a week inside its type's range so that no window around it overflows."""
+    bound = LIMIT_MS - WEEK_MS
+    return F.timestamp_millis(F.least(F.greatest(ms, F.lit(-bound)), F.lit(bound)))
+
+
+def prompt_watermark(spark: SparkSession) -> AbstractContextManager:
+    """Judge lateness by the newest watermark. By default Spark uses the one before it."""
+    return temporary_setting(spark, "spark.sql.streaming.statefulOperator.allowMultiple", "false")

@@ -1,27 +1,32 @@
 """Shopping sessions and abandoned views from the event stream.
 
-By default sessions live in a stored table, so an event may be arbitrarily late and still extend a
-session or join two, while executors hold nothing between batches. With an allowance for `lateness`
-they live in Spark's state instead, and each is written once, when it can no longer change.
+By default an event may be arbitrarily late and still extend a session or join two. Each user's
+sessions are then kept in Spark's state store, so a batch touches only the users that it brings.
+With an allowance for `lateness` only open sessions are kept, and each is written once, when it
+closes.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from footfall.functions.times import DAY_MS
+from footfall.functions.times import DAY_MS, LIMIT_MS, period_index
 from footfall.operators.events import decode_events, item_events, timed
 from footfall.operators.filters import having
 from footfall.operators.metrics import is_buy, takings
-from footfall.operators.sessions import SESSION_GAP_MS, number_sessions, slot_spans, span_bounds
+from footfall.operators.sessions import SESSION_GAP_MS
 from footfall.scratch import materialize
 from footfall.session import temporary_setting
-from footfall.sources.schemas import VIEW
+from footfall.sources.schemas import RECORD_KEY, VIEW
 from footfall.sources.topics import Topic
-from footfall.streaming.schedule import Schedule, with_event_time
-from footfall.streaming.tables import KeyedTable, near_in_time
+from footfall.streaming.schedule import Schedule, event_time, prompt_watermark
+from footfall.streaming.tables import KeyedTable
 
 REMINDER_DELAY_MS = DAY_MS
 
@@ -41,75 +46,179 @@ def track_shop_sessions(
     spark: SparkSession, topic: Topic, path: str, schedule: Schedule, lateness: str | None = None
 ) -> StreamingQuery:
     """Keep each user's shopping sessions current. A pause of over 30 minutes ends a session."""
-    events = having(decode_events(topic.stream(spark)), "uid")
-    measures = {"events": F.count("*"), **_views_and_purchases(), "revenue": F.sum(takings())}
-    return _SpanTracker(sessions_table(path), SESSION_GAP_MS, measures).start(
-        events, schedule, lateness
-    )
+    table = sessions_table(path)
+
+    def write(changes: DataFrame, batch_id: int) -> None:
+        table.upsert(changes.where("NOT removed"), batch_id, deleted=changes.where("removed"))
+
+    events = having(decode_events(topic.stream(spark), "broker_ts"), "uid")
+    amounts = {"events": F.lit(1).cast("long"), **_views_and_purchases(), "revenue": takings()}
+    return _track_spans(events, ["uid"], SESSION_GAP_MS, amounts, write, schedule, lateness)
 
 
 def spells_table(path: str) -> KeyedTable:
-    """The table that `track_item_spells` keeps."""
+    """All spells that `track_item_spells` knows, stored in the order in which they end."""
     schema = (
         "uid string, item string, start_ms bigint, end_ms bigint, views bigint, purchases bigint"
     )
-    return KeyedTable(path, schema, ["start_ms", "uid", "item"])
+    return KeyedTable(f"{path}/spells", schema, ["end_ms", "uid", "item"])
+
+
+def reminders_table(path: str) -> KeyedTable:
+    """The reminders that `track_item_spells` has issued and not withdrawn."""
+    schema = "uid string, item string, first_ms bigint, last_ms bigint, views bigint"
+    return KeyedTable(f"{path}/reminders", schema, ["last_ms", "uid", "item"])
 
 
 def track_item_spells(
     spark: SparkSession, topic: Topic, path: str, schedule: Schedule, lateness: str | None = None
 ) -> StreamingQuery:
-    """Keep each user's spells of interest in an item current. A quiet day ends a spell."""
-    events = item_events(decode_events(topic.stream(spark)))
-    return _SpanTracker(spells_table(path), REMINDER_DELAY_MS, _views_and_purchases()).start(
-        events, schedule, lateness
-    )
+    """Keep each user's spells of interest in an item current, and issue reminders as they fall due.
+
+    A quiet day ends a spell. One without a purchase is due once the broker's clock is a day past
+    its end, and its reminder is withdrawn or corrected if a late event changes the spell.
+    """
+    spells, reminders, horizons = spells_table(path), reminders_table(path), _horizon_table(path)
+
+    def write(changes: DataFrame, batch_id: int) -> None:
+        session, end = changes.sparkSession, F.col("end_ms")
+        before = _horizon(session, path, batch_id)
+        now = F.greatest(F.max("broker_ms") - REMINDER_DELAY_MS, F.lit(before))
+        horizon = changes.agg(now).first()[0]
+        added, removed = changes.where("NOT removed"), changes.where("removed")
+        spells.upsert(added, batch_id, deleted=removed)
+
+        ripened = spells.read(session, where=(end >= before) & (end < horizon))
+        due = ripened.unionByName(added.where(end < before).select(*spells.columns))
+        reminders.upsert(_unbought(due), batch_id, deleted=_unbought(removed.where(end < before)))
+        one_row = session.range(1, numPartitions=1)
+        horizons.upsert(one_row.withColumn("horizon_ms", F.lit(horizon).cast("long")), batch_id)
+
+    events = item_events(decode_events(topic.stream(spark), "broker_ts"))
+    group, amounts = ["uid", "item"], _views_and_purchases()
+    return _track_spans(events, group, REMINDER_DELAY_MS, amounts, write, schedule, lateness)
+
+
+def pending_reminders(spark: SparkSession, path: str) -> DataFrame:
+    """The reminders that `track_item_spells` will issue unless another event comes."""
+    open_spells = spells_table(path).read(spark, where=F.col("end_ms") >= _horizon(spark, path))
+    return _unbought(open_spells)
 
 
-def abandoned_spells(spells: DataFrame, now_ms: int | None = None) -> DataFrame:
-    """The spells that ended without a purchase by `now_ms`; with None, all count as ended."""
-    if now_ms is not None:
-        spells = spells.where(F.col("end_ms") < now_ms - REMINDER_DELAY_MS)
+def _unbought(spells: DataFrame) -> DataFrame:
     abandoned = spells.where(F.col("purchases") == 0).drop("purchases")
     return abandoned.withColumnsRenamed({"start_ms": "first_ms", "end_ms": "last_ms"})
 
 
+def _horizon_table(path: str) -> KeyedTable:
+    return KeyedTable(f"{path}/horizon", "id bigint, horizon_ms bigint", ["id"])
+
+
+def _horizon(spark: SparkSession, path: str, before: int | None = None) -> int:
+    """The time before which all spells that ended have had their reminder."""
+    row = _horizon_table(path).read(spark, before).first()
+    return row["horizon_ms"] if row else -LIMIT_MS
+
+
 def _views_and_purchases() -> dict[str, Column]:
-    return {"views": F.count_if(F.col("event_type") == VIEW), "purchases": F.count_if(is_buy())}
-
-
-class _SpanTracker:
-    """Keeps a table of spans, keyed by start_ms and a group, whose `measures` add up."""
-
-    def __init__(self, table: KeyedTable, gap_ms: int, measures: Mapping[str, Column]):
-        self._table, self._gap_ms = table, gap_ms
-        self._group = [key for key in table.keys if key != "start_ms"]
-        self._from_events = [measure.alias(name) for name, measure in measures.items()]
-        self._from_spans = [F.sum(name).alias(name) for name in measures]
-
-    def start(self, events: DataFrame, schedule: Schedule, lateness: str | None) -> StreamingQuery:
-        """Start the query, on the stored table or, given `lateness`, on Spark's state."""
-        if lateness is None:
-            return schedule.for_each_batch(timed(events), self._merge_batch)
-        window = F.session_window("event_ts", f"{self._gap_ms} milliseconds")
-        bounds = F.min("event_ms").alias("start_ms"), F.max("event_ms").alias("end_ms")
-        spans = with_event_time(events, lateness).groupBy(*self._group, window)
-        closed = spans.agg(*bounds, *self._from_events)
-        with temporary_setting(events.sparkSession, _MERGE_BEFORE_SHUFFLE, "true"):
-            return schedule.for_each_batch(closed, self._table.upsert, mode="append")
-
-    def _merge_batch(self, events: DataFrame, batch_id: int) -> None:
-        """Merge the batch's spans with the stored ones of the same groups, and write what moved."""
-        group, gap_ms = self._group, self._gap_ms
-        new = slot_spans(events, group, "event_ms", gap_ms, *self._from_events)
-        new = materialize(new, "new-spans")
-        nearby = near_in_time(new.select("end_ms"), F.col("start_ms"), F.col("end_ms"), 2 * gap_ms)
-        stored = self._table.read(new.sparkSession, batch_id, nearby, new.select(*group))
-        spans = number_sessions(new.unionByName(stored, allowMissingColumns=True), group, gap_ms)
-        changed = (
-            spans.groupBy(*group, "session_no")
-            .agg(*span_bounds(), *self._from_spans, F.count("slot").alias("new_spans"))
-            .where(F.col("new_spans") > 0)
-        )
-        absorbed = spans.where(F.col("slot").isNull() & ~F.col("opens"))
-        self._table.upsert(changed, batch_id, deleted=absorbed)
+    flags = {"views": F.col("event_type") == VIEW, "purchases": is_buy()}
+    return {name: flag.eqNullSafe(True).cast("long") for name, flag in flags.items()}
+
+
+def _track_spans(
+    events: DataFrame,
+    group: list[str],
+    gap_ms: int,
+    amounts: Mapping[str, Column],
+    write: Callable[[DataFrame, int], None],
+    schedule: Schedule,
+    lateness: str | None,
+) -> StreamingQuery:
+    """Hand `write` each batch's changes: group, start_ms, end_ms, sums, broker_ms and removed."""
+
+    def write_once_computed(changes: DataFrame, batch_id: int) -> None:
+        write(materialize(changes, "changed-spans"), batch_id)
+
+    rows = timed(events).withColumns({**amounts, "broker_ms": F.unix_millis("broker_ts")})
+    if lateness is None:
+        changes = _revised_spans(_slots(rows, group, gap_ms, list(amounts)), group, gap_ms)
+        return schedule.for_each_batch(changes, write_once_computed)
+    spark, closed = events.sparkSession, _closed_spans(rows, group, gap_ms, list(amounts), lateness)
+    with temporary_setting(spark, _MERGE_BEFORE_SHUFFLE, "true"), prompt_watermark(spark):
+        return schedule.for_each_batch(closed, write_once_computed, mode="append")
+
+
+def _closed_spans(
+    events: DataFrame, group: list[str], gap_ms: int, amounts: list[str], lateness: str
+) -> DataFrame:
+    """The spans that the watermark closes, without the events that came at or behind it."""
+    # A new stream's watermark is the epoch, so the clock is set ahead to admit earlier times too.
+    clocked = events.withColumn("clock", event_time(F.col("event_ms") + LIMIT_MS // 2))
+    # A session window alone would still accept a late event for the length of the gap.
+    in_time = clocked.withWatermark("clock", lateness).dropDuplicates([*RECORD_KEY, "clock"])
+    return in_time.groupBy(*group, F.session_window("clock", f"{gap_ms} milliseconds")).agg(
+        F.min("event_ms").alias("start_ms"),
+        F.max("event_ms").alias("end_ms"),
+        *[F.sum(name).alias(name) for name in amounts],
+        F.max("broker_ms").alias("broker_ms"),
+        F.lit(False).alias("removed"),
+    )
+
+
+def _slots(events: DataFrame, group: list[str], gap_ms: int, amounts: list[str]) -> DataFrame:
+    """Fold events into slots as long as the gap inside each task, so a hot user shuffles few rows.
+
+    A streaming aggregation cannot do it, as Spark allows none before another stateful step.
+    """
+    time = F.col("event_ms")
+    spans = events.select(
+        *group, "broker_ms", time.alias("start_ms"), time.alias("end_ms"), *amounts
+    )
+    names, folds = spans.columns, [("broker_ms", "max"), ("start_ms", "min"), ("end_ms", "max")]
+    folds += [(name, "sum") for name in amounts]
+
+    def fold(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = pa.table(batch).group_by([*group, "slot"], use_threads=False).aggregate(folds)
+            yield from slots.drop_columns("slot").rename_columns(names).to_batches()
+
+    slot = period_index(F.col("start_ms"), gap_ms)
+    return spans.withColumn("slot", slot).mapInArrow(fold, spans.schema)
+
+
+def _revised_spans(slots: DataFrame, group: list[str], gap_ms: int) -> DataFrame:
+    """Merge slots into their group's known spans; yield the new ones and those they replace."""
+    fields = slots.drop(*group, "broker_ms").schema
+    names, width = [*group, "broker_ms", "changes"], len(fields)
+
+    def merge(key: tuple, parts: Iterable[pd.DataFrame], state: GroupState) -> Iterator[
+        pd.DataFrame
+    ]:
+        known = np.frombuffer(state.get[0] if state.exists else b"").reshape(-1, width)
+        new = np.vstack([np.stack(part["numbers"]) for part in parts])
+        spans = np.vstack([known, new[:, 1:]])
+        order = np.argsort(spans[:, 0], kind="stable")
+        spans, is_new = spans[order], order >= len(known)
+
+        opens = np.append(True, spans[1:, 0] - np.maximum.accumulate(spans[:-1, 1]) > gap_ms)
+        firsts = np.flatnonzero(opens)
+        merged = np.add.reduceat(spans, firsts)
+        merged[:, 0], merged[:, 1] = spans[firsts, 0], np.maximum.reduceat(spans[:, 1], firsts)
+        state.update((merged.tobytes(),))
+
+        changed = np.logical_or.reduceat(is_new, firsts)
+        replaced = spans[~is_new & changed[np.cumsum(opens) - 1]]
+        changes = [merged[changed].tolist(), replaced.tolist()]
+        yield pd.DataFrame([(*key, int(new[:, 0].max()), changes)], columns=names)
+
+    numbers = F.array("broker_ms", *fields.names).cast("array<double>").alias("numbers")
+    carried = slots.select(*group, "broker_ms").schema.toDDL()
+    schema = f"{carried}, changes array<array<array<double>>>"
+    revised = slots.select(*group, numbers).groupBy(*group).applyInPandasWithState(
+        merge, schema, "spans binary", "update", GroupStateTimeout.NoTimeout
+    )
+    lists = revised.select(*group, "broker_ms", F.posexplode("changes").alias("removed", "spans"))
+    values = [F.col("span")[n].cast(one.dataType).alias(one.name) for n, one in enumerate(fields)]
+    return lists.withColumn("span", F.explode("spans")).select(
+        *group, *values, "broker_ms", F.col("removed").cast("boolean")
+    )

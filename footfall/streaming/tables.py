@@ -9,22 +9,17 @@ rewriting the whole table time after time.
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
-from functools import reduce
-from itertools import chain, pairwise
-from operator import or_
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from footfall.functions.times import DAY_MS, period_index
 from footfall.operators.joins import lookup_join
 from footfall.sources.files import replace_parquet
 from footfall.sources.folders import Folder
 
 _PART_NAME = re.compile(r"batches-(\d+)-(\d+)")
-_SKIPPED_STRETCHES = 4
 
 
 class _Part(NamedTuple):
@@ -64,9 +59,23 @@ class StreamTable(ABC):
         if where is not None:
             rows = rows.where(where)
         if matching is not None:
-            rows = lookup_join(rows, matching.distinct(), matching.columns, "left_semi")
+            rows = lookup_join(
+                rows, matching.distinct(), matching.columns, "left_semi", stored=True
+            )
         return self._merge(rows).where(F.col("_version") % 2 == 1).select(*self.columns)
 
+    def superseded(self, spark: SparkSession) -> list[str]:
+        """The folders that neither a reader nor a repeat of the last batch needs any more.
+
+        A stream removes only those that it wrote itself. After restarts the rest are listed here,
+        for whoever keeps the storage tidy.
+        """
+        live = self._live_parts(spark)
+        newest = max((part.last for part in live), default=-1)
+        needed = {*live, *self._live_parts(spark, before=newest)}
+        spare = [part for part in self._parts(spark) if part.last < newest and part not in needed]
+        return [self._folder(spark, part).path for part in spare]
+
     @abstractmethod
     def _merge(self, rows: DataFrame) -> DataFrame:
         """Reduce stored rows to one per key, with the latest version."""
@@ -112,12 +121,15 @@ class StreamTable(ABC):
     def _folder(self, spark: SparkSession, part: _Part) -> Folder:
         return Folder(spark, self.path).child(f"batches-{part.first}-{part.last}")
 
-    def _live_parts(self, spark: SparkSession, before: int | None = None) -> list[_Part]:
-        """The complete parts that no larger one covers."""
+    def _parts(self, spark: SparkSession) -> list[_Part]:
         names = (_PART_NAME.fullmatch(one.name) for one in Folder(spark, self.path).subfolders())
         parts = [_Part(*map(int, name.groups())) for name in names if name]
+        return sorted(parts, key=lambda one: (one.first, -one.last))
+
+    def _live_parts(self, spark: SparkSession, before: int | None = None) -> list[_Part]:
+        """The complete parts that no larger one covers."""
         live: list[_Part] = []
-        for part in sorted(parts, key=lambda one: (one.first, -one.last)):
+        for part in self._parts(spark):
             is_covered = bool(live) and part.last <= live[-1].last
             is_wanted = before is None or part.last < before
             if is_wanted and not is_covered and self._folder(spark, part).is_complete():
@@ -140,14 +152,18 @@ class KeyedTable(StreamTable):
 
 
 class CounterTable(StreamTable):
-    """A table whose values are the sums of all rows written for a key."""
+    """A table whose values are the sums of all rows written for a key, or for `maxima` the most."""
+
+    def __init__(self, *arguments, maxima: Sequence[str] = (), **options):
+        super().__init__(*arguments, **options)
+        self._maxima = maxima
 
     def add(self, rows: DataFrame, batch_id: int) -> None:
         """Add the values of `rows` to those of their keys."""
         self._commit(self._versioned(rows, batch_id), batch_id)
 
     def _merge(self, rows: DataFrame) -> DataFrame:
-        return self._combine(rows, F.sum)
+        return self._combine(rows, lambda name: (F.max if name in self._maxima else F.sum)(name))
 
 
 class AppendTable(StreamTable):
@@ -159,20 +175,3 @@ class AppendTable(StreamTable):
 
     def _merge(self, rows: DataFrame) -> DataFrame:
         return rows
-
-
-def near_in_time(times_ms: DataFrame, first: Column, last: Column, reach_ms: int) -> Column:
-    """A filter for the stored spans, from `first` to `last`, that may be in reach of a batch.
-
-    It spares the scan the history far from the days in the one column of `times_ms`. The longest
-    stretches between them are left out too, or one clock at 1970 would bring in everything since.
-    """
-    day = period_index(times_ms[0], DAY_MS)
-    days = sorted(times_ms.agg(F.collect_set(day)).first()[0])
-    stretches = sorted(pairwise(days), key=lambda ends: ends[0] - ends[1])[:_SKIPPED_STRETCHES]
-    bounds = sorted([*days[:1], *chain.from_iterable(stretches), *days[-1:]])
-    ranges = [
-        (last >= low * DAY_MS - reach_ms) & (first <= (high + 1) * DAY_MS + reach_ms)
-        for low, high in zip(bounds[::2], bounds[1::2])
-    ]
-    return reduce(or_, ranges, F.lit(False))

@@ -70,15 +70,28 @@ def test_backfill_equals_a_stream_with_nothing_late(spark, small_tables):
         assert json.loads(fields.pop("message")) == fields
 
 
-def test_live_updates_only_ever_raise_an_hours_counts(spark, small_tables):
-    updates = metrics.hourly_metrics_live_updates(spark, small_tables, interval="1 second")
-    _, complete = run_sql(small_tables, metrics.HOURLY_METRICS_STREAM_SQL)
+def test_corrections_turn_the_live_feed_into_the_backfill(spark, odd_tables):
+    live, complete = (
+        {hour[0]: hour for hour in run_sql(odd_tables, statement)[1]}
+        for statement in (metrics.HOURLY_METRICS_LATE_SQL, metrics.HOURLY_METRICS_STREAM_SQL)
+    )
+    corrections = metrics.hourly_metrics_corrections(spark, odd_tables).collect()
+    assert 0 < len(corrections) < len(complete)
+    for row in corrections:
+        assert row[2:5] == live.get(row.start_ts, (None,) * 6)[2:5] != row[5:8]
+        names = ("start_ts", "end_ts", "revenue", "visitors", "purchases", "aov")
+        live[row.start_ts] = tuple(map(json.loads(row.message).get, names))
+    assert_same_rows(live.values(), complete.values())
+
+
+def test_live_updates_only_ever_raise_an_hours_counts(spark, large_tables):
+    updates = metrics.hourly_metrics_live_updates(spark, large_tables, interval="1 second")
+    _, complete = run_sql(large_tables, metrics.HOURLY_METRICS_STREAM_SQL)
     visitors = {hour[0]: [] for hour in complete}
     for update in updates.orderBy("batch_id").collect():
         visitors[update["start_ts"]].append(update["visitors"])
 
-    assert updates.select("batch_id").distinct().count() == 3
-    assert max(map(len, visitors.values())) == 2
+    assert sum(len(set(counts)) >= 3 for counts in visitors.values()) >= 3
     for start, _, _, final_count, *_ in complete:
         assert visitors[start] + [final_count] == sorted(visitors[start] + [final_count])
 

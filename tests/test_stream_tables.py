@@ -47,6 +47,7 @@ def test_folders_of_an_earlier_run_are_never_removed(spark, tmp_path):
         restarted.add(row, batch_id)
     assert (tmp_path / "batches-0-0").exists() and not (tmp_path / "batches-1-1").exists()
     assert_same_rows(restarted.read(spark), [("a", 4)])
+    assert restarted.superseded(spark) == [str(tmp_path / "batches-0-0")]
 
 
 def test_an_unfinished_batch_is_not_read(spark, tmp_path):

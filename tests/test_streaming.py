@@ -4,13 +4,15 @@ import json
 
 import pytest
 
-from footfall.functions.times import DAY_MS, HOUR_MS, MINUTE_MS
+from footfall.functions.times import DAY_MS, HOUR_MS, LIMIT_MS, MINUTE_MS, utc_ms
+from footfall.jobs.matrix import FULL, save_matrix
 from footfall.session import temporary_setting
 from footfall.sources.schemas import CLIENTS
 from footfall.sources.stores import ParquetTable
 from footfall.sources.topics import MessageFolder
 from footfall.streaming import conversions, hourly, items, landing, sessions
 from footfall.streaming.schedule import Schedule
+from footfall.streaming.tables import StreamTable
 from tests.helpers import GrowingTopic, assert_same_rows, event, write_table
 
 GAP = 30 * MINUTE_MS
@@ -25,10 +27,10 @@ def output(tmp_path):
 def run(spark, tmp_path, output):
     """Adds payloads to a topic and runs a job until it has taken them."""
     source = GrowingTopic(tmp_path / "topic")
-    schedule = Schedule(str(tmp_path / "state"), interval=None)
+    schedule = Schedule(str(tmp_path / "state"), interval=None, partitions=2)
 
-    def run_batch(job, payloads, target=output, **options):
-        query = job(spark, source.add(*payloads), target, schedule, **options)
+    def run_batch(job, payloads, target=output, arrival="2024-03-01", **options):
+        query = job(spark, source.add(*payloads, arrival=arrival), target, schedule, **options)
         query.awaitTermination()
         return query
 
@@ -72,6 +74,28 @@ def test_an_hour_closes_at_once_even_with_no_idle_batch_between(spark, run, outp
     assert_same_rows(hourly.last_published(messages.read(spark)).select("start_ts"), [(7200,)])
 
 
+def test_a_clock_far_ahead_can_be_kept_from_closing_every_hour(spark, run, output):
+    messages = MessageFolder(output)
+    for moment in (LIMIT_MS, "2024-03-02"):
+        run(hourly.publish_hourly_metrics, [event("view", moment)], messages, max_ahead="1 day")
+    found = hourly.last_published(messages.read(spark)).select("start_ts")
+    assert_same_rows(found, [(utc_ms("2024-03-02") // 1000,)])
+
+
+@pytest.mark.parametrize(
+    "job", [sessions.track_shop_sessions, conversions.match_views_to_buys, landing.pass_on_once]
+)
+def test_a_late_batch_costs_the_same_after_ten_times_the_history(run, monkeypatch, job):
+    monkeypatch.delattr(StreamTable, "read")
+    lookups = []
+    for users in (range(30), range(30, 300)):
+        run(job, [event("view", day * DAY_MS, f"u{n}") for n in users for day in range(10)])
+        query = run(job, [event("buy", day * DAY_MS + 1, f"u{users[0]}") for day in range(10)])
+        (state,) = query.lastProgress.stateOperators
+        lookups.append(state.customMetrics["rocksdbGetCount"])
+    assert 0 < lookups[1] <= 1.2 * lookups[0]
+
+
 def test_copies_are_dropped_however_late_and_after_a_repeated_batch(spark, run, output, tmp_path):
     first, other = event("buy", 5, uid=None), event("buy ", 5, uid=None)
     reordered = json.dumps(json.loads(first) | {"extra": 1}, sort_keys=True)
@@ -98,12 +122,15 @@ def test_landing_survives_a_repeated_batch(spark, run, output, tmp_path):
     run(landing.land_continuously, [event("buy", 0), event("view", None)])
     found = landing.read_landed(spark, output).select("msg_offset", "event_type", "p_date")
     assert_same_rows(found, [(0, "buy", "19700101"), (2, "buy", "19700101"), (3, "view", None)])
+    assert save_matrix(spark, FULL, output, f"{tmp_path}/matrix") == "19700101"
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/matrix/19700101"), [("u", 2, 1)])
 
 
 def test_cells_survive_a_repeated_batch(spark, run, output, tmp_path):
     run(items.track_cells, [event("view", 9), event("buy", None)])
     forget_last_commit(tmp_path)
-    run(items.track_cells, [event("view", 3, item="X"), event("view", 1, uid=None)])
+    query = run(items.track_cells, [event("view", 3, item="X"), event("view", 1, uid=None)])
+    assert rows_in_state(query) == 0
     expected = [("u", "view_x", 2, 9), ("u", "buy_x", 1, None)]
     assert_same_rows(items.cells_table(output).read(spark), expected)
 
@@ -135,19 +162,23 @@ def test_with_an_allowance_a_session_is_written_once_it_is_closed(spark, run, ou
     table = sessions.sessions_table(output)
     add(0, 2 * GAP)
     assert table.read(spark).isEmpty()
-    assert rows_in_state(add(GAP, DAY_MS)) == 1
+    assert [state.numRowsTotal for state in add(GAP, DAY_MS).lastProgress.stateOperators] == [1, 1]
     assert_same_rows(table.read(spark), [("u", DAY_MS, DAY_MS + 2 * GAP, 3, 3, 0, 0.0)])
 
 
-def test_a_reminder_is_due_after_a_quiet_day_unless_a_buy_turns_up(spark, run, output):
-    def reminders(now_ms):
-        return sessions.abandoned_spells(sessions.spells_table(output).read(spark), now_ms)
+def test_a_reminder_comes_after_a_quiet_day_and_follows_late_events(spark, run, output, tmp_path):
+    def reminders_at(arrival, *payloads):
+        run(
+            sessions.track_item_spells, [event("buy", arrival, uid="v"), *payloads], arrival=arrival
+        )
+        return sessions.reminders_table(output).read(spark)
 
-    run(sessions.track_item_spells, [event("view", 0), event("view", 5)])
-    assert reminders(DAY_MS + 5).isEmpty()
-    assert_same_rows(reminders(DAY_MS + 6), [("u", "x", 0, 5, 2)])
-    run(sessions.track_item_spells, [event("buy", DAY_MS + 5)])
-    assert reminders(None).isEmpty()
+    assert reminders_at("1970-01-02 00:00:00.005", event("view", 0), event("view", 5)).isEmpty()
+    assert_same_rows(sessions.pending_reminders(spark, output), [("u", "x", 0, 5, 2)])
+    assert_same_rows(reminders_at("1970-01-02 00:00:00.006"), [("u", "x", 0, 5, 2)])
+    forget_last_commit(tmp_path)
+    assert_same_rows(reminders_at("1970-01-09", event("view", 3)), [("u", "x", 0, 5, 3)])
+    assert reminders_at("1970-01-09", event("buy", DAY_MS + 5)).isEmpty()
 
 
 @pytest.mark.parametrize("lateness", [None, "1 day"])
@@ -161,10 +192,11 @@ def test_views_match_a_buy_once_whichever_arrives_first(spark, run, output, tmp_
     later = [event("view", bought - lag) for lag in lags] + [event("view", bought, uid="v")]
     far_ahead = [event(kind, 20 * DAY_MS, item=kind) for kind in ("view", "buy")]
     query = run(job, later + far_ahead, lateness=lateness)
+    views_held, buys_held = (1, 1) if lateness else (7, 2)
 
     found = conversions.matches_table(output).read(spark)
     assert_same_rows(found.select("lag_ms"), [(7,), (0,), (HOUR_MS,)])
-    assert rows_in_state(query) == (3 if lateness else 0)
+    assert rows_in_state(query) == views_held + 16 * buys_held
 
 
 def test_an_item_that_was_never_a_leader_can_overtake(spark, run, output):
