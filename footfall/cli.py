@@ -8,7 +8,19 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.jobs import chain, features, landing, mart, matrix, quarantine, ratings, relevance
+from footfall.jobs import (
+    chain,
+    erasure,
+    features,
+    landing,
+    mart,
+    matrix,
+    quarantine,
+    ratings,
+    relevance,
+    scheduled,
+)
+from footfall.models import audiences
 from footfall.operators.features import VOCABULARY_SIZE
 from footfall.operators.logs import feature_visits
 from footfall.operators.relevance import REPORT_LIMIT, relevance_report
@@ -109,6 +121,10 @@ def _add_batch_commands(command: AddCommand) -> None:
 
     sub = command("matrix", _matrix, input=lake, output=snapshots)
     sub.add_argument("--mode", choices=matrix.MODES, required=True)
+    sub.add_argument("--keep-latest", action="store_true", help="never save under an earlier date")
+
+    sub = command("scheduled", _scheduled)
+    sub.add_argument("job", choices=("land", "matrix", "ingest"))
 
     sub = command("features", _features, **_WEB_LOGS, snapshot="one dated snapshot", **_OUTPUT)
     sub.add_argument("--vocabulary-size", type=int, default=VOCABULARY_SIZE)
@@ -122,6 +138,12 @@ def _add_batch_commands(command: AddCommand) -> None:
     sub.add_argument("--size", type=int, default=VOCABULARY_SIZE)
     command("vectors", _vectors, **_WEB_LOGS, vocabulary="a saved vocabulary", **_OUTPUT)
 
+    command("gender-model", _gender_model, **_WEB_LOGS, **_CLIENTS, **_OUTPUT)
+
+    sub = command("erase", _erase, users="text files with one uid per line")
+    for store, text in {**stages, "mart": "folder of the client mart"}.items():
+        sub.add_argument(f"--{store}", help=text)
+
     command("quarantine-logs", _quarantine_logs, **_RAW_LOGS, **_OUTPUT)
     _with_start(command("quarantine-events", _quarantine_events, **_TOPIC, **_OUTPUT))
 
@@ -136,6 +158,7 @@ def _add_stream_commands(command: AddCommand) -> None:
     target = "kafka://servers/topic, or a folder for the messages"
     sub = stream_command("metrics", _metrics, **_TOPIC, target=target)
     sub.add_argument("--lateness", default=hourly.LATENESS, help="how long an hour stays open")
+    sub.add_argument("--max-ahead", help="ignore events this far ahead of the broker's time")
 
     sub = stream_command("stream", _stream, **_TOPIC, **_OUTPUT)
     sub.add_argument("job", choices=TOPIC_STREAMS)
@@ -208,7 +231,31 @@ def _land(spark: SparkSession, args: Arguments) -> None:
 
 def _matrix(spark: SparkSession, args: Arguments) -> None:
     """Build or update the user by item matrix."""
-    _print_snapshot(matrix.save_matrix(spark, args.mode, args.input, args.output))
+    _print_snapshot(matrix.save_matrix(spark, args.mode, args.input, args.output, args.keep_latest))
+
+
+def _scheduled(spark: SparkSession, args: Arguments) -> None:
+    """Run landing, the matrix job or both, with parameters from Spark settings."""
+    if args.job == "land":
+        scheduled.run_landing(spark, args.options)
+    elif args.job == "matrix":
+        _print_snapshot(scheduled.run_matrix(spark))
+    else:
+        _print_snapshot(scheduled.run_ingest(spark, args.options))
+
+
+def _gender_model(spark: SparkSession, args: Arguments) -> None:
+    """Learn gender from the clients' browsing, and save the model for stream-scores."""
+    labels = audiences.gender_labels(source_at(args.clients, args.options).read(spark))
+    visits = feature_visits(read_web_logs(spark, args.web_logs))
+    audiences.save_audience_model(visits, labels, args.output)
+
+
+def _erase(spark: SparkSession, args: Arguments) -> None:
+    """Erase users from the stored events, matrix, features and mart."""
+    stores = erasure.UserStores(args.events, args.matrix, args.features, args.mart)
+    report = erasure.erase_users(spark, spark.read.text(args.users).toDF("uid"), stores)
+    _show(report.where("users_erased > 0").orderBy("store", "folder"))
 
 
 def _features(spark: SparkSession, args: Arguments) -> None:
@@ -261,8 +308,8 @@ def _quarantine_events(spark: SparkSession, args: Arguments) -> None:
 def _metrics(spark: SparkSession, args: Arguments) -> None:
     """Publish live hourly revenue, visitors, purchases and average order value."""
     topic, target = topic_at(args.topic, args.options), sink_at(args.target, args.options)
-    query = hourly.publish_hourly_metrics(spark, topic, target, _schedule(args), args.lateness)
-    query.awaitTermination()
+    limits = args.lateness, args.max_ahead
+    hourly.publish_hourly_metrics(spark, topic, target, _schedule(args), *limits).awaitTermination()
 
 
 def _stream(spark: SparkSession, args: Arguments) -> None:

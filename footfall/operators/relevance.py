@@ -14,7 +14,7 @@ from footfall.operators.categories import site_categories
 from footfall.operators.filters import having
 from footfall.operators.joins import lookup_join, shuffle_join
 from footfall.operators.logs import as_counts, visit_counts
-from footfall.operators.ordering import top_per_group
+from footfall.operators.ordering import numbered, top_per_group
 from footfall.scratch import materialize
 
 REPORT_LIMIT = 100
@@ -66,6 +66,40 @@ def with_relevance(traffic: DataFrame) -> DataFrame:
     return traffic.withColumn("rel", score)
 
 
+def relevance_without(visits: DataFrame, members: DataFrame, left_out: DataFrame) -> DataFrame:
+    """How each domain's relevance and place change when the uids in `left_out` are not counted.
+
+    The columns are domain, automated_visits, rel_before, rel, place_before, place and moved. A
+    domain without a score has no place.
+    """
+    flags = left_out.select("uid", F.lit(True).alias("is_out")).distinct()
+    users = materialize(shuffle_join(members, flags, "uid", "full"), "user-weights")
+    n, is_out = F.col("visits"), F.col("is_out").eqNullSafe(True)
+    in_segment, weighted = n * F.zeroifnull("listings"), n * F.coalesce("listings", F.lit(1))
+    traffic = (
+        lookup_join(as_counts(visits), users, "uid", "left", fold="visits")
+        .groupBy("domain")
+        .agg(
+            F.sum(F.when(is_out, n).otherwise(0)).alias("automated_visits"),
+            F.sum(in_segment).alias("segment_before"),
+            F.sum(weighted).alias("visits_before"),
+            F.sum(F.when(~is_out, in_segment)).alias("segment"),
+            F.sum(F.when(~is_out, weighted)).alias("visits"),
+        )
+    )
+    traffic = materialize(traffic, "domain-traffic")
+    totals = traffic.agg(F.sum("segment_before"), F.sum("segment")).first()
+    for suffix, total in zip(("_before", ""), totals):
+        rel, place = f"rel{suffix}", f"place{suffix}"
+        score = relevance(F.col(f"segment{suffix}"), F.col(f"visits{suffix}"), F.lit(total or 0))
+        traffic = numbered(traffic.withColumn(rel, score), [F.desc(rel), "domain"], place)
+        traffic = traffic.withColumn(place, F.when(F.isnotnull(rel), F.col(place)))
+    moved = (F.col("place_before") - F.col("place")).alias("moved")
+    return traffic.select(
+        "domain", "automated_visits", "rel_before", "rel", "place_before", "place", moved
+    )
+
+
 def relevance_report(scores: DataFrame, limit: int = REPORT_LIMIT) -> DataFrame:
     """The most relevant domains in rank order: `url` holds the domain and `rel` is text."""
     best = scores.orderBy(F.desc("rel"), "domain").limit(limit)

@@ -15,6 +15,7 @@ from footfall.plans import (
     matrix,
     metrics,
     models,
+    privacy,
     quality,
     ratings,
     relevance,
@@ -39,6 +40,7 @@ _MODULES = (
     streams,
     estimates,
     models,
+    privacy,
 )
 
 

@@ -4,13 +4,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions.times import utc_ms
-from footfall.jobs.chain import ChainPaths, run_cycle
+from footfall.jobs.chain import run_cycle
 from footfall.jobs.features import save_vocabulary, vectors_over_saved_vocabulary
 from footfall.jobs.matrix import FULL, UPDATE
 from footfall.operators import features
+from footfall.operators.events import item_events, timed
+from footfall.operators.history import features_before_events
 from footfall.operators.matrix import with_item_counts
 from footfall.plans import inputs, sql
-from footfall.scratch import materialize, new_path, new_workspace
+from footfall.scratch import materialize, new_path
 
 _CUT = sql.ms(inputs.DEFAULT_CUT)
 
@@ -48,16 +50,6 @@ vectors AS (
 )"""
 
 
-def _chain_paths(spark: SparkSession, data_dir: str) -> ChainPaths:
-    workspace = new_workspace(spark, "chain")
-    return ChainPaths(
-        web_logs=inputs.as_json_files(spark, data_dir, "web_logs"),
-        events=f"{workspace}/events",
-        matrix=f"{workspace}/matrix",
-        features=f"{workspace}/features",
-    )
-
-
 def user_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each web user browses: visits by hour and weekday, and shares of the day's parts."""
     return features.time_features(inputs.web_visits(spark, data_dir))
@@ -102,7 +94,7 @@ WITH {_vectors(f"ts_ms < {_CUT}", f"ts_ms >= {_CUT}")} SELECT * FROM vectors"""
 
 def user_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The table that the feature job writes, with its matrix columns folded into item_counts."""
-    paths = _chain_paths(spark, data_dir)
+    paths = inputs.chain_paths(spark, data_dir)
     run_cycle(spark, inputs.topic(data_dir), paths, FULL)
     table = with_item_counts(spark.read.parquet(paths.features))
     return table.select("uid", "item_counts", *features.TIME_COLUMNS, "domain_features")
@@ -122,7 +114,7 @@ def topic_to_features(
     spark: SparkSession, data_dir: str, cut: str = inputs.DEFAULT_CUT
 ) -> DataFrame:
     """Each user's totals in the feature table after a full cycle up to `cut` and an update."""
-    paths = _chain_paths(spark, data_dir)
+    paths = inputs.chain_paths(spark, data_dir)
     earlier, later = inputs.topic_spans(data_dir, cut)
     run_cycle(spark, earlier, paths, FULL)
     first = materialize(_feature_totals(spark.read.parquet(paths.features), 1), "first-cycle")
@@ -160,3 +152,27 @@ browsing AS (
     FROM web_visits LEFT JOIN vocabulary ON feature_domain = domain GROUP BY uid
 )
 SELECT * FROM shopping JOIN browsing USING (uid)"""
+
+
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every view and purchase with its user's features as they stood just before it."""
+    events = item_events(timed(inputs.topic_events(spark, data_dir)))
+    return features_before_events(events, inputs.web_visits(spark, data_dir))
+
+
+POINT_IN_TIME_FEATURES_SQL = f"""
+WITH {sql.TOPIC_EVENTS}, {sql.WEB_VISITS},
+shop AS (
+    SELECT e.msg_partition, e.msg_offset, e.uid, e.event_type, e.event_ms, e.item,
+        count(*) FILTER (past.event_type = 'view') AS views,
+        count(*) FILTER (past.event_type = 'buy') AS buys,
+        count(*) FILTER (past.event_type = 'view' AND past.item = e.item) AS item_views,
+        count(*) FILTER (past.event_type = 'buy' AND past.item = e.item) AS item_buys
+    FROM item_events e LEFT JOIN item_events past ON past.uid = e.uid AND past.event_ms < e.event_ms
+    WHERE e.event_ms NOT NULL GROUP BY ALL
+)
+SELECT shop.*, count(ts_ms) AS web_visits,
+    count(*) FILTER (event_ms - ts_ms <= 604800000) AS web_visits_7d,
+    avg((hour(epoch_ms(ts_ms)) BETWEEN 9 AND 17)::INT) AS web_fraction_work_hours,
+    avg((hour(epoch_ms(ts_ms)) >= 18)::INT) AS web_fraction_evening_hours
+FROM shop LEFT JOIN web_visits v ON v.uid = shop.uid AND ts_ms < event_ms GROUP BY ALL"""

@@ -6,7 +6,9 @@ from footfall.jobs.relevance import read_report, score_segment_domains
 from footfall.operators import relevance
 from footfall.operators.filters import having
 from footfall.operators.graphs import spread_membership
+from footfall.operators.identities import round_the_clock_users
 from footfall.operators.mart import with_age_bands
+from footfall.operators.reach import reach_plan
 from footfall.operators.shop import category_buyers
 from footfall.plans import inputs, sql
 from footfall.scratch import new_workspace
@@ -137,3 +139,42 @@ spread AS (
     GROUP BY step, uid, is_member
 )
 SELECT uid, is_member, score FROM spread WHERE step = 10"""
+
+
+def segment_relevance_without_automation(
+    spark: SparkSession, data_dir: str, automated: DataFrame | None = None
+) -> DataFrame:
+    """How far each domain moves without the `automated` uids, by default the ever busy ones."""
+    visits = inputs.log_visits(spark, data_dir)
+    left_out = round_the_clock_users(visits) if automated is None else automated
+    return relevance.relevance_without(visits, inputs.members(spark, data_dir), left_out)
+
+
+SEGMENT_RELEVANCE_WITHOUT_AUTOMATION_SQL = f"""
+WITH {_DOMAIN_SCORES},
+automated AS (
+    SELECT uid FROM log_visits GROUP BY uid
+    QUALIFY count(*) > 3 * avg(count(*)) OVER ()
+        AND count(DISTINCT hour(epoch_ms(floor({sql.number("ts")})::BIGINT))) >= 20
+),
+human AS (
+    SELECT domain, count(listed.uid) AS s, s ** 2 / (count(*) * nullif(sum(s) OVER (), 0)) AS rel
+    FROM log_visits v ANTI JOIN automated USING (uid) LEFT JOIN listed ON v.uid = listed.uid
+    GROUP BY domain
+)
+SELECT domain, automated_visits, everyone.rel AS rel_before, human.rel,
+    if(rel_before NOT NULL, row_number() OVER (ORDER BY rel_before DESC, domain), NULL)
+        AS place_before,
+    if(human.rel NOT NULL, row_number() OVER (ORDER BY human.rel DESC, domain), NULL) AS place,
+    place_before - place AS moved
+FROM (
+    SELECT domain, count(*) FILTER (uid IN (FROM automated)) AS automated_visits
+    FROM log_visits GROUP BY domain
+)
+JOIN domain_scores everyone USING (domain) LEFT JOIN human USING (domain)"""
+
+
+def segment_reach_plan(spark: SparkSession, data_dir: str, picks: int | str = 20) -> DataFrame:
+    """Domains to advertise on that together reach many members, each counted once."""
+    visits = inputs.log_visits(spark, data_dir)
+    return reach_plan(visits, inputs.members(spark, data_dir), int(picks))

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import baskets, shop
 from footfall.operators.events import item_events
+from footfall.operators.history import price_periods
 from footfall.plans import inputs, sql
 from footfall.sources.tables import read_table
 
@@ -158,3 +159,32 @@ SELECT * FROM (
     FROM subsets GROUP BY item_set
 )
 WHERE baskets >= 2 AND support >= 0.002"""
+
+
+def item_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each item's prices as periods of validity, with the views and purchases in each."""
+    return price_periods(read_table(spark, data_dir, "shop_visits"))
+
+
+ITEM_PRICE_HISTORY_SQL = f"""
+WITH events AS (
+    SELECT *, {sql.slug("item_id")} AS item, {sql.day("ts_ms")} AS day FROM shop_visits
+    WHERE item_id NOT NULL AND ts_ms NOT NULL
+),
+days AS (
+    SELECT item, day, item_price AS price FROM events WHERE price > 0 GROUP BY item, day, price
+    QUALIFY row_number() OVER (PARTITION BY item, day ORDER BY count(*) DESC, price) = 1
+),
+changes AS (
+    SELECT *, lag(price) OVER (PARTITION BY item ORDER BY day) AS previous_price FROM days
+    QUALIFY price IS DISTINCT FROM previous_price
+),
+periods AS (
+    SELECT item, day AS valid_from, lead(day) OVER (PARTITION BY item ORDER BY day) AS valid_to,
+        price, previous_price
+    FROM changes
+)
+SELECT p.*, count(*) FILTER (event_type = 'view') AS views,
+    count(*) FILTER (event_type = 'buy') AS purchases
+FROM periods p JOIN events e ON e.item = p.item
+WHERE day >= valid_from AND coalesce(day < valid_to, true) GROUP BY ALL"""

@@ -6,6 +6,7 @@ from footfall.sources.topics import MessageFolder
 from footfall.streaming.hourly import demographic_sales_table
 from footfall.streaming.items import cells_table
 from footfall.streaming.relevance import ranking_table
+from footfall.streaming.scoring import read_scores
 from tests.helpers import GrowingTopic, assert_same_rows, event, write_table, write_web_logs
 
 
@@ -41,6 +42,9 @@ def test_mart(spark, footfall, tmp_path):
         "--web-logs @web --target @mart"
     )
     assert_same_rows(spark.read.parquet(f"{tmp_path}/mart"), [("u", "F", "25-34", 1, 1)])
+    (tmp_path / "requests").write_text("u\n")
+    footfall("erase --users @requests --mart @mart")
+    assert spark.read.parquet(f"{tmp_path}/mart").isEmpty()
 
 
 def test_three_stages_equal_one_cycle(spark, footfall, tmp_path):
@@ -75,3 +79,11 @@ def test_vectors_over_a_saved_vocabulary(spark, footfall, tmp_path):
     footfall("vocabulary --web-logs @web --output @vocabulary")
     footfall("vectors --web-logs @web --vocabulary @vocabulary --output @vectors")
     assert_same_rows(spark.read.parquet(f"{tmp_path}/vectors"), [("u", [1], 0)])
+
+
+def test_a_saved_model_scores_a_stream(spark, footfall, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    write_web_logs(tmp_path / "inbox" / "0.json", [("new", [(0, "http://a.test")])])
+    footfall("gender-model --web-logs @web --clients @client_profiles.parquet --output @model")
+    footfall("stream-scores --web-logs @inbox --model @model --output @scores --state @s --once")
+    assert read_scores(spark, f"{tmp_path}/scores").first()["score"] > 0.5
