@@ -65,7 +65,7 @@ def final_messages(events: DataFrame) -> DataFrame:
 def format_conversations(
     events: DataFrame, stretch_turns: int = STRETCH_TURNS, sample_chars: int = SAMPLE_CHARS
 ) -> DataFrame:
-    """Fold the log as `final_messages` does, and render it: conv_id, part, n_turns, text, loss_spans.
+    """Render the `final_messages` of the log: conv_id, part, n_turns, text, loss_spans.
 
     A conversation is one sample unless it crosses a multiple of `stretch_turns` or passes
     `sample_chars`. Then it is cut between turns, and its texts in the order of part make the whole.

@@ -1,8 +1,8 @@
 """Undoing leetspeak, spacing and repetition with a noisy-channel model.
 
-Every written character has a few readings: itself, a letter that it resembles, or nothing if it only
-spaces or stretches a word. These form a lattice, and the Viterbi algorithm finds the path with the
-least cost under the channel and a character language model of the whole corpus.
+Every written character has a few readings: itself, a letter that it resembles, or nothing if it
+only spaces or stretches a word. These form a lattice, and the Viterbi algorithm finds the path with
+the least cost under the channel and a character language model of the whole corpus.
 """
 
 import unicodedata

@@ -47,7 +47,9 @@ class SearchSettings(NamedTuple):
     tile_rows: int = 4096
 
 
-def near_duplicates(embeddings: DataFrame, settings: SearchSettings = SearchSettings()) -> DataFrame:
+def near_duplicates(
+    embeddings: DataFrame, settings: SearchSettings = SearchSettings()
+) -> DataFrame:
     """One row per input row: vec_id, n_links, component_id, kept and audited_recall.
 
     n_links counts the other rows whose cosine reaches the threshold, repeated rows included.
@@ -83,7 +85,9 @@ def _audited_components(nodes: DataFrame, settings: SearchSettings) -> tuple[Dat
     values = nodes.agg(F.sum(F.size("vector"))).first()[0] or 0
     shard_count = max(_FEWEST_SHARDS, math.ceil(values / settings.shard_values))
     lot = F.col("digest")[0]
-    dealt = nodes.select("node", "vector", lot.alias("lot"), F.pmod(lot, shard_count).alias("shard"))
+    dealt = nodes.select(
+        "node", "vector", lot.alias("lot"), F.pmod(lot, shard_count).alias("shard")
+    )
 
     def build(shard: pa.Table) -> pa.Table:
         return _build_shard(settings, shard)
@@ -129,7 +133,7 @@ def _audit(nodes: DataFrame, settings: SearchSettings) -> float:
     sample = nodes.orderBy(F.col("digest")[1]).limit(settings.audit_rows)
     sample = sample.select("node", "root", "vector").toArrow()
     compare = partial(_brute_force, settings.threshold, sample)
-    counts = nodes.select("node", "root", "vector").mapInArrow(compare, "node long, hit long, all long")
+    counts = nodes.select(*sample.column_names).mapInArrow(compare, "node long, hit long, all long")
     counts = counts.groupBy("node").agg(F.sum("hit").alias("hit"), F.sum("all").alias("all"))
     overall, by_vector = F.try_divide(F.sum("hit"), F.sum("all")), F.avg(F.try_divide("hit", "all"))
     return counts.agg(F.least(overall, by_vector, F.lit(1.0))).first()[0]
@@ -160,7 +164,8 @@ def _count_links(nodes: DataFrame, settings: SearchSettings) -> DataFrame:
     # Blocks of the core have negative numbers, and never meet each other.
     lot = F.col("digest")[1]
     block = F.when(core, -1 - F.pmod(lot, "core_blocks")).otherwise(F.pmod(lot, "outer_blocks"))
-    partners = F.sequence(F.when(core, 0).otherwise(-F.col("core_blocks")), F.col("outer_blocks") - 1)
+    first_partner = F.when(core, 0).otherwise(-F.col("core_blocks"))
+    partners = F.sequence(first_partner, F.col("outer_blocks") - 1)
     tiles = members.where("outer_blocks > 0").select(
         "root", "node", "copies", "vector", block.alias("block"), F.explode(partners).alias("other")
     )
@@ -257,7 +262,8 @@ def _verified_hits(
         layers = np.split(slots, np.cumsum(np.prod(shapes, axis=1))[:-1])
         graph = Graph(_unit(points), list(map(np.reshape, layers, shapes)))
         beam = min(asked["beam"][0].as_py() * widening, len(asked))
-        askers, nodes, squares = asking["node"].to_numpy(), asked["node"].to_numpy(), _squares(points)
+        askers, nodes = asking["node"].to_numpy(), asked["node"].to_numpy()
+        squares = _squares(points)
         for rows in _row_blocks(len(queries), beam * points.shape[1]):
             hits = graph.search(_unit(queries[rows]), beam)
             products = (points[hits] @ queries[rows, :, None])[:, :, 0]

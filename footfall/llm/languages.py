@@ -67,7 +67,9 @@ def fit_text_model(examples: DataFrame) -> TextModel:
 
     A tag such as en-GB counts as en. Without any example, the only language is UNDETERMINED.
     """
-    labelled = examples.select(_primary_tag(F.col("lang")).alias("lang"), whole_text().alias("text"))
+    labelled = examples.select(
+        _primary_tag(F.col("lang")).alias("lang"), whole_text().alias("text")
+    )
     counts = labelled.dropna().mapInArrow(_count_buckets, "lang string, bucket long, count long")
     found = counts.groupBy("lang", "bucket").agg(F.sum("count").alias("count")).toArrow()
     languages = sorted(found["lang"].unique().to_pylist()) or [UNDETERMINED]
@@ -84,7 +86,9 @@ def page_evidence(pages: DataFrame) -> DataFrame:
 
     The text is that of a page's articles if it has any, and else of the page without its frame.
     """
-    declarations = [F.nullif(F.regexp_extract("html", form, 1), F.lit("")) for form in _DECLARATIONS]
+    declarations = [
+        F.nullif(F.regexp_extract("html", form, 1), F.lit("")) for form in _DECLARATIONS
+    ]
     evidence = {
         "text": over_texts(_page_content, "string", "html"),
         "declared": F.coalesce(*declarations),
@@ -113,7 +117,8 @@ def identify(rows: DataFrame, model: TextModel) -> DataFrame:
     scored = materialize(scored.withColumn("votes", vote), "language-votes")
 
     known = lookup_join(scored, _host_counts(scored, model.languages), "host", stored=True)
-    known = known.join(F.broadcast(_markup_likelihoods(scored, model.languages)), "declared", "left")
+    by_declaration = F.broadcast(_markup_likelihoods(scored, model.languages))
+    known = known.join(by_declaration, "declared", "left")
     origin = F.transform(_minus("counts", "votes"), lambda count: F.log(count))
     markup = F.coalesce("markup", F.array_repeat(F.lit(0.0), len(model.languages)))
     known = known.withColumn("fused", _plus(_plus("text", markup), origin))
@@ -133,10 +138,10 @@ def _host_counts(scored: DataFrame, languages: list[str]) -> DataFrame:
     Each level's prior leaves out the votes of the level below, so that no page counts twice.
     """
     total = _total_votes(languages)
-    hosts = scored.groupBy("host").agg(total).withColumn("domain", F.regexp_extract("host", _DOMAIN, 0))
-    hosts = materialize(hosts, "hosts")
-    suffix = F.regexp_extract("domain", r"\.([^.]*)$", 1)
-    domains = materialize(hosts.groupBy("domain").agg(total).withColumn("suffix", suffix), "domains")
+    domain = F.regexp_extract("host", _DOMAIN, 0).alias("domain")
+    suffix = F.regexp_extract("domain", r"\.([^.]*)$", 1).alias("suffix")
+    hosts = materialize(scored.groupBy("host").agg(total, domain), "hosts")
+    domains = materialize(hosts.groupBy("domain").agg(total, suffix), "domains")
 
     corpus = np.array([(votes or 0) + 1 for votes in domains.agg(total).first().votes])
     country = F.create_map(*(F.lit(code) for pair in SUFFIX_LANGUAGES.items() for code in pair))
@@ -165,7 +170,8 @@ def _markup_likelihoods(scored: DataFrame, languages: list[str]) -> DataFrame:
 
 
 def _total_votes(languages: list[str]) -> Column:
-    return F.array(*(F.sum(F.col("votes")[place]) for place in range(len(languages)))).alias("votes")
+    sums = [F.sum(F.col("votes")[place]) for place in range(len(languages))]
+    return F.array(*sums).alias("votes")
 
 
 def _primary_tag(tag: Column) -> Column:
@@ -194,7 +200,8 @@ def _in_pages(counts: Column) -> Column:
 
 
 def _softmax(scores: Column) -> Column:
-    return _shares(let(F.array_max(scores), lambda top: F.transform(scores, lambda x: F.exp(x - top))))
+    odds = let(F.array_max(scores), lambda top: F.transform(scores, lambda x: F.exp(x - top)))
+    return _shares(odds)
 
 
 def _page_content(pages: pa.Array) -> pa.Array:

@@ -1,10 +1,10 @@
 """Dropping boilerplate lines whose template recurs across documents.
 
-Lines are parsed with the fixed-depth tree of the Drain log parser (He et al., 2017): tokens that look
-like values become wildcards, and the token count and the leading tokens lead to a leaf. Drain then
-merges a leaf's lines in order of arrival. Here they vote instead: a line keeps the tokens that most
-lines of its leaf have in the same position, and its other tokens are variable fields. The result
-depends on no order, and a leaf of any size can be spread over the cluster.
+Lines are parsed with the fixed-depth tree of the Drain log parser (He et al., 2017): tokens that
+look like values become wildcards, and the token count and the leading tokens lead to a leaf. Drain
+then merges a leaf's lines in order of arrival. Here they vote instead: a line keeps the tokens that
+most lines of its leaf have in the same position, and its other tokens are variable fields. The
+result depends on no order, and a leaf of any size can be spread over the cluster.
 """
 
 from collections.abc import Iterable, Iterator
@@ -178,29 +178,35 @@ def _with_ranked_tokens(forms: DataFrame, rules: TemplateRules) -> DataFrame:
     forms = materialize(forms, "compared-forms")
 
     cell = ["leaf", "position", "token"]
+    token = F.col("tokens")[F.col("position")].alias("token")
     cells = forms.withColumn("position", F.explode("odd"))
-    cells = cells.withColumn("token", F.col("tokens")[F.col("position")]).select("form", "texts", *cell)
+    cells = cells.select("form", "texts", "leaf", "position", token)
     votes = materialize(cells.groupBy(*cell).agg(F.sum("texts").alias("support")), "votes")
+
     vote_list = F.collect_list(F.struct("support", "position"))
     frequent = votes.where(F.col("support") >= rules.min_documents)
-    own = lookup_join(cells, frequent, cell, stored=True).groupBy("form").agg(vote_list.alias("own"))
+    ballots = lookup_join(cells, frequent, cell, stored=True)
     dissent = votes.groupBy("leaf", "position").agg(F.sum("support").alias("support"))
     dissent = materialize(dissent.groupBy("leaf").agg(vote_list.alias("dissent")), "dissent")
-    forms = shuffle_join(lookup_join(forms, dissent, "leaf", "left", stored=True), own, "form", "left")
+    forms = lookup_join(forms, dissent, "leaf", "left", stored=True)
+    forms = shuffle_join(forms, ballots.groupBy("form").agg(vote_list.alias("own")), "form", "left")
     forms = forms.withColumns({name: F.coalesce(name, F.array()) for name in ("own", "dissent")})
 
     def vote(support: Column, position: Column) -> Column:
         return F.struct(support.alias("support"), position.alias("position"))
 
     unanimous = F.array_except(_positions(), F.col("dissent").position)
-    against = F.concat("dissent", F.transform(unanimous, lambda at: vote(F.lit(0).cast("long"), at)))
-    against = F.sort_array(F.transform(against, lambda entry: F.array(entry.position, entry.support)))
+    against = F.concat(
+        F.transform("dissent", lambda entry: F.array(entry.position, entry.support)),
+        F.transform(unanimous, lambda at: F.array(at.cast("long"), F.lit(0))),
+    )
 
     def agreeing(by_position: Column) -> Column:
         shared = F.array_except(_positions(), "odd")
         return F.transform(shared, lambda at: vote(F.col("total") - by_position[at][1], at))
 
-    return forms.withColumn("ranked", F.sort_array(F.concat("own", let(against, agreeing)), False))
+    usual_votes = let(F.sort_array(against), agreeing)
+    return forms.withColumn("ranked", F.sort_array(F.concat("own", usual_votes), asc=False))
 
 
 def _positions() -> Column:
@@ -216,7 +222,7 @@ def _template(line: Column, fields: Column) -> Column:
         runs = F.zip_with(
             starts,
             ends,
-            lambda start, end: F.array_append(F.slice(tokens, start + 2, end - start - 1), WILDCARD),
+            lambda low, high: F.array_append(F.slice(tokens, low + 2, high - low - 1), WILDCARD),
         )
         return F.array_join(F.slice(F.flatten(runs), 1, F.size(tokens)), " ")
 

@@ -1,10 +1,10 @@
 """Mixing sources to target weights by Sainte-Laguë apportionment.
 
 The mix is made of blocks with the same number of tokens. Blocks go to the sources with the highest
-quotients target / (2 · blocks so far + 1). Cutting that order of quotients at evenly spaced divisors
-gives every output shard a whole-number quota per source, so each shard holds the same mix. A seed
-then shuffles each source's documents into a row of blocks, from which the shards fill their quotas;
-the row starts over for a source that is repeated.
+quotients target / (2 · blocks so far + 1). Cutting that order of quotients at evenly spaced
+divisors gives every output shard a whole-number quota per source, so each shard holds the same mix.
+A seed then shuffles each source's documents into a row of blocks, from which the shards fill their
+quotas; the row starts over for a source that is repeated.
 """
 
 import heapq
@@ -73,7 +73,8 @@ def mixed_documents(documents: DataFrame, recipe: Recipe) -> DataFrame:
             F.transform(spans, lambda span: F.when(span.repeat == repeat, span.start + span.tokens))
         )
 
-    copies = drawn.withColumn(place, F.explode(F.transform(F.array_distinct(spans.repeat), words_of)))
+    words_by_repeat = F.transform(F.array_distinct(spans.repeat), words_of)
+    copies = drawn.withColumn(place, F.explode(words_by_repeat))
     opening = F.slice(F.split("text", r"(?<=\S)(?=\s)"), 1, F.col(place).cast("int"))
     text = F.when(F.col(place) < words, F.array_join(opening, "")).otherwise(F.col("text"))
     return with_text(copies, text).drop(size, place)
@@ -152,7 +153,9 @@ def _draw(documents: DataFrame, size: str, recipe: Recipe) -> tuple[DataFrame, s
 def _apportion(sources: DataFrame, recipe: Recipe) -> DataFrame:
     """For each source, named in planned: source_size, target, blocks and block_tokens."""
     weight = F.greatest(F.nanvl(recipe.weight.cast("double"), F.lit(0.0)), F.lit(0.0))
-    weighted = sources.select(F.col("source").alias("planned"), "source_size", weight.alias("weight"))
+    weighted = sources.select(
+        F.col("source").alias("planned"), "source_size", weight.alias("weight")
+    )
     table = weighted.limit(MAX_SOURCES + 1).toArrow().sort_by("planned")
     if len(table) > MAX_SOURCES:
         raise ValueError(f"A mix can have at most {MAX_SOURCES} sources; merge the small ones.")
@@ -162,8 +165,9 @@ def _apportion(sources: DataFrame, recipe: Recipe) -> DataFrame:
     finest = targets[targets > 0].min(initial=np.inf) / _BLOCKS_OF_SMALLEST_TARGET
     block_tokens = int(np.clip(finest, 1, recipe.block_tokens))
     blocks = sainte_lague(targets, round(targets.sum() / block_tokens), caps // block_tokens)
-    table = table.append_column("target", pa.array(targets)).append_column("blocks", pa.array(blocks))
-    return sources.sparkSession.createDataFrame(table).withColumn("block_tokens", F.lit(block_tokens))
+    table = table.append_column("target", pa.array(targets))
+    plan = sources.sparkSession.createDataFrame(table.append_column("blocks", pa.array(blocks)))
+    return plan.withColumn("block_tokens", F.lit(block_tokens))
 
 
 def _spans(place: Column, size: Column, recipe: Recipe) -> Column:

@@ -20,18 +20,13 @@ from footfall.llm import (
     warc_writer,
 )
 from footfall.llm.columns import word_count
+from footfall.llm.tables import is_held_out, read_corpus_table, training_labels
 from footfall.scratch import materialize, new_path
-from footfall.sources.tables import table_path
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 SOURCE_WEIGHTS = (5, 2, 1)
 
 
-def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one of documents, labels, embeddings, pages and conversations."""
-    return spark.read.parquet(table_path(data_dir, name))
-
-
 def bpe_round_trip(
     spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
 ) -> DataFrame:
@@ -95,24 +90,17 @@ def embedding_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every document: doc_id, held_out (its label was not learned), score and predicted."""
     documents = read_corpus_table(spark, data_dir, "documents")
-    score = toxicity.toxicity_score(toxicity.fit_toxicity(documents, training_labels(spark, data_dir)))
-    scored = documents.select("doc_id", _held_out().alias("held_out"), score.alias("score"))
+    model = toxicity.fit_toxicity(documents, training_labels(spark, data_dir))
+    score = toxicity.toxicity_score(model)
+    scored = documents.select("doc_id", is_held_out().alias("held_out"), score.alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= toxicity.THRESHOLD).cast("int"))
 
 
-def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The labels without the third that is held out for measuring classifiers."""
-    return read_corpus_table(spark, data_dir, "labels").where(~_held_out())
-
-
-def _held_out() -> Column:
-    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
-
-
 def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of every page and every document, by a text model of documents.lang.
 
-    A row has either a page_id or a doc_id. Documents have no markup, and their source is their host.
+    A row has either a page_id or a doc_id. Documents have no markup, and their source is their
+    host.
     """
     documents = read_corpus_table(spark, data_dir, "documents")
     pages = read_corpus_table(spark, data_dir, "pages").select("page_id", "url", "html")

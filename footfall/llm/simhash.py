@@ -7,7 +7,8 @@ The table also decides which fingerprints meet at all. Pivots come in r + 2 fami
 differ only in bits that belong to that family. Flipping any other bit moves all distances of the
 family alike, so a linked pair has the same relative distances in at least two families. Every two
 families therefore define cells, and each link lies inside one. A crowded cell is divided again by
-pivots that vary in its remaining bits, so that cells are small whatever the data and no link is lost.
+pivots that vary in its remaining bits, so that cells are small whatever the data and no link is
+lost.
 """
 
 from collections.abc import Iterable, Iterator

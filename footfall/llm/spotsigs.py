@@ -1,8 +1,8 @@
 """SpotSigs document fingerprints (Theobald et al., 2008), in DataFrame functions only.
 
 Common words mark running prose, and are rare in menus and adverts. So each occurrence of one is an
-anchor, and forms a signature with the chain of content words that follows it. Documents are alike by
-the Jaccard similarity of their signature sets, which sets of very different length cannot reach.
+anchor, and forms a signature with the chain of content words that follows it. Documents are alike
+by the Jaccard similarity of their signature sets, which sets of very different length cannot reach.
 """
 
 import math
@@ -43,7 +43,8 @@ def signatures(text: Column | str = "text", spots: Spots = Spots()) -> Column:
 
     Words are runs of letters and digits in lower case. Chains skip anchors and may end early with
     the text, whose start also counts as an anchor. In a text without any anchor a chain starts at
-    every word, and one without words is its own signature, so no set is empty. Null is read as empty.
+    every word, and one without words is its own signature, so no set is empty. Null is read as
+    empty.
     """
 
     def chain(anchor: Column, content: Column, first: Column) -> Column:
@@ -54,7 +55,8 @@ def signatures(text: Column | str = "text", spots: Spots = Spots()) -> Column:
         places = F.transform(words, lambda word, place: F.when(word.isin(*spots.anchors), place))
         # The anchor at `place` that has `before` anchors before it follows the other words there.
         chains = F.transform(
-            F.array_compact(places), lambda place, before: chain(words[place], content, place - before)
+            F.array_compact(places),
+            lambda place, before: chain(words[place], content, place - before),
         )
         everywhere = F.transform(content, lambda word, place: chain(word, content, place + 1))
         opened = F.array_append(chains, chain(F.lit("<start>"), content, F.lit(0)))
@@ -76,7 +78,7 @@ def fingerprint(signature_set: Column | str) -> Column:
 
 
 def length_class(length: Column, threshold: float) -> Column:
-    """Partition set lengths so that sets alike by `threshold` are in the same or adjacent classes."""
+    """Partition set lengths so that sets alike by `threshold` are at most one class apart."""
     return F.floor(F.log(length) / (math.log(1 / threshold) + 1e-9))
 
 
@@ -89,7 +91,9 @@ def likeness(left: Column | str, right: Column | str, threshold: float = 0.1) ->
     return F.when(possible, jaccard).otherwise(0.0)
 
 
-def near_duplicates(documents: DataFrame, threshold: float = 0.8, spots: Spots = Spots()) -> DataFrame:
+def near_duplicates(
+    documents: DataFrame, threshold: float = 0.8, spots: Spots = Spots()
+) -> DataFrame:
     """One row per input row: doc_id, and component_id, the smallest doc_id that links lead to.
 
     Documents link at a likeness of `threshold` or more, and no link is missed. Equal sets, such as
@@ -111,7 +115,9 @@ def _buckets(sets: DataFrame, threshold: float) -> DataFrame:
     A set is listed under its own length class and the next, and only under its rarest signatures:
     one that shares none of those has too few left to reach the threshold.
     """
-    postings = sets.select("node", F.size("set").alias("length"), F.explode("set").alias("signature"))
+    postings = sets.select(
+        "node", F.size("set").alias("length"), F.explode("set").alias("signature")
+    )
     shared = materialize(postings.groupBy("signature").count().where("count > 1"), "shared-spots")
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "signature"))).signature
     listed = lookup_join(postings, shared, "signature", stored=True).groupBy("node", "length")

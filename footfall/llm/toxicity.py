@@ -63,24 +63,31 @@ def fit_toxicity(
     """Fit the character model on all texts, and the classifier on labels (doc_id, toxic).
 
     The classifier sees at most `examples_per_label` ids of each label, chosen by hash, and one of
-    each group of near copies. Null labels are ignored, and an id with both labels is toxic. With no
-    examples every score is 0.5.
+    each group of near copies. Its intercept makes up for the sampling. Null labels are ignored, and
+    an id with both labels is toxic. With no examples every score is 0.5.
     """
+    known = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
+    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     restorer = fit_restorer(documents)
-    examples = _examples(documents, labels, restorer, examples_per_label)
+    examples = _examples(documents, known, restorer, examples_per_label)
     markers = _find_markers(examples)
     described = examples.mapInArrow(partial(_describe, markers), "row array<double>").toArrow()
     rows = pc.list_flatten(described["row"]).to_numpy().reshape(-1, len(_POOLS) + 2)
     rows = rows[np.lexsort(rows.T)]
-    return ToxicityModel(restorer, markers, _logistic_weights(rows[:, :-1], rows[:, -1]))
+    weights = _logistic_weights(rows[:, :-1], rows[:, -1])
+    for toxic, count in known.groupBy("toxic").count().collect():
+        weights[-1] += (1 if toxic else -1) * math.log(max(count / examples_per_label, 1))
+    return ToxicityModel(restorer, markers, weights)
 
 
 def toxicity_score(model: ToxicityModel, text: Column | str = "text") -> Column:
-    """The probability that a whole text is toxic. Null and empty texts score as having no marker."""
+    """The probability that a whole text is toxic. Null and empty texts get the lowest."""
     return over_texts(partial(_score, model), "double", text)
 
 
-def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def drop_toxic(
+    documents: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """The rows that score below `threshold`, unchanged. Each row is judged by its text alone."""
     score = unused_name(documents, "score")
     scored = documents.withColumn(score, toxicity_score(model))
@@ -89,9 +96,7 @@ def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = TH
 
 def _examples(documents: DataFrame, labels: DataFrame, restorer: Restorer, limit: int) -> DataFrame:
     """Restored texts with their label. The broadcast has at most 2 · `limit` rows."""
-    known = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
-    known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    chosen = top_per_group(known, ["toxic"], [F.xxhash64("doc_id")], limit).drop("place")
+    chosen = top_per_group(labels, ["toxic"], [F.xxhash64("doc_id")], limit).drop("place")
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     texts = texts.withColumn("family", over_texts(_least_shingle, "long"))
     one_each = texts.groupBy("family", "toxic").agg(F.min("text").alias("text"))

@@ -79,10 +79,10 @@ def with_originals(records: DataFrame, *columns: str) -> DataFrame:
     """Add original, a struct of `columns` from the record that a revisit refers to, else null."""
     records = materialize(records, "records")
     revisits = records.where(F.isnotnull("refers_to"))
-    originals = records.select(F.col("record_id").alias("refers_to"), F.struct(*columns).alias("row"))
     wanted = materialize(revisits.select("refers_to").distinct(), "revisited")
-    originals = lookup_join(originals, wanted, "refers_to", "left_semi", stored=True)
-    originals = materialize(originals.groupBy("refers_to").agg(F.min("row").alias("original")), "firsts")
+    named = records.select("record_id", F.struct(*columns)).toDF("refers_to", "original")
+    named = lookup_join(named, wanted, "refers_to", "left_semi", stored=True).groupBy("refers_to")
+    originals = materialize(named.agg(F.min("original").alias("original")), "originals")
     resolved = lookup_join(revisits, originals, "refers_to", "left")
     return records.where(F.isnull("refers_to")).unionByName(resolved, allowMissingColumns=True)
 

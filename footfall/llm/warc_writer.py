@@ -1,4 +1,4 @@
-"""Archiving pages as WARC records in ZIP packages with the WACZ layout, each payload stored once."""
+"""Archiving pages as WARC records in ZIP packages with the WACZ layout, each payload once."""
 
 import base64
 import hashlib
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from footfall.llm import zip_files
 from footfall.llm.batches import map_rows
 from footfall.llm.warc_reader import MANIFEST, find_packages
-from footfall.operators.joins import lookup_join
+from footfall.operators.joins import lookup_join, shuffle_join
 from footfall.scratch import materialize, scratch_scope
 from footfall.sources.folders import Folder
 
@@ -28,7 +28,9 @@ PAGE_ID_HEADER = "WARC-Page-ID"
 _ARCHIVE = "data.warc.gz"
 # The profile by which the WARC standard marks a revisit of an identical payload.
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
-_HTTP_HEAD = "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+_HTTP_HEAD = (
+    "HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {}\r\n\r\n"
+)
 _UNSAFE_IN_URI = re.compile(r"[\x00-\x20\x7f\s]")
 _URI_PARTS = re.compile(r"(?:[a-z][a-z0-9+.-]*://(?:www\.)?([^/?#]*))?([^#]*)")
 
@@ -60,8 +62,9 @@ def write_packages(pages: DataFrame, folder: str, packaging: Packaging = Packagi
     spark = pages.sparkSession
     target = Folder(spark, folder)
     html = F.coalesce("html", F.lit("")).cast("binary")
-    page = F.struct(F.isnull("page_id").alias("unnamed"), "page_id", F.make_valid_utf8("url").alias("url"))
-    rows = pages.select(F.unhex(F.sha2(html, 256)).alias("key"), page.alias("page"), html.alias("html"))
+    url = F.make_valid_utf8("url").alias("url")
+    page = F.struct(F.isnull("page_id").alias("unnamed"), "page_id", url)
+    rows = pages.select(F.unhex(F.sha2(html, 256)), page, html).toDF("key", "page", "html")
     large = F.length("html") >= packaging.min_revisit_bytes
 
     # Each task passes on one copy of a payload, however many it reads.
@@ -78,12 +81,12 @@ def _revisits(rows: DataFrame) -> DataFrame:
     """Every row but the first of its payload: key, page, sha1, size and the original page."""
     slim = rows.select("key", "page", F.sha1("html").alias("sha1"), F.length("html").alias("size"))
     slim = materialize(slim, "payloads")
-    repeated = slim.groupBy("key").agg(F.min("page").alias("original"), F.count("*").alias("copies"))
-    repeated = materialize(repeated.where("copies > 1").drop("copies"), "repeated-payloads")
+    payloads = slim.groupBy("key").agg(F.min("page").alias("original"), F.count("*").alias("n"))
+    repeated = materialize(payloads.where("n > 1").drop("n"), "repeated-payloads")
     copies = lookup_join(slim, repeated, "key", stored=True)
     copies = materialize(copies.withColumn("number", F.monotonically_increasing_id()), "copies")
-    responses = copies.where("page <=> original").groupBy("key").agg(F.min("number").alias("number"))
-    return copies.join(responses.drop("key").hint("merge"), "number", "left_anti").drop("number")
+    responses = copies.where("page <=> original").groupBy("key").agg(F.min("number")).drop("key")
+    return shuffle_join(copies, responses.toDF("number"), "number", "left_anti").drop("number")
 
 
 def _write_all(folder: str, packaging: Packaging, rows: Iterator[dict]) -> Iterator[dict]:

@@ -43,7 +43,7 @@ _CHUNK_BYTES = 1 << 20
 
 
 class Member(NamedTuple):
-    """A file inside a ZIP file: its `stored_bytes` start at `offset`, and unpack to `size` bytes."""
+    """A file in a ZIP file: its `stored_bytes` start at `offset` and unpack to `size` bytes."""
 
     name: str
     method: int

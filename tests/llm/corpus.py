@@ -21,7 +21,8 @@ def prose(seed, count=60):
     """Invented words, every third of them a common English one."""
     rng = random.Random(seed)
     common = ("the", "of", "and", "is")
-    return " ".join(rng.choice(common) if n % 3 == 2 else w for n, w in enumerate(words(seed, count)))
+    invented = enumerate(words(seed, count))
+    return " ".join(rng.choice(common) if n % 3 == 2 else word for n, word in invented)
 
 
 def documents(spark, texts):

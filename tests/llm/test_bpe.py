@@ -7,6 +7,7 @@ import pytest
 import tiktoken
 
 from footfall.llm import bpe, reports
+from footfall.llm.tables import read_corpus_table
 from tests.helpers import assert_same_rows, frame, plan_text
 from tests.llm.corpus import ODD_TEXTS, documents, with_clashing_columns
 
@@ -54,7 +55,9 @@ def test_empty_table(spark):
 
 def test_unknown_ids_decode_to_null(spark):
     lists = [([104, 105],), ([],), (None,), ([104, None],), ([-1],), ([256],), ([9999],)]
-    rows = bpe.decode(frame(spark, lists, "token_ids array<int>"), bpe.serialise_model(SINGLE_BYTES))
+    rows = bpe.decode(
+        frame(spark, lists, "token_ids array<int>"), bpe.serialise_model(SINGLE_BYTES)
+    )
     assert_same_rows(rows.select("decoded"), [(b"hi",), (b"",), *[(None,)] * 5])
 
 
@@ -69,7 +72,7 @@ def test_report_digests_each_document_after_encoding_it_once(spark, small_tables
         return len(ids), *(hashlib.sha256(data).hexdigest() for data in (packed, text.encode()))
 
     encode = tiktoken_encoder(ranks)
-    rows = reports.read_corpus_table(spark, small_tables, "documents").collect()
+    rows = read_corpus_table(spark, small_tables, "documents").collect()
     found = reports.bpe_round_trip(spark, small_tables)
     assert plan_text(found).count("makeValid") == 1 and "Exchange" not in plan_text(found)
     assert_same_rows(found, [(row.doc_id, *digests(row.text, encode(row.text))) for row in rows])

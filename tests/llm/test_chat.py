@@ -66,7 +66,9 @@ def test_a_long_conversation_is_cut_between_turns_and_reads_back_whole(spark):
     assert max(sample.n_turns for sample in samples) < 30
     found = [turn for sample in samples for turn in chat.read_turns(sample.text)]
     assert found == [(role or "", text or "") for role, text in turns]
-    masked = [chat.unescape(row.text[start:end]) for row in samples for start, end in row.loss_spans]
+    masked = [
+        chat.unescape(row.text[start:end]) for row in samples for start, end in row.loss_spans
+    ]
     assert masked == [text or "" for role, text in turns if role == "assistant"]
 
 

@@ -32,7 +32,9 @@ def brute_force(vectors):
 
 def test_links_and_components_equal_brute_force_over_many_shards_and_tiles(spark):
     vectors = clustered_vectors()
-    rows = with_clashing_columns(frame(spark, list(enumerate(vectors.tolist())), EMBEDDINGS), "node")
+    rows = with_clashing_columns(
+        frame(spark, list(enumerate(vectors.tolist())), EMBEDDINGS), "node"
+    )
     found = near_duplicates(rows, SearchSettings(shard_values=6000, tile_rows=40))
     assert_same_rows(found, [(*row, 1.0) for row in brute_force(vectors)])
 

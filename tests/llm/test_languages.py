@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall.llm import languages, reports
+from footfall.llm.tables import read_corpus_table
 from tests.helpers import assert_same_rows, frame
 from tests.llm.corpus import ODD_TEXTS, with_clashing_columns
 
@@ -68,7 +69,7 @@ def test_without_examples_the_language_is_undetermined(spark, rows):
 
 
 def test_held_out_accuracy(spark, small_tables):
-    documents = reports.read_corpus_table(spark, small_tables, "documents")
+    documents = read_corpus_table(spark, small_tables, "documents")
     model = languages.fit_text_model(documents.where("doc_id % 2 = 0"))
     held_out = documents.where("doc_id % 2 = 1").withColumnRenamed("source", "host")
     found = languages.identify(held_out.withColumn("declared", F.lit("")), model)
@@ -78,6 +79,6 @@ def test_held_out_accuracy(spark, small_tables):
 def test_report_covers_pages_and_documents(spark, small_tables):
     found = reports.language_id(spark, small_tables).toArrow().to_pandas()
     for table, key in (("pages", "page_id"), ("documents", "doc_id")):
-        assert found[key].nunique() == reports.read_corpus_table(spark, small_tables, table).count()
+        assert found[key].nunique() == read_corpus_table(spark, small_tables, table).count()
     pages = found.dropna(subset="page_id")
     assert (pages.text_language == pages.declared).mean() >= 0.97

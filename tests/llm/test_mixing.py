@@ -8,6 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from footfall.llm import mixing, reports
+from footfall.llm.__main__ import main
 from tests.helpers import assert_same_rows, frame
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns
 
@@ -92,3 +93,10 @@ def test_mixed_documents_hold_exactly_the_words_taken(corpus):
 def test_nothing_to_mix(spark, rows):
     found = mixing.mix(frame(spark, rows, SOURCED), reports.standard_recipe())
     assert_same_rows(found.select("target", "taken"), [(0.0, 0)] * len(rows))
+
+
+def test_command_line_mixes_the_sample_documents(spark, small_tables, tmp_path):
+    main(["source_mix", "--data", small_tables, "--output", f"{tmp_path}/mix"])
+    sources = spark.read.parquet(f"{tmp_path}/mix").groupBy("source", "source_size", "target")
+    _, sizes, targets, taken = zip(*sources.sum("taken").collect())
+    assert sum(targets) == pytest.approx(sum(sizes)) and taken == pytest.approx(targets, rel=0.005)

@@ -19,7 +19,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     texts = toxic | {n: f"{text}\n{FOOTER}" for n, text in clean.items()} | odd
     texts |= {300 + n: clean[61] for n in range(100)} | {400: FOOTER}
     rows = [(n, text, None, ("a", "b", None)[(n or 0) % 3], None) for n, text in texts.items()]
-    docs = with_clashing_columns(frame(spark, rows + rows[70:75], DOCUMENTS), "dropped_lines", "size")
+    docs = with_clashing_columns(
+        frame(spark, rows + rows[70:75], DOCUMENTS), "dropped_lines", "size"
+    )
     write_table(tmp_path / "labels.parquet", [(n, int(n < 60)) for n in range(240)], LABELS)
 
     kept, columns = {}, docs.dtypes
@@ -35,7 +37,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     assert_same_rows([row[:2] for row in kept["simhash_near_dedup"]], list(survivors.items()))
     mixed = [row.source for row in kept["source_mix"]]
     assert mixed.count("a") > 2 * mixed.count("b") > 3 * mixed.count(None) > 0
-    digests = [(row.doc_id, hashlib.sha256(row.text.encode()).hexdigest()) for row in kept["source_mix"]]
+    digests = [
+        (row.doc_id, hashlib.sha256(row.text.encode()).hexdigest()) for row in kept["source_mix"]
+    ]
     assert_same_rows([(row.doc_id, row.decoded_sha256) for row in kept["bpe"]], digests)
 
 

@@ -60,7 +60,9 @@ def test_dividing_crowded_cells_loses_no_link(spark, distance, cell_size):
 def test_exactly_one_row_of_each_group_stays(spark, as_if_large):
     first, second, third = map(prose, range(3))
     rows = [(5, first), (5, first), (7, first.upper()), (None, first), (5, second), (None, third)]
-    rows = with_clashing_columns(frame(spark, rows + [(9, None), (8, "")], DOCUMENTS), "fingerprint")
+    rows = with_clashing_columns(
+        frame(spark, rows + [(9, None), (8, "")], DOCUMENTS), "fingerprint"
+    )
     kept = simhash.drop_near_duplicates(rows)
     assert kept.columns == rows.columns
     expected = [(5, first), (5, second), (None, third), (8, "")]

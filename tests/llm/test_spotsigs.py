@@ -42,7 +42,9 @@ def test_likeness_equals_the_jaccard_of_hand_made_chains(spark):
     for spots in (spotsigs.Spots(), spotsigs.Spots(chain_length=3, distance=2)):
         sets = pairs.withColumns({f"{n}_set": spotsigs.signatures(n, spots) for n in "ab"})
         same = spotsigs.fingerprint("a_set") == spotsigs.fingerprint("b_set")
-        found = sets.select("a", "b", F.size("a_set"), same, spotsigs.likeness("a_set", "b_set", 0.3))
+        found = sets.select(
+            "a", "b", F.size("a_set"), same, spotsigs.likeness("a_set", "b_set", 0.3)
+        )
         assert "Python" not in plan_text(found) and "Arrow" not in plan_text(found)
         for a, b, size, is_same, likeness in found.collect():
             left, right = (signatures_by_loops(text, *spots[1:]) for text in (a, b))

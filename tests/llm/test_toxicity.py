@@ -8,6 +8,7 @@ import pyarrow as pa
 import pytest
 
 from footfall.llm import deobfuscation, reports, toxicity
+from footfall.llm.tables import training_labels
 from footfall.llm.words import code_points
 from footfall.sources.tables import table_path
 from tests.helpers import assert_same_rows, frame
@@ -76,6 +77,13 @@ def test_filter_keeps_other_columns_and_repeated_rows(spark, model):
     assert_same_rows(toxicity.drop_toxic(rows, model), rows.where("doc_id > 0"))
 
 
+def test_sampling_the_labels_does_not_move_the_base_rate(spark):
+    texts = documents(spark, [prose(n, 9) for n in range(1000)])
+    labels = frame(spark, [(n, int(n < 100)) for n in range(1000)], LABELS)
+    model = toxicity.fit_toxicity(texts, labels, examples_per_label=80)
+    assert scores(spark, model, [""]) == [pytest.approx(0.1, abs=0.02)]
+
+
 def test_without_examples_the_odds_are_even(spark):
     model = toxicity.fit_toxicity(documents(spark, []), frame(spark, [], LABELS))
     assert all(math.isclose(score, 0.5) for score in scores(spark, model, ["1d10t", None]))
@@ -87,4 +95,4 @@ def test_held_out_accuracy(spark, large_tables):
     held_out = found.query("held_out").merge(labels)
     assert held_out.query("predicted == 1").toxic.mean() >= 0.93
     assert held_out.query("toxic == 1").predicted.mean() >= 0.88
-    assert len(held_out) + reports.training_labels(spark, large_tables).count() == len(labels)
+    assert len(held_out) + training_labels(spark, large_tables).count() == len(labels)

@@ -48,7 +48,8 @@ def test_packages_are_ordinary_zip_files_and_leftovers_are_ignored(spark, tmp_pa
 
     for path in tmp_path.glob("*.wacz"):
         with zipfile.ZipFile(path) as package:
-            assert 1 <= gzip.decompress(package.read("archive/data.warc.gz")).count(b"WARC/1.1") <= 2
+            archive = gzip.decompress(package.read("archive/data.warc.gz"))
+            assert 1 <= archive.count(b"WARC/1.1") <= 2
             for resource in json.loads(package.read("datapackage.json"))["resources"]:
                 digest = hashlib.sha256(package.read(resource["path"])).hexdigest()
                 assert resource["hash"] == f"sha256:{digest}"
@@ -66,7 +67,9 @@ def test_no_pages(spark, tmp_path):
 
 def write_foreign_package(path, archive_method=zipfile.ZIP_STORED):
     """Two plain records with damage between them, and an index of several gzip members."""
-    records = [b"WARC/1.0\r\nWARC-Type:\r\n resource\r\ncontent-length: 2\r\n\r\nhi\r\n\r\n", b"junk"]
+    records = [
+        b"WARC/1.0\r\nWARC-Type:\r\n resource\r\ncontent-length: 2\r\n\r\nhi\r\n\r\n", b"junk"
+    ]
     records.append(records[0].replace(b"hi", b"ho"))
     index = [b"!meta 0 {}"]
     for number, record in enumerate(records):
@@ -90,7 +93,9 @@ def test_foreign_packages_are_read_by_range(spark, tmp_path, monkeypatch, zip64)
 
     packages = warc_reader.find_packages(spark, str(tmp_path))
     members = warc_reader.list_members(packages).select("name", "method")
-    assert_same_rows(members, [("readme.txt", 0), ("archive/é.warc", 0), ("indexes/index.cdx.gz", 8)])
+    assert_same_rows(
+        members, [("readme.txt", 0), ("archive/é.warc", 0), ("indexes/index.cdx.gz", 8)]
+    )
     chosen = warc_reader.read_index(packages).where("url != 'u0'")
     found = warc_reader.read_records(chosen).selectExpr("record_type", "payload", "isnull(error)")
     assert_same_rows(found, [(None, None, False), ("resource", b"ho", True)])
