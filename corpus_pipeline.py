@@ -8,17 +8,18 @@ stage.
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.llm import lines, mixing, reports, simhash, toxicity
+from footfall.llm.tables import read_corpus_table, training_labels
 from footfall.scratch import IterationState
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn toxicity from the training labels, and remove the documents that score as toxic."""
-    model = toxicity.fit_toxicity(docs, reports.training_labels(spark, sf_dir))
+    model = toxicity.fit_toxicity(docs, training_labels(spark, sf_dir))
     return toxicity.drop_toxic(docs, model)
 
 
 def drop_boilerplate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave each recurring template in one text only, and remove the documents that this empties."""
+    """Leave each recurring template in one text, and remove the documents that this empties."""
     return lines.drop_boilerplate(docs, lines.TemplateRules(keep_first=True))
 
 
@@ -48,7 +49,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the table documents, and return the last one's result."""
-    docs, state = reports.read_corpus_table(spark, sf_dir, "documents"), IterationState("corpus")
+    docs, state = read_corpus_table(spark, sf_dir, "documents"), IterationState("corpus")
     for _, stage in STAGES:
         docs = state.save(stage(spark, docs, sf_dir))
     return docs
