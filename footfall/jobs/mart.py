@@ -45,15 +45,15 @@ def load_client_mart(
 
 
 def read_mart_cells(spark: SparkSession, table: Source) -> DataFrame:
-    """The mart as one row per client and count column: the profile, column_name and n.
-
-    The result is a copy, which stays valid when the table is reloaded.
-    """
+    """The mart as one row per client and count column: the profile, column_name and n."""
     with exact_column_names(spark):
         wide = table.read(spark)
         names = mart.count_columns(wide.columns)
-        copy = materialize(pivots.packed(wide, names, "counts"), "mart-copy")
-    return pivots.unpacked(copy, names, "counts")
+        rows = pivots.packed(wide, names, "counts")
+        # Names that differ only in case can be told apart only while the setting holds.
+        if len({name.lower() for name in names}) < len(names):
+            rows = materialize(rows, "mart-copy")
+    return pivots.unpacked(rows, names, "counts")
 
 
 def exact_column_names(spark: SparkSession) -> AbstractContextManager:

@@ -7,7 +7,7 @@ from footfall.jobs.mart import MartSources, load_client_mart, read_mart_cells
 from footfall.operators import mart
 from footfall.operators.filters import having
 from footfall.plans import inputs, sql
-from footfall.scratch import new_workspace
+from footfall.scratch import materialize, new_workspace
 from footfall.sources.stores import ParquetTable
 from footfall.sources.tables import read_table
 
@@ -86,7 +86,7 @@ def client_mart_refresh(
     """The cells that grow when a mart loaded as of `cut` is reloaded with all activity."""
     sources, table = _sources(spark, data_dir), ParquetTable(new_workspace(spark, "mart"))
     load_client_mart(spark, sources, table, before_ms=utc_ms(cut))
-    before = read_mart_cells(spark, table)
+    before = materialize(read_mart_cells(spark, table), "cells-before")
     load_client_mart(spark, sources, table)
     return mart.grown_cells(before, read_mart_cells(spark, table))
 

@@ -44,10 +44,9 @@ def test_runs_on_a_growing_topic_count_each_record_once(spark, source, tmp_path,
     for matrix in ("matrix", "rebuilt"):
         expected = [("u", "view_x", 3), ("u", "buy_x", 1)]
         assert_same_rows(latest_cells(spark, tmp_path / matrix), expected)
-    assert_same_rows(
-        read_ledger(spark, f"{tmp_path}/matrix"),
-        [(1, 0, 0, 1, 2, 1, 1), (2, 0, 2, 2, 1, 1, 3), (2, 3, 3, 3, 1, 1, 3), (3, 0, 4, 4, 1, 1, 4)],
-    )
+    ledger = [(1, 0, 0, 1, 2, 1, 1), (2, 0, 2, 2, 1, 1, 3), (2, 3, 3, 3, 1, 1, 3)]
+    ledger += [(3, 0, 4, 4, 1, 1, 4)]
+    assert_same_rows(read_ledger(spark, f"{tmp_path}/matrix"), ledger)
 
 
 def test_the_offset_setting_applies_only_until_a_position_is_saved(spark, source, tmp_path):

@@ -33,7 +33,8 @@ ROWS = {
     "domain_cats": [("a", "cars")] * 2
     + [("b", "cars"), ("b", "news"), ("c", None), ("WWW.D ", "news"), (None, "news")],
     "web_logs": [
-        ("m", [(MONDAY - WEEK_MS, "http://a"), (MONDAY - HOUR_MS, "http://a"), (MONDAY, "http://d")]),
+        ("m", [(MONDAY - WEEK_MS, "http://a"), (MONDAY - HOUR_MS, "http://a")]),
+        ("m", [(MONDAY, "http://d")]),
         ("n", [(0, "http://b"), (None, "http://c"), (0, None)]),
         (None, [(0, "http://d"), (0, "http://c"), (0, "http://e")]),
         ("x", []),
