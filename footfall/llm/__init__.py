@@ -2,6 +2,10 @@
 
 Operators take and return DataFrames; `reports` applies each to a folder of tables. Nothing else in
 footfall depends on this package.
+
+Every operator reads whole texts of any length, reads a null text as empty, and turns an empty table
+into an empty result. Its working columns never collide with the caller's; a result column replaces
+one of the same name.
 """
 
 import sys
