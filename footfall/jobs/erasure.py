@@ -1,8 +1,8 @@
 """Erasing users from the stored events and per-user tables.
 
-The rows that stay are first written to a staging folder, which then takes the place of the old one.
-An erasure that was interrupted has therefore lost nothing. Run it again before other jobs write to
-the stores: it finishes the swap, and takes over whatever staging folder was left.
+The rows that stay are first written to a staging folder, and then over the old ones. An erasure
+that was interrupted has therefore lost nothing. Run it again before other jobs write to the stores:
+it first writes back what was staged, and then stages in the same place.
 """
 
 from dataclasses import dataclass
@@ -16,8 +16,8 @@ from footfall.jobs.landing import UNDATED
 from footfall.jobs.mart import exact_column_names
 from footfall.operators.joins import lookup_join
 from footfall.scratch import materialize, scratch_scope
-from footfall.sources.files import SUCCESS_OPTION, replace_parquet, swap_in
-from footfall.sources.folders import Folder
+from footfall.sources.files import SUCCESS_OPTION, replace_parquet
+from footfall.sources.folders import SUCCESS_MARKER, Folder
 from footfall.sources.lake import UNDATED_FOLDER, EventLake
 from footfall.sources.schemas import LANDED_TYPES
 from footfall.sources.snapshots import SnapshotStore
@@ -77,32 +77,40 @@ def _erase_events(spark: SparkSession, users: DataFrame, store: str, path: str)
     dataset, staging = _with_staging(spark, path)
     if not dataset.exists():
         return []
-    is_own_staging, day = not staging.exists(), F.coalesce("p_date", F.lit(UNDATED))
-
-    def swap_days() -> None:
-        for staged in staging.subfolders() if staging.is_complete() else []:
-            swap_in(spark, staged, dataset.child(staged.name))
-
-    def lines() -> DataFrame:
-        stored = spark.read.schema(_LINES).text(dataset.path)
-        # Without any file, the reader would not know p_date for a partition column.
-        stored = stored if stored.inputFiles() else spark.createDataFrame([], _LINES)
-        return stored.withColumn("uid", F.from_json("value", "uid string")["uid"])
-
-    swap_days()
-    before = _census(lines(), users, day)
+    if staging.is_complete():
+        _write_back_days(spark, staging, dataset)
+    lines, day = _read_lines(spark, dataset), F.coalesce("p_date", F.lit(UNDATED))
+    before = _census(lines, users, day)
     touched = [name for name, (_, erased) in before.items() if erased]
-    if touched or not is_own_staging:
-        kept = lookup_join(lines().where(day.isin(touched)), users, "uid", "left_anti", stored=True)
-        writer = kept.drop("uid").hint("rebalance", "p_date").write.partitionBy("p_date")
-        writer = writer.options(**{SUCCESS_OPTION: "true", "partitionOverwriteMode": "static"})
-        writer.mode("overwrite").text(staging.path)
+    if touched or staging.exists():
+        kept = lookup_join(lines.where(day.isin(touched)), users, "uid", "left_anti", stored=True)
+        _write_lines(kept.hint("rebalance", "p_date"), staging, "static")
         for name in touched:
             staging.child(f"p_date={UNDATED_FOLDER if name == UNDATED else name}").create()
-        swap_days()
-        if is_own_staging:
-            staging.remove()
-    return _report(store, before, lines(), day)
+        _write_back_days(spark, staging, dataset)
+        _discard(staging)
+    return _report(store, before, _read_lines(spark, dataset), day)
+
+
+def _write_back_days(spark: SparkSession, staging: Folder, dataset: Folder) -> None:
+    """Give each staged day its remaining lines. A write by partition skips days without any."""
+    staged = _read_lines(spark, staging)
+    _write_lines(staged, dataset, "dynamic")
+    for day in filter(Folder.is_empty, staging.subfolders()):
+        staged.select("value").limit(0).write.mode("overwrite").text(dataset.child(day.name).path)
+
+
+def _read_lines(spark: SparkSession, dataset: Folder) -> DataFrame:
+    stored = spark.read.schema(_LINES).text(dataset.path)
+    # Without any file, the reader would not know p_date for a partition column.
+    stored = stored if stored.inputFiles() else spark.createDataFrame([], _LINES)
+    return stored.withColumn("uid", F.from_json("value", "uid string")["uid"])
+
+
+def _write_lines(lines: DataFrame, dataset: Folder, overwrite_mode: str) -> None:
+    options = {SUCCESS_OPTION: "true", "partitionOverwriteMode": overwrite_mode}
+    writer = lines.drop("uid").write.options(**options).partitionBy("p_date")
+    writer.mode("overwrite").text(dataset.path)
 
 
 def _erase_table(
@@ -111,7 +119,7 @@ def _erase_table(
     table, staging = _with_staging(spark, path)
     if staging.is_complete():
         if not table.is_complete() or table.completed_at() <= staging.completed_at():
-            swap_in(spark, staging, table)
+            replace_parquet(spark.read.parquet(staging.path), table.path)
     if not table.is_complete():
         return []
     rows = spark.read.parquet(table.path)
@@ -119,10 +127,17 @@ def _erase_table(
     if staging.exists() or any(erased for _, erased in before.values()):
         kept = lookup_join(rows, users, "uid", "left_anti", stored=True)
         replace_parquet(kept.select(*map(quote_name, rows.columns)), staging.path)
-        swap_in(spark, staging, table)
+        replace_parquet(spark.read.parquet(staging.path), table.path)
+        _discard(staging)
     return _report(store, before, spark.read.parquet(table.path), F.lit(label))
 
 
+def _discard(staging: Folder) -> None:
+    """Remove what this run staged. The marker goes first, so that no remnant counts as complete."""
+    staging.child(SUCCESS_MARKER).remove()
+    staging.remove()
+
+
 def _with_staging(spark: SparkSession, path: str) -> tuple[Folder, Folder]:
     folder = Folder(spark, path)
     return folder, Folder(spark, folder.path + _STAGING_SUFFIX)

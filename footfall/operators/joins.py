@@ -134,7 +134,10 @@ def _salt_hot_keys(
         numbered = facts.withColumn(_SALT, F.pmod(F.hash(F.monotonically_increasing_id()), 1 << 20))
         facts = materialize(numbered, "join-facts")
     else:
-        facts = facts.withColumn(_SALT, F.hash(*map(quote_name, salt_by)))
+        row = F.struct(*map(quote_name, salt_by))
+        # Spark hashes neither maps nor variants.
+        is_hashable = not any("map<" in kind or "variant" in kind for _, kind in facts.dtypes)
+        facts = facts.withColumn(_SALT, F.hash(row if is_hashable else row.cast("string")))
 
     # The rollup adds the count of all rows under a null hash, so that one pass gives both.
     most_hot = math.ceil(shuffle_partitions(spark) / _HOT_SHARE)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.sources import schemas
-from footfall.sources.folders import Folder
 
 SUCCESS_OPTION = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -59,17 +58,6 @@ def replace_parquet(rows: DataFrame, path: str) -> None:
     rows.write.option(SUCCESS_OPTION, True).mode("overwrite").parquet(path)
 
 
-def swap_in(spark: SparkSession, staged: Folder, result: Folder) -> None:
-    """Replace an earlier result by its finished successor, which takes over the name.
-
-    The earlier one is overwritten with no rows first. After a failure in between, call this again.
-    """
-    no_files = spark.range(0).withColumn("part", F.col("id")).write.partitionBy("part")
-    no_files = no_files.options(**{SUCCESS_OPTION: "false", "partitionOverwriteMode": "static"})
-    no_files.mode("overwrite").parquet(result.path)
-    staged.take_place_of(result)
-
-
 def write_top_report(ordered: DataFrame, limit: int, path: str) -> None:
     """Write the first `limit` rows, in order, as one tab-separated file, replacing an older one."""
     ordered.limit(limit).coalesce(1).write.mode("overwrite").options(**TSV_OPTIONS).csv(path)

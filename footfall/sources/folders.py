@@ -42,6 +42,10 @@ class Folder:
         names = sorted(entry.getPath().getName() for entry in listing if entry.isDirectory())
         return [self.child(name) for name in names]
 
+    def is_empty(self) -> bool:
+        """Whether the folder holds nothing, or doesn't exist."""
+        return not self.exists() or not len(self._file_system.listStatus(self._location))
+
     def is_complete(self) -> bool:
         """Whether a Spark write into this folder ran to its end."""
         return self.child(SUCCESS_MARKER).exists()
@@ -68,7 +72,7 @@ class Folder:
             raise OSError(f"Cannot rename {self.path} to {target.path}.")
 
     def take_place_of(self, empty: Folder) -> None:
-        """Give the folder the path of an empty one. It fails if that holds anything."""
+        """Give the folder the path of an empty or missing one. It fails if that holds anything."""
         hadoop, context = self._spark._jvm.org.apache.hadoop.fs, self._spark.sparkContext
         options = context._gateway.new_array(hadoop.Options.Rename, 1)
         options[0] = hadoop.Options.Rename.OVERWRITE

@@ -1,5 +1,6 @@
 """Dated Parquet snapshots of a per-user table, one folder per date."""
 
+import logging
 import re
 import uuid
 from collections.abc import Sequence
@@ -7,12 +8,14 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.sources.files import replace_parquet, swap_in
+from footfall.sources.files import replace_parquet
 from footfall.sources.folders import Folder
 
 _SNAPSHOT_FOLDER = re.compile(r"(?:staged-[0-9a-f]+-)?(?P<date>[0-9]{8})")
 _DELIVERIES = "footfall.deliveries"
 
+_log = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class Snapshot:
@@ -85,10 +88,19 @@ class SnapshotStore:
         staged.remove()
 
     def recover(self, spark: SparkSession) -> None:
-        """Finish any replacement that stopped after its staging folder was complete."""
+        """Finish any replacement that stopped after its staging folder was complete.
+
+        A failed write leaves the date's folder empty, and the staging folder takes its name. If a
+        killed process left files there, the snapshot is copied over them and the staging folder
+        stays.
+        """
         for date, folder in self._current_folders(spark).items():
-            if folder.name != date:
-                swap_in(spark, folder, Folder(spark, self.path).child(date))
+            target = Folder(spark, self.path).child(date)
+            if folder.name != date and target.is_empty():
+                folder.take_place_of(target)
+            elif folder.name != date:
+                replace_parquet(spark.read.parquet(folder.path), target.path)
+                _log.warning("%s is no longer needed and can be deleted.", folder.path)
 
     def _current_folders(self, spark: SparkSession) -> dict[str, Folder]:
         """For each date, the folder that was completed last; a staged one loses a tie."""

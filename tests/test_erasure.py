@@ -2,9 +2,9 @@ from itertools import count
 
 import pytest
 
+from footfall.jobs import erasure
 from footfall.jobs.erasure import UserStores, erase_users
 from footfall.jobs.ingest import ingest, read_ledger
-from footfall.sources.folders import Folder
 from footfall.sources.lake import EventLake
 from tests.helpers import GrowingTopic, assert_same_rows, event, frame
 
@@ -35,7 +35,7 @@ def assert_only_the_user_is_gone(spark, stores, tmp_path):
     assert_same_rows(spark.read.parquet(f"{stores.matrix}/20240302"), [("Gone", 0, 1), ("u", 0, 1)])
     assert_same_rows(spark.read.parquet(stores.mart), [("u", None)])
     assert read_ledger(spark, stores.matrix).count() == 1
-    assert not list(tmp_path.glob("**/*.erasing/**/part-*"))
+    assert not list(tmp_path.glob("**/*.erasing"))
 
 
 def test_report_and_untouched_folders(spark, stores, users, tmp_path):
@@ -56,19 +56,21 @@ def test_report_and_untouched_folders(spark, stores, users, tmp_path):
     assert untouched < files == set(tmp_path.rglob("*"))
 
 
-def test_interruptions_between_emptying_and_renaming_lose_nothing(
-    spark, stores, users, tmp_path, monkeypatch
-):
-    swaps, take_place_of = count(), Folder.take_place_of
+def test_failures_in_writing_back_lose_nothing(spark, stores, users, tmp_path, monkeypatch):
+    def fail_once(name, failing_call):
+        write, calls = getattr(erasure, name), count()
 
-    def swap_or_fail(staged, emptied):
-        if next(swaps) in (1, 4):
-            raise OSError("node lost")
-        take_place_of(staged, emptied)
+        def write_or_fail(rows, *arguments):
+            fails = next(calls) == failing_call
+            broken = rows.where("assert_true(hash(uid) = 0, 'node lost') IS NULL")
+            write(broken if fails else rows, *arguments)
 
-    monkeypatch.setattr(Folder, "take_place_of", swap_or_fail)
+        monkeypatch.setattr(erasure, name, write_or_fail)
+
+    fail_once("_write_lines", 3)
+    fail_once("replace_parquet", 1)
     for _ in range(2):
-        with pytest.raises(OSError, match="node lost"):
+        with pytest.raises(Exception, match="node lost"):
             erase_users(spark, users, stores)
     erase_users(spark, users, stores)
     assert_only_the_user_is_gone(spark, stores, tmp_path)

@@ -1,6 +1,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from footfall.operators import joins
 from footfall.operators.joins import fits_broadcast, lookup_join, repeated_lookup_join, skewed_join
 from footfall.session import temporary_setting
 from tests.helpers import assert_same_rows, frame, plan_text
@@ -30,6 +31,17 @@ def test_salted_join_spreads_hot_and_null_keys(as_if_large, facts, lookup):
     assert largest <= 500
 
 
+def test_stored_and_folded_facts_are_spread_without_a_copy(spark, as_if_large, lookup, monkeypatch):
+    monkeypatch.delattr(joins, "materialize")
+    facts = spark.range(2000).selectExpr("'hot' AS key", "map(id, 0) AS detail", "1 AS n")
+    joined = lookup_join(facts, lookup, "key", stored=True)
+    per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 2000 and max(per_task) < 1000
+    assert_same_rows(
+        lookup_join(facts.drop("detail"), lookup, "key", fold="n"), [("hot", 2000, "a")]
+    )
+
+
 def test_hot_keys_on_both_sides_are_spread_and_lose_no_pair(spark, as_if_large, facts):
     rows = [("hot", n) for n in range(30)] + [("k7", n) for n in range(300)] + [(None, 0)]
     other = frame(spark, rows, "key string, number int")
