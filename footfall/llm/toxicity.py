@@ -68,15 +68,16 @@ def fit_toxicity(
     """
     known = labels.select("doc_id", F.col("toxic").cast("int")).where(F.col("toxic").isin(0, 1))
     known = known.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    counts = dict(known.groupBy("toxic").count().collect())
+    rates = [examples_per_label / max(counts.get(label, 0), examples_per_label) for label in (0, 1)]
     restorer = fit_restorer(documents)
-    examples = _examples(documents, known, restorer, examples_per_label)
+    examples = _examples(documents, _sampled(known, rates, examples_per_label), restorer)
     markers = _find_markers(examples)
     described = examples.mapInArrow(partial(_describe, markers), "row array<double>").toArrow()
     rows = pc.list_flatten(described["row"]).to_numpy().reshape(-1, len(_POOLS) + 2)
     rows = rows[np.lexsort(rows.T)]
     weights = _logistic_weights(rows[:, :-1], rows[:, -1])
-    for toxic, count in known.groupBy("toxic").count().collect():
-        weights[-1] += (1 if toxic else -1) * math.log(max(count / examples_per_label, 1))
+    weights[-1] += math.log(rates[0] / rates[1])
     return ToxicityModel(restorer, markers, weights)
 
 
@@ -94,9 +95,15 @@ def drop_toxic(
     return scored.where(F.col(score) < threshold).drop(score)
 
 
-def _examples(documents: DataFrame, labels: DataFrame, restorer: Restorer, limit: int) -> DataFrame:
-    """Restored texts with their label. The broadcast has at most 2 · `limit` rows."""
-    chosen = top_per_group(labels, ["toxic"], [F.xxhash64("doc_id")], limit).drop("place")
+def _sampled(labels: DataFrame, rates: list[float], limit: int) -> DataFrame:
+    """At most `limit` ids of each label. Only about twice as many reach the task that ranks them."""
+    lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
+    drawn = labels.where(lot < 2 * F.lit(rates)[F.col("toxic")])
+    return top_per_group(drawn, ["toxic"], [lot], limit).drop("place")
+
+
+def _examples(documents: DataFrame, chosen: DataFrame, restorer: Restorer) -> DataFrame:
+    """Restored texts with their label, for a bounded sample of labels."""
     texts = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     texts = texts.withColumn("family", over_texts(_least_shingle, "long"))
     one_each = texts.groupBy("family", "toxic").agg(F.min("text").alias("text"))
