@@ -31,10 +31,12 @@ def ingest(
     mode: str = UPDATE,
     start: StartOffsets = EARLIEST,
     run: int | None = None,
+    resume: bool = True,
 ) -> str | None:
     """Land the records that no finished run has taken, and add them to the latest snapshot.
 
     `start` applies only to partitions without a saved position, and mode 'full' starts afresh.
+    Without `resume`, saved positions are ignored and the caller vouches that all records are new.
     `run` numbers the ledger entry, by default after the last one. Returns the date of the latest
     snapshot, or None while there has never been a dated event to name one after.
     """
@@ -42,7 +44,7 @@ def ingest(
     base = base_snapshot(spark, store, mode)
     last = _entries(spark, _entry_paths(spark, matrix_path, base)[-1:]).first() if base else None
     positions = dict(last["positions"]) if last else {}
-    if positions:
+    if positions and resume:
         given = offsets_by_partition(start)
         start = (dict.fromkeys(topic.partitions(spark)) if given is None else given) | positions
 
@@ -55,7 +57,8 @@ def ingest(
     name = f"run-{len(base.deliveries) + 1 if base else 1}-{delivery.fingerprint}".replace(":", "-")
     snapshot = next_snapshot(base, delivery._replace(fingerprint=name), keep_latest=True)
     cells = delivery.cells.unionByName(nonzero_cells(base.rows)) if base else delivery.cells
-    positions |= {partition: span.last_offset + 1 for partition, span in spans.items()}
+    for partition, span in spans.items():
+        positions[partition] = max(span.last_offset + 1, positions.get(partition, span.last_offset))
     taken = [
         {"msg_partition": partition, **span._asdict(), "landed": delivery.landed.get(partition, 0)}
         for partition, span in spans.items()

@@ -13,6 +13,7 @@ from footfall.operators.history import features_before_events
 from footfall.operators.matrix import with_item_counts
 from footfall.plans import inputs, sql
 from footfall.scratch import materialize, new_path
+from footfall.sources.topics import offset_spans
 
 _CUT = sql.ms(inputs.DEFAULT_CUT)
 
@@ -118,7 +119,10 @@ def topic_to_features(
     earlier, later = inputs.topic_spans(data_dir, cut)
     run_cycle(spark, earlier, paths, FULL)
     first = materialize(_feature_totals(spark.read.parquet(paths.features), 1), "first-cycle")
-    run_cycle(spark, later, paths, UPDATE)
+    # Saved offsets mark the cut, unless an archive's broker times run against its offsets there.
+    taken, rest = (offset_spans(span.read(spark)) for span in (earlier, later))
+    resume = all(taken[part].last_offset < rest[part].first_offset for part in taken.keys() & rest)
+    run_cycle(spark, inputs.topic(data_dir) if resume else later, paths, UPDATE, resume=resume)
     return first.unionByName(_feature_totals(spark.read.parquet(paths.features), 2))
 
 
