@@ -96,7 +96,7 @@ def drop_toxic(
 
 
 def _sampled(labels: DataFrame, rates: list[float], limit: int) -> DataFrame:
-    """At most `limit` ids of each label. Only about twice as many reach the task that ranks them."""
+    """At most `limit` ids of each label. About twice as many reach the task that ranks them."""
     lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
     drawn = labels.where(lot < 2 * F.lit(rates)[F.col("toxic")])
     return top_per_group(drawn, ["toxic"], [lot], limit).drop("place")
