@@ -20,7 +20,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.batches import list_array, over_texts
+from footfall.llm.batches import SLICE_BYTES, list_array, over_texts
 
 # Where texts are cut before merging: contractions, words, numbers, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -36,7 +36,8 @@ _RECENT_CHARACTERS = (
     "\U0001b123-\U0001b128\U0001b168\U0001d6a6\U0001df1f-\U0001df24\U0001df2b-\U0001df81"
     "\U0001df90-\U0001df96\U0001dfcd-\U0001dfff\U0001e6c0-\U0001e6de\U0001e6e0-\U0001e6e2"
     "\U0001e6e4\U0001e6e5\U0001e6e7-\U0001e6ed\U0001e6f0-\U0001e6f4\U0001e6fe\U0001e6ff"
-    "\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479]"
+    "\U0002b73a-\U0002b73f\U0002b81e\U0002cea2-\U0002cead\U000323b0-\U00033479"
+    "\U0003d000-\U0003fc3f]"
 )
 
 # The character of each byte. Visible ASCII stands for itself; the rest moves past Latin-1.
@@ -108,16 +109,18 @@ class _Encoder(dict):
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         has_recent = pc.match_substring_regex(texts, _RECENT_CHARACTERS).to_pylist()
-        split_texts = map(self._split, texts.to_pylist(), has_recent)
-        packed = [b"".join(map(self.__getitem__, pre_tokens)) for pre_tokens in split_texts]
+        packed = list(map(self._packed_ids, texts.to_pylist(), has_recent))
         ids = np.frombuffer(b"".join(packed), "<i4")
         return list_array(np.fromiter(map(len, packed), np.int64) // ids.itemsize, ids)
 
-    def _split(self, text: str, has_recent: bool) -> list[str]:
-        if not has_recent:
-            return self._pattern.findall(text, concurrent=False)
-        stand_in = regex.sub(_RECENT_CHARACTERS, "\ufffd", text)
-        return [text[match.start() : match.end()] for match in self._pattern.finditer(stand_in)]
+    def _packed_ids(self, text: str, has_recent: bool) -> bytes | bytearray:
+        if not has_recent and len(text) <= SLICE_BYTES:
+            return b"".join(map(self.__getitem__, self._pattern.findall(text, concurrent=False)))
+        # Match by match is slower, but holds no list of pre-tokens and can split by a stand-in.
+        packed = bytearray()
+        for match in self._pattern.finditer(regex.sub(_RECENT_CHARACTERS, "\ufffd", text)):
+            packed += self[text[match.start() : match.end()]]
+        return packed
 
     def __missing__(self, pre_token: str) -> bytes:
         characters = _to_characters(pre_token.encode())

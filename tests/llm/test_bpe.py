@@ -37,10 +37,10 @@ def check_round_trip(spark, ranks, texts):
 
 def test_odd_texts_get_the_ids_of_tiktoken(spark, ranks):
     rng = random.Random(1)
-    characters = [chr(point) for point in range(0x34000) if not 0xD800 <= point < 0xE000]
+    characters = [chr(point) for point in range(0x40000) if not 0xD800 <= point < 0xE000]
     noise = ["'s a".join(rng.choices(characters, k=200)) for _ in range(20)]
     spacing = ["".join(rng.choices(" \n\t\x1c\x85'sl1é", k=60)) for _ in range(40)]
-    special = ["<|endoftext|>", "<s> <unk> <no token> ▁", "aaaaa", "aaaaa"]
+    special = ["<|endoftext|>", "<s> <unk> <no token> ▁", "aaaaa", "aaaaa", "so long " * 300_000]
     check_round_trip(spark, ranks, ODD_TEXTS + noise + spacing + special)
 
 
