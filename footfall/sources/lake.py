@@ -1,9 +1,11 @@
 """The event lake: JSON datasets `buy` and `view`, each with one folder per event day."""
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from functools import reduce
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.sources.folders import Folder
@@ -63,10 +65,17 @@ class EventLake:
         return [path for path in paths if Folder(spark, path).exists()]
 
     def _write(self, events: Datasets, mode: str, **options: str) -> None:
-        for event_type, rows in events.items():
-            if self.is_streamed(rows.sparkSession):
-                raise ValueError(f"{self.path} belongs to a stream; land batches elsewhere.")
+        """Write the datasets side by side, so that one uses the cores that the other leaves."""
+        spark = next(iter(events.values())).sparkSession
+        if self.is_streamed(spark):
+            raise ValueError(f"{self.path} belongs to a stream; land batches elsewhere.")
+
+        @inheritable_thread_target(spark)
+        def write(event_type: str) -> None:
             # Rebalancing gives a quiet day one file and spreads a busy day over many tasks.
-            dataset = rows.hint("rebalance", "p_date")
+            dataset = events[event_type].hint("rebalance", "p_date")
             writer = dataset.write.mode(mode).options(**options).partitionBy("p_date")
             writer.json(self.dataset_path(event_type))
+
+        with ThreadPoolExecutor(len(events)) as pool:
+            list(pool.map(write, events))
