@@ -20,7 +20,6 @@ from footfall.llm.batches import list_array, over_texts, slices
 from footfall.llm.columns import unused_name
 from footfall.llm.deobfuscation import Restorer, fit_restorer, restored_text
 from footfall.llm.words import MIXER, ngram_counts, ngram_hashes, split_words, word_hashes
-from footfall.operators.ordering import top_per_group
 from footfall.scratch import materialize, scratch_scope
 
 THRESHOLD = 0.7
@@ -96,10 +95,13 @@ def drop_toxic(
 
 
 def _sampled(labels: DataFrame, rates: list[float], limit: int) -> DataFrame:
-    """At most `limit` ids of each label. About twice as many reach the task that ranks them."""
+    """At most `limit` ids of each label. Only about twice as many are ever ranked."""
     lot = F.xxhash64("doc_id") / 2.0**64 + 0.5
-    drawn = labels.where(lot < 2 * F.lit(rates)[F.col("toxic")])
-    return top_per_group(drawn, ["toxic"], [lot], limit).drop("place")
+    clean, toxic = (
+        labels.where((F.col("toxic") == label) & (lot < 2 * rate)).orderBy(lot).limit(limit)
+        for label, rate in enumerate(rates)
+    )
+    return clean.union(toxic)
 
 
 def _examples(documents: DataFrame, chosen: DataFrame, restorer: Restorer) -> DataFrame:
