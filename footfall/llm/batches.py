@@ -6,7 +6,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -14,13 +14,26 @@ from pyspark.sql.types import StructType
 from footfall.llm.columns import whole_text
 
 SLICE_BYTES = 1 << 21
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROWS_AT_ONCE = 256
 _BYTES_PER_VALUE = 32
 
 
+def use_small_batches() -> None:
+    """Have Spark hand Python about SLICE_BYTES at a time, unless the session names a size itself.
+
+    Workers keep the memory of their largest batch, and by default that is 64 MB of text.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, SLICE_BYTES)
+
+
 def slices(texts: pa.Array) -> Iterator[pa.Array]:
     """Cut non-null texts into consecutive runs of about SLICE_BYTES. No text is divided."""
-    numbers = np.cumsum(pc.binary_length(texts).to_numpy()) // SLICE_BYTES
+    lengths = pc.binary_length(texts).to_numpy()
+    numbers = (np.cumsum(lengths) - lengths) // SLICE_BYTES
     cuts = [0, *(np.flatnonzero(np.diff(numbers)) + 1), len(texts)]
     return (texts[start:end] for start, end in pairwise(cuts))
 
@@ -33,6 +46,7 @@ def over_texts(
     def apply(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([kernel(part) for part in slices(texts)])
 
+    use_small_batches()
     # Without the mark, the optimizer runs the kernel again for every use of the column.
     return F.arrow_udf(apply, result_type).asNondeterministic()(whole_text(text))
 
@@ -68,6 +82,7 @@ def map_rows(
     def apply(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _packed(step(_unpacked(batches)), arrow_schema)
 
+    use_small_batches()
     return rows.mapInArrow(apply, schema)
 
 

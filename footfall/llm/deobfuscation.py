@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.batches import list_array, over_texts, slices
+from footfall.llm.batches import list_array, over_texts, slices, use_small_batches
 from footfall.llm.columns import whole_text
 from footfall.llm.words import code_points, is_letter, split_words
 
@@ -113,6 +113,7 @@ class Restorer:
 
 def fit_restorer(documents: DataFrame) -> Restorer:
     """Count the character n-grams of all texts. The table has 32^4 cells, whatever the corpus."""
+    use_small_batches()
     texts = documents.select(whole_text().alias("text"))
     per_task = texts.mapInArrow(_count_ngrams, "ngram long, count long")
     found = per_task.groupBy("ngram").agg(F.sum("count").alias("count")).toArrow()

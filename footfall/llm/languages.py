@@ -19,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.batches import list_array, over_texts, slices
+from footfall.llm.batches import list_array, over_texts, slices, use_small_batches
 from footfall.llm.columns import let, whole_text
 from footfall.llm.words import NO_NGRAM, ngram_counts, ngram_hashes, split_words
 from footfall.operators.joins import lookup_join
@@ -67,6 +67,7 @@ def fit_text_model(examples: DataFrame) -> TextModel:
 
     A tag such as en-GB counts as en. Without any example, the only language is UNDETERMINED.
     """
+    use_small_batches()
     labelled = examples.select(
         _primary_tag(F.col("lang")).alias("lang"), whole_text().alias("text")
     )
