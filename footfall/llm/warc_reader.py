@@ -71,7 +71,9 @@ def read_records(entries: DataFrame) -> DataFrame:
     A damaged record has only its package, its offset and an error.
     """
     ranges = entries.select("package", "offset", "length").dropna()
-    stripes = ranges.repartition("package", F.floor(F.col("offset") / _STRIPE_BYTES))
+    # The count is given, or Spark would merge the tasks by the size of the index rows alone.
+    stripe = F.floor(F.col("offset") / _STRIPE_BYTES)
+    stripes = ranges.repartition(shuffle_partitions(entries.sparkSession), "package", stripe)
     return map_rows(stripes.sortWithinPartitions("package", "offset"), _records, _RECORDS)
 
 
