@@ -13,7 +13,8 @@ from pyspark.sql.types import StructType
 
 from footfall.llm.columns import whole_text
 
-SLICE_BYTES = 1 << 21
+# Kernels need up to a hundred times the size of their slice while they work on it.
+SLICE_BYTES = 1 << 19
 
 _BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 _ROWS_AT_ONCE = 256
