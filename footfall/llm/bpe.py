@@ -9,7 +9,7 @@ import base64
 import codecs
 import struct
 from collections.abc import Mapping
-from functools import cached_property
+from functools import cached_property, partial
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.batches import SLICE_BYTES, list_array, over_texts
+from footfall.llm.columns import unused_name
 
 # Where texts are cut before merging: contractions, words, numbers, other signs and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -44,6 +45,7 @@ _RECENT_CHARACTERS = (
 _BYTE_CHARACTERS = "".join(chr(byte if 33 <= byte <= 126 else 256 + byte) for byte in range(256))
 _CACHED_PRE_TOKENS = 200_000
 _LONGEST_CACHED = 64
+_ROUND_TRIP = {"token_ids": "array<int>", "packed_ids": "binary", "decoded": "binary"}
 
 # Enum values of the sentencepiece model format.
 _NORMAL_PIECE, _UNKNOWN_PIECE, _CONTROL_PIECE = 1, 2, 3
@@ -92,15 +94,26 @@ def decode(encoded: DataFrame, model: bytes) -> DataFrame:
     tokens = _tokens_by_id(model)
 
     def join_tokens(lists: pa.Array) -> pa.Array:
-        ids = lists.flatten()
-        known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
-        lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-        joined = pc.binary_join(list_array(lengths, tokens.take(pc.if_else(known, ids, None))), b"")
-        return pc.if_else(lists.is_valid(), joined, None)
+        return _decoded(tokens, lists)
 
     return encoded.withColumn("decoded", F.arrow_udf(join_tokens, "binary")("token_ids"))
 
 
+def encode_and_decode(
+    documents: DataFrame, model: bytes, pattern: str = SPLIT_PATTERN
+) -> DataFrame:
+    """`encode` and then `decode`, with packed_ids: the ids as little-endian 32-bit integers.
+
+    Applied one after the other, the two need two Python workers per task, and executors keep idle
+    workers with their memory for all later stages. This needs one.
+    """
+    kernel = partial(_round_trip, _Encoder(model, pattern), _tokens_by_id(model))
+    fields = ", ".join(f"{name} {kind}" for name, kind in _ROUND_TRIP.items())
+    both = unused_name(documents, "round_trip")
+    rows = documents.withColumn(both, over_texts(kernel, fields))
+    return rows.withColumns({name: F.col(both)[name] for name in _ROUND_TRIP}).drop(both)
+
+
 class _Encoder(dict):
     """Encodes the texts of one task, and keeps the packed ids of the first pre-tokens it meets."""
 
@@ -141,6 +154,21 @@ class _Encoder(dict):
         return {piece: number for number, piece in enumerate(_pieces(self._processor))}
 
 
+def _round_trip(encoder: _Encoder, tokens: pa.Array, texts: pa.Array) -> pa.Array:
+    lists = encoder(texts)
+    packed = [ids.astype("<u4").tobytes() for ids in lists.to_numpy(zero_copy_only=False)]
+    columns = [lists, pa.array(packed, pa.binary()), _decoded(tokens, lists)]
+    return pa.StructArray.from_arrays(columns, list(_ROUND_TRIP))
+
+
+def _decoded(tokens: pa.Array, lists: pa.Array) -> pa.Array:
+    ids = lists.flatten()
+    known = pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens)))
+    lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
+    joined = pc.binary_join(list_array(lengths, tokens.take(pc.if_else(known, ids, None))), b"")
+    return pc.if_else(lists.is_valid(), joined, None)
+
+
 def _pieces(processor: sentencepiece.SentencePieceProcessor) -> list[str]:
     return processor.id_to_piece(list(range(len(processor))))
 

@@ -1,9 +1,7 @@
 """Each corpus operator applied to a folder of Parquet tables, with production settings."""
 
-import hashlib
 import os
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -42,20 +40,15 @@ def tokenised(documents: DataFrame, tokenizer_dir: str | None = None) -> DataFra
     """
     path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANK_FILE)
     model = bpe.serialise_model(bpe.read_ranks(path))
-    return bpe.decode(bpe.encode(documents, model), model).select(
+    return bpe.encode_and_decode(documents, model).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_digest_ids, "string")("token_ids").alias("ids_sha256"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
         "token_ids",
     )
 
 
-def _digest_ids(lists: pa.Array) -> pa.Array:
-    packed = (ids.astype("<u4") for ids in lists.to_numpy(zero_copy_only=False))
-    return pa.array([hashlib.sha256(ids).hexdigest() for ids in packed], pa.string())
-
-
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without its boilerplate: doc_id, text and dropped_lines."""
     documents = read_corpus_table(spark, data_dir, "documents")

@@ -1,6 +1,7 @@
 import hashlib
 import os
 import random
+import re
 import struct
 
 import pytest
@@ -34,6 +35,11 @@ def check_round_trip(spark, ranks, texts):
     expected = [(n, expected_ids(text), (text or "").encode()) for n, text in enumerate(texts)]
     assert_same_rows(found.select("doc_id", "token_ids", "decoded"), expected)
 
+    at_once = bpe.encode_and_decode(rows, model)
+    assert at_once.columns == [*rows.columns, "packed_ids"]
+    with_packed = [(n, ids, data, struct.pack(f"<{len(ids)}I", *ids)) for n, ids, data in expected]
+    assert_same_rows(at_once.select("doc_id", "token_ids", "decoded", "packed_ids"), with_packed)
+
 
 def test_odd_texts_get_the_ids_of_tiktoken(spark, ranks):
     rng = random.Random(1)
@@ -75,4 +81,5 @@ def test_report_digests_each_document_after_encoding_it_once(spark, small_tables
     rows = read_corpus_table(spark, small_tables, "documents").collect()
     found = reports.bpe_round_trip(spark, small_tables)
     assert plan_text(found).count("makeValid") == 1 and "Exchange" not in plan_text(found)
+    assert len(set(re.findall(r"ArrowEvalPython .*", plan_text(found)))) == 1
     assert_same_rows(found, [(row.doc_id, *digests(row.text, encode(row.text))) for row in rows])
