@@ -2,13 +2,15 @@
 
 Lines are parsed with the fixed-depth tree of the Drain log parser (He et al., 2017): tokens that
 look like values become wildcards, and the token count and the leading tokens lead to a leaf. Drain
-then merges a leaf's lines in order of arrival. Here they vote instead: a line keeps the tokens that
-most lines of its leaf have in the same position, and its other tokens are variable fields. The
-result depends on no order, and a leaf of any size can be spread over the cluster.
+then merges a leaf's lines in order of arrival. Here the leaf's usual line, the one in most texts,
+takes all similar lines into its family, and the same is repeated on the rest. A family has one
+template. The result depends on no order, and a leaf of any size can be spread over the cluster.
 """
 
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import partial
+from functools import partial, reduce
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -28,22 +30,24 @@ WILDCARD = "<*>"
 # Tokens that are values on sight: numbers, dates, identifiers, mail addresses and links.
 _VALUE = r"[0-9]|.@.|://"
 _MASKED = 0
-# The share of the lines with a template's rarest token that must have all its other tokens too.
-# Frequent words that meet by chance stay below it, however large the corpus.
-_COHESION = 0.5
 # A leaf is crowded above both this many tokens and this share of an average shuffle partition.
 _CROWDED_TOKENS = 5_000
 _CROWDED_SHARE = 1 / 64
+# Each pass over a crowded leaf takes so many times larger pieces, up to this many tokens.
+_PIECE_GROWTH = 32
+_PIECE_TOKENS = 1 << 20
 _LINES = "array<struct<line: int, leaf: long, constants: int, tokens: array<int>>>"
 
 
 class TemplateRules(NamedTuple):
     """What makes a template, and when it recurs.
 
-    A line keeps at least `similarity` of its tokens, and no fewer than `min_constants`. A template
-    recurs if `min_documents` different texts have it. Exact copies of a document count once, since
-    erasing all of them is not the way to deduplicate them. With `keep_first`, a template stays in
-    the text with the smallest doc_id, so that an article with many variants survives once.
+    A line joins the family of a usual line that it matches in at least `similarity` of its
+    positions, and no fewer than `min_constants`. The template has a wildcard wherever the family's
+    lines differ, and recurs if `min_documents` different texts have one of them. Exact copies of a
+    document count once, since erasing all of them is not the way to deduplicate them. With
+    `keep_first`, a template stays in the text with the smallest doc_id, so that an article with
+    many variants survives once.
     """
 
     min_documents: int = 5
@@ -70,7 +74,8 @@ def drop_recurring_lines(
     texts unchanged, whatever its doc_id. n_chars is updated, and other columns stay as they are.
     """
     key, drops = unused_name(documents, "key"), unused_name(documents, "drops")
-    found = _recurring_lines(_candidate_lines(documents, rules), rules)
+    candidates, limit = _candidate_lines(documents, rules)
+    found = _recurring_lines(candidates, limit, rules)
     entries = F.sort_array(F.collect_set(F.struct("line", "fields")))
     by_document = materialize(found.groupBy("key").agg(entries).toDF(key, drops), "dropped-lines")
     marked = shuffle_join(documents.withColumn(key, document_key()), by_document, key, "left")
@@ -93,19 +98,19 @@ def drop_recurring_lines(
     return with_text(marked.withColumn(listed_in, dropped), text).drop(key, drops)
 
 
-def _candidate_lines(documents: DataFrame, rules: TemplateRules) -> DataFrame:
+def _candidate_lines(documents: DataFrame, rules: TemplateRules) -> tuple[DataFrame, float]:
     """Parsed lines, without the many that provably share too few tokens with their leaf.
 
     That proof needs a leaf in one task, so the lines of crowded leaves skip it. There are at most
-    1 / _CROWDED_SHARE such leaves per shuffle partition, which bounds the broadcast.
+    1 / _CROWDED_SHARE such leaves per shuffle partition, which bounds the broadcast. Also returns
+    the number of tokens above which a leaf is crowded.
     """
     parsed = F.inline_outer(over_texts(partial(_parse, rules), _LINES))
     origin = "doc_id", document_key().alias("key"), F.xxhash64("text").alias("content")
     lines = documents.select(*origin, "text").select("doc_id", "key", "content", parsed)
     lines = lines.where(F.col("leaf").isNotNull())
 
-    leaves = lines.groupBy("leaf").agg(F.sum(F.size("tokens")).alias("size"))
-    leaves = materialize(leaves, "leaves")
+    leaves = materialize(_leaf_sizes(lines), "leaves")
     total = leaves.agg(F.sum("size")).first()[0] or 0
     limit = max(_CROWDED_TOKENS, _CROWDED_SHARE * total / shuffle_partitions(lines.sparkSession))
     crowded = leaves.where(F.col("size") > limit).select("leaf", F.lit(True).alias("crowded"))
@@ -114,103 +119,83 @@ def _candidate_lines(documents: DataFrame, rules: TemplateRules) -> DataFrame:
     routed = lines.join(F.broadcast(crowded), "leaf", "left").withColumn("route", route)
     routed = routed.repartition("route").sortWithinPartitions("route")
     candidates = routed.mapInArrow(partial(_prune, rules), routed.schema).drop("route", "crowded")
-    return materialize(candidates.withColumn("form", F.xxhash64("leaf", "tokens")), "lines")
+    return materialize(candidates.withColumn("form", F.xxhash64("leaf", "tokens")), "lines"), limit
 
 
-def _recurring_lines(lines: DataFrame, rules: TemplateRules) -> DataFrame:
+def _leaf_sizes(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("leaf").agg(F.sum(F.size("tokens")).alias("size"))
+
+
+def _recurring_lines(lines: DataFrame, limit: float, rules: TemplateRules) -> DataFrame:
     """The lines to drop: key, line, and which of the line's tokens are variable fields."""
-    forms = lines.groupBy("form", "leaf", "constants", "tokens").agg(
-        F.count_distinct("content").alias("texts")
-    )
-    forms = materialize(_generalise(materialize(forms, "forms"), rules), "templates")
-    uses = lookup_join(lines.drop("leaf", "constants", "tokens"), forms, "form", stored=True)
-    uses = materialize(uses, "template-uses")
-
-    per_text = uses.groupBy("template", "content").agg(
-        F.size(F.collect_set("form")).alias("forms"),
-        F.max("weakest").alias("weakest"),
-        F.min("doc_id").alias("doc_id"),
-    )
-    is_cohesive = F.sum("forms") >= _COHESION * F.max("weakest")
+    # Lines in more texts come first, and a fraction made of the hash decides between equals.
+    rank = F.col("form") / 2.0**65 - F.count_distinct("content")
+    forms = lines.groupBy("form", "leaf", "constants", "tokens").agg(rank.alias("rank"))
+    forms = _families(materialize(forms, "forms"), limit)
+    uses = lines.drop("leaf", "constants", "tokens")
+    uses = lookup_join(uses, forms.select("form", "template"), "form", stored=True)
+    uses = materialize(uses.drop("form"), "template-uses")
+
+    per_text = uses.groupBy("template", "content").agg(F.min("doc_id").alias("doc_id"))
     verdicts = per_text.groupBy("template").agg(
         F.count("*").alias("holders"),
-        is_cohesive.alias("is_cohesive"),
         F.min(F.struct(F.isnull("doc_id"), "doc_id", "content")).content.alias("first"),
     )
-    verdicts = materialize(verdicts.where(F.col("holders") >= rules.min_documents), "verdicts")
-    judged = lookup_join(uses, verdicts, "template", stored=True)
-    dropped = judged.where(F.col("is_cohesive") | (F.col("texts") >= rules.min_documents))
+    verdicts = verdicts.where(F.col("holders") >= rules.min_documents)
+    fields = F.array_distinct(F.flatten(F.collect_set("fields"))).alias("fields")
+    verdicts = shuffle_join(verdicts, forms.groupBy("template").agg(fields), "template")
+    dropped = lookup_join(uses, materialize(verdicts, "verdicts"), "template", stored=True)
     if rules.keep_first:
         dropped = dropped.where(F.col("content") != F.col("first"))
-    fields = F.when(F.col("is_cohesive"), F.col("fields")).otherwise(F.col("masked"))
-    return dropped.select("key", "line", fields.alias("fields"))
-
-
-def _generalise(forms: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Give each distinct line a template from its best supported tokens, if it has enough."""
-    voted = _with_ranked_tokens(forms, rules)
-    voted = voted.withColumn("weakest", F.get("ranked", F.col("constants") - 1).support)
-    kept = F.filter("ranked", lambda vote: vote.support >= F.col("weakest")).position
-    voted = voted.withColumn("kept", F.sort_array(kept))
-    tokens = F.col("tokens")
-    masked = F.filter(_positions(), lambda position: tokens[position] == _MASKED)
-    template = F.xxhash64("leaf", "kept", F.transform("kept", lambda position: tokens[position]))
-    return voted.where(F.col("weakest") >= rules.min_documents).select(
-        "form",
-        "texts",
-        "weakest",
-        template.alias("template"),
-        masked.alias("masked"),
-        F.array_union(masked, F.array_except(_positions(), "kept")).alias("fields"),
-    )
+    return dropped.select("key", "line", "fields")
 
 
-def _with_ranked_tokens(forms: DataFrame, rules: TemplateRules) -> DataFrame:
-    """Add ranked: (support, position) for the line's tokens that matter, the best supported first.
+def _families(forms: DataFrame, limit: float) -> DataFrame:
+    """Every distinct line's form, its usual line's form as template, and some of their fields.
 
-    Only tokens that differ from their leaf's usual line become rows. The usual token of a position
-    has the support that those leave, so a template's constants are never exploded or shuffled.
+    One task finds the usual lines in the head of a leaf, its first `limit` tokens or so by rank.
+    The tail of a crowded leaf meets them in pieces, and what matches none is left for the next
+    pass. Where a head ends has no effect on the families.
     """
-    usual = F.max(F.struct("texts", "tokens")).tokens.alias("usual")
-    leaves = materialize(forms.groupBy("leaf").agg(F.sum("texts").alias("total"), usual), "usual")
-    odd = F.filter(_positions(), lambda at: F.col("tokens")[at] != F.col("usual")[at])
-    forms = lookup_join(forms, leaves, "leaf", stored=True).withColumn("odd", odd).drop("usual")
-    forms = materialize(forms, "compared-forms")
-
-    cell = ["leaf", "position", "token"]
-    token = F.col("tokens")[F.col("position")].alias("token")
-    cells = forms.withColumn("position", F.explode("odd"))
-    cells = cells.select("form", "texts", "leaf", "position", token)
-    votes = materialize(cells.groupBy(*cell).agg(F.sum("texts").alias("support")), "votes")
-
-    vote_list = F.collect_list(F.struct("support", "position"))
-    frequent = votes.where(F.col("support") >= rules.min_documents)
-    ballots = lookup_join(cells, frequent, cell, stored=True)
-    dissent = votes.groupBy("leaf", "position").agg(F.sum("support").alias("support"))
-    dissent = materialize(dissent.groupBy("leaf").agg(vote_list.alias("dissent")), "dissent")
-    forms = lookup_join(forms, dissent, "leaf", "left", stored=True)
-    forms = shuffle_join(forms, ballots.groupBy("form").agg(vote_list.alias("own")), "form", "left")
-    forms = forms.withColumns({name: F.coalesce(name, F.array()) for name in ("own", "dissent")})
-
-    def vote(support: Column, position: Column) -> Column:
-        return F.struct(support.alias("support"), position.alias("position"))
-
-    unanimous = F.array_except(_positions(), F.col("dissent").position)
-    against = F.concat(
-        F.transform("dissent", lambda entry: F.array(entry.position, entry.support)),
-        F.transform(unanimous, lambda at: F.array(at.cast("long"), F.lit(0))),
-    )
-
-    def agreeing(by_position: Column) -> Column:
-        shared = F.array_except(_positions(), "odd")
-        return F.transform(shared, lambda at: vote(F.col("total") - by_position[at][1], at))
-
-    usual_votes = let(F.sort_array(against), agreeing)
-    return forms.withColumn("ranked", F.sort_array(F.concat("own", usual_votes), asc=False))
-
-
-def _positions() -> Column:
-    return F.sequence(F.lit(0), F.size("tokens") - 1)
+    columns, placed = forms.columns, []
+    while True:
+        cuts = _head_cuts(forms, limit)
+        forms = forms.join(F.broadcast(cuts), "leaf", "left")
+        forms = forms.withColumn("in_head", F.isnull("cut") | (F.col("rank") <= F.col("cut")))
+        heads = _matched(forms.where("in_head"), F.col("leaf"))
+        placed.append(heads)
+        if cuts.isEmpty():
+            break
+        usual = heads.where("form = template AND cut IS NOT NULL").select(*forms.columns)
+        usual = usual.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("pieces") - 1)))
+        tails = forms.where("NOT in_head").withColumn("piece", F.pmod("form", "pieces"))
+        tails = _matched(tails.unionByName(usual), F.xxhash64("leaf", "piece")).where("NOT in_head")
+        placed.append(tails.where(F.isnotnull("template")).drop("piece"))
+        forms = tails.where(F.isnull("template")).select(*columns)
+        if forms.isEmpty():
+            break
+        limit = max(limit, min(limit * _PIECE_GROWTH, _PIECE_TOKENS))
+    return reduce(DataFrame.unionByName, placed).select("form", "template", "fields")
+
+
+def _head_cuts(forms: DataFrame, limit: float) -> DataFrame:
+    """For each leaf of over `limit` tokens, its number of pieces and the last rank of its head."""
+    crowded = _leaf_sizes(forms).where(F.col("size") > limit)
+    crowded = crowded.select("leaf", F.ceil(F.col("size") / limit).alias("pieces"))
+    ranks = F.percentile_approx("rank", [0.5**halvings for halvings in range(64)])
+    cut = F.get(ranks, F.ceil(F.log2("pieces")).cast("int")).alias("cut")
+    cuts = forms.join(F.broadcast(crowded), "leaf").groupBy("leaf", "pieces").agg(cut)
+    return materialize(cuts, "cuts")
+
+
+def _matched(forms: DataFrame, route: Column) -> DataFrame:
+    """Add template and fields, from the lines with the same route. Crowded leaves keep tokens."""
+    routed = forms.withColumn("route", route).repartition("route")
+    routed = routed.sortWithinPartitions("route", "rank", "form")
+    schema = f"{routed.schema.toDDL()}, template long, fields array<int>"
+    matched = routed.mapInArrow(_match, schema)
+    tokens = F.when(F.isnotnull("cut"), F.col("tokens"))
+    return materialize(matched.withColumn("tokens", tokens).drop("route"), "families")
 
 
 def _template(line: Column, fields: Column) -> Column:
@@ -276,3 +261,55 @@ def _prune(rules: TemplateRules, batches: Iterable[pa.RecordBatch]) -> Iterator[
         supported = rows[owners[support[cells] >= rules.min_documents]]
         enough = np.bincount(supported, minlength=len(batch)) >= batch["constants"].to_numpy()
         yield batch.filter(pc.or_(batch["crowded"].is_valid(), enough))
+
+
+def _match(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add each line's template, if it has one, and the fields that its family has on this route."""
+    for batch in whole_groups(batches, "route"):
+        values, offsets = batch["tokens"].values.to_numpy(), batch["tokens"].offsets.to_numpy()
+        values, offsets = values[offsets[0] : offsets[-1]], offsets - offsets[0]
+        in_head = batch["in_head"].to_numpy(zero_copy_only=False)
+        constants = batch["constants"].to_numpy()
+        own = np.arange(len(batch))
+        usual, is_field = own.copy(), values == _MASKED
+        starts = np.unique(batch["route"], return_index=True)[1]
+        for start, end in pairwise([*starts.tolist(), len(batch)]):
+            if end - start > 1:
+                span = slice(offsets[start], offsets[end])
+                tokens = values[span].reshape(end - start, -1)
+                found = _usual_lines(tokens, constants[start], in_head[start:end])
+                rows, positions = np.nonzero(tokens != tokens[found])
+                varies = np.zeros(tokens.shape, bool)
+                varies[found[rows], positions] = True
+                is_field[span] |= varies[found].ravel()
+                usual[start:end] = start + found
+        owners = own.repeat(np.diff(offsets))[is_field]
+        positions = (np.flatnonzero(is_field) - offsets[owners]).astype(np.int32)
+        fields = list_array(np.bincount(owners, minlength=len(batch)), positions)
+        templates = pa.array(batch["form"].to_numpy()[usual], mask=(usual == own) & ~in_head)
+        yield batch.append_column("template", templates).append_column("fields", fields)
+
+
+def _usual_lines(tokens: np.ndarray, constants: int, in_head: np.ndarray) -> np.ndarray:
+    """For each row, the first usual row that it matches in `constants` positions, or else itself.
+
+    A row of the head that matches none is usual. Two rows that match share one of the
+    `size - constants + 1` rarest tokens of each, so only rows that do are compared.
+    """
+    size = tokens.shape[1]
+    places = (tokens + (np.arange(size) << 32)).ravel()
+    _, cells, support = np.unique(places, return_inverse=True, return_counts=True)
+    by_rarity = (support[cells] << 32 | cells).reshape(tokens.shape)
+    rarest = np.sort(by_rarity, axis=1)[:, : size - constants + 1]
+    is_shared = rarest >> 32 > 1
+    usual, holders = np.arange(len(tokens)), defaultdict(list)
+    for row in np.flatnonzero(is_shared.any(axis=1)).tolist():
+        shared = rarest[row, is_shared[row]].tolist()
+        near = np.fromiter(set().union(*(holders.get(cell, ()) for cell in shared)), np.int64)
+        matches = near[(tokens[near] == tokens[row]).sum(axis=1) >= constants]
+        if len(matches):
+            usual[row] = matches.min()
+        elif in_head[row]:
+            for cell in shared:
+                holders[cell].append(row)
+    return usual

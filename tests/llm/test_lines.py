@@ -2,35 +2,42 @@
 
 import math
 import random
-from collections import Counter, defaultdict
+from collections import defaultdict
 
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from footfall.llm import lines
 from tests.helpers import assert_same_rows, frame
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns, words
 
 
-def cleaned_by_loops(texts, min_documents):
+def line_hashes(spark, forms):
+    """The hashes that decide between lines that stand in equally many texts."""
+    parsed = lines._parse(lines.TemplateRules(), pa.array(map(" ".join, forms))).flatten()
+    rows = [(n, line["leaf"], line["tokens"]) for n, line in enumerate(parsed.to_pylist())]
+    rows = frame(spark, rows, "n int, leaf long, tokens array<int>")
+    hashes = dict(rows.select("n", F.xxhash64("leaf", "tokens")).collect())
+    return {form: hashes[n] for n, form in enumerate(forms)}
+
+
+def cleaned_by_loops(spark, texts, min_documents):
     """The same rule for lines without values, written with dictionaries."""
     holders = defaultdict(set)
     for text in texts:
         for line in text.split("\n"):
             holders[tuple(line.split())].add(text)
-    support = Counter()
-    for form, found_in in holders.items():
-        support.update({(len(form), form[:2], cell): len(found_in) for cell in enumerate(form)})
-    templates = defaultdict(list)
-    for form in holders:
-        votes = [support[len(form), form[:2], cell] for cell in enumerate(form)]
-        weakest = sorted(votes)[-min(max(math.ceil(0.7 * len(form)), 4), len(form))]
-        kept = tuple(token if vote >= weakest else None for token, vote in zip(form, votes))
-        templates[kept, weakest].append(form)
-    dropped = {form for form in holders if len(holders[form]) >= min_documents}
-    for (_, weakest), forms in templates.items():
-        uses = [text for form in forms for text in holders[form]]
-        if len(set(uses)) >= min_documents and len(uses) >= weakest / 2:
-            dropped.update(forms)
+    hashes, dropped = line_hashes(spark, holders), set()
+    left = sorted(holders, key=lambda form: (-len(holders[form]), hashes[form]))
+    while left:
+        usual = left[0]
+        constants = min(max(math.ceil(0.7 * len(usual)), 4), len(usual))
+        leaf = [form for form in left if (len(form), form[:2]) == (len(usual), usual[:2])]
+        family = {form for form in leaf if sum(a == b for a, b in zip(form, usual)) >= constants}
+        if len({text for form in family for text in holders[form]}) >= min_documents:
+            dropped |= family
+        left = [form for form in left if form not in family]
     return [
         "\n".join(line for line in text.split("\n") if tuple(line.split()) not in dropped)
         for text in texts
@@ -81,13 +88,34 @@ def test_crowded_and_ordinary_leaves_follow_the_same_rule(spark, monkeypatch, cr
         return " ".join(["x", rng.choice("yyz"), *tail])
 
     texts = ["\n".join(line() for _ in range(4)) for _ in range(150)]
-    expected = cleaned_by_loops(texts, min_documents=3)
+    expected = cleaned_by_loops(spark, texts, min_documents=3)
     assert 0.3 < len("".join(expected)) / len("".join(texts)) < 0.9
     rows = documents(spark, texts + texts[:9]).repartition(3)
     found = lines.drop_recurring_lines(rows, lines.TemplateRules(min_documents=3))
     assert_same_rows(found.drop("dropped_lines"), list(enumerate(expected + expected[:9])))
 
 
+@pytest.mark.parametrize(("copies", "hot_copies"), [(10, 0), (3000, 0), (10, 3000)])
+def test_a_family_goes_at_any_size_and_beside_a_hot_line(spark, copies, hot_copies):
+    def edited(n):
+        tokens = prose(1).split()
+        tokens[2 + n % 58] = "".join(words(n, 3))
+        return " ".join(tokens)
+
+    signed = "This story was sent in by {} who lives in {} today"
+    hot = "This story was sent in error and has since been taken down"
+    bodies = [f"{edited(n)}\n{signed.format(*words(n, 2))}" for n in range(copies)]
+    bodies += [hot] * hot_copies
+    own = [" ".join(words(n, 5)) for n in range(len(bodies))]
+    rows = documents(spark, map("\n".join, zip(own, bodies)))
+
+    found = sorted(lines.drop_recurring_lines(rows).collect())
+    assert [row.text for row in found] == own
+    assert len({tuple(row.dropped_lines) for row in found[:copies]}) == 1
+    assert found[0].dropped_lines[1] == (2, signed.format("<*>", "<*>"))
+    assert all(row.dropped_lines == [(1, hot)] for row in found[copies:])
+
+
 def test_an_article_with_many_variants_can_be_kept_once(spark):
     variants = [f"{prose(1)} {word}\n{prose(2)}" for word in words(3, 8)]
     rows = documents(spark, [*variants, variants[0], None])
