@@ -36,7 +36,7 @@ _CROWDED_SHARE = 1 / 64
 # Each pass over a crowded leaf takes so many times larger pieces, up to this many tokens.
 _PIECE_GROWTH = 32
 _PIECE_TOKENS = 1 << 20
-_LINES = "array<struct<line: int, leaf: long, constants: int, tokens: array<int>>>"
+_LINES = "array<struct<line: int, leaf: long, constants: int, needed: int, tokens: array<int>>>"
 
 
 class TemplateRules(NamedTuple):
@@ -48,6 +48,9 @@ class TemplateRules(NamedTuple):
     document count once, since erasing all of them is not the way to deduplicate them. With
     `keep_first`, a template stays in the text with the smallest doc_id, so that an article with
     many variants survives once.
+
+    A line of over `passage_words` words is a passage, and recurs in `passage_documents` texts
+    already. In fewer than `min_documents` it is no boilerplate, so its first text always keeps it.
     """
 
     min_documents: int = 5
@@ -55,6 +58,8 @@ class TemplateRules(NamedTuple):
     similarity: float = 0.7
     min_constants: int = 4
     keep_first: bool = False
+    passage_words: int = 50
+    passage_documents: int = 2
 
 
 def drop_boilerplate(documents: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
@@ -118,7 +123,7 @@ def _candidate_lines(documents: DataFrame, rules: TemplateRules) -> tuple[DataFr
     route = F.when(F.col("crowded"), F.xxhash64("key", "line")).otherwise(F.col("leaf"))
     routed = lines.join(F.broadcast(crowded), "leaf", "left").withColumn("route", route)
     routed = routed.repartition("route").sortWithinPartitions("route")
-    candidates = routed.mapInArrow(partial(_prune, rules), routed.schema).drop("route", "crowded")
+    candidates = routed.mapInArrow(_prune, routed.schema).drop("route", "crowded")
     return materialize(candidates.withColumn("form", F.xxhash64("leaf", "tokens")), "lines"), limit
 
 
@@ -136,17 +141,17 @@ def _recurring_lines(lines: DataFrame, limit: float, rules: TemplateRules) -> Da
     uses = lookup_join(uses, forms.select("form", "template"), "form", stored=True)
     uses = materialize(uses.drop("form"), "template-uses")
 
-    per_text = uses.groupBy("template", "content").agg(F.min("doc_id").alias("doc_id"))
-    verdicts = per_text.groupBy("template").agg(
+    per_text = uses.groupBy("template", "needed", "content").agg(F.min("doc_id").alias("doc_id"))
+    verdicts = per_text.groupBy("template", "needed").agg(
         F.count("*").alias("holders"),
         F.min(F.struct(F.isnull("doc_id"), "doc_id", "content")).content.alias("first"),
     )
-    verdicts = verdicts.where(F.col("holders") >= rules.min_documents)
+    verdicts = verdicts.where(F.col("holders") >= F.col("needed")).drop("needed")
     fields = F.array_distinct(F.flatten(F.collect_set("fields"))).alias("fields")
     verdicts = shuffle_join(verdicts, forms.groupBy("template").agg(fields), "template")
     dropped = lookup_join(uses, materialize(verdicts, "verdicts"), "template", stored=True)
-    if rules.keep_first:
-        dropped = dropped.where(F.col("content") != F.col("first"))
+    stays_once = F.lit(rules.keep_first) | (F.col("holders") < rules.min_documents)
+    dropped = dropped.where(~stays_once | (F.col("content") != F.col("first")))
     return dropped.select("key", "line", "fields")
 
 
@@ -234,23 +239,27 @@ def _parse(rules: TemplateRules, texts: pa.Array) -> pa.Array:
     for depth in range(rules.leading_tokens):
         leaves = leaves * MIXER + hashes[starts + np.minimum(depth, sizes - 1)]
     constants = np.maximum(np.ceil((rules.similarity * sizes).round(6)), rules.min_constants)
+    for_passages = min(rules.passage_documents, rules.min_documents)
+    needed = np.where(sizes > rules.passage_words, for_passages, rules.min_documents)
 
     owners = pc.list_parent_indices(by_text).to_numpy()[filled]
     fields = {
         "line": (filled - by_text.offsets.to_numpy()[owners]).astype(np.int32),
         "leaf": leaves.view(np.int64),
         "constants": np.minimum(constants, sizes).astype(np.int32),
+        "needed": needed.astype(np.int32),
         "tokens": list_array(sizes, hashes.astype(np.int32)),
     }
     lines = pa.StructArray.from_arrays(list(fields.values()), list(fields))
     return list_array(np.bincount(owners, minlength=len(texts)), lines)
 
 
-def _prune(rules: TemplateRules, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _prune(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Keep the lines with enough tokens that stand often enough in the same place of their leaf."""
     for batch in whole_groups(batches, "route"):
         _, leaves, leaf_sizes = np.unique(batch["route"], return_inverse=True, return_counts=True)
-        rows = np.flatnonzero(leaf_sizes[leaves] >= rules.min_documents)
+        needed = batch["needed"].to_numpy()
+        rows = np.flatnonzero(leaf_sizes[leaves] >= needed)
         lists = batch["tokens"].take(rows)
         owners = pc.list_parent_indices(lists).to_numpy()
         positions = np.arange(len(owners)) - lists.offsets.to_numpy()[owners]
@@ -258,7 +267,7 @@ def _prune(rules: TemplateRules, batches: Iterable[pa.RecordBatch]) -> Iterator[
         _, cells, support = np.unique(
             places + lists.flatten().to_numpy(), return_inverse=True, return_counts=True
         )
-        supported = rows[owners[support[cells] >= rules.min_documents]]
+        supported = rows[owners[support[cells] >= needed[rows][owners]]]
         enough = np.bincount(supported, minlength=len(batch)) >= batch["constants"].to_numpy()
         yield batch.filter(pc.or_(batch["crowded"].is_valid(), enough))
 

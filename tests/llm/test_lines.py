@@ -116,6 +116,22 @@ def test_a_family_goes_at_any_size_and_beside_a_hot_line(spark, copies, hot_copi
     assert all(row.dropped_lines == [(1, hot)] for row in found[copies:])
 
 
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_a_passage_in_a_few_texts_stays_only_in_the_first(spark, keep_first):
+    passages = {prose(1, 51): [3, 1], prose(2, 86): [None, 6, 5], prose(3, 150): [7, 8, 9, 10]}
+    shared = passages | {prose(4, 50): [11, 12, 13, 14]}
+    texts = {n: f"{prose(f'own {n}', 9)}\n{line}" for line, ids in shared.items() for n in ids}
+    texts |= {20: texts[1], 21: prose(5), 22: prose(5)}
+    rows = frame(spark, list(texts.items()), "doc_id long, text string")
+
+    found = lines.drop_recurring_lines(rows, lines.TemplateRules(keep_first=keep_first))
+    expected = {n: (text, []) for n, text in texts.items()}
+    for n in (3, None, 6, 8, 9, 10):
+        own, passage = texts[n].split("\n")
+        expected[n] = (own, [(1, passage)])
+    assert {row.doc_id: row[1:] for row in found.collect()} == expected
+
+
 def test_an_article_with_many_variants_can_be_kept_once(spark):
     variants = [f"{prose(1)} {word}\n{prose(2)}" for word in words(3, 8)]
     rows = documents(spark, [*variants, variants[0], None])
