@@ -32,8 +32,6 @@ _LOOKALIKE_COST = 1.5
 _SPACER_COST = 1.0
 _DOUBLE_COST = 3.0
 _STRETCH_COST = 0.2
-# A doubled letter is questioned only in a word with a step that costs the model more than this.
-_SURPRISE = 7.0
 _SHORTEST_SPACED_WORD = 3
 
 _SIGN = "[" + "".join(LOOKALIKES) + "]"
@@ -58,7 +56,7 @@ class Restorer:
         self._decoded: dict[str, str] = {}
 
     def __call__(self, texts: pa.Array) -> pa.Array:
-        """Restore texts. Only words whose lattice has a second path need a search."""
+        """Restore texts. Words with a doubled letter, a lookalike or spacing are decoded."""
         vocabulary, codes, owners = split_words(pc.utf8_lower(texts))
         doubtful = np.flatnonzero(self._is_doubtful(vocabulary))
         spans = vocabulary.take(doubtful).to_pylist()
@@ -105,10 +103,7 @@ class Restorer:
     def _is_doubtful(self, words: pa.Array) -> np.ndarray:
         points, starts = code_points(words)
         doubled = (points == np.roll(points, 1)) & is_letter(points)
-        surprising = np.roll(self._costs[_ngrams(points)], -1) > _SURPRISE
-        flags = [doubled, doubled & np.roll(doubled, 1), surprising]
-        has_double, has_triple, is_odd = np.logical_or.reduceat(flags, starts, axis=1)
-        return has_triple | (has_double & is_odd) | _matches(words, _DISGUISED)
+        return np.logical_or.reduceat(doubled, starts) | _matches(words, _DISGUISED)
 
 
 def fit_restorer(documents: DataFrame) -> Restorer:

@@ -50,6 +50,14 @@ def test_disguises_are_undone_and_plain_text_is_left_alone(spark, model):
     assert dict(found.collect()) == DISGUISES | plain
 
 
+def test_a_doubled_letter_is_undone_even_if_the_corpus_has_seen_it(spark):
+    doubled = [word[: n + 1] + word[n:] for word in INSULTS for n in range(len(word))]
+    corpus = " ".join([*INSULTS * 200, *doubled, *["good"] * 200])
+    restorer = deobfuscation.fit_restorer(documents(spark, [corpus]))
+    expected = [word for word in INSULTS for _ in word]
+    assert restorer(pa.array([*doubled, "good"])).to_pylist() == [*expected, "good"]
+
+
 @pytest.mark.parametrize("span", ["1d10t", "l o 5 e r", "g00dd", "t.h.3 o-f", "5cuuum!"])
 def test_viterbi_finds_the_cheapest_of_all_paths(model, span):
     def cost(path):
