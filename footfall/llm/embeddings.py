@@ -3,7 +3,8 @@
 Equal vectors are searched for as one. Every vector queries every shard, hits are verified by their
 cosine in double precision, and tasks pass on only a spanning forest of what they find. Recall is
 audited against brute force twice, by probes in each shard and by a sample of rows against all rows,
-and beams double until both audits pass. Links are then counted exactly inside each component.
+and beams double until both audits pass. A query whose beam holds nothing but links is compared with
+the whole shard. Links are then counted exactly inside each component.
 """
 
 import math
@@ -36,7 +37,8 @@ class SearchSettings(NamedTuple):
 
     A shard holds about `shard_values` vector components, and a task two shards. The number of
     searches is rows times shards, so make shards as large as executors allow. The audit compares
-    `audit_rows` vectors with all others, and links are counted in tiles of `tile_rows` a side.
+    `audit_rows` vectors with all others, and more until `audit_linked` of them have a link. Links
+    are counted in tiles of `tile_rows` a side.
     """
 
     threshold: float = 0.9
@@ -45,6 +47,7 @@ class SearchSettings(NamedTuple):
     shard_values: int = 1 << 22
     audit_rows: int = 1000
     tile_rows: int = 4096
+    audit_linked: int = 100
 
 
 def near_duplicates(
@@ -55,7 +58,8 @@ def near_duplicates(
     n_links counts the other rows whose cosine reaches the threshold, repeated rows included.
     component_id is the smallest vec_id that links lead to, and kept says that it is the row's own.
     Vectors that are null, empty or zero, or hold a null or non-finite value, link with nothing; nor
-    do vectors of different lengths link with each other.
+    do vectors of different lengths link with each other. audited_recall is null if no two distinct
+    vectors link, as there is then nothing to measure.
     """
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda value: value.isNotNull() & (F.abs(value) < math.inf))
@@ -76,11 +80,13 @@ def near_duplicates(
         F.zeroifnull("n_links").alias("n_links"),
         component.alias("component_id"),
         component.eqNullSafe(F.col("vec_id")).alias("kept"),
-        F.lit(recall).alias("audited_recall"),
+        F.lit(recall).cast("double").alias("audited_recall"),
     )
 
 
-def _audited_components(nodes: DataFrame, settings: SearchSettings) -> tuple[DataFrame, float]:
+def _audited_components(
+    nodes: DataFrame, settings: SearchSettings
+) -> tuple[DataFrame, float | None]:
     """The nodes with the root of their component, and the recall that the audit measured."""
     values = nodes.agg(F.sum(F.size("vector"))).first()[0] or 0
     shard_count = max(_FEWEST_SHARDS, math.ceil(values / settings.shard_values))
@@ -100,7 +106,7 @@ def _audited_components(nodes: DataFrame, settings: SearchSettings) -> tuple[Dat
         rooted = shuffle_join(nodes, roots, "node", "left")
         rooted = materialize(rooted.withColumn("root", F.coalesce("root", "node")), "rooted")
         recall = _audit(rooted, settings)
-        if recall >= settings.recall or widening >= settings.shard_values:
+        if recall is None or recall >= settings.recall or widening >= settings.shard_values:
             return rooted, recall
         widening *= 2
 
@@ -124,19 +130,46 @@ def _search_all_shards(
     return reduce(DataFrame.unionByName, passes)
 
 
-def _audit(nodes: DataFrame, settings: SearchSettings) -> float:
-    """The share of a sample's true links that lie inside a component.
+def _audit(nodes: DataFrame, settings: SearchSettings) -> float | None:
+    """The share of sampled vectors' true links that lie inside a component; None without links.
 
-    It is taken over all links and as a mean over vectors, and the lower counts, so that one large
-    group cannot hide many missed pairs.
+    One sample is drawn from all vectors. The other has at most two of a component, so that one
+    large group cannot hide many missed pairs, and grows until it has enough links or all
+    components. Each gives a share of all links and a mean over vectors, and the lowest counts.
     """
-    sample = nodes.orderBy(F.col("digest")[1]).limit(settings.audit_rows)
-    sample = sample.select("node", "root", "vector").toArrow()
-    compare = partial(_brute_force, settings.threshold, sample)
-    counts = nodes.select(*sample.column_names).mapInArrow(compare, "node long, hit long, all long")
+    nodes = nodes.select("node", "root", "vector", F.col("digest")[1].alias("lot"))
+    uniform = nodes.orderBy("lot").limit(settings.audit_rows).toArrow()
+    if not len(uniform):
+        return None
+    most_rows = max(settings.audit_rows, _VALUES_AT_ONCE * 8 * len(uniform) // uniform.nbytes)
+
+    ends = F.array_distinct(F.array(F.min_by("node", "lot"), F.max_by("node", "lot")))
+    chosen = nodes.groupBy("root").agg(ends.alias("ends")).select(F.explode("ends").alias("node"))
+    left = shuffle_join(nodes, chosen, "node", "left_semi").withColumn("lot", F.xxhash64("lot"))
+    by_component, rows = np.empty((2, 0), np.int64), settings.audit_rows
+    while by_component.shape[1] < settings.audit_linked:
+        sample = left.orderBy("lot", "node").limit(rows).toArrow()
+        by_component = np.hstack([by_component, _true_links(nodes, sample, settings.threshold)])
+        if len(sample) < rows:
+            break
+        lot, node = sample["lot"][-1].as_py(), sample["node"][-1].as_py()
+        left = left.where((F.col("lot") > lot) | (F.col("lot") == lot) & (F.col("node") > node))
+        rows = min(2 * rows, most_rows)
+
+    shares = []
+    for hit, every in (_true_links(nodes, uniform, settings.threshold), by_component):
+        if len(every):
+            shares += [float(hit.sum() / every.sum()), float(np.mean(hit / every))]
+    return min(shares, default=None)
+
+
+def _true_links(nodes: DataFrame, sample: pa.Table, threshold: float) -> np.ndarray:
+    """For the sampled nodes with links, a row of those inside their component and a row of all."""
+    compare = partial(_brute_force, threshold, sample)
+    counts = nodes.mapInArrow(compare, "node long, hit long, all long")
     counts = counts.groupBy("node").agg(F.sum("hit").alias("hit"), F.sum("all").alias("all"))
-    overall, by_vector = F.try_divide(F.sum("hit"), F.sum("all")), F.avg(F.try_divide("hit", "all"))
-    return counts.agg(F.least(overall, by_vector, F.lit(1.0))).first()[0]
+    counts = counts.toArrow()
+    return np.stack([counts["hit"].to_numpy(), counts["all"].to_numpy()])
 
 
 def _count_links(nodes: DataFrame, settings: SearchSettings) -> DataFrame:
@@ -252,7 +285,7 @@ def _probed_beam(settings: SearchSettings, graph: Graph) -> int:
 def _verified_hits(
     threshold: float, widening: int, meeting: pa.Table
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The linked pairs that two shards find in each other, or one shard in itself."""
+    """Pairs that connect what two shards find in each other, or one shard in itself."""
     meeting = meeting.sort_by([("shard", "ascending"), ("place", "ascending")])
     border = np.count_nonzero(meeting["shard"].to_numpy() == meeting["shard"][0].as_py())
     shards = list(filter(len, (meeting[:border], meeting[border:])))
@@ -270,6 +303,28 @@ def _verified_hits(
             cosines = products / np.sqrt(_squares(queries[rows])[:, None] * squares[hits])
             linked = (hits != NO_NODE) & (cosines >= threshold)
             yield askers[rows].repeat(linked.sum(axis=1)), nodes[hits[linked]]
+            # A beam full of links may have had no room for a bridge to another group.
+            found_another = (nodes[hits] != askers[rows, None]).any(axis=1)
+            if beam < len(asked) and len(full := rows[linked.all(axis=1) & found_another]):
+                yield from _all_hits(threshold, askers[full], queries[full], nodes, points)
+
+
+def _all_hits(
+    threshold: float, askers: np.ndarray, queries: np.ndarray, nodes: np.ndarray, points: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Few pairs that connect the same groups as all links between the queries and the points.
+
+    A point is paired with the first query that it links with, and so are its other queries.
+    """
+    step = max(_VALUES_AT_ONCE // len(queries), 1)
+    for start in range(0, len(points), step):
+        linked = _cosines(points[start : start + step], queries) >= threshold
+        rows = np.flatnonzero(linked.any(axis=1))
+        firsts = linked[rows].argmax(axis=1)
+        yield askers[firsts], nodes[start + rows]
+        for first in np.unique(firsts):
+            others = askers[linked[rows[firsts == first]].any(axis=0)]
+            yield np.full(len(others), askers[first]), others
 
 
 def _brute_force(

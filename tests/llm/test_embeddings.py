@@ -1,6 +1,7 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 
 from footfall.llm import embeddings
 from footfall.llm.embeddings import SearchSettings, near_duplicates
@@ -59,6 +60,36 @@ def test_beams_widen_until_the_audit_passes(spark, monkeypatch):
     assert sum(row.n_links for row in found) >= 0.98 * sum(true_links)
 
 
+def audit(spark, vectors, roots, **settings):
+    rows = [(n, root, vectors[n].tolist(), [n, n]) for n, root in enumerate(roots)]
+    nodes = frame(spark, rows, "node long, root long, vector array<double>, digest array<long>")
+    return embeddings._audit(nodes, SearchSettings(**settings))
+
+
+def test_the_audit_grows_until_it_has_links_and_reports_null_without_any(spark):
+    vectors = np.eye(60)
+    assert audit(spark, vectors, range(60), audit_rows=10) is None
+    vectors[59] = vectors[58] + 0.1 * vectors[59]
+    assert audit(spark, vectors, range(60), audit_rows=10) == 0
+
+
+def test_a_large_group_does_not_hide_missed_pairs_from_the_audit(spark):
+    centres = np.eye(32)[[0] * 300 + [1, 1, 2, 2, 3, 3]]
+    vectors = centres + 0.01 * np.random.default_rng(0).standard_normal(centres.shape)
+    assert audit(spark, vectors, [0] * 300 + list(range(300, 306))) == 2 / 8
+
+
+def test_a_bridge_between_two_dense_groups_is_found():
+    angles = np.radians([0] * 99 + [10, 35] + [45] * 99)
+    noise = 1e-3 * np.random.default_rng(0).standard_normal((200, 6))
+    vectors = np.column_stack([np.cos(angles), np.sin(angles), noise]).tolist()
+    lots = np.random.default_rng(1).permutation(200)
+    rows = pa.table({"node": range(200), "shard": [0] * 200, "vector": vectors, "lot": lots})
+    hits = embeddings._verified_hits(0.9, 1, embeddings._build_shard(SearchSettings(), rows))
+    links = [link for pairs in hits for link in zip(*pairs)]
+    assert set(smallest_reachable(range(200), links).values()) == {0}
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]] * 2
     usable = [(20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [3e38, 1.0]), (None, [1e-40, 0.0])]
