@@ -32,21 +32,10 @@ def spanning_links(pairs: Iterable[tuple[np.ndarray, np.ndarray]]) -> Iterator[p
         yield pa.record_batch(list(_stars(np.hstack(held))), names=["low", "high"])
 
 
-def component_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """Each node that is not the smallest of its component, with that smallest node: node, root.
-
-    The links are counted first. Up to `links_per_task` of them are united in a single step; more
-    take the distributed rounds of `connected_components`, to the same result.
-    """
-    links = materialize(links, "links")
-    if links.count() > min(links_per_task, LINKS_PER_TASK):
-        return materialize(connected_components(links).where("node != root"), "roots")
-
-    def unite(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return spanning_links((part["low"].to_numpy(), part["high"].to_numpy()) for part in batches)
-
-    stars = links.coalesce(1).mapInArrow(unite, LINKS)
-    return materialize(stars.select("high", "low").toDF("node", "root"), "roots")
+def component_roots(links: DataFrame) -> DataFrame:
+    """Each node that is not the smallest of its component, with that smallest node: node, root."""
+    roots = connected_components(materialize(links, "links"))
+    return materialize(roots.where("node != root"), "roots")
 
 
 def _stars(pairs: np.ndarray) -> np.ndarray:

@@ -73,10 +73,10 @@ def test_empty_table(spark):
     assert simhash.near_duplicates(documents(spark, [])).isEmpty()
 
 
-@pytest.mark.parametrize("links_per_task", [3, 1000])
-def test_components_are_the_same_in_one_step_or_in_rounds(spark, links_per_task):
-    links = [(4, 9), (2, 9), (-5, 2), (7, 8), (7, 8)]
-    found = components.component_roots(frame(spark, links, components.LINKS), links_per_task)
+def test_components_are_found_without_gathering_the_links_in_one_task(spark, monkeypatch):
+    links = frame(spark, [(4, 9), (2, 9), (-5, 2), (7, 8), (7, 8)], components.LINKS)
+    monkeypatch.setattr(type(links), "coalesce", lambda *_: pytest.fail("The links were gathered."))
+    found = components.component_roots(links)
     assert_same_rows(found, [(2, -5), (4, -5), (9, -5), (8, 7)])
 
 
