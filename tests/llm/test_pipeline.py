@@ -18,6 +18,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     odd = dict(enumerate(ODD_TEXTS, start=500)) | {None: prose(999)}
     texts = toxic | {n: f"{text}\n{FOOTER}" for n, text in clean.items()} | odd
     texts |= {300 + n: clean[61] for n in range(100)} | {400: FOOTER}
+    texts |= {600 + n: texts[62] for n in range(100)}
     rows = [(n, text, None, ("a", "b", None)[(n or 0) % 3], None) for n, text in texts.items()]
     docs = with_clashing_columns(
         frame(spark, rows + rows[70:75], DOCUMENTS), "dropped_lines", "size"
@@ -31,7 +32,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         kept[name] = docs.collect()
 
     assert {row.doc_id for row in kept["toxicity"]} == texts.keys() - toxic.keys()
-    assert {row.doc_id for row in kept["line_dedup"]} == texts.keys() - toxic.keys() - {400}
+    emptied = {*range(300, 400), 400}
+    assert {row.doc_id for row in kept["line_dedup"]} == texts.keys() - toxic.keys() - emptied
     survivors = {n: text for n, text in (clean | odd).items() if n not in (501, 502)}
     survivors[60] = texts[60]
     assert_same_rows([row[:2] for row in kept["simhash_near_dedup"]], list(survivors.items()))
