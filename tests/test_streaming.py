@@ -181,6 +181,27 @@ def test_a_reminder_comes_after_a_quiet_day_and_follows_late_events(spark, run,
     assert reminders_at("1970-01-09", event("buy", DAY_MS + 5)).isEmpty()
 
 
+def test_spells_share_state_keys_so_that_python_is_not_called_for_each(spark, run, output):
+    pairs = [(f"u{n % 50}", f"i{n // 50}") for n in range(1000)]
+    query = run(sessions.track_item_spells, [event("view", 0, *pair) for pair in pairs])
+    assert 900 < rows_in_state(query) < len(pairs)
+    assert_same_rows(sessions.reminders_table(output).read(spark).select("uid", "item"), pairs)
+
+
+def test_spells_in_one_bucket_stay_apart(spark, run, output, monkeypatch):
+    monkeypatch.setattr(sessions, "STATE_BUCKETS", 1)
+    pairs, end = [("u", "x"), ("u", "xy"), ("ux", "y"), ("", 'ч"')], 2 * DAY_MS
+    run(sessions.track_item_spells, [event("view", at, *pair) for pair in pairs for at in (0, end)])
+    late = [event("view", DAY_MS, "u", "xy"), event("buy", 1, "ux", "y"), event("view", 7, "v")]
+    run(sessions.track_item_spells, late)
+    inside_and_after = [event("view", at, "u", "xy") for at in (1, end + DAY_MS)]
+    assert rows_in_state(run(sessions.track_item_spells, inside_and_after)) == 1
+
+    expected = [(*pair, at, at, 1) for pair in (pairs[0], pairs[3]) for at in (0, end)]
+    expected += [("u", "xy", 0, end + DAY_MS, 5), ("ux", "y", end, end, 1), ("v", "x", 7, 7, 1)]
+    assert_same_rows(sessions.reminders_table(output).read(spark), expected)
+
+
 @pytest.mark.parametrize("lateness", [None, "1 day"])
 def test_views_match_a_buy_once_whichever_arrives_first(spark, run, output, tmp_path, lateness):
     bought = 10 * DAY_MS + 5
