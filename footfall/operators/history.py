@@ -7,9 +7,8 @@ from footfall.functions import times
 from footfall.functions.text import slug
 from footfall.operators.features import DAY_PARTS
 from footfall.operators.filters import having
-from footfall.operators.joins import lookup_join
+from footfall.operators.joins import mark_hot_keys
 from footfall.operators.metrics import is_buy
-from footfall.operators.ordering import over_earlier_rows
 from footfall.scratch import materialize
 from footfall.sources.schemas import RECORD_KEY, VIEW
 
@@ -60,43 +59,69 @@ def price_periods(shop_visits: DataFrame) -> DataFrame:
 def features_before_events(timed_item_events: DataFrame, visits: DataFrame) -> DataFrame:
     """Give each event its user's shop and web counts from strictly before its own time.
 
-    Events and visits are folded onto one timeline per user, on which a visit also has an entry for
-    the moment it turns a week old. Every feature is then a running sum, so no pair is ever formed.
+    Events and visits form one timeline per user, on which a visit also has an entry for the moment
+    it turns a week old. Every feature is then a running sum, so no pair is ever formed, and the
+    timeline is shuffled once. That of a hot user is cut into hours, which go to different tasks.
     """
     own = [*RECORD_KEY, "uid", "event_type", "event_ms", "item"]
     events = materialize(timed_item_events.select(*own), "events")
     kinds = {"views": ~is_buy(), "buys": is_buy()}
+    by_item = {f"item_{name}": flag for name, flag in kinds.items()}
 
-    visits, time = having(visits, "uid", "ts_ms"), F.col("ts_ms")
-    moments = F.posexplode(F.array(time, F.try_add(time, F.lit(times.WEEK_MS))))
-    entries = having(visits.select("uid", "ts_ms", moments.alias("aged", "event_ms")), "event_ms")
+    visits, time = having(visits, "uid", "ts_ms"), F.col("event_ms")
+    moments = F.posexplode(F.array("ts_ms", F.try_add("ts_ms", F.lit(times.WEEK_MS))))
+    entries = visits.select("uid", moments.alias("aged", "event_ms"))
     made, hour = F.col("aged") == 0, times.hour_of_day(time)
-    browsing = {"web_visits": made, "old_visits": ~made}
-    browsing |= {name: made & hour.between(part[0], part[-1]) for name, part in DAY_PARTS.items()}
-
-    timeline = events.unionByName(entries, allowMissingColumns=True)
-    by_user = _counts_before(timeline, ["uid"], kinds | browsing)
-    by_item = _counts_before(events, ["uid", "item"], {f"item_{n}": kinds[n] for n in kinds})
-    known = lookup_join(
-        materialize(by_item, "item-pasts"), by_user, ["uid", "event_ms"], stored=True
-    )
-    known = materialize(known, "pasts")
-    return lookup_join(events, known, ["uid", "item", "event_ms"], stored=True).select(
+    by_user = kinds | {"web_visits": made, "old_visits": ~made}
+    by_user |= {name: made & hour.between(part[0], part[-1]) for name, part in DAY_PARTS.items()}
+
+    timeline = having(events.unionByName(entries, allowMissingColumns=True), "uid", "event_ms")
+    stretch = F.when(F.col("hot"), times.period_index(time, times.HOUR_MS))
+    timeline = mark_hot_keys(timeline, ["uid"], "hot").withColumn("stretch", stretch).drop("hot")
+    openings = _opening_counts(having(timeline, "stretch"), by_user, by_item)
+    rows = timeline.unionByName(openings, allowMissingColumns=True)
+    rows = having(_counts_before(rows, ["uid"], by_user), "item")
+    return having(_counts_before(rows, ["uid", "item"], by_item), "event_ms").select(
         *own,
         *kinds,
-        "item_views",
-        "item_buys",
+        *by_item,
         "web_visits",
         (F.col("web_visits") - F.col("old_visits")).alias("web_visits_7d"),
         *[F.try_divide(name, "web_visits").alias(name) for name in DAY_PARTS],
     )
 
 
+def _opening_counts(
+    timeline: DataFrame, by_user: dict[str, Column], by_item: dict[str, Column]
+) -> DataFrame:
+    """Untimed rows that bring each stretch, in `carried`, the counts of the stretches before it.
+
+    A stretch gets one row for its user, and one for each of its items.
+    """
+    counts = [F.count_if(flag).alias(name) for name, flag in (by_user | by_item).items()]
+    totals = materialize(timeline.groupBy("uid", "item", "stretch").agg(*counts), "stretches")
+
+    def openings(group: list[str], names: list[str]) -> DataFrame:
+        in_turn = Window.partitionBy(*group).orderBy("stretch")
+        earlier = in_turn.rowsBetween(Window.unboundedPreceding, -1)
+        sums = totals.groupBy(*group, "stretch").agg(*[F.sum(name).alias(name) for name in names])
+        carried = F.struct(*[F.sum(name).over(earlier).alias(name) for name in names])
+        return sums.select(*group, "stretch", carried.alias("carried"))
+
+    of_items = having(openings(["uid", "item"], list(by_item)), "item")
+    return openings(["uid"], list(by_user)).unionByName(of_items, allowMissingColumns=True)
+
+
 def _counts_before(rows: DataFrame, group: list[str], flags: dict[str, Column]) -> DataFrame:
-    """For each group and time of a shop event, how many earlier rows meet each of `flags`."""
-    counts = [F.count_if(flag).alias(f"new_{name}") for name, flag in flags.items()]
-    moments = rows.groupBy(*group, "event_ms").agg(*counts, F.count("event_type").alias("events"))
-    day = times.period_index(F.col("event_ms"), times.DAY_MS)
-    sums = {name: F.col(f"new_{name}") for name in flags}
-    running = over_earlier_rows(moments, group, ["event_ms"], day, sums)
-    return running.where("events > 0").select(*group, "event_ms", *flags)
+    """Add how many strictly earlier rows of the group meet each of `flags`."""
+    # The frame ends a millisecond before each time, which would overflow for the least of all.
+    time = F.when(F.col("event_ms") == -(2**63), 1 - 2**63).otherwise(F.col("event_ms"))
+    in_order = Window.partitionBy(*group, "stretch").orderBy(F.asc_nulls_first("_time"))
+    earlier = in_order.rangeBetween(Window.unboundedPreceding, -1)
+
+    def count(name: str) -> Column:
+        step = F.coalesce(F.col("carried")[name], flags[name].cast("long"))
+        return F.zeroifnull(F.sum(step).over(earlier))
+
+    counted = rows.withColumn("_time", time).withColumns({name: count(name) for name in flags})
+    return counted.drop("_time")
