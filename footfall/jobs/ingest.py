@@ -12,7 +12,7 @@ from footfall.functions.arrays import literal_array
 from footfall.jobs.landing import land_events
 from footfall.jobs.matrix import UPDATE, base_snapshot, next_snapshot, read_delivery
 from footfall.operators.matrix import nonzero_cells
-from footfall.scratch import scratch_scope
+from footfall.scratch import materialize, scratch_scope
 from footfall.sources.files import replace_parquet
 from footfall.sources.folders import Folder
 from footfall.sources.snapshots import Snapshot, SnapshotStore
@@ -55,8 +55,10 @@ def ingest(
 
     run = run or (last["run"] + 1 if last else 1)
     name = f"run-{len(base.deliveries) + 1 if base else 1}-{delivery.fingerprint}".replace(":", "-")
-    snapshot = next_snapshot(base, delivery._replace(fingerprint=name), keep_latest=True)
-    cells = delivery.cells.unionByName(nonzero_cells(base.rows)) if base else delivery.cells
+    delivery = delivery._replace(fingerprint=name)
+    known = materialize(nonzero_cells(base.rows), "known-cells") if base else None
+    snapshot = next_snapshot(base, delivery, keep_latest=True, known=known)
+    cells = delivery.cells.unionByName(known) if base else delivery.cells
     for partition, span in spans.items():
         positions[partition] = max(span.last_offset + 1, positions.get(partition, span.last_offset))
     taken = [

@@ -62,14 +62,19 @@ def base_snapshot(spark: SparkSession, store: SnapshotStore, mode: str) -> Snaps
     return store.latest(spark) if mode == UPDATE else None
 
 
-def next_snapshot(base: Snapshot | None, delivery: Delivery, keep_latest: bool) -> Snapshot:
-    """The snapshot that holds `base`, if there is one, and the delivery."""
+def next_snapshot(
+    base: Snapshot | None, delivery: Delivery, keep_latest: bool, known: DataFrame | None = None
+) -> Snapshot:
+    """The snapshot that holds `base`, if there is one, and the delivery.
+
+    `known` are the non-zero cells of `base`, if the caller has stored them.
+    """
     if base is None:
         return Snapshot(delivery.date, matrix.build_matrix(delivery.cells), [delivery.fingerprint])
     date = max(base.date, delivery.date or "") if keep_latest else delivery.date
     if date < base.date:
         _log.warning("Later updates will build on %s, not on %s.", base.date, date)
-    rows = matrix.add_cells(base.rows, delivery.cells)
+    rows = matrix.add_cells(base.rows, delivery.cells, known)
     return Snapshot(date, rows, [*base.deliveries, delivery.fingerprint])
 
 

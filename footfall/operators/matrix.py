@@ -33,16 +33,20 @@ def nonzero_cells(matrix: DataFrame) -> DataFrame:
 
 def build_matrix(cells: DataFrame) -> DataFrame:
     """Widen stored cells to uid, the sorted buy_ columns and the sorted view_ columns."""
-    return pivots.to_wide(cells, pivots.column_names(cells))
+    names = pivots.column_names(cells)
+    return pivots.to_wide(cells, names, pivots.wide_tasks(len(names), cells))
 
 
-def add_cells(matrix: DataFrame, cells: DataFrame) -> DataFrame:
+def add_cells(matrix: DataFrame, cells: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Add stored cells to a matrix. Its columns keep their places, and new ones follow, sorted.
 
-    Only the matrix's non-zero cells are shuffled, typically a few in a hundred.
+    Only the matrix's non-zero cells are shuffled, typically a few in a hundred. A caller who has
+    stored them passes them as `known`, so that the wide table is not read again.
     """
     names = list(dict.fromkeys([*count_columns(matrix), *pivots.column_names(cells)]))
-    return pivots.to_wide(nonzero_cells(matrix).unionByName(cells), names)
+    known = nonzero_cells(matrix) if known is None else known
+    tasks = pivots.wide_tasks(len(names), matrix, cells)
+    return pivots.to_wide(known.unionByName(cells), names, tasks)
 
 
 def with_item_counts(table: DataFrame) -> DataFrame:

@@ -9,7 +9,15 @@ from footfall.jobs.features import save_features, save_vocabulary, vectors_over_
 from footfall.operators import features
 from footfall.operators.logs import flatten_visits
 from footfall.sources.schemas import WEB_LOGS
-from tests.helpers import VISITS, GrowingTopic, assert_same_rows, event, frame, write_web_logs
+from tests.helpers import (
+    VISITS,
+    GrowingTopic,
+    assert_same_rows,
+    event,
+    frame,
+    plan_text,
+    write_web_logs,
+)
 
 
 def visits_to(spark, **domains_by_user):
@@ -77,6 +85,16 @@ def test_cycles_keep_the_features_of_users_who_shop_and_browse(spark, tmp_path):
     assert_same_rows(table.select("uid", "view_x", "domain_features"), [("u", 1, [1, 0])])
 
 
+def test_wide_rows_are_joined_without_being_sorted(spark):
+    matrix = frame(spark, [("u", 2), ("only_shops", 1), (None, 1)], "uid string, view_x long")
+    counts = features.feature_counts(visits_to(spark, u="aab", only_browses="b"))
+    vocabulary = frame(spark, [(0, "a"), (1, "b")], "position int, domain string")
+    table = features.feature_table(matrix, counts, vocabulary)
+    assert "Sort" not in plan_text(table)
+    assert table.rdd.getNumPartitions() == 1
+    assert_same_rows(table.select("uid", "view_x", "domain_features"), [("u", 2, [2, 1])])
+
+
 def test_a_failed_run_keeps_the_previous_feature_table(spark, tmp_path, monkeypatch):
     frame(spark, [("u", 1)], "uid string, view_x long").write.parquet(f"{tmp_path}/20240301")
     web_logs = write_web_logs(tmp_path / "web", [("u", [(0, "http://a.test")])])

@@ -1,10 +1,12 @@
 from contextlib import ExitStack
+from unittest.mock import Mock
 
 import pytest
 
 from footfall.jobs import scheduled
 from footfall.jobs.ingest import ingest, read_ledger
 from footfall.jobs.matrix import FULL
+from footfall.operators import pivots
 from footfall.operators.matrix import nonzero_cells
 from footfall.session import temporary_setting
 from footfall.sources.snapshots import SnapshotStore
@@ -49,6 +51,14 @@ def test_runs_on_a_growing_topic_count_each_record_once(spark, source, tmp_path,
     assert_same_rows(read_ledger(spark, f"{tmp_path}/matrix"), ledger)
 
 
+def test_an_update_unpacks_the_wide_snapshot_once(spark, source, tmp_path, monkeypatch):
+    monkeypatch.setattr(pivots, "to_cells", Mock(wraps=pivots.to_cells))
+    for day in ("2024-03-01", "2024-03-02"):
+        ingest(spark, source.add(event("view", day)), f"{tmp_path}/events", f"{tmp_path}/matrix")
+    assert pivots.to_cells.call_count == 1
+    assert_same_rows(read_ledger(spark, f"{tmp_path}/matrix").select("matrix_total"), [(1,), (2,)])
+
+
 def test_the_offset_setting_applies_only_until_a_position_is_saved(spark, source, tmp_path):
     settings = {
         scheduled.TOPIC: source.topic.path,

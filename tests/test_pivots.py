@@ -32,3 +32,9 @@ def test_too_many_columns_are_an_error_and_not_a_cut(spark):
     with temporary_setting(spark, "spark.sql.pivotMaxValues", "2"):
         with pytest.raises(ValueError, match="over 2 count columns"):
             pivots.column_names(cells)
+
+
+def test_wide_tasks_follow_rows_times_columns(spark):
+    users, cores = spark.range(100_000).toDF("uid"), spark.sparkContext.defaultParallelism
+    assert pivots.wide_tasks(5000, users.limit(0)) == pivots.wide_tasks(5000, users.limit(9)) == 1
+    assert pivots.wide_tasks(1600 * cores, users, users) == 3 * cores
