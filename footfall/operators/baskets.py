item_recommendations: add up scores in the task that forms them

Symptom: item_recommendations shuffled 400 MB and spilled 198 MB for a topic of 0.03 GB.
Evidence: The join of purchases and overlaps was dealt by item, so its 23.3 million terms hardly combined; 14.8 million partial scores (316 MB) were shuffled, then 2.4 million more rows (57 MB) to rank them.
Fix: Shuffle each item's buyers and candidates instead, in tiles of a user shard by a candidate group whose number follows the data; a task forms, sums and ranks its own terms, and nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1363 -> 556 s, shuffle 7.24 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.32 GB, longest task 23 -> 16 s, peak JVM execution memory of a task 268 -> 168 MB; at 6 GB of input CPU 8089 -> 2721 s, shuffle 50.17 -> 4.35 GB, spill 13.18 -> 0.01 GB, read 2.07 -> 1.90 GB, longest task 37 -> 24 s, peak JVM execution memory of a task 872 -> 908 MB; with hot keys, at 1 GB of input CPU 1339 -> 883 s, shuffle 7.24 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.32 GB, longest task 19 -> 24 s, peak JVM execution memory of a task 268 -> 168 MB.

@@ -15,6 +15,9 @@ from footfall.operators.ordering import top_per_group
 from footfall.scratch import materialize
 from footfall.sources.schemas import BUY
 
+# How many terms of recommendation scores one task adds up, which bounds its memory.
+TILE_TERMS = 500_000
+
 
 def bought_items(events: DataFrame) -> DataFrame:
     """Each distinct pair of a uid and an item that it bought, from shop visits or topic events."""
@@ -49,32 +52,65 @@ def item_cosines(item_events: DataFrame) -> DataFrame:
     )
 
 
-def also_bought(user_items: DataFrame, limit: int = 10) -> DataFrame:
+def also_bought(user_items: DataFrame, limit: int = 10, tile_terms: int = TILE_TERMS) -> DataFrame:
     """Each user's best new items: uid, place, item, score.
 
-    A candidate's score is the sum of its overlaps with the user's items, and must be above 0. A
-    user meets only the items that overlap with a purchase, and each task adds up its part of the
-    scores.
+    A candidate's score is the sum of its overlaps with the user's items, and must be above 0. That
+    is one term for each buyer of an item and each item that overlaps with it, too many to shuffle.
+    So a task gets a tile: for each item, one shard of its buyers and one group of its candidates.
+    It forms about `tile_terms` terms from them, and passes on only each user's best sums.
     """
     user_items = materialize(user_items, "user-items")
-    pairs = materialize(overlaps(user_items), "overlaps")
-    names = ("item", "candidate", "score")
-    related = pairs.toDF(*names).union(pairs.select("item_b", "item_a", "shared_users"))
-    placed = user_items.repartition(shuffle_partitions(pairs.sparkSession), "uid", _item_group())
-    owned = user_items.select("uid", F.col("item").alias("candidate"), F.lit(True).alias("owned"))
+    related = materialize(overlaps(user_items), "overlaps").selectExpr(
+        "stack(2, item_a, item_b, item_b, item_a) AS (item, candidate)", "shared_users AS score"
+    )
+    shards, groups = _tile_grid(user_items, related, tile_terms)
+
+    shard = F.pmod(F.xxhash64("uid"), shards).alias("shard")
+    buyers = user_items.groupBy("item", shard).agg(F.collect_list(F.struct("uid")).alias("buyers"))
+    # Each item is also its own candidate, without a score, which marks it as owned.
+    owned = user_items.select("item", F.col("item").alias("candidate")).distinct()
+    # Every shard gets a copy of these, and they compress far better in the same order.
+    in_order = F.sort_array(F.collect_list(F.struct("candidate", "score")))
+    candidates = (
+        related.unionByName(owned, allowMissingColumns=True)
+        .groupBy("item", _item_group(groups).alias("group"))
+        .agg(F.map_from_entries(in_order).alias("candidates"))
+    )
     scores = (
-        skewed_join(placed, related, ["item"])
-        .unionByName(owned, allowMissingColumns=True)
-        .groupBy("uid", F.col("candidate").alias("item"))
-        .agg(F.sum("score").alias("score"), F.count("owned").alias("owned"))
+        skewed_join(buyers, materialize(candidates, "candidates"), ["item"])
+        .withColumn("tile", (F.col("shard") * groups + F.col("group")).cast("int"))
+        .repartitionById(shards * groups, "tile")
+        .select("tile", "candidates", F.inline("buyers"))
+        .select("tile", "uid", F.explode("candidates").alias("item", "score"))
+        .groupBy("tile", "uid", "item")
+        .agg(F.sum("score").alias("score"), F.count_if(F.isnull("score")).alias("owned"))
     )
     best = top_per_group(scores.where("owned = 0"), ["uid"], [F.desc("score"), "item"], limit)
     return best.select("uid", "place", "item", "score")
 
 
-def _item_group() -> Column:
-    """Splits a large basket among tasks, while most of a small one's work stays together."""
-    return F.pmod(F.xxhash64("item"), 4)
+def _tile_grid(user_items: DataFrame, related: DataFrame, tile_terms: int) -> tuple[int, int]:
+    """How many shards of users and groups of candidates give a tile about `tile_terms` terms.
+
+    One user has at most a term per row of `related`, and one candidate at most a term per purchase.
+    There are enough groups to split the former, enough shards to split the latter, and at least
+    one tile per core.
+    """
+    sides = user_items.select("item", F.lit(1).alias("buyers")).unionByName(
+        related.select("item", F.lit(1).alias("partners")), allowMissingColumns=True
+    )
+    sizes = sides.groupBy("item").agg(*[F.sum(name).alias(name) for name in ("buyers", "partners")])
+    totals = sizes.selectExpr("sum(buyers)", "sum(partners)", "sum(buyers * partners)").first()
+    purchases, pairs, terms = (total or 1 for total in totals)
+    tiles = max(terms / tile_terms, related.sparkSession.sparkContext.defaultParallelism)
+    groups = math.ceil(pairs / tile_terms)
+    return math.ceil(max(tiles / groups, purchases / tile_terms)), groups
+
+
+def _item_group(groups: int) -> Column:
+    """Splits a large basket's work among tasks, while the terms of each score stay together."""
+    return F.pmod(F.xxhash64("candidate"), groups)
 
 
 def frequent_sets(

@@ -2,6 +2,8 @@
 
 import json
 import math
+from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime, timezone
 from itertools import count
 from pathlib import Path
@@ -87,6 +89,24 @@ def plan_text(rows):
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def counted_work(spark):
+    """Yield a counter that holds a block's stages, rows_read and rows_shuffled once it ends."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+
+    def jobs():
+        context.listenerBus().waitUntilEmpty()
+        return set(tracker.getJobIdsForGroup())
+
+    work, earlier = Counter(), jobs()
+    yield work
+    for stage_id in {i for job in jobs() - earlier for i in tracker.getJobInfo(job).stageIds}:
+        stage = context.statusStore().lastStageAttempt(stage_id)
+        work["stages"] += stage.numCompleteTasks() > 0
+        work["rows_read"] += stage.inputRecords()
+        work["rows_shuffled"] += stage.shuffleWriteRecords()
+
+
 def assert_same_rows(actual, expected):
     actual, expected = (sorted(_plain_rows(rows), key=_sort_key) for rows in (actual, expected))
     for found, wanted in zip(actual, expected):

@@ -13,8 +13,9 @@ from footfall.operators.lookalikes import similar_users
 from footfall.operators.ratings import film_correlations
 from footfall.operators.reach import reach_plan
 from footfall.operators.recommendations import best_new_items
-from tests.helpers import VISITS, assert_same_rows, frame
+from tests.helpers import VISITS, assert_same_rows, counted_work, frame
 
+EVENTS = "event_type string, uid string, item_id string"
 NAMES = [f"i{n}" for n in range(20)] + ["", "é", "Я:1"]
 
 
@@ -94,8 +95,7 @@ def test_best_new_items_do_not_depend_on_the_tiling(spark, tile_users, tile_item
     assert_same_rows(best_new_items(*sides, 5, tile_users, tile_items), expected)
 
 
-def test_also_bought(spark, as_if_large):
-    sets = random_sets(3)
+def four_best_new_items(sets):
     expected = []
     for uid, own in sets.items():
         scores = Counter()
@@ -103,7 +103,31 @@ def test_also_bought(spark, as_if_large):
             scores.update(dict.fromkeys(other - own, len(other & own)))
         best = sorted((+scores).items(), key=lambda entry: (-entry[1], entry[0]))[:4]
         expected += [(uid, place, *entry) for place, entry in enumerate(best, start=1)]
-    assert_same_rows(baskets.also_bought(as_user_items(spark, sets), limit=4), expected)
+    return expected
+
+
+@pytest.mark.parametrize("tile_terms", [baskets.TILE_TERMS, 200])
+def test_also_bought(spark, as_if_large, tile_terms):
+    sets = random_sets(3)
+    found = baskets.also_bought(as_user_items(spark, sets), limit=4, tile_terms=tile_terms)
+    assert_same_rows(found, four_best_new_items(sets))
+
+
+def test_also_bought_ignores_nulls_repeats_and_lone_items(spark):
+    pairs = [("u", "A b"), ("u", "a-b"), ("u", ""), ("", "a_b"), ("", None), ("w", "lone")]
+    rows = [("buy", *pair) for pair in [*pairs, (None, "a_b"), (None, "c")]] * 2
+    user_items = baskets.bought_items(frame(spark, rows, EVENTS))
+    assert_same_rows(baskets.also_bought(user_items), [("", 1, "", 1)])
+    assert_same_rows(baskets.also_bought(user_items.limit(0)), [])
+
+
+def test_also_bought_does_not_shuffle_every_candidate_of_every_user(spark, as_if_large):
+    sets = {f"u{n}": {"popular"} for n in range(1000)}
+    sets["hot"] = {"popular", *map(str, range(200))}
+    with counted_work(spark) as work:
+        found = baskets.also_bought(as_user_items(spark, sets), limit=4)
+        assert_same_rows(found, four_best_new_items(sets))
+    assert 0 < work["rows_shuffled"] < 1000 * 200 / 4
 
 
 @pytest.mark.parametrize("max_size", [1, 4])
