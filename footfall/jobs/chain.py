@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
 
-from footfall.jobs.features import save_features
+from footfall.jobs.features import WebFeatures, save_features
 from footfall.jobs.ingest import ingest
 from footfall.jobs.matrix import UPDATE
 from footfall.sources.topics import EARLIEST, StartOffsets, Topic
@@ -27,15 +27,17 @@ def run_cycle(
     mode: str = UPDATE,
     start: StartOffsets = EARLIEST,
     resume: bool = True,
+    web: WebFeatures | None = None,
 ) -> str | None:
     """Land the topic's new records, build or update the matrix, and rebuild the features.
 
     Each stage reads what the one before wrote. An update resumes where the last finished one ended,
     and `start` applies only to partitions that none has read, so a cycle can always be run again.
-    See `ingest` for `resume`. Returns the date of the snapshot behind the features, or None if
-    there has never been a dated event to make one from.
+    See `ingest` for `resume`. Cycles over unchanged web logs can share their `web_features` as
+    `web`. Returns the date of the snapshot behind the features, or None if there has never been a
+    dated event to make one from.
     """
     date = ingest(spark, topic, paths.events, paths.matrix, mode, start, resume=resume)
     snapshot_path = f"{paths.matrix}/{date}" if date else None
-    save_features(spark, paths.web_logs, snapshot_path, paths.features)
+    save_features(spark, paths.web_logs, snapshot_path, paths.features, web=web)
     return date

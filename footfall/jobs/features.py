@@ -1,5 +1,7 @@
 """The per-user feature table, and domain vectors over a saved vocabulary."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from footfall.operators import features
@@ -10,6 +12,24 @@ from footfall.sources.folders import Folder
 from footfall.sources.snapshots import read_snapshot
 
 
+class WebFeatures(NamedTuple):
+    """The part of the feature table that depends on the web logs alone, as working tables."""
+
+    counts: DataFrame
+    vocabulary: DataFrame
+    users: DataFrame
+
+
+def web_features(
+    spark: SparkSession, web_logs_path: str, vocabulary_size: int = features.VOCABULARY_SIZE
+) -> WebFeatures:
+    """Parse the logs as they are now, once, and store only their counts."""
+    visits = feature_visits(read_web_logs(spark, web_logs_path))
+    counts = materialize(features.feature_counts(visits), "visit-counts")
+    vocabulary = materialize(features.build_vocabulary(counts, vocabulary_size, "n"), "vocabulary")
+    return WebFeatures(counts, vocabulary, features.browsing_features(counts, vocabulary))
+
+
 @scratch_scope()
 def save_features(
     spark: SparkSession,
@@ -18,21 +38,21 @@ def save_features(
     output_path: str,
     vocabulary_size: int = features.VOCABULARY_SIZE,
     vocabulary_path: str | None = None,
+    web: WebFeatures | None = None,
 ) -> None:
     """Join one matrix snapshot with features from the web logs and replace the feature table.
 
-    The logs are parsed once, and only their counts are stored. A failure in computing the table
-    leaves the previous one in place. With `vocabulary_path`, the domain behind each vector position
-    is saved as well. Without a snapshot nobody has shopped yet, and the table is empty.
+    A failure in computing the table leaves the previous one in place. With `vocabulary_path`, the
+    domain behind each vector position is saved as well. Without a snapshot nobody has shopped yet,
+    and the table is empty. A caller who has the `web_features` of these logs and this vocabulary
+    size passes them as `web`, so that the logs are not parsed again.
     """
-    visits = feature_visits(read_web_logs(spark, web_logs_path))
-    counts = materialize(features.feature_counts(visits), "visit-counts")
-    vocabulary = materialize(features.build_vocabulary(counts, vocabulary_size, "n"), "vocabulary")
+    counts, vocabulary, users = web or web_features(spark, web_logs_path, vocabulary_size)
     if snapshot_path is None:
         matrix = counts.select("uid").limit(0)
     else:
         matrix = read_snapshot(spark, snapshot_path).rows
-    table = features.feature_table(matrix, counts, vocabulary)
+    table = features.feature_table(matrix, counts, vocabulary, users)
     if Folder(spark, output_path).is_complete():
         table = materialize(table, "features")
     replace_parquet(table, output_path)

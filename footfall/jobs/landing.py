@@ -39,6 +39,8 @@ def land_events(
     spans = offset_spans(records)
     if skip_if_empty and not spans:
         return spans
+    if start != EARLIEST:
+        records = _skip_older_files(records, spans)
     ends = offset_of({partition: span.last_offset for partition, span in spans.items()})
     events = landing_datasets(records.where(F.col("msg_offset") <= ends))
     lake = EventLake(output_path)
@@ -49,6 +51,19 @@ def land_events(
     return spans
 
 
+def _skip_older_files(records: DataFrame, spans: dict[int, OffsetSpan]) -> DataFrame:
+    """Add a bound on broker time that every record of `spans` meets, for the scan to skip files by.
+
+    Offsets serve that purpose badly: the old ones of a busy partition exceed the new ones of a
+    quiet partition.
+    """
+    times = [span.since_ms for span in spans.values() if span.since_ms is not None]
+    if not times:
+        return records
+    arrival = F.col("broker_ts")
+    return records.where(arrival.isNull() | (arrival >= F.timestamp_millis(F.lit(min(times)))))
+
+
 @scratch_scope()
 def merge_events(
     spark: SparkSession, topic: Topic, output_path: str, start: StartOffsets = EARLIEST

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from footfall.functions.times import utc_ms
 from footfall.jobs.chain import run_cycle
-from footfall.jobs.features import save_vocabulary, vectors_over_saved_vocabulary
+from footfall.jobs.features import save_vocabulary, vectors_over_saved_vocabulary, web_features
 from footfall.jobs.matrix import FULL, UPDATE
 from footfall.operators import features
 from footfall.operators.events import item_events, timed
@@ -117,12 +117,15 @@ def topic_to_features(
     """Each user's totals in the feature table after a full cycle up to `cut` and an update."""
     paths = inputs.chain_paths(spark, data_dir)
     earlier, later = inputs.topic_spans(data_dir, cut)
-    run_cycle(spark, earlier, paths, FULL)
+    web = web_features(spark, paths.web_logs)
+    run_cycle(spark, earlier, paths, FULL, web=web)
     first = materialize(_feature_totals(spark.read.parquet(paths.features), 1), "first-cycle")
     # Saved offsets mark the cut, unless an archive's broker times run against its offsets there.
     taken, rest = (offset_spans(span.read(spark)) for span in (earlier, later))
     resume = all(taken[part].last_offset < rest[part].first_offset for part in taken.keys() & rest)
-    run_cycle(spark, inputs.topic(data_dir) if resume else later, paths, UPDATE, resume=resume)
+    run_cycle(
+        spark, inputs.topic(data_dir) if resume else later, paths, UPDATE, resume=resume, web=web
+    )
     return first.unionByName(_feature_totals(spark.read.parquet(paths.features), 2))
 
 

@@ -25,11 +25,12 @@ _KAFKA_OLDEST = -2
 
 
 class OffsetSpan(NamedTuple):
-    """The records of one partition that a read covers."""
+    """The records of one partition that a read covers, and their earliest broker time."""
 
     first_offset: int
     last_offset: int
     records: int
+    since_ms: int | None = None
 
 
 def offsets_by_partition(start: StartOffsets) -> dict[int, int | None] | None:
@@ -58,7 +59,7 @@ def offset_of(offsets: Mapping[int, int | None]) -> Column:
 def offset_spans(records: DataFrame) -> dict[int, OffsetSpan]:
     """The span of each partition that has records now."""
     spans = records.groupBy("msg_partition").agg(
-        F.min("msg_offset"), F.max("msg_offset"), F.count("*")
+        F.min("msg_offset"), F.max("msg_offset"), F.count("*"), F.unix_millis(F.min("broker_ts"))
     )
     return {partition: OffsetSpan(*span) for partition, *span in spans.collect()}
 

@@ -1,4 +1,5 @@
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -8,7 +9,8 @@ from footfall.jobs.chain import ChainPaths, run_cycle
 from footfall.jobs.features import save_features, save_vocabulary, vectors_over_saved_vocabulary
 from footfall.operators import features
 from footfall.operators.logs import flatten_visits
-from footfall.sources.schemas import WEB_LOGS
+from footfall.plans.features import topic_to_features
+from footfall.sources.schemas import TOPIC_RECORDS, WEB_LOGS
 from tests.helpers import (
     VISITS,
     GrowingTopic,
@@ -16,6 +18,8 @@ from tests.helpers import (
     event,
     frame,
     plan_text,
+    topic_rows,
+    write_table,
     write_web_logs,
 )
 
@@ -85,6 +89,21 @@ def test_cycles_keep_the_features_of_users_who_shop_and_browse(spark, tmp_path):
     assert_same_rows(table.select("uid", "view_x", "domain_features"), [("u", 1, [1, 0])])
 
 
+def test_two_cycles_over_the_same_logs_count_the_visits_once(spark, tmp_path, monkeypatch):
+    visits = [(0, "http://a.test"), (None, "http://a.test"), (0, None), None]
+    documents = [("u", visits), ("u", visits), ("", [None]), ("v", []), (None, visits)]
+    write_table(tmp_path / "web_logs.parquet", documents, WEB_LOGS)
+    views = [event("view", "2024-03-01", uid) for uid in ("u", "u", "v", None)]
+    buys = [event("buy", "2024-03-05", uid) for uid in ("u", "")]
+    records = topic_rows([*views, None]) + topic_rows(buys, [5, 6], arrival="2024-03-05")
+    write_table(tmp_path / "shop_topic.parquet", records, TOPIC_RECORDS)
+
+    monkeypatch.setattr(features, "feature_counts", Mock(wraps=features.feature_counts))
+    expected = [(1, "u", 0, 2, 4, 4), (2, "u", 1, 2, 4, 4), (2, "", 1, 0, 0, 0)]
+    assert_same_rows(topic_to_features(spark, str(tmp_path)), expected)
+    assert features.feature_counts.call_count == 1
+
+
 def test_wide_rows_are_joined_without_being_sorted(spark):
     matrix = frame(spark, [("u", 2), ("only_shops", 1), (None, 1)], "uid string, view_x long")
     counts = features.feature_counts(visits_to(spark, u="aab", only_browses="b"))

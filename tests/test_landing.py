@@ -5,8 +5,16 @@ import pytest
 from footfall.jobs import landing
 from footfall.jobs.landing import folder_summary, land_events, merge_events
 from footfall.sources.lake import EventLake
-from footfall.sources.topics import OffsetSpan
-from tests.helpers import GrowingTopic, assert_same_rows, event
+from footfall.sources.schemas import TOPIC_RECORDS
+from footfall.sources.topics import ArchivedTopic, OffsetSpan
+from tests.helpers import (
+    GrowingTopic,
+    assert_same_rows,
+    counted_work,
+    event,
+    topic_rows,
+    write_table,
+)
 
 
 @pytest.fixture
@@ -65,6 +73,28 @@ def test_both_datasets_end_at_the_offsets_found_first(spark, source, lake, monke
     )
 
 
+def test_a_resumed_landing_scans_older_files_only_once(spark, tmp_path, lake):
+    source = GrowingTopic(tmp_path / "topic")
+    source.add(event("view", 0), partition=1)
+    source.add(*[event("view", 0)] * 1000)
+    source.add(event("view", 0), event("buy", 0), arrival="2024-03-02")
+    with counted_work(spark) as work:
+        land_events(spark, source.topic, str(lake), {0: 1001, 1: 1})
+    assert 0 < work["rows_read"] < 2 * 1000
+    assert_same_rows(EventLake(str(lake)).read(spark).select("msg_offset"), [(1001,), (1002,)])
+
+
+@pytest.mark.parametrize("start", [1, 2, 4])
+def test_a_resumed_landing_keeps_copies_and_records_of_any_time(spark, tmp_path, lake, start):
+    view = event("view", 0).encode()
+    arrivals = ["2024-03-05", "1969-12-31 23:59:59.999500", "2024-03-09", "2024-03-01"]
+    rows = [topic_rows([view], [n], arrival=time)[0] for n, time in enumerate(arrivals)]
+    path = write_table(tmp_path / "topic.parquet", [*rows, (4, 0, None, view)] * 2, TOPIC_RECORDS)
+    land_events(spark, ArchivedTopic(path), str(lake), start)
+    expected = [(offset,) for offset in range(start, 5)] * 2
+    assert_same_rows(EventLake(str(lake)).read(spark).select("msg_offset"), expected)
+
+
 def test_other_days_can_be_kept(spark, source, lake):
     land_events(spark, source.topic, str(lake))
     land_events(spark, source.topic, str(lake), start=3, keep_other_days=True)
