@@ -6,6 +6,7 @@ it first writes back what was staged, and then stages in the same place.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 from footfall.functions.text import quote_name
 from footfall.jobs.landing import UNDATED
 from footfall.jobs.mart import exact_column_names
-from footfall.operators.joins import lookup_join
+from footfall.operators.joins import fits_broadcast, lookup_join
 from footfall.scratch import materialize, scratch_scope
 from footfall.sources.files import SUCCESS_OPTION, replace_parquet
 from footfall.sources.folders import SUCCESS_MARKER, Folder
@@ -31,6 +32,9 @@ _REPORT = pa.schema(
     | dict.fromkeys(("rows_before", "rows_after", "users_erased"), pa.int64())
 )
 
+# A store and one of its folders, as the report names them.
+_Place = tuple[str, str]
+
 
 @dataclass(frozen=True)
 class UserStores:
@@ -52,44 +56,67 @@ def erase_users(spark: SparkSession, users: DataFrame, stores: UserStores) -> Da
     Returns store, folder, rows_before, rows_after and users_erased for each folder that had rows. A
     folder is a day of events, the date of a snapshot, or 'all'.
     """
-    users, report = materialize(users.select("uid").distinct(), "erased-users"), []
-    if stores.events:
-        lake = EventLake(stores.events)
-        if lake.is_streamed(spark):
-            raise ValueError("A stream's log lists this lake's files, so none can be replaced.")
-        for kind in LANDED_TYPES:
-            report += _erase_events(spark, users, kind, lake.dataset_path(kind))
-    tables = [("features", WHOLE_TABLE, stores.features), ("mart", WHOLE_TABLE, stores.mart)]
+    users = materialize(users.select("uid").distinct(), "erased-users")
+    listed = users.withColumn("listed", F.lit(True))
+    is_short_list = fits_broadcast(listed)
+    datasets, tables = _dataset_paths(spark, stores), _table_paths(spark, stores)
+    with exact_column_names(spark):
+        datasets = {kind: path for kind, path in datasets.items() if _recover_events(spark, path)}
+        tables = {place: path for place, path in tables.items() if _recover_table(spark, path)}
+        lines = _read_datasets(spark, datasets)
+        before = _census(_stored_uids(spark, lines, tables), listed, is_short_list)
+        touched = [place for place, (_, erased) in before.items() if erased]
+        for kind, path in datasets.items():
+            days = [folder for store, folder in touched if store == kind]
+            _erase_events(lines[kind], users, path, days, is_short_list)
+        for place, path in tables.items():
+            _erase_table(spark, users, path, place in touched)
+        report = _report(before, _stored_uids(spark, _read_datasets(spark, datasets), tables))
+    return spark.createDataFrame(pa.Table.from_pylist(report, _REPORT))
+
+
+def _dataset_paths(spark: SparkSession, stores: UserStores) -> dict[str, str]:
+    if not stores.events:
+        return {}
+    lake = EventLake(stores.events)
+    if lake.is_streamed(spark):
+        raise ValueError("A stream's log lists this lake's files, so none can be replaced.")
+    return {kind: lake.dataset_path(kind) for kind in LANDED_TYPES}
+
+
+def _table_paths(spark: SparkSession, stores: UserStores) -> dict[_Place, str]:
+    paths = {("features", WHOLE_TABLE): stores.features, ("mart", WHOLE_TABLE): stores.mart}
     if stores.matrix:
         SnapshotStore(stores.matrix).recover(spark)
         folders = Folder(spark, stores.matrix).subfolders()
         names = {folder.name.removesuffix(_STAGING_SUFFIX) for folder in folders}
         snapshots = filter(SnapshotStore.is_snapshot_name, sorted(names))
-        tables += [("matrix", name, f"{stores.matrix}/{name}") for name in snapshots]
-    with exact_column_names(spark):
-        for store, label, path in tables:
-            report += _erase_table(spark, users, store, label, path) if path else []
-    return spark.createDataFrame(pa.Table.from_pylist(report, _REPORT))
+        paths |= {("matrix", name): f"{stores.matrix}/{name}" for name in snapshots}
+    return {place: path for place, path in paths.items() if path}
 
 
-def _erase_events(spark: SparkSession, users: DataFrame, store: str, path: str) -> list[dict]:
-    """Rewrite the day folders that hold a listed user. Lines are copied as text, unchanged."""
+def _recover_events(spark: SparkSession, path: str) -> bool:
+    """Write back what an interrupted erasure staged, and say whether there is a dataset."""
     dataset, staging = _with_staging(spark, path)
-    if not dataset.exists():
-        return []
-    if staging.is_complete():
+    if dataset.exists() and staging.is_complete():
         _write_back_days(spark, staging, dataset)
-    lines, day = _read_lines(spark, dataset), F.coalesce("p_date", F.lit(UNDATED))
-    before = _census(lines, users, day)
-    touched = [name for name, (_, erased) in before.items() if erased]
-    if touched or staging.exists():
-        kept = lookup_join(lines.where(day.isin(touched)), users, "uid", "left_anti", stored=True)
-        _write_lines(kept.hint("rebalance", "p_date"), staging, "static")
-        for name in touched:
+    return dataset.exists()
+
+
+def _erase_events(
+    lines: DataFrame, users: DataFrame, path: str, days: list[str], is_short_list: bool
+) -> None:
+    """Rewrite the day folders that hold a listed user. Lines are copied as text, unchanged."""
+    spark = lines.sparkSession
+    dataset, staging = _with_staging(spark, path)
+    if days or staging.exists():
+        kept = lookup_join(lines.where(_day().isin(days)), users, "uid", "left_anti", stored=True)
+        # A broadcast leaves the lines together by day, as they are stored; a shuffle does not.
+        _write_lines(kept if is_short_list else kept.hint("rebalance", "p_date"), staging, "static")
+        for name in days:
             staging.child(f"p_date={UNDATED_FOLDER if name == UNDATED else name}").create()
         _write_back_days(spark, staging, dataset)
         _discard(staging)
-    return _report(store, before, _read_lines(spark, dataset), day)
 
 
 def _write_back_days(spark: SparkSession, staging: Folder, dataset: Folder) -> None:
@@ -100,6 +127,10 @@ def _write_back_days(spark: SparkSession, staging: Folder, dataset: Folder) -> N
         staged.select("value").limit(0).write.mode("overwrite").text(dataset.child(day.name).path)
 
 
+def _read_datasets(spark: SparkSession, paths: dict[str, str]) -> dict[str, DataFrame]:
+    return {kind: _read_lines(spark, Folder(spark, path)) for kind, path in paths.items()}
+
+
 def _read_lines(spark: SparkSession, dataset: Folder) -> DataFrame:
     stored = spark.read.schema(_LINES).text(dataset.path)
     # Without any file, the reader would not know p_date for a partition column.
@@ -113,23 +144,27 @@ def _write_lines(lines: DataFrame, dataset: Folder, overwrite_mode: str) -> None
     writer.mode("overwrite").text(dataset.path)
 
 
-def _erase_table(
-    spark: SparkSession, users: DataFrame, store: str, label: str, path: str
-) -> list[dict]:
+def _day() -> Column:
+    return F.coalesce("p_date", F.lit(UNDATED))
+
+
+def _recover_table(spark: SparkSession, path: str) -> bool:
+    """Write back what an interrupted erasure staged, and say whether there is a table."""
     table, staging = _with_staging(spark, path)
     if staging.is_complete():
         if not table.is_complete() or table.completed_at() <= staging.completed_at():
             replace_parquet(spark.read.parquet(staging.path), table.path)
-    if not table.is_complete():
-        return []
-    rows = spark.read.parquet(table.path)
-    before = _census(rows, users, F.lit(label))
-    if staging.exists() or any(erased for _, erased in before.values()):
+    return table.is_complete()
+
+
+def _erase_table(spark: SparkSession, users: DataFrame, path: str, is_touched: bool) -> None:
+    table, staging = _with_staging(spark, path)
+    if is_touched or staging.exists():
+        rows = spark.read.parquet(table.path)
         kept = lookup_join(rows, users, "uid", "left_anti", stored=True)
         replace_parquet(kept.select(*map(quote_name, rows.columns)), staging.path)
         replace_parquet(spark.read.parquet(staging.path), table.path)
         _discard(staging)
-    return _report(store, before, spark.read.parquet(table.path), F.lit(label))
 
 
 def _discard(staging: Folder) -> None:
@@ -143,19 +178,43 @@ def _with_staging(spark: SparkSession, path: str) -> tuple[Folder, Folder]:
     return folder, Folder(spark, folder.path + _STAGING_SUFFIX)
 
 
-def _census(rows: DataFrame, users: DataFrame, folder: Column) -> dict[str, tuple[int, int]]:
-    """Each folder's rows and listed users."""
-    counts = rows.groupBy(folder.alias("folder"), "uid").count()
-    marked = lookup_join(counts, users.withColumn("listed", F.lit(True)), "uid", "left")
-    totals = marked.groupBy("folder").agg(F.sum("count"), F.count("listed")).collect()
-    return {name: (total, listed) for name, total, listed in totals}
+def _stored_uids(
+    spark: SparkSession, lines: dict[str, DataFrame], tables: dict[_Place, str]
+) -> DataFrame:
+    """The store, folder and uid of every stored row, so that one query can count all stores."""
+    parts = [rows.select(F.lit(kind), _day(), "uid") for kind, rows in lines.items()]
+    parts += [
+        spark.read.schema("uid string").parquet(path).select(F.lit(store), F.lit(folder), "uid")
+        for (store, folder), path in tables.items()
+    ]
+    if not parts:
+        return spark.createDataFrame([], "store string, folder string, uid string")
+    return reduce(DataFrame.union, parts).toDF("store", "folder", "uid")
+
 
+def _census(
+    uids: DataFrame, listed: DataFrame, is_short_list: bool
+) -> dict[_Place, tuple[int, int]]:
+    """Each folder's rows and listed users.
 
-def _report(
-    store: str, before: dict[str, tuple[int, int]], rows: DataFrame, folder: Column
-) -> list[dict]:
-    after = dict(rows.groupBy(folder).count().collect())
+    A list that can be broadcast is joined first, so that only its own uids are shuffled.
+    """
+    if is_short_list:
+        counts = uids.withColumn("count", F.lit(1))
+    else:
+        counts = uids.groupBy("store", "folder", "uid").count()
+    totals = (
+        lookup_join(counts, listed, "uid", "left")
+        .groupBy("store", "folder")
+        .agg(F.sum("count"), F.count_distinct(F.when(F.col("listed"), F.col("uid"))))
+    )
+    return {(store, folder): (total, erased) for store, folder, total, erased in totals.collect()}
+
+
+def _report(before: dict[_Place, tuple[int, int]], uids: DataFrame) -> list[dict]:
+    counts = uids.groupBy("store", "folder").count().collect()
+    after = {(store, folder): total for store, folder, total in counts}
     return [
-        dict(zip(_REPORT.names, (store, name, total, after.get(name, 0), erased)))
-        for name, (total, erased) in before.items()
+        dict(zip(_REPORT.names, (*place, total, after.get(place, 0), erased)))
+        for place, (total, erased) in sorted(before.items())
     ]

@@ -58,17 +58,17 @@ def ingest(
     delivery = delivery._replace(fingerprint=name)
     known = materialize(nonzero_cells(base.rows), "known-cells") if base else None
     snapshot = next_snapshot(base, delivery, keep_latest=True, known=known)
-    cells = delivery.cells.unionByName(known) if base else delivery.cells
+    earlier_cells = known if base else delivery.cells.limit(0)
     for partition, span in spans.items():
         positions[partition] = max(span.last_offset + 1, positions.get(partition, span.last_offset))
     taken = [
         {"msg_partition": partition, **span._asdict(), "landed": delivery.landed.get(partition, 0)}
         for partition, span in spans.items()
     ]
-    entry = cells.agg(
+    entry = earlier_cells.agg(
         F.lit(run).alias("run"),
         literal_array(taken, f"struct<{_SPAN}>").alias("spans"),
-        F.zeroifnull(F.sum("n")).alias("matrix_total"),
+        (F.zeroifnull(F.sum("n")) + delivery.total).alias("matrix_total"),
         literal_array(positions.items(), "array<long>").alias("positions"),
     )
     replace_parquet(entry, _ledger(spark, matrix_path).child(name).path)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.operators import matrix
-from footfall.operators.events import item_events
+from footfall.operators.events import is_item_event, item_events
 from footfall.scratch import materialize, scratch_scope
 from footfall.sources.lake import EventLake
 from footfall.sources.schemas import EVENT_FIELDS, RECORD_KEY, VIEW
@@ -21,12 +21,16 @@ _log = logging.getLogger(__name__)
 
 
 class Delivery(NamedTuple):
-    """What one set of landed events adds to the matrix, and how many came from each partition."""
+    """What one set of landed events adds to the matrix, and how many came from each partition.
+
+    `total` is the sum of the cells.
+    """
 
     cells: DataFrame
     date: str | None
     fingerprint: str
     landed: dict[int, int]
+    total: int
 
 
 @scratch_scope()
@@ -101,6 +105,7 @@ def read_delivery(spark: SparkSession, input_path: str) -> Delivery:
         last_view_day.alias("view_day"),
         F.max("day").alias("day"),
         *[F.sum(name).alias(name) for name in ("n", "checksum")],
+        F.sum(F.when(is_item_event(), F.col("n")).otherwise(0)).alias("counted"),
     )
     totals = partitions.collect()
     view_days = [row.view_day for row in totals if row.view_day]
@@ -110,4 +115,5 @@ def read_delivery(spark: SparkSession, input_path: str) -> Delivery:
         date=f"{max(days):08}" if days else None,
         fingerprint=f"{sum(row.n for row in totals)}:{sum(int(row.checksum) for row in totals)}",
         landed={row.msg_partition: row.n for row in totals},
+        total=sum(row.counted for row in totals),
     )

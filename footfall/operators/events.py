@@ -85,6 +85,12 @@ def item_events(events: DataFrame) -> DataFrame:
     return known.withColumn("item", slug(F.col("item_id")))
 
 
+def is_item_event() -> Column:
+    """Whether `item_events` keeps a row, for a pass that needs the other rows too."""
+    is_known = F.col("uid").isNotNull() & F.col("item_id").isNotNull()
+    return F.col("event_type").isin(*LANDED_TYPES) & is_known
+
+
 def landing_rows(events: DataFrame) -> DataFrame:
     """Buys and views as the lake stores them: record key, text fields, `date` and `p_date`."""
     day = times.day_label(F.col("event_ms"))

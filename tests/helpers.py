@@ -101,8 +101,11 @@ def counted_work(spark):
     work, earlier = Counter(), jobs()
     yield work
     for stage_id in {i for job in jobs() - earlier for i in tracker.getJobInfo(job).stageIds}:
+        # Skipped stages did no work, and a long session forgets them first.
+        if not (info := tracker.getStageInfo(stage_id)) or not info.numCompletedTasks:
+            continue
         stage = context.statusStore().lastStageAttempt(stage_id)
-        work["stages"] += stage.numCompleteTasks() > 0
+        work["stages"] += 1
         work["rows_read"] += stage.inputRecords()
         work["rows_shuffled"] += stage.shuffleWriteRecords()
 

@@ -5,8 +5,9 @@ import pytest
 from footfall.jobs import erasure
 from footfall.jobs.erasure import UserStores, erase_users
 from footfall.jobs.ingest import ingest, read_ledger
+from footfall.session import temporary_setting
 from footfall.sources.lake import EventLake
-from tests.helpers import GrowingTopic, assert_same_rows, event, frame
+from tests.helpers import GrowingTopic, assert_same_rows, counted_work, event, frame
 
 MART = "uid string, `web_a.b` long"
 
@@ -56,6 +57,48 @@ def test_report_and_untouched_folders(spark, stores, users, tmp_path):
     assert untouched < files == set(tmp_path.rglob("*"))
 
 
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_odd_rows_with_a_short_or_a_long_list(spark, users, tmp_path, broadcast_limit):
+    # Made-up lines, some damaged on purpose.
+    kept = ['{"uid": "u"}', '{"uid": "u"}', '{"uid": null}', '{"uid": ""}', "not JSON", ""]
+    day = tmp_path / "events/view/p_date=20240301"
+    day.mkdir(parents=True)
+    (day / "part-0").write_text("\n".join([*kept, '{"uid": "gone"}', '{"uid": "gone"}']))
+    rows = [("gone", 1), ("gone", 1), (None, 2), ("", None)]
+    frame(spark, rows, MART).write.parquet(f"{tmp_path}/mart")
+    frame(spark, [], MART).write.parquet(f"{tmp_path}/features")
+    paths = UserStores(*(str(tmp_path / name) for name in ("events", "matrix", "features", "mart")))
+
+    with temporary_setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_limit):
+        report = erase_users(spark, users, paths)
+        assert erase_users(spark, users, UserStores()).isEmpty()
+    assert_same_rows(report, [("view", "20240301", 8, 6, 1), ("mart", "all", 4, 2, 1)])
+    assert_same_rows(spark.read.text(str(day)), [(line,) for line in kept])
+    assert_same_rows(spark.read.parquet(paths.mart), rows[2:])
+
+
+def test_more_snapshots_are_counted_in_the_same_stages(spark, users, tmp_path):
+    stages = []
+    for dates in (["20240301"], ["20240302", "20240303"]):
+        for date in dates:
+            frame(spark, [("u", 1)], "uid string, view_x long").write.parquet(f"{tmp_path}/{date}")
+        with counted_work(spark) as work:
+            erase_users(spark, users, UserStores(matrix=str(tmp_path)))
+        stages.append(work["stages"])
+    assert 0 < stages[0] == stages[1]
+
+
+def test_a_short_list_shuffles_neither_lines_nor_other_uids(spark, users, tmp_path):
+    day = tmp_path / "view/p_date=20240301"
+    day.mkdir(parents=True)
+    uids = ["gone", *map(str, range(1000))]
+    (day / "part-0").write_text("\n".join(event("view", "2024-03-01", uid) for uid in uids))
+    with counted_work(spark) as work:
+        report = erase_users(spark, users, UserStores(events=str(tmp_path)))
+    assert_same_rows(report, [("view", "20240301", 1001, 1000, 1)])
+    assert 0 < work["rows_shuffled"] < 100
+
+
 def test_failures_in_writing_back_lose_nothing(spark, stores, users, tmp_path, monkeypatch):
     def fail_once(name, failing_call):
         write, calls = getattr(erasure, name), count()

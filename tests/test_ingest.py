@@ -10,7 +10,7 @@ from footfall.operators import pivots
 from footfall.operators.matrix import nonzero_cells
 from footfall.session import temporary_setting
 from footfall.sources.snapshots import SnapshotStore
-from tests.helpers import GrowingTopic, assert_same_rows, event
+from tests.helpers import GrowingTopic, assert_same_rows, counted_work, event
 
 
 @pytest.fixture
@@ -59,6 +59,16 @@ def test_an_update_unpacks_the_wide_snapshot_once(spark, source, tmp_path, monke
     assert_same_rows(read_ledger(spark, f"{tmp_path}/matrix").select("matrix_total"), [(1,), (2,)])
 
 
+def test_the_ledger_total_takes_no_pass_of_its_own_over_the_delivery(spark, source, tmp_path):
+    views = [event("view", 0, uid=str(n)) for n in range(1000)]
+    odd = [event("buy", 0, uid=None), event("buy", 0, item=None), event("buy", None, "", ""), None]
+    with counted_work(spark) as work:
+        ingest(spark, source.add(*views, *odd, *odd), f"{tmp_path}/events", f"{tmp_path}/matrix")
+    assert_same_rows(read_ledger(spark, f"{tmp_path}/matrix"), [(1, 0, 0, 1007, 1008, 1006, 1002)])
+    # Three passes over the topic, one over the lake and four over the delivery.
+    assert 0 < work["rows_read"] <= 8 * 1008
+
+
 def test_the_offset_setting_applies_only_until_a_position_is_saved(spark, source, tmp_path):
     settings = {
         scheduled.TOPIC: source.topic.path,
